@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH = "start_of_month"
+
 DATE_ATTRIBUTES = {
     "year": "year({day})",
     "month_number": "month({day})",
     "month_name": "monthname({day})",
     "quarter": "quarter({day})",
     "year_month": "year({day}) * 100 + month({day})",
-    "start_of_month": "trunc({day}, 'month')",
+    MONTH: "trunc({day}, 'month')",
 }
 
 

@@ -35,8 +35,10 @@ MEASURES = {
     "quantity": "sum(quantity)",
     "avg_discount": ratio("sum(discount)", "count(discount)"),
     **{name: f"count(DISTINCT {column})" for name, column in COUNTED.items()},
-    "avg_sales_per_order": ratio("sum(sales)", "count(DISTINCT order_id)"),
     "profit_margin": ratio("sum(profit)", "sum(sales)"),
+    "first_order_date": "min(order_date)",
+    "last_order_date": "max(order_date)",
+    "last_ship_date": "max(ship_date)",
 }
 
 

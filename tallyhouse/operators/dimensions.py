@@ -1,4 +1,10 @@
-"""Shaping order lines into the star schema, from scratch or as additions to stored tables."""
+"""Shaping order lines into the star schema, from scratch or as additions to stored tables.
+
+Where lines come from several deliveries, ``arrival`` names the column that orders those. A member is
+then described by the first delivery that shows it, and keeps that column.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,20 +43,16 @@ def place_is_complete() -> Column:
     return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in PLACE))
 
 
-def dim_customer(lines: DataFrame) -> DataFrame:
+def dim_customer(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """The distinct customers. An id with two names or segments gives two rows."""
-    return lines.select(DIM_CUSTOMER.columns).filter(F.col("customer_id").isNotNull()).distinct()
+    customers = lines.select(*DIM_CUSTOMER.columns, *arrival).dropna(subset="customer_id").distinct()
+    return _leading(customers, "customer_id", arrival) if arrival else customers
 
 
-def dim_product(lines: DataFrame) -> DataFrame:
-    """The canonical record of each product.
-
-    Spark applies the first-row filter before the window's shuffle as well, so each task passes on
-    one record per product, however many a product has.
-    """
-    best_first = Window.partitionBy("product_id").orderBy(*map(F.expr, RECORD_ORDER))
-    ranked = _product_records(lines).withColumn("position", F.row_number().over(best_first))
-    return ranked.filter(F.col("position") == 1).select(DIM_PRODUCT.columns)
+def dim_product(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+    """The canonical record of each product."""
+    records = _product_records(lines, arrival)
+    return _leading(records, "product_id", [*arrival, *RECORD_ORDER]).drop("line_count")
 
 
 def product_name_conflicts(lines: DataFrame) -> DataFrame:
@@ -89,14 +91,14 @@ def fact_sales(typed: DataFrame, geography: DataFrame) -> DataFrame:
     return with_geography_id(typed, geography).select(FACT_SALES.columns)
 
 
-def new_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def new_customers(lines: DataFrame, customers: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """The customers of some lines whose id isn't stored yet."""
-    return dim_customer(lines).join(customers, "customer_id", "anti")
+    return dim_customer(lines, arrival).join(customers, "customer_id", "anti")
 
 
-def new_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+def new_products(lines: DataFrame, products: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """The canonical records, among some lines, of the products that aren't stored yet."""
-    return dim_product(lines).join(products, "product_id", "anti")
+    return dim_product(lines, arrival).join(products, "product_id", "anti")
 
 
 def last_geography_id(*tables: DataFrame) -> int:
@@ -109,12 +111,14 @@ def last_geography_id(*tables: DataFrame) -> int:
     return ids.agg(F.greatest(F.max("geography_id"), F.lit(0))).first()[0]
 
 
-def new_geographies(lines: DataFrame, geography: DataFrame, start_after: int) -> DataFrame:
+def new_geographies(
+    lines: DataFrame, geography: DataFrame, start_after: int, arrival: Sequence[str] = ()
+) -> DataFrame:
     """The places that aren't stored yet, with ids above ``start_after``.
 
     Null equals null here, so that an incomplete place isn't added again by every refresh.
     """
-    delivered, stored = _places(lines).alias("delivered"), geography.alias("stored")
+    delivered, stored = _places(lines, arrival).alias("delivered"), geography.alias("stored")
     same = [F.col(f"delivered.{part}").eqNullSafe(F.col(f"stored.{part}")) for part in PLACE]
     return assign_surrogate_keys(delivered.join(stored, same, "anti"), "geography_id", start_after)
 
@@ -144,10 +148,22 @@ def flatten(star: Star) -> DataFrame:
     return flat.select(*FLAT_COLUMNS, *further)
 
 
-def _places(lines: DataFrame) -> DataFrame:
-    return lines.select(PLACE).filter(F.col("country").isNotNull()).distinct()
+def _places(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+    places = lines.dropna(subset="country").groupBy(PLACE)
+    firsts = [F.min(column).alias(column) for column in arrival]
+    return places.agg(F.count("*"), *firsts).select(*arrival, *PLACE)
 
 
-def _product_records(lines: DataFrame) -> DataFrame:
-    identified = lines.filter(F.col("product_id").isNotNull())
-    return identified.groupBy(DIM_PRODUCT.columns).agg(F.count("*").alias("line_count"))
+def _product_records(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+    records = lines.dropna(subset="product_id").groupBy(*DIM_PRODUCT.columns, *arrival)
+    return records.agg(F.count("*").alias("line_count"))
+
+
+def _leading(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows that come first for their key.
+
+    Spark applies the filter before the window's shuffle as well, so each task passes on only its
+    own first rows, however many a key has.
+    """
+    rank = F.rank().over(Window.partitionBy(key).orderBy(*map(F.expr, order)))
+    return rows.withColumn("rank", rank).filter("rank = 1").drop("rank")

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import date_attribute
 from tallyhouse.functions.measures import measures, ratio
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.members import grouping_set_kpis
-from tallyhouse.operators.semantic import TOP_FRACTION, leading_share, pareto
+from tallyhouse.operators.semantic import TOP_FRACTION, leading_share, pareto, summarise
 from tallyhouse.schema import CALENDAR, PLACE, PRODUCT_GROUP, Calendar, Star
 
 DASHBOARD_FILTERS = ["year", "segment", "region", "category"]
@@ -126,12 +126,9 @@ def top_products_per_region(star: Star, calendar: Calendar = CALENDAR, top: int
 
 def order_sales(facts: DataFrame) -> DataFrame:
     """The size, value, margin and dates of each order."""
-    return facts.groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"),
-        F.max("ship_date").alias("last_ship_date"),
-        *measures("line_count", "products", "customers"),
-        *measures("sales", "profit", "quantity", "avg_discount", "profit_margin"),
-    )
+    names = ["first_order_date", "last_ship_date", "line_count", "products", "customers"]
+    names += ["sales", "profit", "quantity", "avg_discount", "profit_margin"]
+    return summarise(facts, "order_id", names).withColumnRenamed("first_order_date", "order_date")
 
 
 def discount_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:

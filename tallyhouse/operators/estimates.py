@@ -5,12 +5,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_attribute
+from tallyhouse.functions.dates import MONTH, date_attribute
 from tallyhouse.functions.measures import COUNTED, measures, ratio
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.semantic import TOP_FRACTION
-from tallyhouse.operators.series import MONTH, with_month
+from tallyhouse.operators.series import with_month
 from tallyhouse.schema import CALENDAR, TOTAL, Calendar
 
 # An estimated quantile is off by at most one position in this many.

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import keys_found, stack
 from tallyhouse.schema import CALENDAR, FACT_SALES, PLACE, REQUIRED, STAR_TABLES, Calendar, Star
 
+FILLED_IN_FACTS = [*REQUIRED, "geography_id"]
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be written break the rules of the star schema."""
@@ -63,26 +65,28 @@ def constraint_violations(
 
     With ``stored``, the rows are additions: their keys must be new, and they may point to old
     members. Faults that the stored tables have by themselves aren't held against them.
+
+    Every use of every key goes into one aggregate, so all key rules cost a single shuffle.
     """
-    found = {"fact_sales required columns": not_null_violations(added.facts, REQUIRED)}
-    found["fact_sales to dim_date"] = added.facts.filter(~calendar.covers())
-    for position, table in enumerate(STAR_TABLES):
-        new = known = taken = added[position].select(table.key)
-        if stored is not None:
-            known = new.union(stored[position].select(table.key))
-            taken = new.union(keys_found(stored[position], new, table.key))
-        found[f"{table.name} primary key"] = primary_key_violations(taken, [table.key])
-        if table is not FACT_SALES:
-            used = added.facts.select(table.key).distinct()
-            found[f"fact_sales to {table.name}"] = used.join(known, table.key, "anti")
-
-    places = added.geography.select(PLACE)
+    member_keys = [table.key for table, _ in added.dimensions()]
+    uses = [*_definitions(added, "new"), _uses(added.facts, "pointer", member_keys)]
     if stored is not None:
-        places = places.union(stored.geography.join(places, PLACE, "semi").select(PLACE))
-    found["dim_geography unique place"] = unique_violations(places, PLACE)
-
-    labelled = (rows.select(F.lit(rule).alias("rule")) for rule, rows in found.items())
-    return stack(*labelled).groupBy("rule").agg(F.count("*").alias("violations"))
+        taken = keys_found(stored.facts, added.facts, "row_id")
+        uses += _definitions(stored._replace(facts=taken), "old")
+    roles = [F.count_if(F.col("role") == role).alias(role) for role in ("new", "old", "pointer")]
+    keys = stack(*uses).groupBy("name", "value").agg(*roles)
+    problem = (
+        F.when(F.expr("new > 0 AND value IS NULL"), "null key")
+        .when(F.expr("new > 0 AND new + old > 1"), "repeated")
+        .when(F.expr("new + old = 0 AND value IS NOT NULL"), "unknown")
+    )
+    row_rules = [F.when(F.col(name).isNull(), f"missing {name}") for name in FILLED_IN_FACTS]
+    row_rules.append(F.when(~calendar.covers(), "unknown order_date"))
+    broken = stack(
+        keys.select(F.concat(problem, F.lit(" "), "name").alias("rule")),
+        added.facts.select(F.explode(F.array(*row_rules)).alias("rule")),
+    )
+    return broken.dropna().groupBy("rule").agg(F.count("*").alias("violations"))
 
 
 def enforce_constraints(
@@ -91,7 +95,19 @@ def enforce_constraints(
     """Raise ``ConstraintError`` if writing ``added`` would break any rule."""
     broken = sorted(constraint_violations(added, calendar, stored).collect())
     if broken:
-        raise ConstraintError("; ".join(f"{rule}: {count} violations" for rule, count in broken))
+        raise ConstraintError("; ".join(f"{rule} ({count} times)" for rule, count in broken))
+
+
+def _definitions(star: Star, role: str) -> list[DataFrame]:
+    """The key of each row of a star, and each complete place."""
+    places = star.geography.dropna(subset=PLACE).select(F.to_json(F.array(*PLACE)).alias("place"))
+    keys = [_uses(rows, role, [table.key]) for table, rows in zip(STAR_TABLES, star)]
+    return [*keys, _uses(places, role, ["place"])]
+
+
+def _uses(rows: DataFrame, role: str, columns: list[str]) -> DataFrame:
+    as_text = rows.select(F.lit(role).alias("role"), *(F.col(c).cast("string") for c in columns))
+    return as_text.unpivot("role", columns, "name", "value")
 
 
 def _row_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def keys_found(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Only the key column is read, and it isn't shuffled while ``wanted`` is small enough to broadcast.
     """
-    return lookup(table.select(key), wanted.select(key).distinct(), key, "semi")
+    return table.select(key).join(wanted.select(key).distinct(), key, "semi")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

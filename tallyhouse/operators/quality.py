@@ -113,11 +113,11 @@ def missing_geography_count(lines: DataFrame, geography: DataFrame) -> DataFrame
 
 def kpi_checkpoint(facts: DataFrame) -> DataFrame:
     """The headline figures of the whole fact table, to hold against a dashboard."""
-    return facts.agg(
-        *(F.sum(name).alias(f"total_{name}") for name in AMOUNTS),
+    counts = facts.agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("active_customers"),
     )
+    return side_by_side(post_load_totals(facts).drop("fact_rows"), counts)
 
 
 def post_load_totals(facts: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def rank_rows(
             FROM (SELECT *, 0 AS low_0, {binary_search} FROM with_cuts)
         ),
         offsets AS (
-            SELECT /*+ REBALANCE */ group_key, slice,
+            SELECT group_key, slice,
                    sum(count(*)) OVER so_far - count(*) AS rows_before,
                    sum(sum(amount)) OVER so_far AS amount_through,
                    sum(count(*)) OVER whole AS group_rows,

@@ -4,15 +4,16 @@ A lenient load sets the offending lines aside (``screen``). A strict load counts
 (``rule_breaches``) and refuses the delivery if there are any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import place_is_complete
-from tallyhouse.operators.joins import keys_found, lookup, side_by_side
+from tallyhouse.operators.joins import keys_found, lookup, stack
 from tallyhouse.operators.staging import delivered_text, parse_lines
 from tallyhouse.schema import CALENDAR, DIM_CUSTOMER, REQUIRED, Calendar, Star
+from tallyhouse.sources.scratch import Scratch
 
 UNREADABLE = "unreadable"
 MISSING_VALUE = "missing_value"
@@ -55,7 +56,11 @@ def conflicting_customers(
 
 
 def flag_lines(
-    raw: DataFrame, calendar: Calendar, stored: Star | None = None, within: Sequence[str] = ()
+    raw: DataFrame,
+    calendar: Calendar,
+    stored: Star | None,
+    scratch: Scratch,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Parsed lines with their own ``fault`` and three flags that compare valid lines with others.
 
@@ -67,21 +72,20 @@ def flag_lines(
     with a large share of the lines never has them gathered in one task.
     """
     lines = parse_lines(raw, calendar, keep=within).withColumn("fault", line_fault(calendar))
-    valid = lines.filter(F.col("fault").isNull())
+    valid = scratch.keep(lines.filter("fault IS NULL").select(*within, "row_id", *DIM_CUSTOMER.columns))
 
     ids = valid.groupBy(*within, "row_id").count()
-    if stored is None:
-        ids = ids.withColumn("stored", F.lit(False))
-    else:
-        ids = mark_stored(ids, stored.facts)
-    notable_ids = ids.filter("stored OR count > 1").select(
-        *within, "row_id", "stored", (~F.col("stored")).alias("repeated")
-    )
+    ids = mark_stored(ids, stored.facts) if stored else ids.withColumn("stored", F.lit(False))
+    ids = ids.filter("stored OR count > 1").withColumn("repeated", ~F.col("stored")).drop("count")
     conflicts = conflicting_customers(valid, stored and stored.customers, within)
 
-    lines = lookup(lines, notable_ids, [*within, "row_id"])
-    lines = lookup(lines, conflicts.withColumn("conflicting", F.lit(True)), [*within, "customer_id"])
-    return lines.fillna(False, ["stored", "repeated", "conflicting"])
+    # Once written, both have a known size, and the lines aren't shuffled while they are small.
+    ids, conflicts = scratch.keep_all(ids, conflicts.withColumn("conflicting", F.lit(True)))
+    return (
+        lines.join(conflicts, [*within, "customer_id"], "left")
+        .join(ids, [*within, "row_id"], "left")
+        .fillna(False, ["stored", "repeated", "conflicting"])
+    )
 
 
 def mark_stored(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -99,12 +103,17 @@ def with_reason(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("unreadable", "fault", "repeated", "conflicting")
 
 
-def screen(raw: DataFrame, calendar: Calendar = CALENDAR, stored: Star | None = None) -> DataFrame:
-    """Every line of a delivery, parsed, with the ``reason`` to set it aside and the flag ``stored``.
+def screen(
+    raw: DataFrame,
+    calendar: Calendar = CALENDAR,
+    stored: Star | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Every line of a delivery, parsed, with the flag ``stored`` and any ``reason`` to set it aside.
 
     Without ``stored`` the delivery is screened for a full load, with it for a refresh.
     """
-    return with_reason(flag_lines(raw, calendar, stored))
+    return with_reason(flag_lines(raw, calendar, stored, scratch or Scratch(raw.sparkSession)))
 
 
 def passed(screened: DataFrame) -> DataFrame:
@@ -129,22 +138,33 @@ def load_rejects(screened: DataFrame) -> DataFrame:
 
 
 def rule_breaches(
-    lines: DataFrame, calendar: Calendar = CALENDAR, customers: DataFrame | None = None
+    lines: DataFrame,
+    calendar: Calendar = CALENDAR,
+    conflicts: DataFrame | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """One row that counts, for each rule of a strict load, how often some parsed lines break it.
+    """How often some parsed lines break each rule of a strict load, in one row per delivery.
 
     The lines carry the flag ``stored``. The rules on facts only concern the lines that would add
-    one, and the rule on customers only those that aren't in ``customers``.
+    one. ``conflicts`` are the conflicting customers, by default all that the lines show.
     """
+    if conflicts is None:
+        conflicts = conflicting_customers(lines, within=within)
     candidate = ~F.col("unreadable") & is_new_fact()
-    line_counts = lines.agg(
-        F.count_if("unreadable").alias("unreadable_lines"),
-        F.count_if(candidate & lacks_required_value()).alias("missing_value_lines"),
-        F.count_if(candidate & ~calendar.covers()).alias("outside_calendar_lines"),
+    ids = lines.filter(candidate & F.col("row_id").isNotNull()).groupBy(*within, "row_id").count()
+    breaches = stack(
+        lines.select(
+            *within,
+            F.col("unreadable").alias("unreadable_lines"),
+            (candidate & lacks_required_value()).alias("missing_value_lines"),
+            (candidate & ~calendar.covers()).alias("outside_calendar_lines"),
+        ),
+        conflicts.select(*within, F.lit(True).alias("conflicting_customers")),
+        ids.select(*within, (F.col("count") > 1).alias("repeated_row_ids")),
     )
-    ids = lines.filter(candidate & F.col("row_id").isNotNull()).groupBy("row_id").count()
-    return side_by_side(
-        line_counts,
-        conflicting_customers(lines, customers).agg(F.count("*").alias("conflicting_customers")),
-        ids.agg(F.count_if(F.col("count") > 1).alias("repeated_row_ids")),
-    ).select(*REFUSAL_REASONS)
+    return breaches.groupBy(*within).agg(*(F.count_if(rule).alias(rule) for rule in REFUSAL_REASONS))
+
+
+def refusal_reason(breaches: Mapping[str, int]) -> str | None:
+    """The weightiest reason that a row of ``rule_breaches`` gives to refuse its delivery."""
+    return next((reason for rule, reason in REFUSAL_REASONS.items() if breaches[rule]), None)

@@ -6,8 +6,8 @@ Each operator takes and returns DataFrames, and its ``.sql`` is the text of the
 from collections.abc import Sequence
 from decimal import Decimal
 
-from tallyhouse.functions.dates import date_attribute_list
-from tallyhouse.functions.measures import growth, measure_list, ratio, trailing_mean
+from tallyhouse.functions.dates import MONTH, date_attribute_list
+from tallyhouse.functions.measures import COUNTED, growth, measure_list, ratio, trailing_mean
 from tallyhouse.functions.sql_text import SqlOperator
 from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.schema import (
@@ -22,24 +22,39 @@ from tallyhouse.schema import (
 
 # Every grain starts with these measures.
 BASICS = ["sales", "profit", "quantity", "avg_discount", "orders"]
+SALES_PER_ORDER = f"{ratio('sales', 'orders')} AS avg_sales_per_order"
 
 TOP_FRACTION = Decimal("0.2")
 
 
+@SqlOperator
+def summarise(facts: str, key: str, names: Sequence[str]) -> str:
+    """The named measures for each value of a ``key`` that is never null.
+
+    Sums and distinct counts read different columns and are aggregated apart. Together, Spark would
+    drag the decimal sums along with every distinct value; apart, it also drops the counts altogether
+    from a query that doesn't select them.
+    """
+    sums, counts = (
+        f"SELECT {key}, {measure_list(*part)} FROM {facts} GROUP BY {key}"
+        for part in ([n for n in names if n not in COUNTED], [n for n in names if n in COUNTED])
+    )
+    return f"SELECT {key}, {', '.join(names)} FROM ({sums}) LEFT JOIN ({counts}) USING ({key})"
+
+
 @SqlOperator
 def sales_monthly(facts: str, calendar: Calendar = CALENDAR) -> str:
     """KPIs for each calendar month that has facts.
 
     The calendar has no gaps, so a range filter at the scan does the work of a join to its days.
     """
-    labels = date_attribute_list("start_of_month", "year", "month_number", "month_name", "year_month")
-    return f"""
-        SELECT start_of_month, {labels},
-               {measure_list(*BASICS, "customers", "products", "profit_margin")}
-        FROM (SELECT *, {date_attribute_list("order_date", "start_of_month")} FROM {facts})
+    dated = f"""(
+        SELECT *, {date_attribute_list("order_date", MONTH)} FROM {facts}
         WHERE order_date BETWEEN DATE '{calendar.first_day}' AND DATE '{calendar.last_day}'
-        GROUP BY start_of_month
-    """
+    )"""
+    labels = date_attribute_list(MONTH, "year", "month_number", "month_name", "year_month")
+    totals = summarise.sql(dated, MONTH, [*BASICS, "customers", "products", "profit_margin"])
+    return f"SELECT {MONTH}, {labels}, * EXCEPT ({MONTH}) FROM ({totals})"
 
 
 @SqlOperator
@@ -107,13 +122,13 @@ def earliest_ma(averages: str, months: int = 12) -> str:
 @SqlOperator
 def customer_sales(facts: str, customers: str) -> str:
     """KPIs for each stored customer that has facts."""
-    return _by_member(facts, customers, DIM_CUSTOMER, "products", "avg_sales_per_order")
+    return _by_member(facts, customers, DIM_CUSTOMER, "products", SALES_PER_ORDER)
 
 
 @SqlOperator
 def product_sales(facts: str, products: str) -> str:
     """KPIs for each stored product that has facts."""
-    return _by_member(facts, products, DIM_PRODUCT, "customers", "avg_sales_per_order")
+    return _by_member(facts, products, DIM_PRODUCT, "customers", SALES_PER_ORDER)
 
 
 @SqlOperator
@@ -162,11 +177,8 @@ def leading_share(fraction: Decimal) -> str:
     return f"max(cum_sales_share) FILTER (WHERE customer_rank <= total_customers * {fraction}BD)"
 
 
-def _by_member(facts: str, members: str, dimension: Table, *further: str) -> str:
+def _by_member(facts: str, members: str, dimension: Table, reach: str, *derived: str) -> str:
     """Aggregate facts by their key first, so that the join sees one row per member."""
-    names = [*BASICS, *further, "profit_margin"]
-    totals = f"SELECT {dimension.key}, {measure_list(*names)} FROM {facts} GROUP BY {dimension.key}"
-    return f"""
-        SELECT {", ".join(dimension.columns + names)}
-        FROM ({totals}) JOIN {members} USING ({dimension.key})
-    """
+    totals = summarise.sql(facts, dimension.key, [*BASICS, reach, "profit_margin"])
+    columns = ", ".join([*dimension.columns, *BASICS, reach, *derived, "profit_margin"])
+    return f"SELECT {columns} FROM ({totals}) JOIN {members} USING ({dimension.key})"

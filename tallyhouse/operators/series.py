@@ -7,15 +7,13 @@ months.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_attribute
+from tallyhouse.functions.dates import MONTH, date_attribute
 from tallyhouse.functions.measures import growth, measures, total_or_zero
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.members import AMOUNTS, member_rows
 from tallyhouse.operators.semantic import sales_monthly_ma
 from tallyhouse.schema import CALENDAR, TOTAL, Calendar
 
-MONTH = "start_of_month"
-
 
 def with_month(facts: DataFrame, calendar: Calendar) -> DataFrame:
     """The facts ordered within the calendar, with their ``start_of_month``."""

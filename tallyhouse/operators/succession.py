@@ -1,50 +1,76 @@
-"""Screening several numbered snapshots together, as if each were loaded before the next."""
+"""Judging several numbered snapshots together, as if each were loaded before the next.
+
+Most rules only concern new ids and customers, so whatever an earlier snapshot loads can only excuse
+later lines, never condemn them. Both operators start from what passes unaided and let that excuse
+more until nothing changes. That takes a pass or two, however many snapshots there are, and the
+stored tables are read once rather than once per snapshot.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import screening
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.screening import flag_lines, is_new_fact, with_reason
 from tallyhouse.schema import Calendar, Star
 from tallyhouse.sources.scratch import Scratch
 
+BY_SNAPSHOT = ["snapshot_no"]
 PASSES = "fault IS NULL AND NOT repeated AND NOT conflicting"
 
 
 def screen_in_order(
     snapshots: DataFrame, calendar: Calendar, stored: Star, scratch: Scratch
 ) -> DataFrame:
-    """Like ``screen``, but what an earlier snapshot loads counts as stored for the later ones.
-
-    Repeats and conflicts only matter for new ids and customers. So a line that is held back for them
-    is released once an earlier snapshot is seen to load its id or customer, and a released line may
-    in turn release later ones. That settles in a pass or two, however many snapshots there are.
-    """
-    lines = scratch.keep(flag_lines(snapshots, calendar, stored, within=["snapshot_no"]))
+    """Like ``screen``, but what an earlier snapshot loads counts as stored for the later ones."""
+    lines = scratch.keep(screening.flag_lines(snapshots, calendar, stored, scratch, BY_SNAPSHOT))
     clear = lines.filter(PASSES)
     held_back = lines.filter("fault IS NULL AND (repeated OR conflicting)")
 
     passing, released_before = clear, 0
     while True:
-        released = _given_earlier(held_back, passing).filter(PASSES)
+        released = _reflagged(held_back, passing).filter(PASSES)
         released_now = released.count()
         if released_now == released_before:
-            return with_reason(_given_earlier(lines, passing))
+            return screening.with_reason(_reflagged(lines, passing))
         passing, released_before = clear.unionByName(scratch.keep(released)), released_now
 
 
-def _given_earlier(lines: DataFrame, passing: DataFrame) -> DataFrame:
-    """Update the flags of ``lines`` for what the ``passing`` lines of earlier snapshots load."""
-    loads = passing.filter(is_new_fact()).groupBy("row_id").agg(F.min("snapshot_no").alias("id_from"))
-    admissions = passing.groupBy("customer_id").agg(F.min("snapshot_no").alias("customer_from"))
-    id_known, customer_known = (
-        F.coalesce(F.col(since) < F.col("snapshot_no"), F.lit(False))
-        for since in ("id_from", "customer_from")
-    )
-    flags = {
-        "stored": F.col("stored") | id_known,
-        "repeated": F.col("repeated") & ~id_known,
-        "conflicting": F.col("conflicting") & ~customer_known,
-    }
-    informed = lookup(lookup(lines, loads, "row_id"), admissions, "customer_id")
-    return informed.withColumns(flags).drop("id_from", "customer_from")
+def refusals_in_order(
+    lines: DataFrame, calendar: Calendar, customers: DataFrame
+) -> dict[int, str | None]:
+    """Why a strict refresh refuses each snapshot, or None where it accepts it.
+
+    The lines are parsed and flagged ``stored``; ``customers`` are the stored ones.
+    """
+    reasons: dict[int, str | None] = {}
+    while True:
+        accepted = F.col("snapshot_no").isin([n for n, reason in reasons.items() if reason is None])
+        doubtful = lines.filter(~accepted)
+        conflicts = screening.conflicting_customers(doubtful, customers, BY_SNAPSHOT)
+        conflicts = _seen_earlier(conflicts, lines.filter(accepted), "customer_id").filter("NOT seen")
+        doubtful = mark_loaded_earlier(doubtful, lines.filter(accepted))
+        found = {
+            breaches.snapshot_no: screening.refusal_reason(breaches.asDict())
+            for breaches in screening.rule_breaches(doubtful, calendar, conflicts, BY_SNAPSHOT).collect()
+        }
+        reasons |= found
+        if all(found.values()):
+            return reasons
+
+
+def mark_loaded_earlier(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Flag as ``stored`` the lines whose id one of the ``loaded`` lines brings in before them."""
+    lines = _seen_earlier(lines, loaded.filter(screening.is_new_fact()), "row_id")
+    return lines.withColumn("stored", F.expr("stored OR seen")).drop("seen")
+
+
+def _reflagged(lines: DataFrame, passing: DataFrame) -> DataFrame:
+    lines = _seen_earlier(mark_loaded_earlier(lines, passing), passing, "customer_id")
+    flags = {"repeated": "repeated AND NOT stored", "conflicting": "conflicting AND NOT seen"}
+    return lines.withColumns({name: F.expr(flag) for name, flag in flags.items()}).drop("seen")
+
+
+def _seen_earlier(rows: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Rows with the flag ``seen``: whether some lines show their key in an earlier snapshot."""
+    firsts = lines.groupBy(key).agg(F.min("snapshot_no").alias("seen"))
+    return lookup(rows, firsts, key).withColumn("seen", F.expr("(seen < snapshot_no) IS TRUE"))

@@ -16,7 +16,7 @@ FACT_VERSIONS = Table(
     "fact_versions",
     {"row_id": "bigint", "snapshot_no": "int", "inserted": "boolean"},
     key="row_id",
-    partition=Partition.by_hash("row_id", 16),
+    partition=Partition.by_hash("row_id"),
 )
 CUSTOMER_HISTORY = Table(
     CURATED,
@@ -36,7 +36,7 @@ def upsert_fact_corrections(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Merge snapshots into the fact table so that the latest delivered version of a line wins.
 
     Unseen places and the version records are written first and the facts last, so after a stop a
-    second run finds the same winners and completes the merge. Only months with a real change are
+    second run finds the same winners and completes the merge. Only quarters with a real change are
     rewritten, and a snapshot older than a fact's recorded version leaves that fact alone.
     """
     facts, geography = warehouse.read(FACT_SALES), warehouse.read(DIM_GEOGRAPHY)

@@ -37,7 +37,7 @@ def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
     Returns, and logs, staged against fact rows, dimension sizes and lines without a geography.
     """
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screening.screen(raw, warehouse.calendar))
+        screened = scratch.keep(screening.screen(raw, warehouse.calendar, scratch=scratch))
         _rebuild(warehouse, screened, scratch)
     star = warehouse.star()
     summary = side_by_side(
@@ -73,11 +73,8 @@ def replace_star(warehouse: Warehouse, star: Star) -> None:
 
 def _rebuild(warehouse: Warehouse, screened: DataFrame, scratch: Scratch) -> None:
     lines = screening.passed(screened)
-    customers, products, geography = concurrently(
-        warehouse.spark,
-        lambda: scratch.keep(dimensions.dim_customer(lines)),
-        lambda: scratch.keep(dimensions.dim_product(lines)),
-        lambda: scratch.keep(dimensions.dim_geography(lines)),
+    customers, products, geography = scratch.keep_all(
+        dimensions.dim_customer(lines), dimensions.dim_product(lines), dimensions.dim_geography(lines)
     )
     star = Star(customers, products, geography, dimensions.fact_sales(lines, geography))
     enforce_constraints(star, warehouse.calendar)

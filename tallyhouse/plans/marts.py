@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DATE_ATTRIBUTES, date_attribute
+from tallyhouse.functions.dates import DATE_ATTRIBUTES, MONTH, date_attribute
 from tallyhouse.operators import estimates, quality, semantic
 from tallyhouse.operators.dimensions import FLAT_COLUMNS, flatten
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.operators.series import MONTH, with_month
+from tallyhouse.operators.series import with_month
 from tallyhouse.plans.reporting import report
 from tallyhouse.schema import FACT_SALES, LINE_TYPES, SEMANTIC, TOTAL, Partition, Star, Table
 from tallyhouse.sources.warehouse import Warehouse

@@ -4,6 +4,7 @@ What is new is worked out against the tables as they are, and members are append
 that need them. So a refresh that stopped anywhere is finished by running it again.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, quality, screening
 from tallyhouse.operators.integrity import enforce_constraints
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.staging import type_sales
 from tallyhouse.plans.tables import QUARANTINE
 from tallyhouse.schema import FACT_SALES, Star
@@ -27,7 +28,7 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool =
     """
     stored = warehouse.star()
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screening.screen(raw, warehouse.calendar, stored))
+        screened = scratch.keep(screening.screen(raw, warehouse.calendar, stored, scratch))
         added = plan_additions(screening.passed(screened), stored, scratch)
         enforce_constraints(added, warehouse.calendar, stored)
         concurrently(
@@ -40,40 +41,26 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool =
 
 
 def plan_additions(
-    lines: DataFrame,
-    stored: Star,
-    scratch: Scratch,
-    last_geography_id: int | None = None,
-    arrival: str | None = None,
+    lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
 ) -> Star:
     """The rows that some accepted lines, flagged ``stored`` or not, add to each table.
 
-    New members are written to scratch, so they stay as planned while the tables grow. Pass
-    ``last_geography_id`` where it is known, to save looking it up. If the lines come from several
-    deliveries, ``arrival`` is the column that orders those, and a member's first one describes it.
+    New members are written to scratch, so they stay as planned while the tables grow. If the lines
+    come from several deliveries, ``arrival`` names the column that orders those, and each added row
+    says which delivery brings it.
     """
-
-    def describing(key: str) -> DataFrame:
-        if arrival is None:
-            return lines
-        first = lines.groupBy(key).agg(F.min(arrival).alias(arrival))
-        return lines.join(first, [key, arrival], "semi")
-
-    def new_places() -> DataFrame:
-        last_id = last_geography_id
-        if last_id is None:
-            last_id = dimensions.last_geography_id(stored.geography, stored.facts)
-        return scratch.keep(dimensions.new_geographies(lines, stored.geography, last_id))
-
-    customers, products, geography = concurrently(
+    customers, products, places, last_id = concurrently(
         scratch.spark,
-        lambda: scratch.keep(dimensions.new_customers(describing("customer_id"), stored.customers)),
-        lambda: scratch.keep(dimensions.new_products(describing("product_id"), stored.products)),
-        new_places,
+        lambda: scratch.keep(dimensions.new_customers(lines, stored.customers, arrival)),
+        lambda: scratch.keep(dimensions.new_products(lines, stored.products, arrival)),
+        lambda: scratch.keep(dimensions.new_geographies(lines, stored.geography, 0, arrival)),
+        lambda: dimensions.last_geography_id(stored.geography, stored.facts),
+    )
+    geography = places.withColumn("geography_id", F.col("geography_id") + last_id)
+    located = dimensions.with_geography_id(
+        lines.filter(screening.is_new_fact()), stack(stored.geography, geography)
     )
-    all_places = stored.geography.unionByName(geography)
-    facts = dimensions.fact_sales(lines.filter(screening.is_new_fact()), all_places)
-    return Star(customers, products, geography, facts)
+    return Star(customers, products, geography, located.select(*FACT_SALES.columns, *arrival))
 
 
 def append_members(warehouse: Warehouse, added: Star) -> None:

@@ -1,17 +1,19 @@
 """The recurring strict refresh: numbered snapshots, each loaded wholly or not at all."""
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import dimensions, quality, screening
-from tallyhouse.operators.joins import lookup, side_by_side
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.quality import post_load_totals
+from tallyhouse.operators.screening import mark_stored
 from tallyhouse.operators.staging import parse_lines
+from tallyhouse.operators.succession import BY_SNAPSHOT, mark_loaded_earlier, refusals_in_order
 from tallyhouse.plans.refresh import append_members, plan_additions
-from tallyhouse.plans.reporting import report
+from tallyhouse.plans.reporting import log
 from tallyhouse.schema import FACT_SALES, STAGING, TOTAL, Star, Table
-from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,88 +36,56 @@ LOAD_INTENTS = Table(STAGING, "load_intents", ENTRY_TYPES)
 def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Apply, in order, the snapshots that aren't in the load log yet, and return that log.
 
-    The pending snapshots are typed and matched against the fact table together, so that table is
-    read once for the run and not once for each snapshot.
+    All pending snapshots are staged, validated and planned before the first write. Each accepted one
+    then gets its members, its facts and its log entry in turn; a refused one gets only the entry.
     """
-    pending = snapshots.join(warehouse.read(LOAD_LOG), "snapshot_no", "anti")
-    lines = parse_lines(pending, warehouse.calendar, keep=["snapshot_no"]).drop("text")
-    stored = warehouse.star()
+    logged = warehouse.read(LOAD_LOG).select("snapshot_no").collect()
+    pending = ~F.col("snapshot_no").isin([number for (number,) in logged])
+    intents = warehouse.read(LOAD_INTENTS).filter(pending).collect()
+    begun = {intent.snapshot_no: intent.asDict() for intent in intents}
+
     with Scratch(warehouse.spark) as scratch:
-        staged, numbers, intents, totals, last_geography_id = concurrently(
-            warehouse.spark,
-            lambda: scratch.keep(screening.mark_stored(lines, stored.facts), "snapshot_no"),
-            pending.select("snapshot_no").distinct().collect,
-            warehouse.read(LOAD_INTENTS).join(warehouse.read(LOAD_LOG), "snapshot_no", "anti").collect,
-            quality.post_load_totals(stored.facts).drop("total_profit").first,
-            lambda: dimensions.last_geography_id(stored.geography, stored.facts),
-        )
-        begun = {intent.snapshot_no: intent.asDict() for intent in intents}
-        run = _SeriesRun(warehouse, scratch, staged, totals.asDict(), last_geography_id)
-        for (number,) in sorted(numbers):
-            run.apply(number, begun.get(number))
+        refusals, added = _plan(warehouse, snapshots.filter(pending), scratch)
+        for entry in list(_entries(refusals, added, warehouse.read(FACT_SALES))):
+            number = entry["snapshot_no"]
+            if entry["accepted"]:
+                if number not in begun:
+                    warehouse.append_row(LOAD_INTENTS, entry)
+                own = Star(*(rows.filter(F.col("snapshot_no") == number) for rows in added))
+                append_members(warehouse, own)
+                warehouse.append(FACT_SALES, own.facts)
+            warehouse.append_row(LOAD_LOG, begun.get(number, entry))
+            log.info("Snapshot %d: %s", number, entry["reason"] or "accepted")
     return warehouse.read(LOAD_LOG)
 
 
-class _SeriesRun:
-    """Applies staged snapshots in turn, keeping count of what the warehouse holds by now."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        scratch: Scratch,
-        staged: DataFrame,
-        totals: dict[str, Any],
-        last_geography_id: int,
-    ) -> None:
-        self.warehouse = warehouse
-        self.scratch = scratch
-        self.staged = staged
-        self.totals = totals
-        self.last_geography_id = last_geography_id
-        self.accepted: list[int] = []
-
-    def apply(self, number: int, intent: dict[str, Any] | None) -> None:
-        lines, stored = self._lines(number), self.warehouse.star()
-        breaches = report(
-            f"Snapshot {number}",
-            screening.rule_breaches(lines, self.warehouse.calendar, stored.customers),
-        )
-        reasons = [reason for rule, reason in screening.REFUSAL_REASONS.items() if breaches[rule]]
-        if reasons:
-            nothing = dict.fromkeys(ADDED_COUNTS, 0)
-            self.warehouse.append_row(LOAD_LOG, self._entry(number, reasons[0], nothing))
-            return
-
-        added = plan_additions(lines, stored, self.scratch, self.last_geography_id)
-        entry = self._entry(number, None, self._count_in(added))
-        if intent is None:
-            self.warehouse.append_row(LOAD_INTENTS, entry)
-        append_members(self.warehouse, added)
-        self.warehouse.append(FACT_SALES, added.facts)
-        self.warehouse.append_row(LOAD_LOG, intent or entry)
-        self.accepted.append(number)
-
-    def _lines(self, number: int) -> DataFrame:
-        """A snapshot's lines, with the ids that this run has loaded flagged as stored too."""
-        snapshot = F.col("snapshot_no")
-        loaded = self.staged.filter(snapshot.isin(self.accepted) & screening.is_new_fact())
-        loaded = loaded.select("row_id", F.lit(True).alias("loaded")).distinct()
-        lines = lookup(self.staged.filter(snapshot == number), loaded, "row_id")
-        return lines.withColumn("stored", F.col("stored") | F.col("loaded").isNotNull())
-
-    def _count_in(self, added: Star) -> dict[str, int]:
-        """Count the rows to be added, and move the running figures on by them."""
-        *counts, sales = side_by_side(
-            *map(quality.row_count, added[:3], ADDED_COUNTS),
-            added.facts.agg(F.count("*").alias("new_facts"), F.sum("sales").alias("sales")),
-        ).first()
-        counts = dict(zip(ADDED_COUNTS, counts))
-        self.last_geography_id += counts["new_geographies"]
-        if counts["new_facts"]:
-            self.totals["fact_rows"] += counts["new_facts"]
-            self.totals["total_sales"] = (self.totals["total_sales"] or 0) + sales
-        return counts
-
-    def _entry(self, number: int, reason: str | None, counts: dict[str, int]) -> dict[str, Any]:
-        verdict = {"snapshot_no": number, "accepted": reason is None, "reason": reason}
-        return verdict | counts | self.totals
+def _plan(
+    warehouse: Warehouse, snapshots: DataFrame, scratch: Scratch
+) -> tuple[dict[int, str | None], Star]:
+    """Any reason to refuse each snapshot, and the rows that the accepted ones add."""
+    stored = warehouse.star()
+    lines = parse_lines(snapshots, warehouse.calendar, keep=BY_SNAPSHOT).drop("text")
+    staged = scratch.keep(mark_stored(lines, stored.facts))
+    refusals = refusals_in_order(staged, warehouse.calendar, stored.customers)
+    numbers = [number for number, reason in refusals.items() if reason is None]
+    accepted = staged.filter(F.col("snapshot_no").isin(numbers))
+    added = plan_additions(mark_loaded_earlier(accepted, accepted), stored, scratch, BY_SNAPSHOT)
+    return refusals, added._replace(facts=scratch.keep(added.facts, *BY_SNAPSHOT))
+
+
+def _entries(
+    refusals: dict[int, str | None], added: Star, facts: DataFrame
+) -> Iterator[dict[str, Any]]:
+    """The log entries in order, with the totals that the fact table reaches after each."""
+    labelled = (rows.withColumn("kind", F.lit(kind)) for rows, kind in zip(added, ADDED_COUNTS))
+    sizes = [F.count_if(F.col("kind") == kind) for kind in ADDED_COUNTS]
+    summary = stack(*labelled).groupBy(BY_SNAPSHOT).agg(F.sum("sales"), *sizes)
+    gains = {number: gain for number, *gain in summary.collect()}
+
+    fact_rows, total_sales, _ = post_load_totals(facts).first()
+    for number, reason in sorted(refusals.items()):
+        sales, *counts = gains.get(number, [None, 0, 0, 0, 0])
+        if sales is not None:
+            fact_rows, total_sales = fact_rows + counts[-1], (total_sales or 0) + sales
+        values = [number, reason is None, reason, *counts, fact_rows, total_sales]
+        yield dict(zip(ENTRY_TYPES, values))

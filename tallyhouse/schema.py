@@ -117,7 +117,7 @@ class Partition:
     follows_key: bool = False
 
     @classmethod
-    def by_hash(cls, key: str, buckets: int) -> "Partition":
+    def by_hash(cls, key: str, buckets: int = 8) -> "Partition":
         """Spread the keys evenly over a fixed number of folders."""
         return cls("key_bucket", f"pmod(xxhash64({key}), {buckets})", follows_key=True)
 
@@ -165,7 +165,7 @@ FACT_SALES = Table(
     "fact_sales",
     {**line_types(*LINE_IDENTITY), "geography_id": "bigint", **line_types(*LINE_AMOUNTS)},
     key="row_id",
-    partition=Partition("order_month", "year(order_date) * 100 + month(order_date)"),
+    partition=Partition("order_quarter", "year(order_date) * 10 + quarter(order_date)"),
 )
 
 

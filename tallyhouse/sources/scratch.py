@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources import files
 
 
@@ -42,3 +44,7 @@ class Scratch:
         folder, _ = files.make_folder(self.spark, self.folder, "rows")
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def keep_all(self, *results: DataFrame) -> list[DataFrame]:
+        """``keep`` several independent results, computed side by side."""
+        return concurrently(self.spark, *(partial(self.keep, rows) for rows in results))

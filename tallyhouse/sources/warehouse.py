@@ -187,7 +187,8 @@ class Warehouse:
         content = self.spark.read.schema(ddl(types | {"superseded": "boolean"})).parquet(folder)
         current = content.filter(F.col("superseded").isNull()).drop("superseded")
         self._insert(table, current, "OVERWRITE", partitions="dynamic")
-        for (emptied,) in content.select(column).subtract(current.select(column)).collect():
+        left_empty = content.groupBy(column).agg(F.expr("count(superseded) = count(*)").alias("all"))
+        for emptied, _ in [] if table.partition.follows_key else left_empty.filter("`all`").collect():
             nulls = ", ".join("NULL" for name in types if name != column)
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name_in(table.layer, table.name)} "

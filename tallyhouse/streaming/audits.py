@@ -31,7 +31,7 @@ REPEATED_IDS = Table(
         "max_sales": MONEY,
     },
     key="row_id",
-    partition=Partition.by_hash("row_id", 16),
+    partition=Partition.by_hash("row_id"),
 )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import screening
 from tallyhouse.operators.dimensions import flatten
-from tallyhouse.operators.succession import screen_in_order
+from tallyhouse.operators.succession import BY_SNAPSHOT, screen_in_order
 from tallyhouse.plans.refresh import append_members, plan_additions
 from tallyhouse.plans.tables import BY_BATCH, QUARANTINE
 from tallyhouse.schema import CONVERTED, FACT_SALES, LINE_TYPES, STAGING, Table, ddl
@@ -59,7 +59,7 @@ def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> Non
 
         screened = warehouse.read(SCREENED_LINES).filter(this_batch)
         rejected = screening.quarantined(screened, "batch_id", "snapshot_no")
-        added = plan_additions(screening.passed(screened), stored, scratch, arrival="snapshot_no")
+        added = plan_additions(screening.passed(screened), stored, scratch, BY_SNAPSHOT)
         concurrently(
             warehouse.spark,
             lambda: append_members(warehouse, added),

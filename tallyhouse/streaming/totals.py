@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import MONTH
 from tallyhouse.functions.measures import COUNTED, measures
-from tallyhouse.operators.series import MONTH, with_month
+from tallyhouse.operators.series import with_month
 from tallyhouse.schema import DIM_CUSTOMER, SEMANTIC, TOTAL, Partition, Table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ CUSTOMER_TOTALS = Table(
     "running_customer_sales",
     {**DIM_CUSTOMER.types, "is_stored": "boolean", **RUNNING_TYPES, "orders": "bigint"},
     key="customer_id",
-    partition=Partition.by_hash("customer_id", 16),
+    partition=Partition.by_hash("customer_id"),
 )
 
 
