@@ -6,7 +6,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.semantic import customer_sales
+from tallyhouse.operators.semantic import summarise
+from tallyhouse.sources.scratch import keep
 
 # A fit that leaves at most this part of the spread within its clusters ends the search.
 GOOD_ENOUGH = 0.42
@@ -21,7 +22,7 @@ def customer_clusters(facts: DataFrame, customers: DataFrame, clusters: int = 5)
     """
     columns = ["customer_id", "sales", "orders", "avg_discount"]
     behaviour = F.array(F.log1p(F.greatest("sales", F.lit(0))), F.log("orders"), "avg_discount")
-    profiles = customer_sales(facts, customers).select(columns).checkpoint()
+    profiles = keep(summarise(facts, "customer_id", columns[1:]).join(customers, "customer_id", "semi"))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
 
@@ -36,7 +37,8 @@ def _best_fit(points: DataFrame, clusters: int, dimensions: int) -> KMeansModel:
     """Start k-means afresh while it settles in a poor local optimum, and keep the best fit."""
     fits = []
     for seed in range(MOST_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points)
+        # The default block solver fails where there are fewer distinct points than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
         sizes, within = model.summary.clusterSizes, model.summary.trainingCost
         fits.append((within, seed, model))
         if min(sizes) > 0 and within <= GOOD_ENOUGH * dimensions * (sum(sizes) - 1):

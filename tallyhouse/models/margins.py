@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import measures
 from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, Calendar
+from tallyhouse.sources.scratch import keep
 
 HASHED_FEATURES = 2**14
 
@@ -52,12 +53,11 @@ def loss_line_model(
     }
     lines = facts.join(products, "product_id", "left").withColumn("is_loss", F.col("profit") < 0)
     is_earlier = F.col("order_date") < calendar.last_day.replace(month=1, day=1)
-    cases = (
+    cases = keep(
         lines.filter(is_earlier)
         .groupBy(*PRODUCT_GROUP, "discount", "quantity", "is_loss")
         .agg(F.count("*").alias("weight"))
         .withColumns(features | {"label": (F.col("is_loss") != is_return).cast("double")})
-        .checkpoint()
     )
     scored = lines.filter(~is_earlier).withColumns(features)
     (training_lines,) = cases.agg(F.sum("weight")).first()

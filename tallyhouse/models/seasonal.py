@@ -13,6 +13,7 @@ from tallyhouse.functions.measures import measures, total_or_zero
 from tallyhouse.models.raking import rake
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, Calendar
+from tallyhouse.sources.scratch import keep
 
 MONTH_NUMBERS = range(1, 13)
 
@@ -82,15 +83,13 @@ def monthly_sales_forecast(
     year = calendar.last_day.year
     known = products.select("product_id", *PRODUCT_GROUP, F.lit(True).alias("known"))
     lines = facts.filter(calendar.covers()).join(known, "product_id", "left")
-    cells = _monthly_cells(lines, "known").checkpoint()
+    cells = keep(_monthly_cells(lines, "known"))
 
-    training = cells.filter(F.col("year") < year)
-    totals = training.groupBy("year", "month_number").agg(
-        total_or_zero(F.sum(F.when(F.col("known"), F.col("sales"))))
-    )
+    in_training = F.col("year") < year
+    known_sales = total_or_zero(F.sum(F.when(F.col("known"), F.col("sales"))))
+    totals = cells.filter(in_training).groupBy("year", "month_number").agg(known_sales)
     trend = Trend.fit(sorted(totals.collect()), year)
 
-    in_training = F.col("year") < year
     history = [
         _by_month(in_training).cast("array<double>").alias("history"),
         F.sum(F.when(in_training, F.col("line_count"))).alias("lines"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import keep
 
 
 def products_ordered_together(facts: DataFrame, block_size: int = 64) -> DataFrame:
@@ -16,13 +16,12 @@ def products_ordered_together(facts: DataFrame, block_size: int = 64) -> DataFra
     (prefix filtering). The order that may have gone uncounted is then looked up per pair. An order
     far larger than all others thus yields no pairs at all.
     """
-    scratch = Scratch(facts.sparkSession)
     items = facts.select("order_id", "product_id").dropna().distinct()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    items = scratch.keep(lookup(items, sizes, "order_id", "inner"))
+    items = keep(lookup(items, sizes, "order_id", "inner"))
 
     if_large = F.when(F.col("size") > block_size, F.struct("size", "order_id"))
-    products = scratch.keep(
+    products = keep(
         items.groupBy("product_id")
         .agg(F.count("*").alias("orders"), F.max(if_large).alias("aside"))
         .filter("orders > 1")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import keep
 
 
 def linked_groups(ties: DataFrame, node: str, tie: str) -> DataFrame:
@@ -18,13 +18,12 @@ def linked_groups(ties: DataFrame, node: str, tie: str) -> DataFrame:
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014), which never add links and flatten a chain in a logarithmic number of passes.
     """
-    scratch = Scratch(ties.sparkSession)
     members = ties.select(F.col(node).alias("child"), tie).dropna()
     smallest = members.groupBy(tie).agg(F.min("child").alias("parent"))
     links = lookup(members, smallest, tie, "inner").filter("child != parent")
-    links = scratch.keep(links.select("child", "parent").distinct())
+    links = keep(links.select("child", "parent").distinct())
     while not _is_flat(links):
-        links = scratch.keep(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links)))
     return links.toDF(node, "root")
 
 

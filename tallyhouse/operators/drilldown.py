@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_attribute
@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.members import grouping_set_kpis
 from tallyhouse.operators.semantic import TOP_FRACTION, leading_share, pareto, summarise
 from tallyhouse.schema import CALENDAR, PLACE, PRODUCT_GROUP, Calendar, Star
+from tallyhouse.sources.scratch import keep
 
 DASHBOARD_FILTERS = ["year", "segment", "region", "category"]
 
@@ -33,10 +34,9 @@ def dashboard_cube(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
 def geography_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:
     """KPIs from the whole business (``depth`` 0) down to postal codes, with each one's share."""
     sets = {depth: PLACE[:depth] for depth in range(len(PLACE) + 1)}
-    groups = grouping_set_kpis(facts.join(geography, "geography_id"), PLACE, sets, "depth")
-    groups = groups.checkpoint()
+    groups = keep(grouping_set_kpis(facts.join(geography, "geography_id"), PLACE, sets, "depth"))
 
-    def path(depth):
+    def path(depth: Column) -> Column:
         return F.slice(F.array(*PLACE), 1, depth).alias("path")
 
     depth = F.col("depth")
@@ -50,7 +50,7 @@ def geography_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:
 def product_sales_ranked(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The Pareto curve of all products, with each one's rank in its category as well."""
     totals = facts.groupBy("product_id").agg(*measures("sales"))
-    totals = products.select("product_id", "category").join(totals, "product_id").checkpoint()
+    totals = keep(products.select("product_id", "category").join(totals, "product_id"))
     in_category = pareto(totals, "product", within=["category"]).select(
         "product_id", F.col("product_rank").alias("category_rank")
     )
@@ -99,12 +99,11 @@ def top_products_per_region(star: Star, calendar: Calendar = CALENDAR, top: int
     """
     market = F.struct("year", "country", "region").alias("market")
     lines = star.facts.filter(calendar.covers()).join(star.geography, "geography_id")
-    totals = (
+    totals = keep(
         lines.groupBy(date_attribute("year"), "country", "region", "product_id")
         .agg(*measures("sales", "profit"))
         .join(star.products, "product_id", "semi")
         .select(market, "product_id", "sales", "profit")
-        .checkpoint()
     )
     best_first = Window.partitionBy("market").orderBy(F.desc("sales"), "product_id")
     return (
@@ -170,7 +169,7 @@ def shipping_lead_times(facts: DataFrame, calendar: Calendar = CALENDAR) -> Data
         )
     )
 
-    def quantile(percent):
+    def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("lines_so_far") * 100 >= F.col("all_lines") * percent, days))
 
     return histogram.groupBy(group).agg(

@@ -2,59 +2,83 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import COUNTED, measures
 from tallyhouse.schema import TOTAL
 
 AMOUNTS = ["sales", "profit"]
+HEADLINE_KINDS = ["orders", "customers"]
 
 
-def member_rows(
-    facts: DataFrame, keys: Sequence[str], kinds: Sequence[str] = ("orders", "customers")
-) -> DataFrame:
-    """One row for each ``keys`` value, ``kind`` of member and distinct ``member`` of that kind.
+def as_members(kinds: Sequence[str]) -> Column:
+    """Generate one row of ``kind`` and ``member`` for each of some counted measures of a fact."""
+    members = (F.struct(F.lit(k).alias("kind"), F.col(COUNTED[k]).alias("member")) for k in kinds)
+    return F.inline(F.array(*members))
+
+
+def member_rows(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each ``keys`` value and each distinct order or customer found under it.
 
-    Sales and profit ride on the rows of the first kind, so summing all rows counts them once. The
-    shuffle is keyed by member as well and combined beforehand, so no key value can skew it.
+    Sales and profit ride on the orders' rows, so summing all rows counts them once. The shuffle is
+    keyed by member as well and combined beforehand, so no key value can skew it.
     """
-    members = [F.struct(F.lit(kind).alias("kind"), F.col(COUNTED[kind]).alias("member")) for kind in kinds]
-    carries_amounts = F.col("kind") == kinds[0]
+    is_order = F.col("kind") == "orders"
     return (
-        facts.select(*keys, *AMOUNTS, F.inline(F.array(*members)))
+        facts.select(*keys, *AMOUNTS, as_members(HEADLINE_KINDS))
         .groupBy(*keys, "kind", "member")
-        .agg(*(F.sum(F.when(carries_amounts, F.col(name))).alias(name) for name in AMOUNTS))
+        .agg(*(F.sum(F.when(is_order, F.col(name))).alias(name) for name in AMOUNTS))
     )
 
 
 def grouping_set_kpis(
     facts: DataFrame, keys: Sequence[str], sets: Mapping[int, Sequence[str]], label: str
 ) -> DataFrame:
-    """Sales, profit, orders, customers and margin for several groupings of ``keys`` at once.
+    """Sales, profit, orders, customers and margin for several groupings of a few ``keys`` at once.
 
     ``sets`` maps a value for the ``label`` column to the keys that it groups by; the other keys are
-    null. ``CUBE`` with two distinct counts would shuffle every fact three times per grouping. Here
-    each member's rows, at most one per finest group, are brought together first, so that they are
-    multiplied and made distinct again inside the task, and only the counts are shuffled on.
+    null. ``CUBE`` with two distinct counts would shuffle every fact three times per grouping.
+
+    But most keys don't vary within a member: an order has one year, one segment, one place. Rolling
+    up such a key can't count the member twice, so there counts can simply be added. Members are only
+    made distinct for each way of rolling up the keys that vary for them, and just the small table of
+    counts is spread over all groupings. Sets of keys are held as bit masks.
     """
-    groupings = [
-        F.struct(
-            F.lit(value).alias(label),
-            *(F.when(F.lit(key in grouped), F.col(key)).alias(key) for key in keys),
-        )
+    bits = {key: 1 << position for position, key in enumerate(keys)}
+    rolled_up = {
+        value: sum(bit for key, bit in bits.items() if key not in grouped)
         for value, grouped in sets.items()
-    ]
-    return (
+    }
+
+    def without(mask: str) -> list[Column]:
+        return [F.expr(f"if({mask} & {bit} = 0, {key}, NULL) AS {key}") for key, bit in bits.items()]
+
+    # A member has at most one row per finest group, so this window is no larger than the result.
+    member = "OVER (PARTITION BY kind, member)"
+    varying = " + ".join(
+        f"if(any({key} IS NULL) {member} OR min({key}) {member} < max({key}) {member}, {bit}, 0)"
+        for key, bit in bits.items()
+    )
+    ways = [sorted({mask & own for mask in rolled_up.values()}) for own in range(1 << len(keys))]
+    counts = (
         member_rows(facts, keys)
-        .repartition("kind", "member")
-        .select("kind", "member", *AMOUNTS, F.inline(F.array(*groupings)))
-        .groupBy(label, *keys, "kind", "member")
+        .withColumn("varying", F.expr(varying))
+        .withColumn("merged", F.explode(F.lit(ways)[F.col("varying")]))
+        .groupBy("kind", "member", "varying", "merged", *without("merged"))
         .agg(*measures(*AMOUNTS))
-        .groupBy(label, *keys)
+        .groupBy("kind", "varying", "merged", *keys)
+        .agg(F.count("*").alias("members"), *measures(*AMOUNTS))
+    )
+
+    groupings = F.map_from_arrays(F.lit(list(rolled_up)), F.lit(list(rolled_up.values())))
+    return (
+        counts.select("*", F.explode(groupings).alias(label, "mask"))
+        .filter("mask & varying = merged")
+        .groupBy(label, *without("mask"))
         .agg(
             *(F.sum(name).cast(TOTAL).alias(name) for name in AMOUNTS),
-            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("orders", "customers")),
+            *(F.expr(f"sum(if(kind = '{kind}', members, 0)) AS {kind}") for kind in HEADLINE_KINDS),
             *measures("profit_margin"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import keep
 
 # Shorter words are too often model codes or sizes for a changed letter to be taken as a slip.
 SHORTEST_MISSPELT_WORD = 5
@@ -15,7 +15,7 @@ def product_identity_groups(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each product id with the group of ids that shared names tie it to, however indirectly."""
     name = F.nullif(F.col("product_name"), F.lit("")).alias("name")
     pairs = stack(lines.select("product_id", name), products.select("product_id", name))
-    pairs = Scratch(lines.sparkSession).keep(pairs.dropna(subset="product_id").distinct())
+    pairs = keep(pairs.dropna(subset="product_id").distinct())
     roots = linked_groups(pairs, "product_id", "name")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     ids = (
@@ -47,14 +47,12 @@ def resolve_product_names(
     - ``resolved_product_id``, ``resolved_name``: what the name stands for.
     - ``decision``: ``merge`` if the id turns out to be one product, otherwise ``split``.
     """
-    scratch = Scratch(lines.sparkSession)
-    names = scratch.keep(_contested_names(lines, products, placeholder_ids))
-    signatures = names.filter("NOT is_placeholder").select(
-        "variant", "product_id", F.explode(_spelling_signatures(F.col("plain"))).alias("signature")
-    )
-    ties = signatures.select("variant", F.struct("product_id", "signature").alias("tie"))
-    names = names.join(linked_groups(ties, "variant", "tie"), "variant", "left")
-    names = names.withColumn("root", F.coalesce("root", "variant"))
+    names = keep(_contested_names(lines, products, placeholder_ids))
+    forms = names.filter("NOT is_placeholder").select("form", "product_id", "plain").distinct()
+    signatures = _spelling_signatures(F.col("plain"), seed=F.xxhash64("product_id"))
+    ties = keep(forms.select("form", F.explode(signatures).alias("signature")))
+    names = names.join(linked_groups(ties, "form", "signature"), "form", "left")
+    names = names.withColumn("root", F.coalesce("root", "form"))
 
     def best(name: str, *carried: str) -> Column:
         preference = ["is_placeholder", ~F.col("is_stored"), -F.col("line_count")]
@@ -92,7 +90,10 @@ def resolve_product_names(
 
 
 def _contested_names(lines: DataFrame, products: DataFrame, placeholder_ids: int) -> DataFrame:
-    """The names of the ids that have several, each with its ``plain`` form and where it was seen."""
+    """The names of the ids that have several, and where each was seen.
+
+    ``plain`` is a name in lower-case words, and ``form`` a short stand-in for it under its id.
+    """
     variant = ["product_id", "product_name"]
     seen = stack(lines.select(variant), products.select(*variant, F.lit(True).alias("stored")))
     plain = F.trim(F.regexp_replace(F.lower("product_name"), r"[^\p{L}\p{M}\p{N}]+", " "))
@@ -103,19 +104,20 @@ def _contested_names(lines: DataFrame, products: DataFrame, placeholder_ids: int
             F.count_if(F.col("stored").isNull()).alias("line_count"),
             (F.count("stored") > 0).alias("is_stored"),
         )
-        .withColumns({"plain": plain, "variant": F.struct(variant)})
+        .withColumn("plain", plain)
     )
     contested = names.groupBy("product_id").count().filter("count > 1")
     reach = names.groupBy("plain").agg(F.count_distinct("product_id").alias("ids"))
     is_placeholder = (F.col("plain") == "") | (F.col("ids") >= placeholder_ids)
     names = lookup(lookup(names, contested, "product_id", "semi"), reach, "plain")
-    return names.withColumn("is_placeholder", is_placeholder).drop("ids")
+    form = F.md5(F.concat_ws("\n", "product_id", "plain"))
+    return names.withColumns({"is_placeholder": is_placeholder, "form": form}).drop("ids")
 
 
-def _spelling_signatures(plain: Column) -> Column:
+def _spelling_signatures(plain: Column, seed: Column) -> Column:
     """Hashes of a name as it is, and with any one letter of a longer word left out.
 
-    Two names share a signature if a letter was dropped, added, changed or swapped with the next, so
+    Names with one seed share a signature if a letter was dropped, added, changed or moved, so
     spellings meet by equality and no pairs of names are ever compared. A name's hash is that of its
     words combined, which lets one word be exchanged without going over the whole name again.
     """
@@ -135,5 +137,4 @@ def _spelling_signatures(plain: Column) -> Column:
 
         return F.array_append(F.flatten(F.transform(words, slips)), whole)
 
-    nothing = F.lit(0).cast("bigint")
-    return F.aggregate(word_hashes, nothing, lambda whole, word: whole.bitwiseXOR(word), with_slips)
+    return F.aggregate(word_hashes, seed, lambda whole, word: whole.bitwiseXOR(word), with_slips)

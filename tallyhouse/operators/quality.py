@@ -14,7 +14,7 @@ from tallyhouse.functions.sql_text import SqlOperator
 from tallyhouse.operators import screening
 from tallyhouse.operators.dimensions import place_is_complete
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.operators.members import AMOUNTS, member_rows
+from tallyhouse.operators.members import AMOUNTS, HEADLINE_KINDS, member_rows
 from tallyhouse.operators.staging import parse_lines
 from tallyhouse.schema import CALENDAR, PLACE, TOTAL, Calendar, Star
 
@@ -49,11 +49,13 @@ def row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def audit_counts(duplicates: DataFrame, not_loaded: DataFrame) -> DataFrame:
-    """The sizes of the two audits; both are 0 after a clean delivery has been loaded."""
-    return side_by_side(
-        row_count(duplicates, "duplicate_row_id_count"),
-        row_count(not_loaded, "new_rows_not_loaded_count"),
+def audit_counts(typed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The sizes of the two audits, from one pass; both are 0 after a clean delivery is loaded."""
+    loaded = facts.select("row_id", F.lit(True).alias("loaded"))
+    ids = typed.groupBy("row_id").count().join(loaded, "row_id", "left")
+    return ids.selectExpr(
+        "count_if(count > 1) AS duplicate_row_id_count",
+        "coalesce(sum(count) FILTER (WHERE loaded IS NULL), 0) AS new_rows_not_loaded_count",
     )
 
 
@@ -172,7 +174,7 @@ def source_kpi_reconciliation(screened: DataFrame) -> DataFrame:
     }
     counts = [
         F.count(F.when(included & (F.col("kind") == kind), F.col("member"))).alias(f"{side}_{kind}")
-        for kind in ("orders", "customers")
+        for kind in HEADLINE_KINDS
         for side, included in sides.items()
     ]
     return (

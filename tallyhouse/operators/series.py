@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MONTH, date_attribute
 from tallyhouse.functions.measures import growth, measures, total_or_zero
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.members import AMOUNTS, member_rows
+from tallyhouse.operators.members import AMOUNTS, HEADLINE_KINDS, member_rows
 from tallyhouse.operators.semantic import sales_monthly_ma
 from tallyhouse.schema import CALENDAR, TOTAL, Calendar
 
@@ -72,11 +72,10 @@ def trailing_year_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataF
     previous active month lies before the period. So members are only counted per pair of month and
     previous month, and that small table, not the facts, is spread over the periods.
     """
-    kinds = ["orders", "customers"]
     previous = F.lag(MONTH).over(Window.partitionBy("kind", "member").orderBy(MONTH))
     following = F.sequence(MONTH, F.add_months(MONTH, 11), F.expr("INTERVAL 1 MONTH"))
     contributions = (
-        member_rows(with_month(facts, calendar), [MONTH], kinds)
+        member_rows(with_month(facts, calendar), [MONTH])
         .withColumn("previous", previous)
         .groupBy("kind", MONTH, "previous")
         .agg(F.count("*").alias("members"), *measures(*AMOUNTS))
@@ -95,7 +94,7 @@ def trailing_year_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataF
         for name in AMOUNTS:
             total = F.sum(F.when(inside, F.col(name)))
             kpis.append(total_or_zero(total).alias(f"{name}_{period}"))
-        for kind in kinds:
+        for kind in HEADLINE_KINDS:
             counted = F.when(first_inside & (F.col("kind") == kind), F.col("members")).otherwise(0)
             kpis.append(F.sum(counted).alias(f"{kind}_{period}"))
     periods = stack(contributions, every_month).groupBy("period_end").agg(*kpis)

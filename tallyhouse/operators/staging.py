@@ -61,8 +61,8 @@ def cast_violations(raw: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
 
 
 def preview_raw(raw: DataFrame, rows: int = 20) -> DataFrame:
-    """A few lines to look at, drawn by hash from the whole delivery and the same on every run."""
-    return raw.orderBy(F.xxhash64(*raw.columns), *raw.columns).limit(rows)
+    """Any few lines to look at, without reading the rest."""
+    return raw.limit(rows)
 
 
 def profile_raw(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Everything is derived and checked before the first table is touched. The tables
 one by one, facts last, so readers can see a mixture meanwhile; after a stop, run the load again.
 """
 
-from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -23,14 +22,6 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class StrictOutcome:
-    """Whether a strict load went through, and how often the delivery broke each rule."""
-
-    loaded: bool
-    breaches: dict[str, int]
-
-
 def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
     """Replace the warehouse with a delivery, quarantining the lines that can't be loaded.
 
@@ -49,18 +40,21 @@ def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
     return report("Full load", summary)
 
 
-def full_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> StrictOutcome:
-    """Replace the warehouse with a delivery only if it breaks no rule; otherwise write nothing."""
+def full_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
+    """Replace the warehouse with a delivery only if it breaks no rule; otherwise write nothing.
+
+    Returns how often each rule is broken, so all zeros mean that the delivery was loaded.
+    """
     calendar = warehouse.calendar
     lines = parse_lines(raw, calendar).withColumn("stored", F.lit(False))
     breaches = report("Rule breaches", screening.rule_breaches(lines, calendar))
     if any(breaches.values()):
-        return StrictOutcome(False, breaches)
+        return breaches
     # Only lines without a complete place can still have a fault, and those give no fact anyway.
     with Scratch(warehouse.spark) as scratch:
         screened = scratch.keep(lines.withColumn("reason", screening.line_fault(calendar)))
         _rebuild(warehouse, screened, scratch)
-    return StrictOutcome(True, breaches)
+    return breaches
 
 
 def replace_star(warehouse: Warehouse, star: Star) -> None:

@@ -1,15 +1,19 @@
 """Tables written for readers that shouldn't have to aggregate or join the facts themselves."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DATE_ATTRIBUTES, MONTH, date_attribute
 from tallyhouse.operators import estimates, quality, semantic
 from tallyhouse.operators.dimensions import FLAT_COLUMNS, flatten
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.series import with_month
 from tallyhouse.plans.reporting import report
 from tallyhouse.schema import FACT_SALES, LINE_TYPES, SEMANTIC, TOTAL, Partition, Star, Table
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 RESTATED = {"sales": TOTAL, "profit": TOTAL, "orders": "bigint", "customers": "bigint"}
@@ -51,17 +55,15 @@ def restate_months(warehouse: Warehouse, facts: DataFrame, added: DataFrame) ->
     both, since distinct counts can't be added up; that also makes a second run change nothing.
     """
     calendar = warehouse.calendar
-    before = warehouse.read(MONTHLY_KPIS).checkpoint()
-    gains = with_month(added, calendar).groupBy(MONTH).agg(F.count("*").alias("added_lines"))
-    gains = gains.checkpoint()
-    months = [month for (month,) in gains.select(MONTH).collect()]
-    if months:
-        # The range reaches the file scan; the list then picks the months within it.
-        affected = facts.filter(F.col("order_date") >= min(months))
-        affected = affected.filter(F.trunc("order_date", "month").isin(months))
-        columns = [name for name in FACT_SALES.columns if name != "geography_id"]
-        restated = semantic.sales_monthly(affected.select(columns).union(added.select(columns)), calendar)
-        warehouse.replace_partitions(MONTHLY_KPIS, restated)
+    before, gains = Scratch(warehouse.spark).keep_all(
+        warehouse.read(MONTHLY_KPIS),
+        with_month(added, calendar).groupBy(MONTH).agg(F.count("*").alias("added_lines")),
+    )
+    # Date ranges, unlike a list of months, reach the file scan.
+    months = gains.select(MONTH, F.last_day(MONTH)).collect()
+    in_months = reduce(or_, (F.col("order_date").between(*month) for month in months), F.lit(False))
+    restated = semantic.sales_monthly(stack(facts.filter(in_months), added), calendar)
+    warehouse.replace_partitions(MONTHLY_KPIS, restated)
 
     sides = [f"{side}.{name} AS {name}_{side}" for name in RESTATED for side in ("before", "after")]
     return (

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import dimensions, quality, screening
 from tallyhouse.operators.integrity import enforce_constraints
 from tallyhouse.operators.joins import side_by_side, stack
-from tallyhouse.operators.staging import type_sales
+from tallyhouse.operators.staging import parse_lines, type_sales
+from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
-from tallyhouse.schema import FACT_SALES, Star
+from tallyhouse.schema import DIM_DATE, FACT_SALES, Star
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -40,6 +41,24 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool =
             warehouse.append(FACT_SALES, added.facts)
 
 
+def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
+    """Append what is new in a delivery only if it breaks no rule; otherwise write nothing.
+
+    Returns how often each rule is broken, so all zeros mean that the delivery was loaded.
+    """
+    stored, calendar = warehouse.star(), warehouse.calendar
+    conflicts = screening.conflicting_customers(raw, stored.customers)
+    with Scratch(warehouse.spark) as scratch:
+        parsed = scratch.keep(parse_lines(raw, calendar).drop("text"))
+        lines = screening.mark_stored(parsed, stored.facts)
+        breaches = report("Rule breaches", screening.rule_breaches(lines, calendar, conflicts))
+        if not any(breaches.values()):
+            added = plan_additions(lines, stored, scratch)
+            append_members(warehouse, added)
+            warehouse.append(FACT_SALES, added.facts)
+    return breaches
+
+
 def plan_additions(
     lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
 ) -> Star:
@@ -64,9 +83,10 @@ def plan_additions(
 
 
 def append_members(warehouse: Warehouse, added: Star) -> None:
-    """Append to the three dimensions side by side."""
-    appends = (partial(warehouse.append, table, rows) for table, rows in added.dimensions())
-    concurrently(warehouse.spark, *appends)
+    """Append to the dimensions side by side, including any days that the calendar has gained."""
+    days = dimensions.dim_date(warehouse.spark, warehouse.calendar)
+    tables = [*added.dimensions(), (DIM_DATE, days.join(warehouse.read(DIM_DATE), "date_key", "anti"))]
+    concurrently(warehouse.spark, *(partial(warehouse.append, *table) for table in tables))
 
 
 def refresh_summary(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -76,7 +96,5 @@ def refresh_summary(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         quality.member_counts(star),
         quality.post_load_totals(star.facts),
         quality.row_count(warehouse.read(QUARANTINE), "quarantined_lines"),
-        quality.audit_counts(
-            quality.duplicate_row_ids(typed), quality.rows_not_loaded(typed, star.facts)
-        ),
+        quality.audit_counts(typed, star.facts),
     )

@@ -94,5 +94,6 @@ def audit(warehouse: Warehouse) -> DataFrame:
     grains = {grain: warehouse.view(view) for grain, view in GRAIN_VIEWS.items()}
     return side_by_side(
         quality.reconcile_grains(warehouse.read(FACT_SALES), grains),
-        quality.audit_counts(warehouse.view(DUPLICATES), warehouse.view(NOT_LOADED)),
+        quality.row_count(warehouse.view(DUPLICATES), "duplicate_row_id_count"),
+        quality.row_count(warehouse.view(NOT_LOADED), "new_rows_not_loaded_count"),
     )

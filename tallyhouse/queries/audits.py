@@ -73,7 +73,8 @@ def rows_not_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered ids are repeated, and how many lines aren't loaded."""
-    return quality.audit_counts(duplicate_row_ids(spark, data_dir), rows_not_loaded(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return quality.audit_counts(type_sales(data.raw), data.facts)
 
 
 def missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:

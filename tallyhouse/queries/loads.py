@@ -8,9 +8,9 @@ from tallyhouse.operators.dimensions import flatten
 from tallyhouse.plans import adopt, build, corrections, landing, marts, refresh, snapshot_series
 from tallyhouse.plans import full_load as rebuild
 from tallyhouse.schema import DIM_GEOGRAPHY, FACT_SALES, LINE_AMOUNTS, LINE_IDENTITY, PLACE
-from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_exports import write_exports
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.scratch import keep
 from tallyhouse.sources.warehouse import Warehouse
 
 # Left out where one attribute per member is enough to show what a fact points to.
@@ -41,13 +41,7 @@ def full_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored warehouse only by a faultless delivery; the verdict and the totals after."""
     data = Dataset(spark, data_dir)
     warehouse = adopt.working_copy(data)
-    outcome = rebuild.full_load_all_or_nothing(warehouse, data.raw)
-    return quality.post_load_totals(warehouse.read(FACT_SALES)).select(
-        F.lit(outcome.loaded).alias("loaded"),
-        *(F.lit(count).cast("bigint").alias(rule) for rule, count in outcome.breaches.items()),
-        "fact_rows",
-        "total_sales",
-    )
+    return _strict_outcome(warehouse, rebuild.full_load_all_or_nothing(warehouse, data.raw))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +52,13 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_summary(warehouse, data.raw)
 
 
+def incremental_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored warehouse only from a faultless delivery; the verdict and the totals."""
+    data = Dataset(spark, data_dir)
+    warehouse = adopt.working_copy(data)
+    return _strict_outcome(warehouse, refresh.incremental_load_all_or_nothing(warehouse, data.raw))
+
+
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh before its facts, restart it, repeat it; the facts after."""
     data = Dataset(spark, data_dir)
@@ -78,12 +79,9 @@ def refresh_snapshot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a monthly KPI table for the delivery's new facts; each month before and after."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    marts.write_monthly_kpis(warehouse, data.facts)
     passed = screening.passed(screening.screen(data.raw, stored=data.star))
-    added, _ = concurrently(
-        spark,
-        passed.filter(screening.is_new_fact()).select(*LINE_IDENTITY, *LINE_AMOUNTS).checkpoint,
-        lambda: marts.write_monthly_kpis(warehouse, data.facts),
-    )
+    added = keep(passed.filter(screening.is_new_fact()).select(*LINE_IDENTITY, *LINE_AMOUNTS))
     return marts.restate_months(warehouse, data.facts, added)
 
 
@@ -112,6 +110,15 @@ def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.export_flat_sales(Warehouse.scratch(spark), Dataset(spark, data_dir).star)
 
 
+def _strict_outcome(warehouse: Warehouse, breaches: dict[str, int]) -> DataFrame:
+    return quality.post_load_totals(warehouse.read(FACT_SALES)).select(
+        F.lit(not any(breaches.values())).alias("loaded"),
+        *(F.lit(count).cast("bigint").alias(rule) for rule, count in breaches.items()),
+        "fact_rows",
+        "total_sales",
+    )
+
+
 def _with_export_files(data: Dataset) -> tuple[Warehouse, str]:
     """An empty warehouse, and a folder that holds a dataset's exports as files."""
     warehouse = Warehouse.scratch(data.spark)

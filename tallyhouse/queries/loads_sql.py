@@ -78,24 +78,36 @@ FULL_LOAD = f"""
     WHERE record_rank = 1
 """
 
-RULE_BREACHES = one_row(
-    counted("parsed WHERE unreadable", "unreadable_lines"),
-    counted(f"({conflicting_customers('sales_raw')})", "conflicting_customers"),
-    counted("typed WHERE complete AND missing", "missing_value_lines"),
-    counted("typed WHERE complete AND outside", "outside_calendar_lines"),
-    counted(
-        "(SELECT row_id FROM typed WHERE complete GROUP BY ALL HAVING count(row_id) > 1)",
-        "repeated_row_ids",
-    ),
-)
-FULL_LOAD_ALL_OR_NOTHING = f"""
-    WITH {TYPED}, verdict AS (SELECT greatest(*COLUMNS(*)) = 0 AS loaded, * FROM ({RULE_BREACHES})),
-    facts AS (
-        SELECT sales FROM typed WHERE complete AND (SELECT loaded FROM verdict)
-        UNION ALL SELECT sales FROM stored_facts WHERE NOT (SELECT loaded FROM verdict)
+
+def _strict_load(candidates: str, customer_lines: str, keeps_stored: str) -> str:
+    breaches = one_row(
+        counted("parsed WHERE unreadable", "unreadable_lines"),
+        counted(f"({conflicting_customers(customer_lines)})", "conflicting_customers"),
+        counted("candidates WHERE missing", "missing_value_lines"),
+        counted("candidates WHERE outside", "outside_calendar_lines"),
+        counted(
+            "(SELECT row_id FROM candidates GROUP BY ALL HAVING count(row_id) > 1)",
+            "repeated_row_ids",
+        ),
     )
-    {one_row("FROM verdict", "SELECT count(*) AS fact_rows, sum(sales) AS total_sales FROM facts")}
-"""
+    totals = "SELECT count(*) AS fact_rows, sum(sales) AS total_sales FROM facts"
+    return f"""
+        WITH {TYPED}, candidates AS (FROM {candidates} WHERE complete),
+        verdict AS (SELECT greatest(*COLUMNS(*)) = 0 AS loaded, * FROM ({breaches})),
+        facts AS (
+            SELECT sales FROM candidates WHERE (SELECT loaded FROM verdict)
+            UNION ALL SELECT sales FROM stored_facts WHERE (SELECT {keeps_stored} FROM verdict)
+        )
+        {one_row("FROM verdict", totals)}
+    """
+
+
+FULL_LOAD_ALL_OR_NOTHING = _strict_load("typed", "sales_raw", keeps_stored="NOT loaded")
+INCREMENTAL_LOAD_ALL_OR_NOTHING = _strict_load(
+    "typed ANTI JOIN stored_facts USING (row_id)",
+    "sales_raw ANTI JOIN stored_customers USING (customer_id)",
+    keeps_stored="true",
+)
 
 # What a refresh goes on with (``remaining``) and adds (``added``), and the tables afterwards.
 REFRESHED = f"""

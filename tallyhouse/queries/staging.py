@@ -31,11 +31,6 @@ def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.profile_raw(Dataset(spark, data_dir).raw)
 
 
-def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty lines sampled from the whole delivery."""
-    return staging.preview_raw(Dataset(spark, data_dir).raw)
-
-
 def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of a delivery's order and ship dates in reporting years."""
     return staging.profile_dates(staging.type_sales(Dataset(spark, data_dir).raw))

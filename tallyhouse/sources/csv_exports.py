@@ -14,57 +14,52 @@ An export is one file, or a folder ``export=<name>`` of pieces ``piece=<number>/
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import RAW_TYPES, ddl
 from tallyhouse.sources.scratch import Scratch
 
-BAD_ENCODING = "bad_encoding"
-STRAY_QUOTE = "stray_quote"
-UNCLOSED_QUOTE = "unclosed_quote"
-WRONG_FIELD_COUNT = "wrong_field_count"
-
-BYTE_ORDER_MARK = "﻿"
-LINES_PER_PIECE = 250_000
+# Why an export is refused, the weightiest first.
+REFUSAL_REASONS = ["bad_encoding", "stray_quote", "unclosed_quote", "wrong_field_count"]
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+\z"
-PIECE_PATH = r"^(.*/export=([^/]*))/piece=(-?\d+)/[^/]*$"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+LINES_PER_PIECE = 50_000
+PIECE_PATH = r"^(.*/export=([^/]+))/piece=(-?\d+)/[^/]+$"
 
 
 @dataclass(frozen=True)
 class Exports:
-    """``records``: ``file_name`` and the 21 text fields, for the accepted exports.
+    """What some exports hold.
 
-    ``files``: ``file_name``, ``accepted``, ``reason`` and ``landed_rows``, for every export.
+    ``records`` has ``file_name`` and the 21 text fields, for the accepted ones. ``files`` has
+    ``file_name``, ``accepted``, ``reason`` and ``landed_rows``, for all of them.
     """
 
     records: DataFrame
     files: DataFrame
 
 
-def write_exports(export_lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def write_exports(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Turn rows of ``file_name``, ``line_no`` and ``line_text`` back into exports in a new folder.
 
     Each is written in pieces, so that a huge export doesn't pass through a single task.
     """
-    # The final dot keeps an empty name from being taken for a missing one.
-    pieces = export_lines.withColumns(
-        {
-            "export": F.concat(F.url_encode("file_name"), F.lit(".")),
-            "piece": F.expr(f"line_no div {lines_per_piece}"),
-        }
-    )
+    piece = F.expr(f"line_no div {lines_per_piece}")
+    pieces = lines.withColumns({"export": _to_folder_name(F.col("file_name")), "piece": piece})
+
     # Readers drop a byte order mark that starts a file, so one that belongs to the data is doubled.
-    opens_piece = F.row_number().over(Window.partitionBy("export", "piece").orderBy("line_no")) == 1
     text = F.col("line_text")
-    at_risk = opens_piece & (F.col("line_no") > 1) & text.startswith(BYTE_ORDER_MARK)
+    opens_piece = F.row_number().over(Window.partitionBy("export", "piece").orderBy("line_no")) == 1
+    at_risk = opens_piece & (F.col("line_no") != 1) & text.startswith(BYTE_ORDER_MARK)
+    protected = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
     (
-        pieces.withColumn("value", F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text))
+        pieces.withColumn("value", protected)
         .sortWithinPartitions("export", "piece", "line_no")
         .select("export", "piece", "value")
         .write.option("maxRecordsPerFile", 0)
@@ -74,7 +69,7 @@ def write_exports(export_lines: DataFrame, folder: str, lines_per_piece: int = L
 
 
 def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The physical lines of all files under a folder, from ``spark.read`` or ``spark.readStream``."""
+    """The physical lines of the files in a folder, by ``spark.read`` or ``spark.readStream``."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -84,94 +79,94 @@ def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
 def read_exports(scanned: DataFrame, scratch: Scratch, encoding: str = "UTF-8") -> Exports:
     """Check and split the lines of ``scan_exports``. ``encoding`` is UTF-8 or ISO-8859-1."""
-    lines = scratch.keep(_inspect(_place_in_records(_decoded(scanned, encoding))))
+    if encoding.upper() != "UTF-8":
+        scanned = scanned.withColumn("text", F.decode(F.col("text").cast("binary"), encoding))
+    lines = scratch.keep(_inspected(_placed_in_records(scanned)))
     files = scratch.keep(_verdicts(lines))
-    refused = files.filter("NOT accepted")
-    sound = lines.filter("NOT in_header").join(refused, "export", "anti")
-    return Exports(_split_fields(_whole_records(sound)), files.drop("export"))
+    sound = lines.join(files.filter("NOT accepted"), "export", "anti")
+    return Exports(_split_fields(_data_records(sound)), files.drop("export"))
 
 
-def _decoded(scanned: DataFrame, encoding: str) -> DataFrame:
-    if encoding.upper() != "UTF-8":
-        scanned = scanned.withColumn("text", F.decode(F.col("text").cast("binary"), encoding))
-    return scanned.withColumns(
-        {"garbled": ~F.is_valid_utf8("text"), "text": F.make_valid_utf8("text")}
-    )
+def _to_folder_name(name: Column) -> Column:
+    """A name as it is if it is safe in any path, and otherwise ``~`` and its URL-safe Base64."""
+    encoded = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
+    return F.when(name.rlike(r"^[\w.-]+\z"), name).otherwise(F.concat(F.lit("~"), encoded))
+
+
+def _from_folder_name(name: Column) -> Column:
+    decoded = F.unbase64(F.translate(name, "-_~", "+/")).cast("string")
+    return F.when(name.startswith("~"), decoded).otherwise(name)
 
 
-def _occurrences(text: str, character: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def _place_in_records(scanned: DataFrame) -> DataFrame:
+def _placed_in_records(scanned: DataFrame) -> DataFrame:
     """Tell for each line whether it starts or ends inside quotes, and which record it is part of.
 
-    A line with an odd number of quotes flips between inside and outside. Flips are counted per split
-    and carried over from split to split, so no window is larger than a split.
+    A line with an odd number of quotes flips between inside and outside. Flips are counted per
+    split and carried over from one to the next, so no window is larger than a split.
+    ``long_record`` numbers the records of several lines, and is null for all others.
     """
     split = ["path", "split_start"]
-    lines = scanned.withColumn("flip", F.expr(_occurrences("text", '"')) % 2)
-
-    folder, encoded_name, piece = (F.regexp_extract("path", PIECE_PATH, group) for group in (1, 2, 3))
-
-    def unescaped(name):
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    lines = scanned.withColumn("flip", _occurrences(F.col("text"), '"') % 2)
 
-    # A folder's name is escaped by the writer, again as a partition value, and again in the path.
-    folder_name = F.regexp_replace(F.url_decode(unescaped(unescaped(encoded_name))), r"\.\z", "")
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    folder, name, piece = (F.regexp_extract(path, PIECE_PATH, group) for group in (1, 2, 3))
     in_pieces = folder != ""
-    in_order = Window.partitionBy("export").orderBy(piece.try_cast("bigint"), *split)
+    in_export = Window.partitionBy("export").orderBy(piece.try_cast("bigint"), *split)
     splits = (
         lines.groupBy(split)
         .agg(F.sum("flip").alias("flips"))
-        .withColumn("export", F.when(in_pieces, folder).otherwise(F.col("path")))
+        .withColumn("export", F.when(in_pieces, folder).otherwise(path))
         .select(
             *split,
             "export",
-            F.when(in_pieces, folder_name)
-            .otherwise(unescaped(F.substring_index("path", "/", -1)))
+            F.when(in_pieces, _from_folder_name(name))
+            .otherwise(F.substring_index(path, "/", -1))
             .alias("file_name"),
-            F.row_number().over(in_order).alias("split_no"),
-            (F.sum("flips").over(in_order) - F.col("flips")).alias("earlier_flips"),
+            F.row_number().over(in_export).alias("split_no"),
+            (F.sum("flips").over(in_export) - F.col("flips")).alias("earlier_flips"),
         )
     )
 
     # Taken straight from the scan, this id follows the order of the file, on a retry as well.
     lines = lines.withColumn("position", F.monotonically_increasing_id()).join(splits, split)
-    in_split = Window.partitionBy(split).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    flips = F.col("earlier_flips") + F.sum("flip").over(in_split)
-    lines = lines.withColumns({"flips": flips, "line_no": F.row_number().over(in_split)})
+    in_split = "OVER (PARTITION BY path, split_start ORDER BY position ROWS UNBOUNDED PRECEDING)"
     return lines.selectExpr(
+        "*", f"earlier_flips + sum(flip) {in_split} AS flips", f"row_number() {in_split} AS line_no"
+    ).selectExpr(
         "export",
         "file_name",
         "split_no",
         "line_no",
-        "text",
-        "garbled",
+        "split_no = 1 AND line_no = 1 AS opens_export",
         "(flips - flip) % 2 = 1 AS starts_inside",
         "flips % 2 = 1 AS ends_inside",
         "if(starts_inside OR ends_inside, (flips + 1) div 2, NULL) AS long_record",
-        "split_no = 1 AND line_no = 1 AS opens_export",
-        "opens_export AND long_record IS NULL AS in_header",
+        "NOT is_valid_utf8(text) AS bad_encoding",
+        "make_valid_utf8(text) AS text",
     )
 
 
-def _inspect(lines: DataFrame) -> DataFrame:
+def _inspected(lines: DataFrame) -> DataFrame:
     """Check each line's quoting and count its separators, with the quotes it lacks supplied."""
-    without_return = F.expr(
-        r"if(NOT ends_inside AND endswith(text, '\r'), left(text, length(text) - 1), text)"
-    )
-    closed = F.expr("""concat(if(starts_inside, '"', ''), text, if(ends_inside, '"', ''))""")
-    has_quotes = F.col("closed").contains('"')
-    unquoted = F.when(has_quotes, F.regexp_replace("closed", QUOTED_FIELD, "")).otherwise(F.col("closed"))
-    return (
-        lines.withColumn("text", without_return)
-        .withColumn("closed", closed)
-        .withColumn("unquoted", unquoted)
-        .withColumn("stray_quote", has_quotes & ~F.col("closed").rlike(WELL_QUOTED))
-        .withColumn("separators", F.expr(_occurrences("unquoted", ",")))
-        .drop("closed", "unquoted")
-    )
+    steps = [
+        ("text", f"if(opens_export, trim(LEADING '{BYTE_ORDER_MARK}' FROM text), text)"),
+        ("text", r"if(endswith(text, '\r') AND NOT ends_inside, left(text, len(text) - 1), text)"),
+        ("closed", """concat(if(starts_inside, '"', ''), text, if(ends_inside, '"', ''))"""),
+    ]
+    for name, expression in steps:
+        lines = lines.withColumn(name, F.expr(expression))
+    closed = F.col("closed")
+    has_quotes = closed.contains('"')
+    outside_quotes = F.when(has_quotes, F.regexp_replace(closed, QUOTED_FIELD, "")).otherwise(closed)
+    findings = {
+        "stray_quote": has_quotes & ~closed.rlike(WELL_QUOTED),
+        "separators": _occurrences(outside_quotes, ","),
+    }
+    return lines.withColumns(findings).drop("closed")
 
 
 def _verdicts(lines: DataFrame) -> DataFrame:
@@ -179,21 +174,20 @@ def _verdicts(lines: DataFrame) -> DataFrame:
 
     No text is put together yet, because one stray quote makes the rest of a file a single record.
     """
-    separators = len(RAW_TYPES) - 1
+    expected = len(RAW_TYPES) - 1
     # One group for each record of several lines, and one for all other lines of the export.
     groups = lines.groupBy("export", "file_name", "long_record").agg(
-        F.bool_or("garbled").alias(BAD_ENCODING),
-        F.bool_or("stray_quote").alias(STRAY_QUOTE),
-        F.bool_and("ends_inside").alias(UNCLOSED_QUOTE),
+        F.bool_or("bad_encoding").alias("bad_encoding"),
+        F.bool_or("stray_quote").alias("stray_quote"),
+        F.bool_and("ends_inside").alias("unclosed_quote"),
         F.expr(
             f"""if(long_record IS NULL,
-                   any(separators != {separators} AND NOT opens_export),
-                   sum(separators) != {separators} AND NOT any(opens_export))"""
-        ).alias(WRONG_FIELD_COUNT),
+                   any(separators != {expected} AND NOT opens_export),
+                   sum(separators) != {expected} AND NOT any(opens_export))"""
+        ).alias("wrong_field_count"),
         F.count_if(~F.col("ends_inside")).alias("records"),
     )
-    reasons = (BAD_ENCODING, STRAY_QUOTE, UNCLOSED_QUOTE, WRONG_FIELD_COUNT)
-    reason = F.coalesce(*(F.when(F.bool_or(name), name) for name in reasons))
+    reason = F.coalesce(*(F.when(F.bool_or(name), name) for name in REFUSAL_REASONS))
     return groups.groupBy("export", "file_name").agg(
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
@@ -201,24 +195,23 @@ def _verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """The text of each data record. Only the lines of multi-line records are shuffled."""
-    in_order = F.sort_array(F.collect_list(F.struct("split_no", "line_no", "text")))
+def _data_records(lines: DataFrame) -> DataFrame:
+    """The text of each record but the headers. Only records of several lines are shuffled."""
+    parts = F.sort_array(F.collect_list(F.struct("split_no", "line_no", "text")))["text"]
     joined = (
-        lines.filter(F.col("long_record").isNotNull())
+        lines.filter("long_record IS NOT NULL")
         .groupBy("export", "file_name", "long_record")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.bool_or("opens_export").alias("header"))
-        .filter("NOT header")
+        .agg(F.array_join(parts, "\n").alias("text"), F.max("opens_export").alias("opens_export"))
     )
-    single = lines.filter(F.col("long_record").isNull())
-    return single.select("file_name", "text").union(joined.select("file_name", "text"))
+    records = lines.filter("long_record IS NULL").select(joined.columns).union(joined)
+    return records.filter("NOT opens_export")
 
 
 def _split_fields(records: DataFrame) -> DataFrame:
     # With a null marker that no field holds, a quoted empty field stays apart from an unquoted one.
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": uuid4().hex}
     # from_csv takes U+FFFF for the end of its input, so that character is masked meanwhile.
-    null_marker, mask, end_mark = uuid4().hex, F.lit(f"<{uuid4().hex}>"), F.lit("￿")
-    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": null_marker}
+    end_mark, mask = F.lit(chr(0xFFFF)), F.lit(f"<{uuid4().hex}>")
     fields = F.from_csv(F.replace("text", end_mark, mask), ddl(RAW_TYPES), options)
     return records.select("file_name", F.inline(F.array(fields))).select(
         "file_name", *(F.replace(name, mask, end_mark).alias(name) for name in RAW_TYPES)

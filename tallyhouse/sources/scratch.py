@@ -48,3 +48,8 @@ class Scratch:
     def keep_all(self, *results: DataFrame) -> list[DataFrame]:
         """``keep`` several independent results, computed side by side."""
         return concurrently(self.spark, *(partial(self.keep, rows) for rows in results))
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """``Scratch.keep`` for rows that a lazy result depends on, which stay until Spark exits."""
+    return Scratch(rows.sparkSession).keep(rows)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,7 +145,7 @@ class Warehouse:
         database, folder = f"{self.prefix}{layer}", f"{self.root}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
         described = dict(self.spark.sql(f"DESCRIBE DATABASE {database}").collect())
-        if described["Location"] != folder:
+        if unquote(described["Location"]) != folder:
             raise ValueError(
                 f"Database {database} lies in {described['Location']}, not in {folder}; "
                 "give this warehouse a prefix of its own"

@@ -30,7 +30,8 @@ def watch_exports(
                 lambda: warehouse.replace_partitions(FILE_LOG, exports.files.withColumns(batch)),
             )
 
-    arriving = scan_exports(warehouse.spark.readStream, folder)
+    # A file that is moved in keeps its age, and Spark would pass over any that is a week behind.
+    arriving = scan_exports(warehouse.spark.readStream.option("maxFileAge", "36500d"), folder)
     return start(arriving, warehouse, "landing", land, every)
 
 

@@ -1,34 +1,45 @@
 """Running KPIs per month and per customer, exact however late a fact arrives.
 
-Streams can't count distinct values, and deduplicating them would send every line of a hot customer
-to one task. Instead one stateful aggregate, which combines before its shuffle, keeps a row for each
-key's totals and a row for each member seen under that key. A batch then adds the members that it saw
-first to the counts in the table. There is no watermark, so nothing is dropped or forgotten.
+Sums simply add up from batch to batch. For distinct counts the stream remembers each member seen
+under a key, and a batch adds those that it sees first. There is no watermark, so nothing is dropped
+or forgotten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import MONTH
-from tallyhouse.functions.measures import COUNTED, measures
+from tallyhouse.functions.measures import COUNTED, ratio
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.members import as_members
 from tallyhouse.operators.series import with_month
 from tallyhouse.schema import DIM_CUSTOMER, SEMANTIC, TOTAL, Partition, Table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
+# The columns that are sums, and what one fact adds to each.
+SUMMED = {
+    "line_count": "1",
+    "sales": "sales",
+    "profit": "profit",
+    "quantity": "quantity",
+    "discount_sum": "discount",
+}
 RUNNING_TYPES = {
     "line_count": "bigint",
     "sales": TOTAL,
     "profit": TOTAL,
     "quantity": "bigint",
+    "discount_sum": TOTAL,
     "avg_discount": "double",
     "profit_margin": "double",
     "first_order_date": "date",
     "last_order_date": "date",
+    "batch_id": "bigint",
 }
 MONTHLY_TOTALS = Table(
     SEMANTIC,
@@ -50,15 +61,7 @@ def track_monthly_sales(
     warehouse: Warehouse, facts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table of monthly KPIs current from a stream of facts."""
-    kinds = list(COUNTED)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            months = _advance(changed, warehouse.read(MONTHLY_TOTALS), MONTH, kinds)
-            warehouse.merge(MONTHLY_TOTALS, scratch.keep(months))
-
-    state = _running_state(with_month(facts, warehouse.calendar), MONTH, kinds)
-    return start(state, warehouse, "monthly_sales", upsert, every)
+    return _track(warehouse, with_month(facts, warehouse.calendar), MONTHLY_TOTALS, every)
 
 
 def track_customer_sales(
@@ -66,55 +69,69 @@ def track_customer_sales(
 ) -> StreamingQuery:
     """Keep one row of totals per customer current from a stream of facts.
 
-    Customers that aren't in the dimension are kept with ``is_stored`` false, so that their counts
+    Customers that aren't in the dimension are kept with ``is_stored`` false, so that their totals
     are whole should they be added later.
     """
-    kinds = ["orders"]
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def enrich(totals: DataFrame) -> DataFrame:
         customers = warehouse.read(DIM_CUSTOMER).withColumn("is_stored", F.lit(True))
-        totals = _advance(changed, warehouse.read(CUSTOMER_TOTALS), "customer_id", kinds)
-        enriched = totals.join(customers, "customer_id", "left").fillna(False, ["is_stored"])
-        with Scratch(warehouse.spark) as scratch:
-            warehouse.merge(CUSTOMER_TOTALS, scratch.keep(enriched))
+        return totals.join(customers, "customer_id", "left").fillna(False, ["is_stored"])
 
-    state = _running_state(facts, "customer_id", kinds)
-    return start(state, warehouse, "customer_sales", upsert, every)
+    return _track(warehouse, facts, CUSTOMER_TOTALS, every, enrich)
 
 
-def _running_state(facts: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
-    """Totals so far for each key (null ``kind``) and for each of its members.
+def _track(
+    warehouse: Warehouse,
+    facts: DataFrame,
+    table: Table,
+    every: str | None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> StreamingQuery:
+    kinds = [kind for kind in COUNTED if kind in table.types]
 
-    In a stream the current time is the batch's, also on a replay. A member whose first and last
-    sighting have the same time is therefore new in the batch that reports it.
-    """
-    members = [F.struct(F.lit(kind).alias("kind"), F.col(COUNTED[kind]).alias("member")) for kind in kinds]
-    return (
-        facts.withColumn("seen", F.current_timestamp())
-        .select("*", F.inline(F.array(*members, F.lit(None))))
-        .groupBy(key, "kind", "member")
-        .agg(
-            *measures("line_count", "sales", "profit", "quantity", "avg_discount", "profit_margin"),
+    def upsert(arrivals: DataFrame, batch_id: int) -> None:
+        gains = arrivals.groupBy(table.key).agg(
+            *(F.sum(name).alias(name) for name in SUMMED),
+            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            (F.min("seen") == F.max("seen")).alias("is_new"),
+            F.lit(batch_id).alias("batch_id"),
         )
-    )
+        with Scratch(warehouse.spark) as scratch:
+            totals = _add(scratch.keep(gains), warehouse.read(table), table.key, [*SUMMED, *kinds])
+            warehouse.merge(table, enrich(totals))
+
+    amounts = [f"{amount} AS {name}" for name, amount in SUMMED.items()]
+    lines = facts.selectExpr(table.key, "order_date", *amounts)
+    return start(stack(lines, _new_members(facts, table.key, kinds)), warehouse, table.name, upsert, every)
 
 
-def _advance(changed: DataFrame, written: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
-    """The new table rows of the keys that a batch changed.
+def _new_members(facts: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
+    """A row of ``key`` and ``kind`` for each member, in the batch that first shows it under that key.
 
-    A written row that has the batch's line count has had this batch already, and gains nothing.
+    ``dropDuplicates`` would send every line of a hot customer to one task, whereas an aggregate
+    combines them before its shuffle. In a stream the current time is the batch's, also on a replay,
+    so a member is new exactly if its first and its last sighting have the same time.
     """
-    is_total = F.col("kind").isNull()
-    totals = changed.groupBy(key).agg(
-        *(F.max(F.when(is_total, F.col(name))).alias(name) for name in RUNNING_TYPES),
-        *(F.count_if(F.col("is_new") & (F.col("kind") == kind)).alias(kind) for kind in kinds),
+    return (
+        facts.select(key, F.current_timestamp().alias("seen"), as_members(kinds))
+        .groupBy(key, "kind", "member")
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .filter("is_new")
+        .select(key, "kind")
+    )
+
+
+def _add(gains: DataFrame, written: DataFrame, key: str, additive: Sequence[str]) -> DataFrame:
+    """Written rows with a batch's gains added, leaving out those that have had this batch already."""
+    old = written.select(key, F.struct(*written.columns).alias("old"))
+    totals = {name: f"{name} + coalesce(old.{name}, 0)" for name in additive}
+    totals["first_order_date"] = "least(first_order_date, old.first_order_date)"
+    totals["last_order_date"] = "greatest(last_order_date, old.last_order_date)"
+    return (
+        gains.join(old, key, "left")
+        .filter("NOT old.batch_id <=> batch_id")
+        .withColumns({name: F.expr(total) for name, total in totals.items()})
+        .withColumn("avg_discount", F.expr(ratio("discount_sum", "line_count")))
+        .withColumn("profit_margin", F.expr(ratio("profit", "sales")))
     )
-    earlier = written.select(key, F.struct("line_count", *kinds).alias("earlier"))
-    counts = {
-        kind: F.expr(f"coalesce(earlier.{kind}, 0) + if(earlier.line_count = line_count, 0, {kind})")
-        for kind in kinds
-    }
-    return totals.join(earlier, key, "left").withColumns(counts).drop("earlier")
