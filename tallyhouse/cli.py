@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from tallyhouse.operators import quality
@@ -20,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    calendar = Calendar(options.first_day, options.last_day, options.shift_years, options.date_order)
+    calendar = Calendar(*(getattr(options, field.name) for field in fields(Calendar)))
     warehouse = Warehouse(build_session(), options.warehouse, options.prefix, calendar)
     options.run(warehouse, options)
 
@@ -88,11 +89,11 @@ def _exit_if_refused(breaches: dict[str, int]) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A retail sales warehouse.")
-    option = parser.add_argument
+    option, day = parser.add_argument, date.fromisoformat
     option("--warehouse", required=True, help="the folder that holds the warehouse")
     option("--prefix", default="", help="put before the database names stg, dw and sem")
-    option("--first-day", type=date.fromisoformat, default=CALENDAR.first_day, help="of the calendar")
-    option("--last-day", type=date.fromisoformat, default=CALENDAR.last_day, help="of the calendar")
+    option("--first-day", type=day, default=CALENDAR.first_day, help="of the calendar")
+    option("--last-day", type=day, default=CALENDAR.last_day, help="of the calendar")
     option("--shift-years", type=int, default=CALENDAR.shift_years, help="added to delivered dates")
     option("--date-order", default=CALENDAR.date_order, help="of delivered dates, such as DMY")
     option("--rows", type=int, default=100, help="how many rows of a result to print")

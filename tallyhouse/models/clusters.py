@@ -20,17 +20,19 @@ def customer_clusters(facts: DataFrame, customers: DataFrame, clusters: int = 5)
     Spend and orders are taken as logarithms, and all three are standardised, so that neither a few
     very large accounts nor the units decide the distances.
     """
-    columns = ["customer_id", "sales", "orders", "avg_discount"]
-    behaviour = F.array(F.log1p(F.greatest("sales", F.lit(0))), F.log("orders"), "avg_discount")
-    profiles = keep(summarise(facts, "customer_id", columns[1:]).join(customers, "customer_id", "semi"))
+    totals = summarise(facts, "customer_id", ["sales", "orders", "avg_discount"])
+    profiles = keep(totals.join(customers, "customer_id", "semi"))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
 
+    # Without the cast, standardising would blow up the last-digit noise between equal discounts.
+    discount = F.col("avg_discount").cast("decimal(14,12)")
+    behaviour = F.array(F.log1p(F.greatest("sales", F.lit(0))), F.log("orders"), discount)
     profiles = profiles.withColumn("behaviour", array_to_vector(behaviour))
     scaler = StandardScaler(inputCol="behaviour", outputCol="features", withMean=True).fit(profiles)
     points = scaler.transform(profiles)
     model = _best_fit(points, clusters, dimensions=int(scaler.std.numNonzeros()))
-    return model.transform(points).select(*columns, F.col("prediction").alias("cluster_no"))
+    return model.transform(points).select(*totals.columns, F.col("prediction").alias("cluster_no"))
 
 
 def _best_fit(points: DataFrame, clusters: int, dimensions: int) -> KMeansModel:

@@ -10,11 +10,12 @@ from tallyhouse.functions.measures import measures
 from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, Calendar
 from tallyhouse.sources.scratch import keep
 
-HASHED_FEATURES = 2**14
+# Inputs are hashed into this many coefficients, so the model's size doesn't depend on the data.
+SLOTS = 2**14
 
 
 def discount_margin_fit(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """The least-squares line of margin on discount for each sub-category, and where it meets zero."""
+    """Each sub-category's least-squares line of margin on discount, and where it meets zero."""
     # Whole ten-thousandths are exact as doubles, so equal margins give a slope of exactly zero.
     profit, sales = ((F.col(name) * 10_000).cast("double") for name in ("profit", "sales"))
     margin, discount = profit / sales, F.col("discount").cast("double")
@@ -64,7 +65,7 @@ def loss_line_model(
     if not training_lines:
         return scored.select("row_id", "is_loss", F.lit(0.5).alias("loss_probability"))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=SLOTS)
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -74,6 +75,5 @@ def loss_line_model(
     )
     model = regression.fit(hasher.transform(cases))
     chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(hasher.transform(scored)).select(
-        "row_id", "is_loss", F.when(is_return, 1 - chance).otherwise(chance).alias("loss_probability")
-    )
+    loss_probability = F.when(is_return, 1 - chance).otherwise(chance).alias("loss_probability")
+    return model.transform(hasher.transform(scored)).select("row_id", "is_loss", loss_probability)

@@ -15,7 +15,8 @@ def rake(
     """Each cell's row level and column factor, whose product keeps every row and column total.
 
     Cells are given by their labels and positive values; any may be absent. Proportional scaling
-    alone crawls when few cells connect the rows, so each sweep is followed by a bounded Newton step.
+    alone crawls when few cells connect the rows, so each sweep is followed by a bounded Newton
+    step.
     """
     row, column = (np.unique(labels, return_inverse=True)[1] for labels in (rows, columns))
     row_totals, column_totals = np.bincount(row, values), np.bincount(column, values)

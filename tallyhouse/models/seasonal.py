@@ -75,10 +75,10 @@ def monthly_sales_forecast(
 ) -> DataFrame:
     """Forecast each sub-category's months in the calendar's last year from the years before it.
 
-    Growth is learnt from the whole business, where it is least noisy. The seasonal pattern is handed
-    down from the business to each category and on to each sub-category, and every step moves it
-    towards the series' own history as far as its number of lines warrants. Months without any fact
-    count as not loaded, rather than as months without demand.
+    Growth is learnt from the whole business, where it is least noisy. The seasonal pattern is
+    handed down from the business to each category and on to each sub-category, and every step moves
+    it towards the series' own history as far as its number of lines warrants. Months without any
+    fact count as not loaded, rather than as months without demand.
     """
     year = calendar.last_day.year
     known = products.select("product_id", *PRODUCT_GROUP, F.lit(True).alias("known"))
@@ -127,7 +127,7 @@ def _by_month(included: Column) -> Column:
 
 
 def _blend(parent_pattern: Column, trend: Trend, level: str) -> Column:
-    """A series' forecast: its parent's, scaled to its size and drawn towards its own ``history``."""
+    """A series' forecast: its parent's, scaled to its size and drawn towards its ``history``."""
     exposure = trend.exposure.tolist()
     history = F.col("history")
     size = F.try_divide(

@@ -11,10 +11,10 @@ def products_ordered_together(facts: DataFrame, block_size: int = 64) -> DataFra
     """The pairs of products that share at least two orders, and their lift over chance.
 
     The result is exact, yet a large order, one of more than ``block_size`` products, isn't expanded
-    into all its pairs. Each product sets its largest order aside if that is large. Two products with
-    two orders in common have both kept the smaller one, so pairing what is kept finds every pair
-    (prefix filtering). The order that may have gone uncounted is then looked up per pair. An order
-    far larger than all others thus yields no pairs at all.
+    into all its pairs. Each product sets its largest order aside if that is large. Two products
+    with two orders in common have both kept the smaller one, so pairing what is kept finds every
+    pair (prefix filtering). The order that may have gone uncounted is then looked up per pair. An
+    order far larger than all others thus yields no pairs at all.
     """
     items = facts.select("order_id", "product_id").dropna().distinct()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
@@ -90,8 +90,9 @@ def _pairs(items: DataFrame, block_size: int) -> DataFrame:
 def _with_aside_order(candidates: DataFrame, large_order_items: DataFrame) -> DataFrame:
     """Complete each pair's count as ``orders_together``.
 
-    Of the two products' set-aside orders only the smaller can hold both, as the other is larger than
-    any order of one of them. So it is enough to ask whether that order holds the other product.
+    Of the two products' set-aside orders only the smaller can hold both, as the other is larger
+    than any order of one of them. So it is enough to ask whether that order holds the other
+    product.
     """
     a_is_smaller = F.col("aside_a") <= F.col("aside_b")
     questions = candidates.withColumns(

@@ -67,8 +67,8 @@ def latest_versions(snapshots: DataFrame, calendar: Calendar = CALENDAR) -> Data
 def customer_versions(snapshots: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's successive names and segments, as numbered versions.
 
-    The stored row comes first. A snapshot that shows several pairs for a customer says nothing about
-    it. The windows see one row per customer and snapshot, however many lines a customer has.
+    The stored row comes first. A snapshot that shows several pairs for a customer says nothing
+    about it. The windows see one row per customer and snapshot, however many lines a customer has.
     """
     delivered = (
         snapshots.filter(F.col("customer_id").isNotNull())

@@ -1,7 +1,7 @@
 """Shaping order lines into the star schema, from scratch or as additions to stored tables.
 
-Where lines come from several deliveries, ``arrival`` names the column that orders those. A member is
-then described by the first delivery that shows it, and keeps that column.
+Where lines come from several deliveries, ``arrival`` names the column that orders those. A member
+is then described by the first delivery that shows it, and keeps that column.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,7 @@ from tallyhouse.schema import (
     Calendar,
     Star,
 )
+from tallyhouse.sources.scratch import Scratch
 
 # Which record of a product wins: the one on most lines, then the smallest.
 RECORD_ORDER = ["-line_count", *nulls_last("product_name", "category", "sub_category")]
@@ -44,15 +45,15 @@ def place_is_complete() -> Column:
 
 
 def dim_customer(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
-    """The distinct customers. An id with two names or segments gives two rows."""
-    customers = lines.select(*DIM_CUSTOMER.columns, *arrival).dropna(subset="customer_id").distinct()
-    return _leading(customers, "customer_id", arrival) if arrival else customers
+    """The distinct customers. In one delivery, an id with two names or segments gives two rows."""
+    found = lines.dropna(subset="customer_id").select(*DIM_CUSTOMER.columns, *arrival).distinct()
+    return _first(found, "customer_id", [*arrival, *CUSTOMER_ATTRIBUTES]) if arrival else found
 
 
 def dim_product(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
     """The canonical record of each product."""
     records = _product_records(lines, arrival)
-    return _leading(records, "product_id", [*arrival, *RECORD_ORDER]).drop("line_count")
+    return _first(records, "product_id", [*arrival, *RECORD_ORDER]).drop("line_count")
 
 
 def product_name_conflicts(lines: DataFrame) -> DataFrame:
@@ -67,9 +68,9 @@ def product_name_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def dim_geography(lines: DataFrame) -> DataFrame:
+def dim_geography(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The distinct places that name a country, numbered from 1 in place order."""
-    return assign_surrogate_keys(_places(lines), "geography_id")
+    return assign_surrogate_keys(_places(lines), "geography_id", scratch=scratch)
 
 
 def dim_date(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -80,15 +81,14 @@ def dim_date(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
     return days.select(date_key).select("date_key", *attributes)
 
 
-def with_geography_id(lines: DataFrame, geography: DataFrame) -> DataFrame:
-    """The lines whose place is in the dimension, with its id; a null matches nothing."""
-    ids = geography.groupBy(PLACE).agg(F.min("geography_id").alias("geography_id"))
-    return lookup(lines, ids, PLACE, "inner")
+def place_ids(geography: DataFrame) -> DataFrame:
+    """One id for each place of a dimension: the smallest, should the place be there twice."""
+    return geography.groupBy(PLACE).agg(F.min("geography_id").alias("geography_id"))
 
 
 def fact_sales(typed: DataFrame, geography: DataFrame) -> DataFrame:
-    """Typed lines as fact rows. Lines whose place isn't in the dimension give none."""
-    return with_geography_id(typed, geography).select(FACT_SALES.columns)
+    """Typed lines as fact rows. A line whose place is incomplete or not stored gives none."""
+    return lookup(typed, place_ids(geography), PLACE, "inner").select(FACT_SALES.columns)
 
 
 def new_customers(lines: DataFrame, customers: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
@@ -102,37 +102,38 @@ def new_products(lines: DataFrame, products: DataFrame, arrival: Sequence[str] =
 
 
 def last_geography_id(*tables: DataFrame) -> int:
-    """The highest geography id in use in any of some tables, or 0.
-
-    A refresh passes the facts too: an id that an orphaned fact still carries must not be given to
-    an unrelated place.
-    """
+    """The highest geography id in use in any of some tables, or 0."""
     ids = stack(*(table.select("geography_id") for table in tables))
     return ids.agg(F.greatest(F.max("geography_id"), F.lit(0))).first()[0]
 
 
-def new_geographies(
-    lines: DataFrame, geography: DataFrame, start_after: int, arrival: Sequence[str] = ()
-) -> DataFrame:
-    """The places that aren't stored yet, with ids above ``start_after``.
+def new_places(lines: DataFrame, geography: DataFrame, arrival: Sequence[str] = ()) -> DataFrame:
+    """The places of some lines that aren't stored yet.
 
     Null equals null here, so that an incomplete place isn't added again by every refresh.
     """
     delivered, stored = _places(lines, arrival).alias("delivered"), geography.alias("stored")
     same = [F.col(f"delivered.{part}").eqNullSafe(F.col(f"stored.{part}")) for part in PLACE]
-    return assign_surrogate_keys(delivered.join(stored, same, "anti"), "geography_id", start_after)
+    return delivered.join(stored, same, "anti")
+
 
+def new_geographies(lines: DataFrame, geography: DataFrame) -> DataFrame:
+    """The places that aren't stored yet, with ids above all stored ones."""
+    places = new_places(lines, geography)
+    return assign_surrogate_keys(places, "geography_id", last_geography_id(geography))
 
-def new_facts(typed: DataFrame, geography: DataFrame, facts: DataFrame) -> DataFrame:
+
+def new_facts(typed: DataFrame, stored: Star, added_geography: DataFrame) -> DataFrame:
     """The fact rows that a refresh would append, with their place and whether that is new too.
 
     No constraint is applied yet, so repeats and nulls stay.
     """
-    last_id = last_geography_id(geography)
-    updated = geography.unionByName(new_geographies(typed, geography, last_id))
-    located = with_geography_id(typed.join(facts, "row_id", "anti"), updated)
-    new_place = (F.col("geography_id") > last_id).alias("new_place")
-    return located.select(*FACT_SALES.columns, *PLACE, new_place)
+    ids = stack(
+        place_ids(stored.geography).withColumn("new_place", F.lit(False)),
+        added_geography.withColumn("new_place", F.lit(True)),
+    )
+    located = typed.join(stored.facts, "row_id", "anti").join(ids, PLACE)
+    return located.select(*FACT_SALES.columns, *PLACE, "new_place")
 
 
 def flatten(star: Star) -> DataFrame:
@@ -159,11 +160,11 @@ def _product_records(lines: DataFrame, arrival: Sequence[str] = ()) -> DataFrame
     return records.agg(F.count("*").alias("line_count"))
 
 
-def _leading(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows that come first for their key.
+def _first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The first row of each key.
 
-    Spark applies the filter before the window's shuffle as well, so each task passes on only its
-    own first rows, however many a key has.
+    Spark applies the filter before the window's shuffle as well, so each task passes on one row per
+    key, however many the key has.
     """
-    rank = F.rank().over(Window.partitionBy(key).orderBy(*map(F.expr, order)))
-    return rows.withColumn("rank", rank).filter("rank = 1").drop("rank")
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.expr, order)))
+    return rows.withColumn("position", position).filter("position = 1").drop("position")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import keys_found, stack
-from tallyhouse.schema import CALENDAR, FACT_SALES, PLACE, REQUIRED, STAR_TABLES, Calendar, Star
+from tallyhouse.schema import CALENDAR, PLACE, REQUIRED, STAR_TABLES, Calendar, Star
 
 FILLED_IN_FACTS = [*REQUIRED, "geography_id"]
 
@@ -82,9 +82,10 @@ def constraint_violations(
     )
     row_rules = [F.when(F.col(name).isNull(), f"missing {name}") for name in FILLED_IN_FACTS]
     row_rules.append(F.when(~calendar.covers(), "unknown order_date"))
+    faulty = added.facts.filter(F.coalesce(*row_rules).isNotNull())
     broken = stack(
         keys.select(F.concat(problem, F.lit(" "), "name").alias("rule")),
-        added.facts.select(F.explode(F.array(*row_rules)).alias("rule")),
+        faulty.select(F.explode(F.array(*row_rules)).alias("rule")),
     )
     return broken.dropna().groupBy("rule").agg(F.count("*").alias("violations"))
 

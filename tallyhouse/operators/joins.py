@@ -23,7 +23,8 @@ def lookup(
 def keys_found(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The keys of a large table that also occur in ``wanted``.
 
-    Only the key column is read, and it isn't shuffled while ``wanted`` is small enough to broadcast.
+    Only the key column is read, and it isn't shuffled while ``wanted`` is small enough to
+    broadcast.
     """
     return table.select(key).join(wanted.select(key).distinct(), key, "semi")
 

@@ -41,9 +41,9 @@ def grouping_set_kpis(
     null. ``CUBE`` with two distinct counts would shuffle every fact three times per grouping.
 
     But most keys don't vary within a member: an order has one year, one segment, one place. Rolling
-    up such a key can't count the member twice, so there counts can simply be added. Members are only
-    made distinct for each way of rolling up the keys that vary for them, and just the small table of
-    counts is spread over all groupings. Sets of keys are held as bit masks.
+    up such a key can't count the member twice, so there counts can simply be added. Members are
+    only made distinct for each way of rolling up the keys that vary for them, and just the small
+    table of counts is spread over all groupings. Sets of keys are held as bit masks.
     """
     bits = {key: 1 << position for position, key in enumerate(keys)}
     rolled_up = {
@@ -52,7 +52,7 @@ def grouping_set_kpis(
     }
 
     def without(mask: str) -> list[Column]:
-        return [F.expr(f"if({mask} & {bit} = 0, {key}, NULL) AS {key}") for key, bit in bits.items()]
+        return [F.expr(f"if({mask} & {bits[key]} = 0, {key}, NULL) AS {key}") for key in keys]
 
     # A member has at most one row per finest group, so this window is no larger than the result.
     member = "OVER (PARTITION BY kind, member)"

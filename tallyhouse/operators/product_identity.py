@@ -7,8 +7,8 @@ from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.scratch import keep
 
-# Shorter words are too often model codes or sizes for a changed letter to be taken as a slip.
-SHORTEST_MISSPELT_WORD = 5
+# Short words and those with digits are too often codes or sizes for a change to be taken as a slip.
+MAY_SLIP = r"^[\p{L}\p{M}]{5,}$"
 
 
 def product_identity_groups(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -122,19 +122,20 @@ def _spelling_signatures(plain: Column, seed: Column) -> Column:
     words combined, which lets one word be exchanged without going over the whole name again.
     """
     words = F.split(plain, " ")
-    word_hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
-
-    def with_slips(whole: Column) -> Column:
-        def slips(word: Column, position: Column) -> Column:
-            others = whole.bitwiseXOR(F.xxhash64(word, position))
-            shortened = F.transform(
-                F.sequence(F.lit(1), F.length(word)),
-                lambda letter: F.overlay(word, F.lit(""), letter, 1),
-            )
-            hashes = F.transform(shortened, lambda rest: others.bitwiseXOR(F.xxhash64(rest, position)))
-            may_slip = word.rlike(rf"^[\p{{L}}\p{{M}}]{{{SHORTEST_MISSPELT_WORD},}}$")
-            return F.when(may_slip, hashes).otherwise(F.array())
-
-        return F.array_append(F.flatten(F.transform(words, slips)), whole)
-
-    return F.aggregate(word_hashes, seed, lambda whole, word: whole.bitwiseXOR(word), with_slips)
+
+    def slips(whole: Column, word: Column, position: Column) -> Column:
+        other_words = whole.bitwiseXOR(F.xxhash64(word, position))
+
+        def without(letter: Column) -> Column:
+            shortened = F.overlay(word, F.lit(""), letter, 1)
+            return other_words.bitwiseXOR(F.xxhash64(shortened, position))
+
+        letters = F.sequence(F.lit(1), F.length(word))
+        return F.when(word.rlike(MAY_SLIP), F.transform(letters, without)).otherwise(F.array())
+
+    def signatures(whole: Column) -> Column:
+        per_word = F.transform(words, lambda word, position: slips(whole, word, position))
+        return F.array_append(F.flatten(per_word), whole)
+
+    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
+    return F.aggregate(hashes, seed, lambda whole, word: whole.bitwiseXOR(word), signatures)

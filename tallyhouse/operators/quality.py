@@ -102,7 +102,7 @@ def fact_duplicate_count(facts: DataFrame) -> DataFrame:
 
 
 def missing_geography(lines: DataFrame, geography: DataFrame) -> DataFrame:
-    """The places that miss the geography lookup, with their lines and whether they ever can match."""
+    """The places that miss the geography lookup, and their lines. Incomplete ones always will."""
     places = lines.groupBy(PLACE).agg(F.count("*").alias("line_count"))
     return places.join(geography, PLACE, "anti").withColumn("incomplete", ~place_is_complete())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql_text import SqlOperator
+from tallyhouse.sources.scratch import Scratch
 
 SLICES_PER_TASK = 16
 MOST_SLICES = 2**16
@@ -68,7 +69,9 @@ def rank_rows(
                group_rows,
                group_amount
         FROM sliced JOIN offsets USING (group_key, slice)
-        WINDOW in_slice AS (PARTITION BY group_key, slice ORDER BY sort_key ROWS UNBOUNDED PRECEDING)
+        WINDOW in_slice AS (
+            PARTITION BY group_key, slice ORDER BY sort_key ROWS UNBOUNDED PRECEDING
+        )
     """
 
 
@@ -77,10 +80,26 @@ def nulls_last(*columns: str) -> list[str]:
     return [part for column in columns for part in (f"{column} IS NULL", column)]
 
 
-def assign_surrogate_keys(members: DataFrame, key: str, start_after: int = 0) -> DataFrame:
-    """Give distinct members the keys ``start_after + 1`` and up, in the order of their columns."""
-    ranked = rank_rows(members, nulls_last(*members.columns))
-    return ranked.select((F.col("position") + start_after).alias(key), *members.columns)
+def assign_surrogate_keys(
+    members: DataFrame, key: str, start_after: int = 0, scratch: Scratch | None = None
+) -> DataFrame:
+    """Give distinct members the keys ``start_after + 1`` and up, in the order of their columns.
+
+    The members are sorted across the cluster and written with each task's own running numbers,
+    which fixes the keys for good. Every task's numbers are then shifted to follow on from the task
+    before.
+    """
+    ordered = members.orderBy(*map(F.asc_nulls_last, members.columns))
+    numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = (scratch or Scratch(members.sparkSession)).keep(ordered.withColumns(numbers))
+    tasks = sorted(numbered.groupBy("task").agg(F.min("serial"), F.count("*")).collect())
+
+    shifts, next_key = [0] * (tasks[-1].task + 1 if tasks else 1), start_after + 1
+    for task, first_serial, rows in tasks:
+        shifts[task] = next_key - first_serial
+        next_key += rows
+    shift = f"array({', '.join(map(str, shifts))})[task]"
+    return numbered.selectExpr(f"serial + {shift} AS {key}", *members.columns)
 
 
 def _struct(expressions: Sequence[str]) -> str:

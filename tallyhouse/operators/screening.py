@@ -4,9 +4,9 @@ A lenient load sets the offending lines aside (``screen``). A strict load counts
 (``rule_breaches``) and refuses the delivery if there are any.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import place_is_complete
@@ -72,7 +72,8 @@ def flag_lines(
     with a large share of the lines never has them gathered in one task.
     """
     lines = parse_lines(raw, calendar, keep=within).withColumn("fault", line_fault(calendar))
-    valid = scratch.keep(lines.filter("fault IS NULL").select(*within, "row_id", *DIM_CUSTOMER.columns))
+    compared = [*within, "row_id", *DIM_CUSTOMER.columns]
+    valid = scratch.keep(lines.filter("fault IS NULL").select(compared))
 
     ids = valid.groupBy(*within, "row_id").count()
     ids = mark_stored(ids, stored.facts) if stored else ids.withColumn("stored", F.lit(False))
@@ -100,7 +101,8 @@ def with_reason(flagged: DataFrame) -> DataFrame:
         "fault",
         F.when(F.col("repeated"), REPEATED_ROW_ID).when(F.col("conflicting"), CUSTOMER_CONFLICT),
     )
-    return flagged.withColumn("reason", reason).drop("unreadable", "fault", "repeated", "conflicting")
+    judged = flagged.withColumn("reason", reason)
+    return judged.drop("unreadable", "fault", "repeated", "conflicting")
 
 
 def screen(
@@ -109,7 +111,7 @@ def screen(
     stored: Star | None = None,
     scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Every line of a delivery, parsed, with the flag ``stored`` and any ``reason`` to set it aside.
+    """Every delivered line, parsed, with the flag ``stored`` and any ``reason`` to set it aside.
 
     Without ``stored`` the delivery is screened for a full load, with it for a refresh.
     """
@@ -132,7 +134,7 @@ def quarantined(screened: DataFrame, *keep: str) -> DataFrame:
 
 
 def load_rejects(screened: DataFrame) -> DataFrame:
-    """The lines that give no fact in a full load: those set aside and those without a full place."""
+    """The lines that give no fact in a full load: set aside, or without a complete place."""
     reason = F.coalesce("reason", F.when(~place_is_complete(), INCOMPLETE_PLACE))
     return quarantined(screened.withColumn("reason", reason))
 
@@ -162,9 +164,10 @@ def rule_breaches(
         conflicts.select(*within, F.lit(True).alias("conflicting_customers")),
         ids.select(*within, (F.col("count") > 1).alias("repeated_row_ids")),
     )
-    return breaches.groupBy(*within).agg(*(F.count_if(rule).alias(rule) for rule in REFUSAL_REASONS))
+    counts = [F.count_if(rule).alias(rule) for rule in REFUSAL_REASONS]
+    return breaches.groupBy(*within).agg(*counts)
 
 
-def refusal_reason(breaches: Mapping[str, int]) -> str | None:
+def refusal_reason(breaches: Row) -> str | None:
     """The weightiest reason that a row of ``rule_breaches`` gives to refuse its delivery."""
     return next((reason for rule, reason in REFUSAL_REASONS.items() if breaches[rule]), None)

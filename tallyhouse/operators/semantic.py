@@ -32,8 +32,8 @@ def summarise(facts: str, key: str, names: Sequence[str]) -> str:
     """The named measures for each value of a ``key`` that is never null.
 
     Sums and distinct counts read different columns and are aggregated apart. Together, Spark would
-    drag the decimal sums along with every distinct value; apart, it also drops the counts altogether
-    from a query that doesn't select them.
+    drag the decimal sums along with every distinct value; apart, it also drops the counts
+    altogether from a query that doesn't select them.
     """
     sums, counts = (
         f"SELECT {key}, {measure_list(*part)} FROM {facts} GROUP BY {key}"

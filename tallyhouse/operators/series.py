@@ -28,10 +28,11 @@ def product_monthly_yoy(
     monthly = with_month(facts, calendar).groupBy("product_id", MONTH).agg(*measures(*compared))
     same_month = Window.partitionBy("product_id", F.month(MONTH)).orderBy(MONTH)
     previous = F.lag(F.struct(MONTH, *compared)).over(same_month)
+    is_a_year_back = F.col("previous")[MONTH] == F.add_months(MONTH, -12)
     return (
         monthly.join(products.select("product_id", "category"), "product_id")
         .withColumn("previous", previous)
-        .withColumn("ly", F.expr(f"if(previous.{MONTH} = add_months({MONTH}, -12), previous, NULL)"))
+        .withColumn("ly", F.when(is_a_year_back, F.col("previous")))
         .selectExpr(
             "product_id",
             MONTH,
@@ -46,7 +47,7 @@ def product_monthly_yoy(
 def state_monthly_ma(
     facts: DataFrame, geography: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Each state's sales and profit in every calendar month, 0 without facts, and trailing means."""
+    """Each state's sales and profit in every month, 0 without facts, and trailing means."""
     state = ["country", "region", "state"]
     monthly = (
         with_month(facts, calendar)
@@ -68,9 +69,9 @@ def state_monthly_ma(
 def trailing_year_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """KPIs for the twelve months (``_12m``) and the year (``_ytd``) up to each calendar month.
 
-    A member counts once in a period, in the first month there in which it is active: the month whose
-    previous active month lies before the period. So members are only counted per pair of month and
-    previous month, and that small table, not the facts, is spread over the periods.
+    A member counts once in a period, in the first month there in which it is active: the month
+    whose previous active month lies before the period. So members are only counted per pair of
+    month and previous month, and that small table, not the facts, is spread over the periods.
     """
     previous = F.lag(MONTH).over(Window.partitionBy("kind", "member").orderBy(MONTH))
     following = F.sequence(MONTH, F.add_months(MONTH, 11), F.expr("INTERVAL 1 MONTH"))
@@ -102,7 +103,7 @@ def trailing_year_kpis(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataF
 
 
 def customer_cohort_retention(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Active customers and sales by the month of the customers' first order and the months since."""
+    """Active customers and sales by the month of their first order and the months since."""
     activity = with_month(facts, calendar).groupBy("customer_id", MONTH).agg(*measures("sales"))
     months_since = F.months_between(MONTH, "cohort_month").cast("int").alias("months_since")
     # Everyone is active in their first month, so a cohort's size is its largest count.

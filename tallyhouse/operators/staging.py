@@ -23,7 +23,7 @@ def parse_lines(raw: str, calendar: Calendar = CALENDAR, keep: Sequence[str] = (
     columns = ", ".join(
         f"{'typed' if name in CONVERTED else 'line'}.{name}" for name in [*keep, *LINE_TYPES]
     )
-    failed = " OR ".join(f"(line.{name} IS NOT NULL AND typed.{name} IS NULL)" for name in CONVERTED)
+    failed = " OR ".join(f"line.{name} IS NOT NULL AND typed.{name} IS NULL" for name in CONVERTED)
     text = ", ".join(f"line.{name}" for name in CONVERTED)
     return f"""
         SELECT {columns}, {failed} AS unreadable, struct({text}) AS text
@@ -103,4 +103,4 @@ def measure_types(typed: DataFrame) -> DataFrame:
 
 
 def _extremes(column: str, suffix: str = "") -> list[Column]:
-    return [F.min(column).alias(f"min_{column}{suffix}"), F.max(column).alias(f"max_{column}{suffix}")]
+    return [F.expr(f"{end}({column}) AS {end}_{column}{suffix}") for end in ("min", "max")]

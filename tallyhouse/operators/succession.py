@@ -44,20 +44,26 @@ def refusals_in_order(
     """
     reasons: dict[int, str | None] = {}
     while True:
-        accepted = F.col("snapshot_no").isin([n for n, reason in reasons.items() if reason is None])
-        doubtful = lines.filter(~accepted)
+        is_accepted = F.col("snapshot_no").isin(accepted_numbers(reasons))
+        accepted, doubtful = lines.filter(is_accepted), lines.filter(~is_accepted)
         conflicts = screening.conflicting_customers(doubtful, customers, BY_SNAPSHOT)
-        conflicts = _seen_earlier(conflicts, lines.filter(accepted), "customer_id").filter("NOT seen")
-        doubtful = mark_loaded_earlier(doubtful, lines.filter(accepted))
-        found = {
-            breaches.snapshot_no: screening.refusal_reason(breaches.asDict())
-            for breaches in screening.rule_breaches(doubtful, calendar, conflicts, BY_SNAPSHOT).collect()
-        }
+        breaches = screening.rule_breaches(
+            mark_loaded_earlier(doubtful, accepted),
+            calendar,
+            _seen_earlier(conflicts, accepted, "customer_id").filter("NOT seen"),
+            BY_SNAPSHOT,
+        )
+        found = {row.snapshot_no: screening.refusal_reason(row) for row in breaches.collect()}
         reasons |= found
         if all(found.values()):
             return reasons
 
 
+def accepted_numbers(reasons: dict[int, str | None]) -> list[int]:
+    """The snapshots that there is no reason to refuse."""
+    return [number for number, reason in reasons.items() if reason is None]
+
+
 def mark_loaded_earlier(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Flag as ``stored`` the lines whose id one of the ``loaded`` lines brings in before them."""
     lines = _seen_earlier(lines, loaded.filter(screening.is_new_fact()), "row_id")

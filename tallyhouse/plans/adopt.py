@@ -1,17 +1,22 @@
 """Starting a warehouse from tables that exist already."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from tallyhouse.operators.dimensions import dim_date
-from tallyhouse.plans.full_load import replace_star
 from tallyhouse.plans.tables import LANDING
-from tallyhouse.schema import DIM_DATE, STAR_TABLES
+from tallyhouse.schema import DIM_DATE, STAR_TABLES, Table
+from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import STORED_STAR, Dataset
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def working_copy(data: Dataset) -> Warehouse:
-    """A scratch warehouse with a written copy of a dataset's star schema, for jobs that change it."""
+def working_copy(data: Dataset, tables: Sequence[Table] = (*STAR_TABLES, DIM_DATE)) -> Warehouse:
+    """A scratch warehouse with written copies of a dataset's tables, for jobs that change them."""
     warehouse = Warehouse.scratch(data.spark)
-    replace_star(warehouse, data.star)
+    contents = [*zip(STAR_TABLES, data.star), (DIM_DATE, dim_date(data.spark, warehouse.calendar))]
+    copies = [(table, rows) for table, rows in contents if table in tables]
+    concurrently(data.spark, *(partial(warehouse.replace, *copy) for copy in copies))
     return warehouse
 
 

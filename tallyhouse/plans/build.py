@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.plans import views
 from tallyhouse.plans.full_load import full_load
 from tallyhouse.plans.landing import land_exports
-from tallyhouse.plans.marts import ReconciliationError
-from tallyhouse.plans.reporting import report
+from tallyhouse.plans.reporting import report, require_agreement
 from tallyhouse.schema import SEMANTIC
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -14,17 +13,12 @@ from tallyhouse.sources.warehouse import Warehouse
 def build_warehouse(warehouse: Warehouse, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """Land the exports, rebuild the star schema, publish and audit the views; return monthly KPIs.
 
-    Refused files end up in the file log and rejected lines in the quarantine. Whatever the warehouse
-    held before is replaced.
+    Refused files end up in the file log and rejected lines in the quarantine. Whatever the
+    warehouse held before is replaced.
     """
     full_load(warehouse, land_exports(warehouse, folder, encoding))
     views.publish_views(warehouse)
-
-    totals = report("Audit", views.audit(warehouse))
-    for grain in views.GRAIN_VIEWS:
-        if any(totals[f"{grain}_{name}"] != totals[f"fact_{name}"] for name in ("sales", "profit")):
-            raise ReconciliationError(f"The {grain} view differs from the fact table: {totals}")
-
+    require_agreement(report("Audit", views.audit(warehouse)), *views.GRAIN_VIEWS)
     return warehouse.spark.sql(f"""
         SELECT start_of_month, yoy.sales, yoy.profit, yoy.orders, yoy.customers, yoy.profit_margin,
                sales_ly, sales_yoy_pct, sales_ma3

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes, dimensions
 from tallyhouse.operators.screening import mark_stored
+from tallyhouse.plans.refresh import plan_places
 from tallyhouse.schema import CURATED, DIM_GEOGRAPHY, FACT_SALES, Partition, Table, line_types
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
@@ -39,25 +40,24 @@ def upsert_fact_corrections(warehouse: Warehouse, snapshots: DataFrame) -> None:
     second run finds the same winners and completes the merge. Only quarters with a real change are
     rewritten, and a snapshot older than a fact's recorded version leaves that fact alone.
     """
-    facts, geography = warehouse.read(FACT_SALES), warehouse.read(DIM_GEOGRAPHY)
+    stored = warehouse.star()
     recorded = warehouse.read(FACT_VERSIONS).toDF("row_id", "recorded_no", "was_inserted")
     with Scratch(warehouse.spark) as scratch:
-        latest = scratch.keep(changes.latest_versions(snapshots, warehouse.calendar))
         winners = scratch.keep(
-            mark_stored(latest, facts)
+            changes.latest_versions(snapshots, warehouse.calendar)
             .join(recorded, "row_id", "left")
             .filter("recorded_no IS NULL OR snapshot_no >= recorded_no")
-            .withColumn("inserted", F.coalesce("was_inserted", ~F.col("stored")))
         )
-
-        def append_places() -> None:
-            last_id = dimensions.last_geography_id(geography, facts)
-            warehouse.append(DIM_GEOGRAPHY, dimensions.new_geographies(winners, geography, last_id))
-
-        concurrently(warehouse.spark, append_places, lambda: warehouse.merge(FACT_VERSIONS, winners))
+        inserted = F.coalesce("was_inserted", ~F.col("stored"))
+        versions = mark_stored(winners, stored.facts).withColumn("inserted", inserted)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.append(DIM_GEOGRAPHY, plan_places(winners, stored, scratch)),
+            lambda: warehouse.merge(FACT_VERSIONS, versions),
+        )
         corrected = dimensions.fact_sales(winners, warehouse.read(DIM_GEOGRAPHY))
-        replaced = facts.join(winners, "row_id", "semi")
-        warehouse.merge(FACT_SALES, scratch.keep(corrected.subtract(replaced)))
+        replaced = stored.facts.join(winners, "row_id", "semi")
+        warehouse.merge(FACT_SALES, corrected.subtract(replaced))
 
 
 def write_customer_history(

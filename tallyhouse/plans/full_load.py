@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import side_by_side
 from tallyhouse.operators.staging import parse_lines
 from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
-from tallyhouse.schema import DIM_DATE, FACT_SALES, Star
+from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -67,10 +67,14 @@ def replace_star(warehouse: Warehouse, star: Star) -> None:
 
 def _rebuild(warehouse: Warehouse, screened: DataFrame, scratch: Scratch) -> None:
     lines = screening.passed(screened)
-    customers, products, geography = scratch.keep_all(
-        dimensions.dim_customer(lines), dimensions.dim_product(lines), dimensions.dim_geography(lines)
+    customers, products, geography = concurrently(
+        warehouse.spark,
+        lambda: scratch.keep(dimensions.dim_customer(lines)),
+        lambda: scratch.keep(dimensions.dim_product(lines)),
+        lambda: dimensions.dim_geography(lines, scratch),
     )
-    star = Star(customers, products, geography, dimensions.fact_sales(lines, geography))
+    facts = lines.join(geography, PLACE).select(FACT_SALES.columns)
+    star = Star(customers, products, geography, facts)
     enforce_constraints(star, warehouse.calendar)
     concurrently(
         warehouse.spark,

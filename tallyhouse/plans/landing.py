@@ -49,15 +49,14 @@ def report_landing(warehouse: Warehouse) -> LandingReport:
     """Profile what has been landed, and log the figures."""
     raw, typed = warehouse.read(LANDING), warehouse.view(TYPED_VIEW, STAGING)
     refused = warehouse.read(FILE_LOG).filter("NOT accepted").select("file_name", "reason")
-    refusals, *findings = concurrently(
+    for name, reason in refused.toLocalIterator():
+        log.warning("Refused %s: %s", name, reason)
+    findings = concurrently(
         warehouse.spark,
-        refused.groupBy("reason").count().collect,
         lambda: report("Landed", staging.staging_profile(raw, typed)),
         lambda: report("Typed view", staging.measure_types(typed)),
         staging.preview_raw(raw).collect,
     )
-    for reason, files in refusals:
-        log.warning("Refused %d file(s) for %s; see %s", files, reason, warehouse.open(FILE_LOG))
     landing = LandingReport(refused, *findings)
     for line in landing.preview:
         log.info("Sample line: %s", tuple(line))

@@ -11,7 +11,7 @@ from tallyhouse.operators import estimates, quality, semantic
 from tallyhouse.operators.dimensions import FLAT_COLUMNS, flatten
 from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.series import with_month
-from tallyhouse.plans.reporting import report
+from tallyhouse.plans.reporting import report, require_agreement
 from tallyhouse.schema import FACT_SALES, LINE_TYPES, SEMANTIC, TOTAL, Partition, Star, Table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -39,10 +39,6 @@ REACH_SUMMARIES = Table(
 )
 
 
-class ReconciliationError(RuntimeError):
-    """Something derived from the fact table doesn't add up to it."""
-
-
 def write_monthly_kpis(warehouse: Warehouse, facts: DataFrame) -> None:
     """Replace the monthly KPI table with the months of some facts."""
     warehouse.replace(MONTHLY_KPIS, semantic.sales_monthly(facts, warehouse.calendar))
@@ -51,8 +47,8 @@ def write_monthly_kpis(warehouse: Warehouse, facts: DataFrame) -> None:
 def restate_months(warehouse: Warehouse, facts: DataFrame, added: DataFrame) -> DataFrame:
     """Bring the monthly KPI table up to date with ``added``, and show each month before and after.
 
-    ``facts`` are those from before the addition. The months that gain facts are computed afresh from
-    both, since distinct counts can't be added up; that also makes a second run change nothing.
+    ``facts`` are those from before the addition. The months that gain facts are computed afresh
+    from both, since distinct counts can't be added up; that also makes a second run change nothing.
     """
     calendar = warehouse.calendar
     before, gains = Scratch(warehouse.spark).keep_all(
@@ -76,18 +72,14 @@ def restate_months(warehouse: Warehouse, facts: DataFrame, added: DataFrame) ->
 
 
 def export_flat_sales(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Replace the wide table of lines, one folder per year, check it against the facts, return it."""
+    """Replace the wide table of lines, one folder per year, reconcile it and return it."""
     periods = {
         name: F.when(warehouse.calendar.covers(), date_attribute(name)) for name in FLAT_PERIODS
     }
     warehouse.replace(FLAT_SALES, flatten(star).withColumns(periods))
     exported = warehouse.read(FLAT_SALES)
-    totals = report(
-        "Flat export",
-        side_by_side(quality.grain_totals(star.facts, "fact"), quality.grain_totals(exported, "flat")),
-    )
-    if any(totals[f"fact_{name}"] != totals[f"flat_{name}"] for name in ("rows", "sales", "profit")):
-        raise ReconciliationError(f"The export differs from the fact table: {totals}")
+    totals = quality.grain_totals(star.facts, "fact"), quality.grain_totals(exported, "flat")
+    require_agreement(report("Flat export", side_by_side(*totals)), "flat")
     return exported
 
 

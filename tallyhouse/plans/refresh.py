@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, quality, screening
 from tallyhouse.operators.integrity import enforce_constraints
-from tallyhouse.operators.joins import side_by_side, stack
+from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.ranking import assign_surrogate_keys
 from tallyhouse.operators.staging import parse_lines, type_sales
 from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
-from tallyhouse.schema import DIM_DATE, FACT_SALES, Star
+from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,10 +29,11 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool =
     ``members_only`` stops before the facts, leaving the state that a failure there would leave.
     """
     stored = warehouse.star()
+    relevant = within_reach(stored, raw)
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screening.screen(raw, warehouse.calendar, stored, scratch))
+        screened = scratch.keep(screening.screen(raw, warehouse.calendar, relevant, scratch))
         added = plan_additions(screening.passed(screened), stored, scratch)
-        enforce_constraints(added, warehouse.calendar, stored)
+        enforce_constraints(added, warehouse.calendar, relevant)
         concurrently(
             warehouse.spark,
             lambda: append_members(warehouse, added),
@@ -50,7 +52,7 @@ def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dic
     conflicts = screening.conflicting_customers(raw, stored.customers)
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(parse_lines(raw, calendar).drop("text"))
-        lines = screening.mark_stored(parsed, stored.facts)
+        lines = screening.mark_stored(parsed, within_reach(stored, raw).facts)
         breaches = report("Rule breaches", screening.rule_breaches(lines, calendar, conflicts))
         if not any(breaches.values()):
             added = plan_additions(lines, stored, scratch)
@@ -59,6 +61,16 @@ def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dic
     return breaches
 
 
+def within_reach(stored: Star, raw: DataFrame) -> Star:
+    """A star with only the facts in a delivery's range of ids, the only ones it can repeat.
+
+    Ids mostly grow with time, so Parquet statistics let Spark skip most of a long history.
+    """
+    row_id = F.col("row_id").try_cast("bigint")
+    lowest, highest = raw.agg(F.min(row_id), F.max(row_id)).first()
+    return stored._replace(facts=stored.facts.filter(F.col("row_id").between(lowest, highest)))
+
+
 def plan_additions(
     lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
 ) -> Star:
@@ -68,24 +80,40 @@ def plan_additions(
     come from several deliveries, ``arrival`` names the column that orders those, and each added row
     says which delivery brings it.
     """
-    customers, products, places, last_id = concurrently(
+    customers, products, stored_ids, geography = concurrently(
         scratch.spark,
         lambda: scratch.keep(dimensions.new_customers(lines, stored.customers, arrival)),
         lambda: scratch.keep(dimensions.new_products(lines, stored.products, arrival)),
-        lambda: scratch.keep(dimensions.new_geographies(lines, stored.geography, 0, arrival)),
-        lambda: dimensions.last_geography_id(stored.geography, stored.facts),
-    )
-    geography = places.withColumn("geography_id", F.col("geography_id") + last_id)
-    located = dimensions.with_geography_id(
-        lines.filter(screening.is_new_fact()), stack(stored.geography, geography)
+        lambda: scratch.keep(dimensions.place_ids(stored.geography)),
+        lambda: plan_places(lines, stored, scratch, arrival),
     )
+    ids = stored_ids.union(geography.select(stored_ids.columns))
+    located = lines.filter(screening.is_new_fact()).join(ids, PLACE)
     return Star(customers, products, geography, located.select(*FACT_SALES.columns, *arrival))
 
 
+def plan_places(
+    lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
+) -> DataFrame:
+    """The places that some lines add to the geography dimension, with fresh ids.
+
+    The ids also lie above those in the facts: one that an orphaned fact still carries must not be
+    given to an unrelated place.
+    """
+    places = dimensions.new_places(lines, stored.geography, arrival)
+    numbered, last_id = concurrently(
+        scratch.spark,
+        lambda: assign_surrogate_keys(places, "geography_id", scratch=scratch),
+        lambda: dimensions.last_geography_id(stored.geography, stored.facts),
+    )
+    return numbered.withColumn("geography_id", F.col("geography_id") + last_id)
+
+
 def append_members(warehouse: Warehouse, added: Star) -> None:
     """Append to the dimensions side by side, including any days that the calendar has gained."""
     days = dimensions.dim_date(warehouse.spark, warehouse.calendar)
-    tables = [*added.dimensions(), (DIM_DATE, days.join(warehouse.read(DIM_DATE), "date_key", "anti"))]
+    new_days = days.join(warehouse.read(DIM_DATE), "date_key", "anti")
+    tables = [*added.dimensions(), (DIM_DATE, new_days)]
     concurrently(warehouse.spark, *(partial(warehouse.append, *table) for table in tables))
 
 

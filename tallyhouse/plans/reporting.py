@@ -1,6 +1,7 @@
 """What jobs tell their operators, through the ``tallyhouse`` logger."""
 
 import logging
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,20 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("tallyhouse")
 
 
+class ReconciliationError(RuntimeError):
+    """Something derived from the fact table doesn't add up to it."""
+
+
 def report(title: str, summary: DataFrame) -> dict[str, Any]:
     """Compute a one-row summary, log it and return it."""
     rows = summary.collect()
     figures = rows[0].asDict() if rows else {}
     log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
     return figures
+
+
+def require_agreement(figures: dict[str, Any], *sides: str) -> None:
+    """Raise unless every figure ``fact_<x>`` equals ``<side>_<x>`` for each side."""
+    for side, name in product(sides, figures):
+        if name.startswith("fact_") and figures[name] != figures[side + name.removeprefix("fact")]:
+            raise ReconciliationError(f"The {side} totals differ from the fact table's: {figures}")

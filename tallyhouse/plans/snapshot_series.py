@@ -10,8 +10,13 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import post_load_totals
 from tallyhouse.operators.screening import mark_stored
 from tallyhouse.operators.staging import parse_lines
-from tallyhouse.operators.succession import BY_SNAPSHOT, mark_loaded_earlier, refusals_in_order
-from tallyhouse.plans.refresh import append_members, plan_additions
+from tallyhouse.operators.succession import (
+    BY_SNAPSHOT,
+    accepted_numbers,
+    mark_loaded_earlier,
+    refusals_in_order,
+)
+from tallyhouse.plans.refresh import append_members, plan_additions, within_reach
 from tallyhouse.plans.reporting import log
 from tallyhouse.schema import FACT_SALES, STAGING, TOTAL, Star, Table
 from tallyhouse.sources.scratch import Scratch
@@ -36,8 +41,9 @@ LOAD_INTENTS = Table(STAGING, "load_intents", ENTRY_TYPES)
 def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Apply, in order, the snapshots that aren't in the load log yet, and return that log.
 
-    All pending snapshots are staged, validated and planned before the first write. Each accepted one
-    then gets its members, its facts and its log entry in turn; a refused one gets only the entry.
+    All pending snapshots are staged, validated and planned before the first write. Each accepted
+    one then gets its members, its facts and its log entry in turn; a refused one gets only the
+    entry.
     """
     logged = warehouse.read(LOAD_LOG).select("snapshot_no").collect()
     pending = ~F.col("snapshot_no").isin([number for (number,) in logged])
@@ -65,10 +71,9 @@ def _plan(
     """Any reason to refuse each snapshot, and the rows that the accepted ones add."""
     stored = warehouse.star()
     lines = parse_lines(snapshots, warehouse.calendar, keep=BY_SNAPSHOT).drop("text")
-    staged = scratch.keep(mark_stored(lines, stored.facts))
+    staged = scratch.keep(mark_stored(lines, within_reach(stored, snapshots).facts))
     refusals = refusals_in_order(staged, warehouse.calendar, stored.customers)
-    numbers = [number for number, reason in refusals.items() if reason is None]
-    accepted = staged.filter(F.col("snapshot_no").isin(numbers))
+    accepted = staged.filter(F.col("snapshot_no").isin(accepted_numbers(refusals)))
     added = plan_additions(mark_loaded_earlier(accepted, accepted), stored, scratch, BY_SNAPSHOT)
     return refusals, added._replace(facts=scratch.keep(added.facts, *BY_SNAPSHOT))
 

@@ -14,7 +14,9 @@ from tallyhouse.sources.warehouse import Warehouse
 TYPED_VIEW = "v1_fact_sales_typed"
 MONTHLY_YOY = "v_sales_monthly_yoy"
 MONTHLY_AVERAGES = "v_sales_monthly_ma"
+SEASONALITY = "v_seasonality_avg_monthly_sales"
 RANKED_CUSTOMERS = "v_customer_sales_ranked"
+TOP_SHARE = "v_kpi_top20pct_customers_sales_share"
 GRAIN_VIEWS = {
     "monthly": "v_sales_monthly",
     "customer": "v_customer_sales",
@@ -42,10 +44,10 @@ def publish_kpi_views(warehouse: Warehouse) -> list[str]:
         GRAIN_VIEWS["monthly"]: semantic.sales_monthly.sql(facts, warehouse.calendar),
         MONTHLY_YOY: semantic.sales_monthly_yoy.sql(monthly),
         MONTHLY_AVERAGES: semantic.sales_monthly_ma.sql(monthly),
-        "v_seasonality_avg_monthly_sales": semantic.seasonality.sql(monthly),
+        SEASONALITY: semantic.seasonality.sql(monthly),
         GRAIN_VIEWS["customer"]: semantic.customer_sales.sql(facts, customers),
         RANKED_CUSTOMERS: semantic.customer_sales_ranked.sql(by_customer),
-        "v_kpi_top20pct_customers_sales_share": semantic.top_customers_share.sql(ranked),
+        TOP_SHARE: semantic.top_customers_share.sql(ranked),
         GRAIN_VIEWS["product"]: semantic.product_sales.sql(facts, products),
         GRAIN_VIEWS["geography"]: semantic.geography_sales.sql(facts, geography),
     }
@@ -55,7 +57,7 @@ def publish_kpi_views(warehouse: Warehouse) -> list[str]:
 
 
 def publish_audit_views(warehouse: Warehouse) -> None:
-    """Publish the views of duplicate and of unloaded staging lines, and the typed view below them."""
+    """Publish the views of duplicate and of unloaded staging lines, and the typed view."""
     typed, facts = publish_typed_view(warehouse), warehouse.open(FACT_SALES)
     warehouse.publish(SEMANTIC, DUPLICATES, quality.duplicate_row_ids.sql(typed))
     warehouse.publish(SEMANTIC, NOT_LOADED, quality.rows_not_loaded.sql(typed, facts))
@@ -75,16 +77,16 @@ def alias_in_session(warehouse: Warehouse, layer: str, names: list[str]) -> None
 
 
 def view_totals(warehouse: Warehouse, views: list[str]) -> DataFrame:
-    """Each published view's rows, sales and profit; a view without those amounts shows nulls."""
+    """Each KPI view's rows, sales and profit; a view without those amounts shows nulls."""
 
     def totals(view: str) -> str:
-        columns = warehouse.view(view).columns
-        sums = ", ".join(
-            f"cast({f'sum({name})' if name in columns else 'NULL'} AS {TOTAL}) AS {name}"
-            for name in ("sales", "profit")
-        )
-        name = warehouse.name_in(SEMANTIC, view)
-        return f"SELECT '{view}' AS view_name, count(*) AS row_count, {sums} FROM {name}"
+        has_amounts = view not in (SEASONALITY, TOP_SHARE)
+        sales, profit = ("sum(sales)", "sum(profit)") if has_amounts else ("NULL", "NULL")
+        return f"""
+            SELECT '{view}' AS view_name, count(*) AS row_count,
+                   cast({sales} AS {TOTAL}) AS sales, cast({profit} AS {TOTAL}) AS profit
+            FROM {warehouse.name_in(SEMANTIC, view)}
+        """
 
     return warehouse.spark.sql(" UNION ALL ".join(map(totals, views)))
 

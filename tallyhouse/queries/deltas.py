@@ -22,14 +22,13 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_geographies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered places that aren't stored, with fresh ids."""
     data = Dataset(spark, data_dir)
-    last_id = dimensions.last_geography_id(data.geography)
-    return dimensions.new_geographies(data.raw, data.geography, last_id)
+    return dimensions.new_geographies(data.raw, data.geography)
 
 
 def new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that aren't stored, as fact rows keyed against old and new places."""
     data = Dataset(spark, data_dir)
-    return dimensions.new_facts(type_sales(data.raw), data.geography, data.facts)
+    return dimensions.new_facts(type_sales(data.raw), data.star, new_geographies(spark, data_dir))
 
 
 def ignored_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ NEW_GEOGRAPHIES = new_places("sales_raw")
 NEW_FACTS = f"""
     WITH {TYPED}, places AS (
         SELECT *, false AS new_place FROM ({STORED_PLACE_IDS})
-        UNION ALL BY NAME SELECT *, true AS new_place FROM ({new_places("typed")})
+        UNION ALL BY NAME SELECT *, true AS new_place FROM ({NEW_GEOGRAPHIES})
     )
     SELECT {LINE_IDENTITY}, geography_id, {LINE_AMOUNTS}, {PLACE}, new_place
     FROM typed ANTI JOIN stored_facts USING (row_id) JOIN places USING ({PLACE})

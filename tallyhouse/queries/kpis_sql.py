@@ -33,7 +33,7 @@ SALES_MONTHLY_YOY = f"""
     SELECT *, {", ".join(map(growth, GROWING))},
            profit_margin - profit_margin_ly AS profit_margin_delta
     FROM (
-        WITH numbered AS (SELECT *, rank() OVER (ORDER BY start_of_month) AS n FROM ({SALES_MONTHLY}))
+        WITH numbered AS (SELECT *, rank() OVER (ORDER BY year_month) AS n FROM ({SALES_MONTHLY}))
         SELECT this.* EXCLUDE (n),
                {", ".join(f"earlier.{name} AS {name}_ly" for name in [*GROWING, "profit_margin"])}
         FROM numbered AS this LEFT JOIN numbered AS earlier ON earlier.n = this.n - 12

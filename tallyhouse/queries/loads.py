@@ -38,7 +38,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored warehouse only by a faultless delivery; the verdict and the totals after."""
+    """Replace the stored warehouse only by a faultless delivery; the verdict and the totals."""
     data = Dataset(spark, data_dir)
     warehouse = adopt.working_copy(data)
     return _strict_outcome(warehouse, rebuild.full_load_all_or_nothing(warehouse, data.raw))
@@ -88,7 +88,7 @@ def refresh_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into the stored facts; all facts with their place and version."""
     data = Dataset(spark, data_dir)
-    warehouse = adopt.working_copy(data)
+    warehouse = adopt.working_copy(data, [FACT_SALES, DIM_GEOGRAPHY])
     corrections.upsert_fact_corrections(warehouse, data.snapshots)
     return (
         warehouse.read(FACT_SALES)
@@ -101,8 +101,8 @@ def upsert_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions that customers' names and segments go through; the history table."""
-    data = Dataset(spark, data_dir)
-    return corrections.write_customer_history(Warehouse.scratch(spark), data.snapshots, data.customers)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    return corrections.write_customer_history(warehouse, data.snapshots, data.customers)
 
 
 def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:

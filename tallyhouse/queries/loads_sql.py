@@ -49,7 +49,8 @@ LANDED = rf"""
         FROM texts
     ),
     landed AS (
-        SELECT file_name, {LANDED_FIELDS} FROM records JOIN verdicts USING (file_name) WHERE accepted
+        SELECT file_name, {LANDED_FIELDS}
+        FROM records JOIN verdicts USING (file_name) WHERE accepted
     )
 """
 

@@ -16,7 +16,7 @@ from tallyhouse.queries.kpis_sql import (
 from tallyhouse.queries.staging_sql import PLACE
 
 HEADLINE = f"{AMOUNTS}, {ORDERS}, {CUSTOMERS}, {MARGIN}"
-MONTHS = "(SELECT make_date(2021 + range // 12, 1 + range % 12, 1) AS start_of_month FROM range(48))"
+MONTHS = "(SELECT make_date(2021 + n // 12, 1 + n % 12, 1) AS start_of_month FROM range(48) t(n))"
 
 DASHBOARD_CUBE = f"""
     SELECT cast(grouping(year, segment, region, category) AS int) AS rolled_up,
@@ -57,8 +57,8 @@ TOP_CUSTOMERS_SHARE_BY_SEGMENT = f"""
         WINDOW market AS (PARTITION BY year, segment),
                best_first AS (PARTITION BY year, segment ORDER BY sales DESC, customer_id)
     )
-    SELECT year, segment, count(*) AS customers, count(*) // 5 AS top_customers, sum(sales) AS sales,
-           max(share_so_far) FILTER (is_top) AS top20pct_sales_share
+    SELECT year, segment, count(*) AS customers, count(*) // 5 AS top_customers,
+           sum(sales) AS sales, max(share_so_far) FILTER (is_top) AS top20pct_sales_share
     FROM ranked GROUP BY ALL
 """
 
@@ -158,9 +158,12 @@ TRAILING_YEAR_KPIS = f"""
 CUSTOMER_COHORT_RETENTION = f"""
     WITH cohorts AS (
         SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_customers
-        FROM (SELECT customer_id, min(start_of_month) AS cohort_month FROM {DATED_FACTS} GROUP BY ALL)
+        FROM (
+            SELECT customer_id, min(start_of_month) AS cohort_month FROM {DATED_FACTS} GROUP BY ALL
+        )
     )
-    SELECT cohort_month, cast(date_diff('month', cohort_month, start_of_month) AS int) AS months_since,
+    SELECT cohort_month,
+           cast(date_diff('month', cohort_month, start_of_month) AS int) AS months_since,
            count(DISTINCT customer_id) AS active_customers, cohort_customers,
            active_customers / cohort_customers AS retention, sum(sales) AS sales
     FROM {DATED_FACTS} JOIN cohorts USING (customer_id)

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import dimensions, quality, screening, staging
-from tallyhouse.plans.reporting import report
+from tallyhouse.operators import dimensions, screening, staging
+from tallyhouse.plans.reporting import log
 from tallyhouse.sources.dataset import Dataset
 
 
 def type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines with ids, dates and amounts converted. Logs how many are left out."""
     raw = Dataset(spark, data_dir).raw
-    left_out = staging.parse_lines(raw).filter("unreadable")
-    report("Left out, see cast_violations", quality.row_count(left_out, "unreadable_lines"))
+    if left_out := staging.parse_lines(raw).filter("unreadable").count():
+        log.warning("Left out %d unreadable lines; cast_violations lists their values", left_out)
     return staging.type_sales(raw)
 
 

@@ -76,7 +76,9 @@ def ranked_records(lines: str) -> str:
 
 
 TYPED = typed_lines("sales_raw")
-STORED_PLACE_IDS = f"SELECT {PLACE}, min(geography_id) AS geography_id FROM stored_geography GROUP BY ALL"
+STORED_PLACE_IDS = f"""
+    SELECT {PLACE}, min(geography_id) AS geography_id FROM stored_geography GROUP BY ALL
+"""
 
 # Adds ``judged``, every line with the reason why a full load sets it aside, and ``remaining``.
 FULL_LOAD_VERDICTS = f"""
@@ -155,8 +157,9 @@ BUILD_FACT_SALES = f"""
 """
 
 PRODUCT_NAME_CONFLICTS = f"""
-    SELECT product_id, cast(record_rank AS int) AS record_rank, category, sub_category, product_name,
-           line_count, line_count / sum(line_count) OVER (PARTITION BY product_id) AS line_share
+    SELECT product_id, cast(record_rank AS int) AS record_rank, category, sub_category,
+           product_name, line_count,
+           line_count / sum(line_count) OVER (PARTITION BY product_id) AS line_share
     FROM ({ranked_records("sales_raw")})
     QUALIFY count(*) OVER (PARTITION BY product_id) > 1
 """

@@ -161,10 +161,10 @@ def _inspected(lines: DataFrame) -> DataFrame:
         lines = lines.withColumn(name, F.expr(expression))
     closed = F.col("closed")
     has_quotes = closed.contains('"')
-    outside_quotes = F.when(has_quotes, F.regexp_replace(closed, QUOTED_FIELD, "")).otherwise(closed)
+    unquoted = F.when(has_quotes, F.regexp_replace(closed, QUOTED_FIELD, "")).otherwise(closed)
     findings = {
         "stray_quote": has_quotes & ~closed.rlike(WELL_QUOTED),
-        "separators": _occurrences(outside_quotes, ","),
+        "separators": _occurrences(unquoted, ","),
     }
     return lines.withColumns(findings).drop("closed")
 

@@ -1,7 +1,6 @@
 """A warehouse: Parquet tables under one root folder, registered in Spark's catalog."""
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -70,8 +69,8 @@ class Warehouse:
     def attach(self, table: Table, path: str) -> None:
         """Let existing Parquet files stand in for a table, read-only and without copying them."""
         name = self.name_in(table.layer, table.name)
-        location = _quoted(files.absolute(self.spark, path))
-        self.spark.sql(f"CREATE TABLE {name} ({ddl(table.types)}) USING parquet LOCATION {location}")
+        columns, location = ddl(table.types), _quoted(files.absolute(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
         self._opened.add(name)
         self._attached.add(name)
 
@@ -86,7 +85,7 @@ class Warehouse:
         self._insert(table, _laid_out(table, rows), "INTO")
 
     def append_row(self, table: Table, values: Mapping[str, Any]) -> None:
-        """Append one row, such as a log entry. It is one file, so it appears whole or not at all."""
+        """Append one row, such as a log entry. Being one file, it appears whole or not at all."""
         row = {name: F.lit(value) for name, value in values.items()}
         self.append(table, self.spark.range(0, 1, numPartitions=1).withColumns(row))
 
@@ -105,27 +104,15 @@ class Warehouse:
         Only the partitions that change are rewritten. Their new content is first written aside in
         full, so a stop at any moment loses nothing: the table's next use finishes the job.
         """
-        stored = self.spark.table(self.open(table))
-        changes = _laid_out(table, rows)
-        column = table.partition.column
-        touched = changes.select(column)
-        if not table.partition.follows_key:
-            touched = touched.union(stored.join(changes, table.key, "semi").select(column))
-        partitions = [value for (value,) in touched.distinct().collect()]
-        if not partitions:
-            return
-
-        # Superseded rows stay in the copy, flagged, to show which partitions lose their last row.
-        content = (
-            stored.filter(F.col(column).isin(partitions))
-            .join(changes.select(table.key, F.lit(True).alias("superseded")), table.key, "left")
-            .unionByName(changes, allowMissingColumns=True)
-        )
-        folder, remove = files.make_folder(self.spark, self._merge_folder(table), "merge")
-        content.write.mode("append").parquet(folder)
+        name = self.open(table)
+        with Scratch(self.spark) as scratch:
+            content = _merged(table, self.spark.table(name), scratch.keep(_laid_out(table, rows)))
+            if content is None:
+                return
+            folder, remove = files.make_folder(self.spark, self._merge_folder(table), "merge")
+            content.write.mode("append").parquet(folder)
 
         # Until the merge is applied the table counts as unopened, also if applying it fails.
-        name = self.name_in(table.layer, table.name)
         self._opened.remove(name)
         files.touch(self.spark, f"{folder}/{PREPARED}")
         self._apply_merge(table, folder)
@@ -169,8 +156,7 @@ class Warehouse:
         if table.partition and table.partition.expression:
             # Rebalancing merges small partitions into few tasks and splits large ones over many.
             rows = rows.hint("rebalance", table.partition.column)
-        statement = f"INSERT {how} {name} WITH (partitionOverwriteMode = '{partitions}') TABLE"
-        SqlOperator(partial("{} {}".format, statement))(rows)
+        _insert_statement(rows, name, how, partitions)
         self.spark.catalog.refreshTable(name)
 
     def _merge_folder(self, table: Table) -> str:
@@ -186,17 +172,47 @@ class Warehouse:
     def _apply_merge(self, table: Table, folder: str) -> None:
         types, column = _stored_types(table), table.partition.column
         content = self.spark.read.schema(ddl(types | {"superseded": "boolean"})).parquet(folder)
-        current = content.filter(F.col("superseded").isNull()).drop("superseded")
+        current = content.filter("superseded IS NULL").drop("superseded")
         self._insert(table, current, "OVERWRITE", partitions="dynamic")
-        left_empty = content.groupBy(column).agg(F.expr("count(superseded) = count(*)").alias("all"))
-        for emptied, _ in [] if table.partition.follows_key else left_empty.filter("`all`").collect():
-            nulls = ", ".join("NULL" for name in types if name != column)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name_in(table.layer, table.name)} "
-                f"PARTITION ({column} = {emptied}) SELECT {nulls} WHERE false"
-            )
+        if not table.partition.follows_key:
+            remaining = content.groupBy(column).agg(F.expr("count_if(superseded IS NULL)"))
+            for value, rows in remaining.collect():
+                if rows == 0:
+                    self._empty_partition(table, value)
         files.touch(self.spark, f"{folder}/{APPLIED}")
 
+    def _empty_partition(self, table: Table, value: int) -> None:
+        nulls = ", ".join(["NULL"] * (len(_stored_types(table)) - 1))
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name_in(table.layer, table.name)} "
+            f"PARTITION ({table.partition.column} = {value}) SELECT {nulls} WHERE false"
+        )
+
+
+@SqlOperator
+def _insert_statement(rows: str, table: str, how: str, partitions: str) -> str:
+    """Unlike ``insertInto``, SQL can set the overwrite mode without changing it for the session."""
+    return f"INSERT {how} {table} WITH (partitionOverwriteMode = '{partitions}') TABLE {rows}"
+
+
+def _merged(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame | None:
+    """All rows of the partitions that some changes touch, or None if there are no changes.
+
+    Old versions stay in, flagged ``superseded``, to show which partitions lose their last row.
+    """
+    column = table.partition.column
+    touched = changes.select(column)
+    if not table.partition.follows_key:
+        touched = touched.union(stored.join(changes, table.key, "semi").select(column))
+    partitions = [value for (value,) in touched.distinct().collect()]
+    if not partitions:
+        return None
+    return (
+        stored.filter(F.col(column).isin(partitions))
+        .join(changes.select(table.key, F.lit(True).alias("superseded")), table.key, "left")
+        .unionByName(changes, allowMissingColumns=True)
+    )
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,7 +8,6 @@ from tallyhouse.operators.quality import LINE_CLASSES, snapshot_quality
 from tallyhouse.operators.staging import type_sales
 from tallyhouse.plans.tables import BY_BATCH
 from tallyhouse.schema import FACT_SALES, MONEY, SEMANTIC, STAGING, TOTAL, Partition, Table
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
@@ -41,7 +40,8 @@ def monitor_quality(
     """Keep a table of each snapshot's faulty, stored and new lines current.
 
     The counts add up, so each batch files its own and the table is their sum. That needs no stream
-    state, and leaves Spark free to adapt the join with the fact table to each batch's size and skew.
+    state, and leaves Spark free to adapt the join with the fact table to each batch's size and
+    skew.
     """
 
     def count(lines: DataFrame, batch_id: int) -> None:
@@ -72,7 +72,6 @@ def track_repeated_ids(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            warehouse.merge(REPEATED_IDS, scratch.keep(changed))
+        warehouse.merge(REPEATED_IDS, changed)
 
     return start(seen.filter("row_count > 1"), warehouse, "repeated_ids", upsert, every)

@@ -1,5 +1,7 @@
 """The continuous insert-only refresh: loading numbered snapshots as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators import screening
 from tallyhouse.operators.dimensions import flatten
 from tallyhouse.operators.succession import BY_SNAPSHOT, screen_in_order
-from tallyhouse.plans.refresh import append_members, plan_additions
+from tallyhouse.plans.refresh import append_members, plan_additions, within_reach
 from tallyhouse.plans.tables import BY_BATCH, QUARANTINE
 from tallyhouse.schema import CONVERTED, FACT_SALES, LINE_TYPES, STAGING, Table, ddl
 from tallyhouse.session import concurrently
@@ -39,7 +41,7 @@ def load_snapshots(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Load a stream in which snapshots arrive whole and in order, any number to a micro-batch."""
-    return start(snapshots, warehouse, "refresh", lambda *batch: load_batch(warehouse, *batch), every)
+    return start(snapshots, warehouse, "refresh", partial(load_batch, warehouse), every)
 
 
 def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> None:
@@ -52,7 +54,8 @@ def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> Non
     replayed = not warehouse.read(SCREENED_BATCHES).filter(this_batch).isEmpty()
     with Scratch(warehouse.spark) as scratch:
         if not replayed:
-            screened = screen_in_order(snapshots, warehouse.calendar, stored, scratch)
+            relevant = within_reach(stored, snapshots)
+            screened = screen_in_order(snapshots, warehouse.calendar, relevant, scratch)
             screened = screened.withColumn("batch_id", F.lit(batch_id))
             warehouse.replace_partitions(SCREENED_LINES, screened)
             warehouse.append_row(SCREENED_BATCHES, {"batch_id": batch_id})

@@ -17,7 +17,6 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.members import as_members
 from tallyhouse.operators.series import with_month
 from tallyhouse.schema import DIM_CUSTOMER, SEMANTIC, TOTAL, Partition, Table
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
@@ -97,17 +96,17 @@ def _track(
             F.max("order_date").alias("last_order_date"),
             F.lit(batch_id).alias("batch_id"),
         )
-        with Scratch(warehouse.spark) as scratch:
-            totals = _add(scratch.keep(gains), warehouse.read(table), table.key, [*SUMMED, *kinds])
-            warehouse.merge(table, enrich(totals))
+        totals = _add(gains, warehouse.read(table), table.key, [*SUMMED, *kinds])
+        warehouse.merge(table, enrich(totals))
 
     amounts = [f"{amount} AS {name}" for name, amount in SUMMED.items()]
     lines = facts.selectExpr(table.key, "order_date", *amounts)
-    return start(stack(lines, _new_members(facts, table.key, kinds)), warehouse, table.name, upsert, every)
+    newcomers = _new_members(facts, table.key, kinds)
+    return start(stack(lines, newcomers), warehouse, table.name, upsert, every)
 
 
 def _new_members(facts: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
-    """A row of ``key`` and ``kind`` for each member, in the batch that first shows it under that key.
+    """A row of ``key`` and ``kind`` for each member of a key, in the batch that first shows it.
 
     ``dropDuplicates`` would send every line of a hot customer to one task, whereas an aggregate
     combines them before its shuffle. In a stream the current time is the batch's, also on a replay,
@@ -123,7 +122,7 @@ def _new_members(facts: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
 
 
 def _add(gains: DataFrame, written: DataFrame, key: str, additive: Sequence[str]) -> DataFrame:
-    """Written rows with a batch's gains added, leaving out those that have had this batch already."""
+    """Written rows with a batch's gains added, but for those that have had this batch already."""
     old = written.select(key, F.struct(*written.columns).alias("old"))
     totals = {name: f"{name} + coalesce(old.{name}, 0)" for name in additive}
     totals["first_order_date"] = "least(first_order_date, old.first_order_date)"

@@ -28,7 +28,7 @@ def make_tables(seed):
         "stored_customers": [_customer(number) for number in range(25)],
         "stored_products": [_product(draw, number) for number in range(14)],
         "stored_geography": [
-            {"geography_id": 2 * number, **place} for number, place in enumerate(places + places[:3])
+            {"geography_id": 2 * n, **place} for n, place in enumerate(places + places[:3])
         ],
         "stored_facts": [_fact(draw, row_id) for row_id in draw.sample(range(900), 300)],
     }
@@ -102,15 +102,16 @@ def _line(draw, ids, customers, dirt):
 
 
 def _snapshots(draw):
-    """Small snapshots whose repeats and conflicts are often excused by an earlier one."""
-    lines = []
+    """Small snapshots with a repeat or a conflict that the snapshot before may well excuse."""
+    lines, fresh = [], []
     for number in [1, 2, 3, 5, 8, 9, 10, 11, 12, 14, 15, 16]:
-        fresh = [_line(draw, ids=200, customers=50, dirt=0.003) for _ in range(8)]
-        for earlier in draw.sample(lines, min(len(lines), draw.choice([0, 1, 1]))):
-            other = _line(draw, ids=200, customers=50, dirt=0)
+        echoes = []
+        if fresh and draw.random() < 0.7:
+            earlier, other = draw.choice(fresh), _line(draw, ids=200, customers=99, dirt=0)
             renamed = other | {"customer_id": earlier["customer_id"], "customer_name": "new"}
-            fresh += [earlier, draw.choice([earlier, renamed])]
-        lines += [fields | {"snapshot_no": number} for fields in fresh]
+            echoes = [earlier, draw.choice([earlier, renamed])]
+        fresh = [_line(draw, ids=200, customers=99, dirt=0.002) for _ in range(3)]
+        lines += [fields | {"snapshot_no": number} for fields in fresh + echoes]
     draw.shuffle(lines)
     return lines
 

@@ -78,9 +78,10 @@ class Ledger:
         return next((reason for reason, applies in found.items() if applies), None)
 
     def passing(self, lines):
-        valid = [ln for ln in lines if not (ln["unreadable"] or ln["missing"] or ln["outside"])]
-        ids, customers = self._repeats(valid), self._conflicts(valid)
-        return [ln for ln in valid if ln["row_id"] not in ids and ln["customer_id"] not in customers]
+        faults = ("unreadable", "missing", "outside")
+        valid = [line for line in lines if not any(line[fault] for fault in faults)]
+        barred = {"row_id": self._repeats(valid), "customer_id": self._conflicts(valid)}
+        return [line for line in valid if not any(line[key] in barred[key] for key in barred)]
 
     def load(self, lines):
         def record(line):
@@ -88,7 +89,8 @@ class Ledger:
             return tuple((value is None, value) for value in values)
 
         counts = Counter((line["product_id"], record(line)) for line in lines)
-        for line in sorted(lines, key=lambda ln: (-counts[ln["product_id"], record(ln)], record(ln))):
+        by_record = sorted(lines, key=record)
+        for line in sorted(by_record, key=lambda line: -counts[line["product_id"], record(line)]):
             if line["customer_id"] is not None:
                 self.customers.setdefault(line["customer_id"], line)
             if line["product_id"] is not None:

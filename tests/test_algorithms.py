@@ -48,7 +48,11 @@ def test_pairs_equal_those_of_counting_every_pair(spark, block_size):
     draw = random.Random(5)
     sizes = [30, 25, 25, 12, *draw.choices([1, 2, 3, 5], k=25)]
     orders = [draw.sample([f"P{number}" for number in range(45)], size) for size in sizes]
-    items = [{"order_id": str(n), "product_id": key} for n, keys in enumerate(orders) for key in keys]
+    items = [
+        {"order_id": str(number), "product_id": key}
+        for number, keys in enumerate(orders)
+        for key in keys
+    ]
     together = Counter(pair for keys in orders for pair in combinations(sorted(keys), 2))
     result = products_ordered_together(facts(spark, *items, *items[::3]), block_size)
     assert rows_of(result, "product_a", "product_b", "orders_together") == sorted(

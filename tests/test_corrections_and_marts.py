@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import corrections, marts
+from tallyhouse.plans.reporting import ReconciliationError
 from tallyhouse.schema import DIM_CUSTOMER, FACT_SALES
 from tallyhouse.sources.dataset import Dataset
 from tests.support import delivery, facts, frame, line, reopened, rows_of, stop_at
@@ -60,7 +61,11 @@ def test_only_months_that_gain_facts_are_restated(spark, warehouse):
 
     restated = marts.restate_months(warehouse, stored, added)
     columns = ["added_lines", "sales_before", "sales_after", "orders_after", "customers_after"]
-    assert rows_of(restated, *columns) == [(0, 10, 10, 1, 1), (1, 10, 20, 1, 2), (1, None, 10, 1, 1)]
+    assert rows_of(restated, *columns) == [
+        (0, 10, 10, 1, 1),
+        (1, 10, 20, 1, 2),
+        (1, None, 10, 1, 1),
+    ]
     assert len(written & files_of(warehouse, marts.MONTHLY_KPIS)) == 1
 
     once = rows_of(warehouse.read(marts.MONTHLY_KPIS))
@@ -75,5 +80,5 @@ def test_the_flat_export_is_replaced_whole_and_checked(spark, warehouse, awkward
     assert {path.parent.name for path in files_of(warehouse, marts.FLAT_SALES)} == {"year=2022"}
 
     doubled = star._replace(customers=star.customers.union(star.customers))
-    with pytest.raises(marts.ReconciliationError):
+    with pytest.raises(ReconciliationError):
         marts.export_flat_sales(warehouse, doubled)

@@ -53,8 +53,9 @@ def test_the_date_dimension_includes_both_ends(spark):
     assert rows_of(dates)[1] == (date(2024, 2, 29), 2024, 2, "Feb", 1, 202402, date(2024, 2, 1))
 
 
-def test_nulls_break_keys_but_not_uniqueness_or_references(spark):
-    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (None, "b")], ["k", "v"])
+def test_nulls_break_keys_but_not_uniqueness_or_foreign_keys(spark):
+    pairs = [(1, "a"), (1, "a"), (2, None), (2, None), (None, "b")]
+    rows = spark.createDataFrame(pairs, ["k", "v"])
     assert rows_of(integrity.primary_key_violations(rows, ["k"])) == [(1, 2), (2, 2), (None, 1)]
     assert rows_of(integrity.unique_violations(rows, ["k", "v"])) == [(1, "a", 2)]
     assert rows_of(integrity.not_null_violations(rows, ["k", "v"])) == [("k", 1), ("v", 2)]
@@ -103,8 +104,9 @@ def test_every_constraint_of_the_star_is_checked(spark):
 
 def test_additions_may_point_to_stored_members_but_not_repeat_stored_keys(spark):
     stored = star_of(spark, line(1))
-    nothing = Star(*(rows.limit(0) for rows in stored))
-    integrity.enforce_constraints(nothing._replace(facts=facts(spark, {"row_id": 2})), stored=stored)
+    no_members = (rows.limit(0) for _, rows in stored.dimensions())
+    integrity.enforce_constraints(Star(*no_members, facts(spark, {"row_id": 2})), stored=stored)
+    keys = ["customer_id", "geography_id", "place", "product_id", "row_id"]
     assert values_of(integrity.constraint_violations(stored, stored=stored), "rule") == [
-        f"repeated {key}" for key in ("customer_id", "geography_id", "place", "product_id", "row_id")
+        f"repeated {key}" for key in keys
     ]

@@ -19,7 +19,8 @@ def stands_near(value, ordered, position):
 
 
 def test_monthly_distincts(spark, data_dir):
-    exact = {row["start_of_month"]: row for row in run_sql(data_dir, kpis_sql.SALES_MONTHLY).to_pylist()}
+    months = run_sql(data_dir, kpis_sql.SALES_MONTHLY).to_pylist()
+    exact = {month["start_of_month"]: month for month in months}
     for row in estimates.approx_monthly_distincts(spark, data_dir).collect():
         month = exact.pop(row.start_of_month)
         assert (row.sales, row.profit) == (month["sales"], month["profit"])
@@ -32,7 +33,7 @@ def test_customer_reach(spark, data_dir):
     statement = f"""
         SELECT category, period_type,
                if(period_type = 'all', DATE '2021-01-01',
-                  cast(date_trunc(replace(period_type, 'all', 'year'), order_date) AS date)) AS start,
+                  cast(date_trunc(replace(period_type, 'all', 'year'), order_date) AS date)),
                sum(sales) AS sales, count(DISTINCT customer_id) AS customers
         FROM (
             SELECT *, unnest(['month', 'quarter', 'year', 'all']) AS period_type

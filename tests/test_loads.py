@@ -28,7 +28,8 @@ BREACHES = {
 
 def newcomer(number, **fields):
     """A line with a customer, a product and a place of its own."""
-    return line(number, customer_id=f"C{number}", product_id=f"P{number}", city=str(number), **fields)
+    members = {"customer_id": f"C{number}", "product_id": f"P{number}", "city": str(number)}
+    return line(number, **members, **fields)
 
 
 def test_a_full_load_quarantines_bad_lines_as_they_were_delivered(spark, warehouse):

@@ -55,7 +55,8 @@ def test_the_forecast_beats_last_year_and_never_sees_its_own(spark, sample_dir):
     ).first()
     assert own < 0.9 * float(naive)
 
-    blind = seasonal.monthly_sales_forecast(data.facts.filter("year(order_date) < 2024"), data.products)
+    history = data.facts.filter("year(order_date) < 2024")
+    blind = seasonal.monthly_sales_forecast(history, data.products)
     assert rows_of(blind.drop("actual_sales")) == rows_of(forecast.drop("actual_sales"))
 
 

@@ -35,7 +35,7 @@ def plan_of(result, capsys):
 
 @pytest.fixture(scope="module")
 def skewed(spark, sample_dir):
-    """A delivery and a star in which one id, customer, product and place hold a third of the rows."""
+    """A delivery and a star where one id, customer, product and place hold a third of all."""
     data = Dataset(spark, sample_dir)
 
     def heat(rows, values):

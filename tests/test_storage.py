@@ -10,7 +10,8 @@ from tallyhouse.schema import CURATED, DIM_CUSTOMER, Partition, Table
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tests.support import reopened, rows_of, stop_at
 
-PRICES = Table(CURATED, "prices", {"id": "int", "price": "int"}, "id", Partition("tens", "price / 10"))
+BY_TENS = Partition("tens", "price / 10")
+PRICES = Table(CURATED, "prices", {"id": "int", "price": "int"}, key="id", partition=BY_TENS)
 
 
 def prices(spark, *rows):
@@ -21,7 +22,8 @@ def test_a_merge_updates_moves_and_inserts(spark, warehouse):
     warehouse.replace(PRICES, prices(spark, (1, 10), (2, 11), (3, 20), (4, 30)))
     warehouse.merge(PRICES, prices(spark, (1, 12), (3, 40), (5, 50)))
     warehouse.merge(PRICES, prices(spark))
-    assert rows_of(reopened(warehouse).read(PRICES)) == [(1, 12), (2, 11), (3, 40), (4, 30), (5, 50)]
+    merged = reopened(warehouse).read(PRICES)
+    assert rows_of(merged) == [(1, 12), (2, 11), (3, 40), (4, 30), (5, 50)]
 
 
 @pytest.mark.parametrize("in_new_session", [False, True])

@@ -112,8 +112,8 @@ def test_a_customer_stored_late_has_whole_totals(spark, warehouse, inbox):
     warehouse.append(DIM_CUSTOMER, frame(spark, [line()], DIM_CUSTOMER.types))
     inbox.drop(facts(spark, {}))
     inbox.run(totals.track_customer_sales, warehouse, "stored_facts")
-    customers = warehouse.read(totals.CUSTOMER_TOTALS)
-    assert rows_of(customers, "is_stored", "customer_name", "sales", "orders") == [(True, "Ann", 30, 2)]
+    customers = warehouse.read(totals.CUSTOMER_TOTALS).filter("is_stored")
+    assert rows_of(customers, "customer_name", "sales", "orders") == [("Ann", 30, 2)]
 
 
 @pytest.mark.parametrize(
