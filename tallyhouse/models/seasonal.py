@@ -1,7 +1,7 @@
 """Growth and seasonality of each sub-category: a fitted baseline, and a forecast."""
 
-from dataclasses import dataclass
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_attribute
 from tallyhouse.functions.measures import measures, total_or_zero
 from tallyhouse.models.raking import rake
-from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, Calendar
 from tallyhouse.sources.scratch import keep
 
 MONTH_NUMBERS = range(1, 13)
 
-# With this many lines behind a figure, a series is trusted as much as the pattern of its parent.
-EVEN_TRUST_LINES = {"category": 60, "sub_category": 600}
+# Months around a month, and the lines that a series needs for its share there to count for half.
+NARROWING_SPANS = [([-1, 0, 0, 1], 150), ([0], 10_000)]
 
 
 def seasonal_baseline_fit(
@@ -41,44 +40,14 @@ def seasonal_baseline_fit(
     return fitted.withColumn("sales_ratio", F.col("sales") / F.col("expected_sales"))
 
 
-@dataclass(frozen=True)
-class Trend:
-    """What the whole business says about growth and seasons. Arrays go by month of the year.
-
-    Levels are relative to the forecast year. ``exposure`` adds them up over the years in which a
-    month was loaded, so a series' past sales in a month, divided by it, forecast that month.
-    """
-
-    exposure: np.ndarray
-    pattern: np.ndarray
-
-    @classmethod
-    def fit(cls, totals: list[tuple[int, int, float]], forecast_year: int) -> "Trend":
-        """Fit the ``(year, month_number, sales)`` of every loaded training month."""
-        years, months, sales = np.array(totals, dtype=float).reshape(-1, 3).T
-        sold = sales > 0
-        yearly_growth = 0.0
-        if len(set(months[sold])) < sold.sum():
-            levels, _ = rake(years[sold], months[sold], sales[sold])
-            yearly_growth = np.polyfit(years[sold] - forecast_year, np.log(levels), 1)[0]
-
-        month = months.astype(int) - 1
-        exposure = np.bincount(month, np.exp(yearly_growth * (years - forecast_year)), 12)
-        rates = np.bincount(month, sales, 12)[exposure > 0] / exposure[exposure > 0]
-        pattern = np.full(12, rates.mean() if rates.size else 0.0)
-        pattern[exposure > 0] = rates
-        return cls(exposure.astype(float), pattern.clip(min=0))
-
-
 def monthly_sales_forecast(
     facts: DataFrame, products: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Forecast each sub-category's months in the calendar's last year from the years before it.
 
-    Growth is learnt from the whole business, where it is least noisy. The seasonal pattern is
-    handed down from the business to each category and on to each sub-category, and every step moves
-    it towards the series' own history as far as its number of lines warrants. Months without any
-    fact count as not loaded, rather than as months without demand.
+    The forecast goes top down: the whole business first, where growth and seasons are least noisy,
+    and then each sub-category's share of it in each month. Months without any fact count as not
+    loaded, rather than as months without demand.
     """
     year = calendar.last_day.year
     known = products.select("product_id", *PRODUCT_GROUP, F.lit(True).alias("known"))
@@ -87,32 +56,69 @@ def monthly_sales_forecast(
 
     in_training = F.col("year") < year
     known_sales = total_or_zero(F.sum(F.when(F.col("known"), F.col("sales"))))
-    totals = cells.filter(in_training).groupBy("year", "month_number").agg(known_sales)
-    trend = Trend.fit(sorted(totals.collect()), year)
-
-    history = [
-        _by_month(in_training).cast("array<double>").alias("history"),
-        F.sum(F.when(in_training, F.col("line_count"))).alias("lines"),
-    ]
-    # A struct joins null categories to each other.
-    cells = cells.filter("known").withColumn("parent", F.struct("category"))
-    categories = cells.groupBy("parent").agg(*history)
-    categories = categories.select(
-        "parent", _blend(F.lit(trend.pattern.tolist()), trend, "category").alias("pattern")
-    )
-    series = cells.groupBy("parent", *PRODUCT_GROUP).agg(
-        *history,
-        _by_month(F.col("year") == year).alias("actual_sales"),
-        _by_month(F.col("year") == year - 1).alias("sales_ly"),
+    loaded = cells.filter(in_training).groupBy("year", "month_number").agg(known_sales)
+    years, months, sales = np.array(sorted(loaded.collect()), dtype=float).reshape(-1, 3).T
+    business = F.lit(_forecast_business(year - years, months, sales))
+    shares = _shares([float(sales[months == month].sum()) for month in MONTH_NUMBERS])
+
+    series = (
+        cells.filter("known")
+        .groupBy(PRODUCT_GROUP)
+        .agg(
+            _by_month(in_training).cast("array<double>").alias("history"),
+            F.sum(F.when(in_training, F.col("line_count"))).alias("lines"),
+            _by_month(F.col("year") == year).alias("actual_sales"),
+            _by_month(F.col("year") == year - 1).alias("sales_ly"),
+        )
     )
-    months = F.arrays_zip(
+    forecasts = F.arrays_zip(
         F.lit([date(year, month, 1) for month in MONTH_NUMBERS]).alias("start_of_month"),
         "actual_sales",
         "sales_ly",
-        _blend(F.col("pattern"), trend, "sub_category").alias("forecast_sales"),
+        F.zip_with(shares, business, lambda share, total: share * total).alias("forecast_sales"),
     )
-    trained = lookup(series.filter("lines > 0"), categories, "parent")
-    return trained.select(*PRODUCT_GROUP, F.inline(months))
+    return series.filter("lines > 0").select(*PRODUCT_GROUP, F.inline(forecasts))
+
+
+def _forecast_business(ages: np.ndarray, months: np.ndarray, sales: np.ndarray) -> list[float]:
+    """Total sales for each month of the year, from past months that are ``ages`` years old.
+
+    Growth is the median over all pairs of like months (the seasonal Theil-Sen slope), and a month
+    is the median of its past values grown at that rate. So one freak month moves neither.
+    """
+    sold = [cell for cell in zip(ages, months, sales) if cell[-1] > 0]
+    slopes = [
+        np.log(later / earlier) / (older - younger)
+        for (older, month, earlier), (younger, other_month, later) in combinations(sold, 2)
+        if month == other_month
+    ]
+    grown = sales.clip(min=0) * np.exp(np.median(slopes or [0]) * ages)
+    usual = list(grown) or [0]
+    return [float(np.median(list(grown[months == month]) or usual)) for month in MONTH_NUMBERS]
+
+
+def _shares(business_history: list[float]) -> Column:
+    """A series' share of the business in each month of the year, from its ``history``.
+
+    It starts as the share of the whole year, and is drawn towards the share of the season around
+    the month, and then of the month alone, as far as the series' number of ``lines`` warrants.
+    """
+
+    def share_in(month: Column) -> Column:
+        def within(offsets: list[int]) -> Column:
+            own, whole = (
+                sum(sales[F.pmod(month + offset, 12)] for offset in offsets)
+                for sales in (F.col("history"), F.lit(business_history))
+            )
+            return F.try_divide(own, whole)
+
+        share = F.coalesce(within(list(range(12))), F.lit(0.0))
+        for offsets, even_trust_lines in NARROWING_SPANS:
+            trust = F.col("lines") / (F.col("lines") + even_trust_lines)
+            share = F.coalesce(trust * within(offsets) + (1 - trust) * share, share)
+        return F.greatest(share, F.lit(0.0))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(11)), share_in)
 
 
 def _monthly_cells(lines: DataFrame, *further: str) -> DataFrame:
@@ -124,21 +130,3 @@ def _by_month(included: Column) -> Column:
     """Aggregate some cells into their sales for each month of the year."""
     sales = (F.when(included & (F.col("month_number") == n), F.col("sales")) for n in MONTH_NUMBERS)
     return F.array(*(total_or_zero(F.sum(amount)) for amount in sales))
-
-
-def _blend(parent_pattern: Column, trend: Trend, level: str) -> Column:
-    """A series' forecast: its parent's, scaled to its size and drawn towards its ``history``."""
-    exposure = trend.exposure.tolist()
-    history = F.col("history")
-    size = F.try_divide(
-        sum(history[month] for month in range(12)),
-        sum(parent_pattern[month] * exposure[month] for month in range(12)),
-    )
-    trust = F.col("lines") / (F.col("lines") + 12 * EVEN_TRUST_LINES[level])
-    own = F.zip_with(history, F.lit(exposure), F.try_divide)
-    inherited = F.transform(parent_pattern, lambda sales: sales * size)
-    return F.zip_with(
-        own,
-        inherited,
-        lambda a, b: F.greatest(F.coalesce(trust * a + (1 - trust) * b, b, a), F.lit(0.0)),
-    )

@@ -60,14 +60,15 @@ def test_the_forecast_beats_last_year_and_never_sees_its_own(spark, sample_dir):
     assert rows_of(blind.drop("actual_sales")) == rows_of(forecast.drop("actual_sales"))
 
 
-def test_the_forecast_continues_growth_and_season_over_an_unloaded_month(spark, one_product):
+def test_the_forecast_looks_past_an_unloaded_month_and_a_freak_one(spark, one_product):
     history = [
         {"order_date": date(2021 + year, month, 1), "sales": month * 2**year}
         for year in range(3)
         for month in range(1, 13)
         if (year, month) != (2, 6)
     ]
-    forecast = seasonal.monthly_sales_forecast(facts(spark, *history), one_product)
+    freak = {"order_date": date(2023, 11, 24), "sales": 10**6}
+    forecast = seasonal.monthly_sales_forecast(facts(spark, *history, freak), one_product)
     assert values_of(forecast, "forecast_sales") == pytest.approx([8 * n for n in range(1, 13)])
 
 
