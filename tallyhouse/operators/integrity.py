@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import keys_found, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.schema import CALENDAR, PLACE, REQUIRED, STAR_TABLES, Calendar, Star
 
 FILLED_IN_FACTS = [*REQUIRED, "geography_id"]
@@ -71,8 +71,7 @@ def constraint_violations(
     member_keys = [table.key for table, _ in added.dimensions()]
     uses = [*_definitions(added, "new"), _uses(added.facts, "pointer", member_keys)]
     if stored is not None:
-        taken = keys_found(stored.facts, added.facts, "row_id")
-        uses += _definitions(stored._replace(facts=taken), "old")
+        uses += _definitions(stored, "old")
     roles = [F.count_if(F.col("role") == role).alias(role) for role in ("new", "old", "pointer")]
     keys = stack(*uses).groupBy("name", "value").agg(*roles)
     problem = (

@@ -20,15 +20,6 @@ def lookup(
     return rows.join(computed.hint("rebalance"), keys, how)
 
 
-def keys_found(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The keys of a large table that also occur in ``wanted``.
-
-    Only the key column is read, and it isn't shuffled while ``wanted`` is small enough to
-    broadcast.
-    """
-    return table.select(key).join(wanted.select(key).distinct(), key, "semi")
-
-
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of several tables; a column that one of them lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -5,11 +5,11 @@ Figures stand side by side without a verdict. Sums of no rows are null.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_attribute
-from tallyhouse.functions.measures import total_or_zero
+from tallyhouse.functions.measures import measures, total_or_zero
 from tallyhouse.functions.sql_text import SqlOperator
 from tallyhouse.operators import screening
 from tallyhouse.operators.dimensions import place_is_complete
@@ -194,14 +194,22 @@ def snapshot_quality(
 ) -> DataFrame:
     """Each snapshot's lines counted by class, and the sales of the new ones."""
     fault = screening.line_fault(calendar).when(~place_is_complete(), screening.INCOMPLETE_PLACE)
-    lines = parse_lines(snapshots, calendar, keep=["snapshot_no"]).withColumn("fault", fault)
+    ids = (
+        parse_lines(snapshots, calendar, keep=["snapshot_no"])
+        .groupBy("snapshot_no", "row_id", fault.alias("fault"))
+        .agg(*measures("line_count", "sales"))
+    )
     line_class = F.coalesce("fault", F.when(F.col("stored"), "stored").otherwise("new"))
+
+    def total(figure: str, of_class: str) -> Column:
+        return F.sum(F.when(line_class == of_class, F.col(figure)).otherwise(0))
+
     return (
-        screening.mark_stored(lines, facts)
+        screening.mark_stored(ids, screening.delivered_again(facts, snapshots))
         .groupBy("snapshot_no")
         .agg(
-            F.count("*").alias("line_count"),
-            *(F.count_if(line_class == name).alias(f"{name}_lines") for name in LINE_CLASSES),
-            total_or_zero(F.sum(F.when(line_class == "new", F.col("sales")))).alias("new_sales"),
+            F.sum("line_count").alias("line_count"),
+            *(total("line_count", name).alias(f"{name}_lines") for name in LINE_CLASSES),
+            total("sales", "new").cast(TOTAL).alias("new_sales"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import place_is_complete
-from tallyhouse.operators.joins import keys_found, lookup, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.staging import delivered_text, parse_lines
 from tallyhouse.schema import CALENDAR, DIM_CUSTOMER, REQUIRED, Calendar, Star
 from tallyhouse.sources.scratch import Scratch
@@ -78,7 +78,7 @@ def flag_lines(
     ids = valid.groupBy(*within, "row_id").count()
     ids = mark_stored(ids, stored.facts) if stored else ids.withColumn("stored", F.lit(False))
     ids = ids.filter("stored OR count > 1").withColumn("repeated", ~F.col("stored")).drop("count")
-    conflicts = conflicting_customers(valid, stored and stored.customers, within)
+    conflicts = conflicting_customers(valid, stored.customers if stored else None, within)
 
     # Once written, both have a known size, and the lines aren't shuffled while they are small.
     ids, conflicts = scratch.keep_all(ids, conflicts.withColumn("conflicting", F.lit(True)))
@@ -90,9 +90,22 @@ def flag_lines(
 
 
 def mark_stored(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Lines with the flag ``stored``: whether their id is in the fact table."""
-    found = keys_found(facts, lines, "row_id").withColumn("stored", F.lit(True))
-    return lookup(lines, found, "row_id").fillna(False, ["stored"])
+    """Lines with the flag ``stored``: whether their id is among some facts."""
+    ids = facts.select("row_id", F.lit(True).alias("stored"))
+    return lines.join(ids, "row_id", "left").fillna(False, ["stored"])
+
+
+def delivered_again(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The facts whose id stands on one of some lines, as text or as a number.
+
+    Ids mostly grow with time, so the lines' range of ids lets Spark skip most of a long history by
+    its Parquet statistics. The rest isn't shuffled while the lines' ids are few enough to
+    broadcast.
+    """
+    ids = lines.select(F.col("row_id").try_cast("bigint"))
+    lowest, highest = ids.agg(F.min("row_id"), F.max("row_id")).first()
+    in_range = facts.filter(F.col("row_id").between(lowest, highest))
+    return in_range.join(ids.distinct(), "row_id", "semi")
 
 
 def with_reason(flagged: DataFrame) -> DataFrame:

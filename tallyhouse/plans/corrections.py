@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes, dimensions
-from tallyhouse.operators.screening import mark_stored
+from tallyhouse.operators.screening import delivered_again, mark_stored
 from tallyhouse.plans.refresh import plan_places
 from tallyhouse.schema import CURATED, DIM_GEOGRAPHY, FACT_SALES, Partition, Table, line_types
 from tallyhouse.session import concurrently
@@ -48,15 +48,15 @@ def upsert_fact_corrections(warehouse: Warehouse, snapshots: DataFrame) -> None:
             .join(recorded, "row_id", "left")
             .filter("recorded_no IS NULL OR snapshot_no >= recorded_no")
         )
+        replaced = scratch.keep(delivered_again(stored.facts, winners))
         inserted = F.coalesce("was_inserted", ~F.col("stored"))
-        versions = mark_stored(winners, stored.facts).withColumn("inserted", inserted)
+        versions = mark_stored(winners, replaced).withColumn("inserted", inserted)
         concurrently(
             warehouse.spark,
             lambda: warehouse.append(DIM_GEOGRAPHY, plan_places(winners, stored, scratch)),
             lambda: warehouse.merge(FACT_VERSIONS, versions),
         )
         corrected = dimensions.fact_sales(winners, warehouse.read(DIM_GEOGRAPHY))
-        replaced = stored.facts.join(winners, "row_id", "semi")
         warehouse.merge(FACT_SALES, corrected.subtract(replaced))
 
 

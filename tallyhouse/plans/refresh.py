@@ -29,8 +29,8 @@ def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool =
     ``members_only`` stops before the facts, leaving the state that a failure there would leave.
     """
     stored = warehouse.star()
-    relevant = within_reach(stored, raw)
     with Scratch(warehouse.spark) as scratch:
+        relevant = within_reach(stored, raw, scratch)
         screened = scratch.keep(screening.screen(raw, warehouse.calendar, relevant, scratch))
         added = plan_additions(screening.passed(screened), stored, scratch)
         enforce_constraints(added, warehouse.calendar, relevant)
@@ -51,8 +51,8 @@ def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dic
     stored, calendar = warehouse.star(), warehouse.calendar
     conflicts = screening.conflicting_customers(raw, stored.customers)
     with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.keep(parse_lines(raw, calendar).drop("text"))
-        lines = screening.mark_stored(parsed, within_reach(stored, raw).facts)
+        parsed, relevant = parse_lines(raw, calendar), within_reach(stored, raw, scratch)
+        lines = scratch.keep(screening.mark_stored(parsed, relevant.facts).drop("text"))
         breaches = report("Rule breaches", screening.rule_breaches(lines, calendar, conflicts))
         if not any(breaches.values()):
             added = plan_additions(lines, stored, scratch)
@@ -61,14 +61,13 @@ def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dic
     return breaches
 
 
-def within_reach(stored: Star, raw: DataFrame) -> Star:
-    """A star with only the facts in a delivery's range of ids, the only ones it can repeat.
+def within_reach(stored: Star, raw: DataFrame, scratch: Scratch) -> Star:
+    """A star whose facts are cut down to the ids that a delivery repeats.
 
-    Ids mostly grow with time, so Parquet statistics let Spark skip most of a long history.
+    That is all that screening and checking need of the fact table, so they share one pass over it.
     """
-    row_id = F.col("row_id").try_cast("bigint")
-    lowest, highest = raw.agg(F.min(row_id), F.max(row_id)).first()
-    return stored._replace(facts=stored.facts.filter(F.col("row_id").between(lowest, highest)))
+    repeated = screening.delivered_again(stored.facts.select("row_id"), raw)
+    return stored._replace(facts=scratch.keep(repeated))
 
 
 def plan_additions(

@@ -55,12 +55,14 @@ def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataF
         for entry in list(_entries(refusals, added, warehouse.read(FACT_SALES))):
             number = entry["snapshot_no"]
             if entry["accepted"]:
-                if number not in begun:
+                if number in begun:
+                    entry = begun[number]
+                else:
                     warehouse.append_row(LOAD_INTENTS, entry)
                 own = Star(*(rows.filter(F.col("snapshot_no") == number) for rows in added))
                 append_members(warehouse, own)
                 warehouse.append(FACT_SALES, own.facts)
-            warehouse.append_row(LOAD_LOG, begun.get(number, entry))
+            warehouse.append_row(LOAD_LOG, entry)
             log.info("Snapshot %d: %s", number, entry["reason"] or "accepted")
     return warehouse.read(LOAD_LOG)
 
@@ -71,7 +73,7 @@ def _plan(
     """Any reason to refuse each snapshot, and the rows that the accepted ones add."""
     stored = warehouse.star()
     lines = parse_lines(snapshots, warehouse.calendar, keep=BY_SNAPSHOT).drop("text")
-    staged = scratch.keep(mark_stored(lines, within_reach(stored, snapshots).facts))
+    staged = scratch.keep(mark_stored(lines, within_reach(stored, snapshots, scratch).facts))
     refusals = refusals_in_order(staged, warehouse.calendar, stored.customers)
     accepted = staged.filter(F.col("snapshot_no").isin(accepted_numbers(refusals)))
     added = plan_additions(mark_loaded_earlier(accepted, accepted), stored, scratch, BY_SNAPSHOT)

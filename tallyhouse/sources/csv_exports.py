@@ -8,7 +8,8 @@ Spark's CSV source can't be used as it is. Once fields may span lines it reads e
 task, and it repairs broken quoting silently. So the files are scanned as text in ordinary splits,
 counted quotes tell which lines continue a record, and ``from_csv`` splits the checked records.
 
-An export is one file, or a folder ``export=<name>`` of pieces ``piece=<number>/<any file>``.
+An export is one file, or a folder ``export=<name>`` of pieces ``piece=<number>/<any file>``. Files
+of no bytes and names starting with ``_`` or ``.`` are passed over, as everywhere in Spark.
 """
 
 from dataclasses import dataclass

@@ -25,6 +25,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    system, hadoop_path = _locate(spark, folder)
+    if not system.mkdirs(hadoop_path):
+        raise OSError(f"Could not create {folder}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, hadoop_path = _locate(spark, path)
@@ -32,10 +39,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder, creating the destination's parent if needed."""
+    """Rename a file or folder."""
     system, source_path = _locate(spark, source)
     _, destination_path = _locate(spark, destination)
-    system.mkdirs(destination_path.getParent())
     if not system.rename(source_path, destination_path):
         raise OSError(f"Could not move {source} to {destination}")
 
@@ -49,9 +55,8 @@ def make_folder(
     With ``until_exit`` the folder goes at the latest when the Spark application ends.
     """
     folder = f"{parent}/{label}-{uuid4().hex}"
+    ensure_folder(spark, folder)
     system, hadoop_path = _locate(spark, folder)
-    if not system.mkdirs(hadoop_path):
-        raise OSError(f"Could not create {folder}")
     if until_exit:
         system.deleteOnExit(hadoop_path)
     return folder, lambda: system.delete(hadoop_path, True)

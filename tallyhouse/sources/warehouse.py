@@ -140,6 +140,7 @@ class Warehouse:
 
     def _register(self, table: Table, name: str) -> None:
         folder = f"{self.root}/{table.layer}/{table.name}"
+        files.ensure_folder(self.spark, folder)
         layout = f"PARTITIONED BY ({table.partition.column})" if table.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(_stored_types(table))}) "
@@ -191,8 +192,18 @@ class Warehouse:
 
 @SqlOperator
 def _insert_statement(rows: str, table: str, how: str, partitions: str) -> str:
-    """Unlike ``insertInto``, SQL can set the overwrite mode without changing it for the session."""
-    return f"INSERT {how} {table} WITH (partitionOverwriteMode = '{partitions}') TABLE {rows}"
+    """Unlike ``insertInto``, SQL can set options without changing them for the session.
+
+    Hadoop commits whatever it finds under a write's attempt number, which is 0 by default. With a
+    number of its own, a write doesn't pick up the files of one that was killed.
+    """
+    return f"""
+        INSERT {how} {table} WITH (
+            'partitionOverwriteMode' = '{partitions}',
+            'mapreduce.job.application.attempt.id' = '{uuid4().int % 2**31}'
+        )
+        TABLE {rows}
+    """
 
 
 def _merged(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame | None:

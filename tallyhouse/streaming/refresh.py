@@ -53,8 +53,8 @@ def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> Non
     stored, this_batch = warehouse.star(), F.col("batch_id") == batch_id
     replayed = not warehouse.read(SCREENED_BATCHES).filter(this_batch).isEmpty()
     with Scratch(warehouse.spark) as scratch:
+        relevant = within_reach(stored, snapshots, scratch)
         if not replayed:
-            relevant = within_reach(stored, snapshots)
             screened = screen_in_order(snapshots, warehouse.calendar, relevant, scratch)
             screened = screened.withColumn("batch_id", F.lit(batch_id))
             warehouse.replace_partitions(SCREENED_LINES, screened)
@@ -68,7 +68,7 @@ def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> Non
             lambda: append_members(warehouse, added),
             lambda: warehouse.replace_partitions(SNAPSHOT_QUARANTINE, rejected),
         )
-        facts = added.facts.join(stored.facts, "row_id", "anti") if replayed else added.facts
+        facts = added.facts.join(relevant.facts, "row_id", "anti") if replayed else added.facts
         warehouse.append(FACT_SALES, facts)
 
 

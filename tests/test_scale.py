@@ -11,7 +11,7 @@ from tallyhouse.operators.staging import type_sales
 from tallyhouse.queries import audits, kpis, reports
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import keep
-from tests.support import line, rows_of, settings
+from tests.support import delivery, line, rows_of, settings
 
 # A cluster in miniature: nothing is small enough to broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -75,11 +75,15 @@ def test_ranking_spreads_one_long_tie_over_all_tasks(spark):
     assert max(rows for _, rows in loads) < 3 * 64_000 / 32
 
 
-def test_a_small_delivery_is_matched_without_shuffling_the_facts(spark, sample_dir, capsys):
-    stored, few = Dataset(spark, sample_dir).facts, keep(spark.range(1).toDF("row_id"))
+def test_a_small_delivery_is_matched_without_shuffling_or_reading_all_facts(
+    spark, sample_dir, capsys
+):
+    stored, few = Dataset(spark, sample_dir).facts, delivery(spark, line(" 005"), line("9"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        screening.mark_stored(few, stored).explain()
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+        screening.delivered_again(stored, few).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert "GreaterThanOrEqual(row_id,5), LessThanOrEqual(row_id,9)" in plan
 
 
 def test_unused_measures_are_not_computed_and_the_calendar_reaches_the_scan(

@@ -43,6 +43,14 @@ def test_a_merge_that_stops_with_a_partition_gone_loses_nothing(spark, warehouse
     assert reopened(warehouse).read(PRICES).count() == 4
 
 
+def test_files_that_a_killed_write_left_behind_never_reach_the_table(spark, warehouse):
+    # What Hadoop leaves when an application dies after a task has finished but before the job has.
+    leftovers = f"{warehouse.root}/dw/prices/_temporary/0/task_1_0001_m_000000/tens=1"
+    prices(spark, (1, 10)).write.parquet(leftovers)
+    warehouse.append(PRICES, prices(spark, (1, 10), (2, 20)))
+    assert rows_of(warehouse.read(PRICES)) == [(1, 10), (2, 20)]
+
+
 def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/Ann's shop/", prefix="oddly_named_")
     warehouse.append(PRICES, prices(spark, (1, 10)))
