@@ -41,12 +41,14 @@ def _decimal(text: str, data_type: str) -> str:
 
 def _date(text: str, calendar: Calendar) -> str:
     pattern = "/".join(DATE_PARTS[part] for part in calendar.date_order)
-    year, month, day = (
-        f"substring_index(substring_index(trim({text}), '/', {position + 1}), '/', -1)"
-        for position in map(calendar.date_order.index, "YMD")
-    )
+    parts = [
+        f"substring_index(ltrim({text}), '/', 1)",
+        f"substring_index(substring_index({text}, '/', 2), '/', -1)",
+        f"substring_index(rtrim({text}), '/', -1)",
+    ]
+    year, month, day = (parts[calendar.date_order.index(part)] for part in "YMD")
     delivered = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
-    fits = f"try_cast({year} AS int) <= {LAST_YEAR - calendar.shift_years}"
+    fits = f"{year} <= '{LAST_YEAR - max(calendar.shift_years, 0):04}'"
     return f"""CASE WHEN {_spelled(text, pattern)} AND {fits}
         THEN add_months({delivered}, {12 * calendar.shift_years})
     END"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_attribute
 from tallyhouse.functions.measures import measures, total_or_zero
 from tallyhouse.models.raking import rake
-from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, Calendar
+from tallyhouse.schema import CALENDAR, PRODUCT_GROUP, TOTAL, Calendar
 from tallyhouse.sources.scratch import keep
 
 MONTH_NUMBERS = range(1, 13)
@@ -27,8 +27,8 @@ def seasonal_baseline_fit(
 
     Spark reduces the facts to months; a task then fits one series of at most a calendar's months.
     """
-    cells = _monthly_cells(facts.filter(calendar.covers()).join(products, "product_id"))
-    cells = cells.filter(F.col("sales") > 0).drop("line_count")
+    cells = _monthly_cells(facts, products, calendar)
+    cells = cells.filter("known AND sales > 0").drop("known", "line_count")
 
     def fit(series: pd.DataFrame) -> pd.DataFrame:
         sales = series["sales"].to_numpy(float)
@@ -50,9 +50,7 @@ def monthly_sales_forecast(
     loaded, rather than as months without demand.
     """
     year = calendar.last_day.year
-    known = products.select("product_id", *PRODUCT_GROUP, F.lit(True).alias("known"))
-    lines = facts.filter(calendar.covers()).join(known, "product_id", "left")
-    cells = keep(_monthly_cells(lines, "known"))
+    cells = keep(_monthly_cells(facts, products, calendar))
 
     in_training = F.col("year") < year
     known_sales = total_or_zero(F.sum(F.when(F.col("known"), F.col("sales"))))
@@ -121,9 +119,21 @@ def _shares(business_history: list[float]) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(11)), share_in)
 
 
-def _monthly_cells(lines: DataFrame, *further: str) -> DataFrame:
-    month = [date_attribute("year"), date_attribute("month_number")]
-    return lines.groupBy(*PRODUCT_GROUP, *month, *further).agg(*measures("sales", "line_count"))
+def _monthly_cells(facts: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
+    """Sales and lines per sub-category and month; ``known`` is null for unstored products.
+
+    Facts are summed per product first, so a best-seller brings only its months to the join.
+    """
+    month = ["year", "month_number"]
+    known = products.select("product_id", *PRODUCT_GROUP, F.lit(True).alias("known"))
+    return (
+        facts.filter(calendar.covers())
+        .groupBy("product_id", *map(date_attribute, month))
+        .agg(*measures("sales", "line_count"))
+        .join(known, "product_id", "left")
+        .groupBy(*PRODUCT_GROUP, *month, "known")
+        .agg(F.sum("sales").cast(TOTAL).alias("sales"), F.sum("line_count").alias("line_count"))
+    )
 
 
 def _by_month(included: Column) -> Column:

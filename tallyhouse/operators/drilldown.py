@@ -131,15 +131,22 @@ def order_sales(facts: DataFrame) -> DataFrame:
 
 
 def discount_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """How each sub-category fares at each discount it was sold with."""
+    """How each sub-category fares at each discount it was sold with.
+
+    Facts are summed per product and discount first, so a best-seller brings few rows to the join.
+    """
+    figures = [
+        *measures("line_count"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        *measures("sales", "profit", "quantity"),
+    ]
+    per_product = facts.groupBy("product_id", "discount").agg(*figures)
+    types = per_product.drop("product_id", "discount").dtypes
+    totals = [F.sum(name).cast(data_type).alias(name) for name, data_type in types]
     return (
-        facts.join(products, "product_id")
+        per_product.join(products, "product_id")
         .groupBy(*PRODUCT_GROUP, "discount")
-        .agg(
-            *measures("line_count"),
-            F.count_if(F.col("profit") < 0).alias("loss_lines"),
-            *measures("sales", "profit", "quantity", "profit_margin"),
-        )
+        .agg(*totals, *measures("profit_margin"))
     )
 
 
