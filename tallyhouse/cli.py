@@ -22,7 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     calendar = Calendar(*(getattr(options, field.name) for field in fields(Calendar)))
-    warehouse = Warehouse(build_session(), options.warehouse, options.prefix, calendar)
+    read_only = options.run in (_audit, _sql)
+    warehouse = Warehouse(build_session(), options.warehouse, options.prefix, calendar, read_only)
     options.run(warehouse, options)
 
 

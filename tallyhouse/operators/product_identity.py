@@ -47,14 +47,10 @@ def resolve_product_names(
     - ``resolved_product_id``, ``resolved_name``: what the name stands for.
     - ``decision``: ``merge`` if the id turns out to be one product, otherwise ``split``.
     """
-    names = keep(_contested_names(lines, products, placeholder_ids))
-    forms = names.filter("NOT is_placeholder").select("form", "product_id", "plain").distinct()
-    signatures = _spelling_signatures(F.col("plain"), seed=F.xxhash64("product_id"))
-    ties = keep(forms.select("form", F.explode(signatures).alias("signature")))
-    names = names.join(linked_groups(ties, "form", "signature"), "form", "left")
-    names = names.withColumn("root", F.coalesce("root", "form"))
+    names = _with_spelling_root(keep(_contested_names(lines, products, placeholder_ids)))
 
     def best(name: str, *carried: str) -> Column:
+        """The real, stored, most used and smallest name, in that order of importance."""
         preference = ["is_placeholder", ~F.col("is_stored"), -F.col("line_count")]
         return F.min(F.struct(*preference, name, *carried))
 
@@ -114,10 +110,19 @@ def _contested_names(lines: DataFrame, products: DataFrame, placeholder_ids: int
     return names.withColumns({"is_placeholder": is_placeholder, "form": form}).drop("ids")
 
 
-def _spelling_signatures(plain: Column, seed: Column) -> Column:
+def _with_spelling_root(names: DataFrame) -> DataFrame:
+    """Names with a ``root`` that is the same for all spellings of one product under one id."""
+    forms = names.filter("NOT is_placeholder").select("form", "product_id", "plain").distinct()
+    signed = forms.withColumn("signature", F.explode(_spelling_signatures(F.col("plain"))))
+    ties = keep(signed.select("form", F.struct("product_id", "signature").alias("tie")))
+    grouped = names.join(linked_groups(ties, "form", "tie"), "form", "left")
+    return grouped.withColumn("root", F.coalesce("root", "form"))
+
+
+def _spelling_signatures(plain: Column) -> Column:
     """Hashes of a name as it is, and with any one letter of a longer word left out.
 
-    Names with one seed share a signature if a letter was dropped, added, changed or moved, so
+    Two names share a signature if a letter was dropped, added, changed or moved, so
     spellings meet by equality and no pairs of names are ever compared. A name's hash is that of its
     words combined, which lets one word be exchanged without going over the whole name again.
     """
@@ -138,4 +143,5 @@ def _spelling_signatures(plain: Column, seed: Column) -> Column:
         return F.array_append(F.flatten(per_word), whole)
 
     hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
-    return F.aggregate(hashes, seed, lambda whole, word: whole.bitwiseXOR(word), signatures)
+    no_words = F.lit(0).cast("bigint")
+    return F.aggregate(hashes, no_words, lambda whole, word: whole.bitwiseXOR(word), signatures)

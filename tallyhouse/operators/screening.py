@@ -15,6 +15,7 @@ from tallyhouse.operators.staging import delivered_text, parse_lines
 from tallyhouse.schema import CALENDAR, DIM_CUSTOMER, REQUIRED, Calendar, Star
 from tallyhouse.sources.scratch import Scratch
 
+# The reasons why a line gives no fact, in the order in which they are looked for.
 UNREADABLE = "unreadable"
 MISSING_VALUE = "missing_value"
 OUTSIDE_CALENDAR = "outside_calendar"
@@ -33,6 +34,7 @@ REFUSAL_REASONS = {
 
 
 def lacks_required_value() -> Column:
+    """Whether a typed line has a null where a fact may not."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED))
 
 
@@ -114,8 +116,8 @@ def with_reason(flagged: DataFrame) -> DataFrame:
         "fault",
         F.when(F.col("repeated"), REPEATED_ROW_ID).when(F.col("conflicting"), CUSTOMER_CONFLICT),
     )
-    judged = flagged.withColumn("reason", reason)
-    return judged.drop("unreadable", "fault", "repeated", "conflicting")
+    screened = flagged.withColumn("reason", reason)
+    return screened.drop("unreadable", "fault", "repeated", "conflicting")
 
 
 def screen(

@@ -1,9 +1,9 @@
-"""Judging several numbered snapshots together, as if each were loaded before the next.
+"""Screening several numbered snapshots together, as if each were loaded before the next.
 
 Most rules only concern new ids and customers, so whatever an earlier snapshot loads can only excuse
 later lines, never condemn them. Both operators start from what passes unaided and let that excuse
 more until nothing changes. That takes a pass or two, however many snapshots there are, and the
-stored tables are read once rather than once per snapshot.
+fact table is read once rather than once per snapshot.
 """
 
 from pyspark.sql import DataFrame
@@ -71,9 +71,11 @@ def mark_loaded_earlier(lines: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def _reflagged(lines: DataFrame, passing: DataFrame) -> DataFrame:
-    lines = _seen_earlier(mark_loaded_earlier(lines, passing), passing, "customer_id")
-    flags = {"repeated": "repeated AND NOT stored", "conflicting": "conflicting AND NOT seen"}
-    return lines.withColumns({name: F.expr(flag) for name, flag in flags.items()}).drop("seen")
+    """Clear the flags of the lines that the ``passing`` lines of earlier snapshots excuse."""
+    conflicts = _seen_earlier(lines.filter("conflicting"), passing, "customer_id")
+    conflicts = conflicts.withColumn("conflicting", ~F.col("seen")).drop("seen")
+    lines = mark_loaded_earlier(lines.filter("NOT conflicting").unionByName(conflicts), passing)
+    return lines.withColumn("repeated", F.expr("repeated AND NOT stored"))
 
 
 def _seen_earlier(rows: DataFrame, lines: DataFrame, key: str) -> DataFrame:

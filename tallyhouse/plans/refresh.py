@@ -17,7 +17,7 @@ from tallyhouse.operators.ranking import assign_surrogate_keys
 from tallyhouse.operators.staging import parse_lines, type_sales
 from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
-from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star
+from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star, Table
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -110,10 +110,16 @@ def plan_places(
 
 def append_members(warehouse: Warehouse, added: Star) -> None:
     """Append to the dimensions side by side, including any days that the calendar has gained."""
+
+    def append_any(table: Table, members: DataFrame) -> None:
+        # Even an append of no rows would leave a file behind.
+        if not members.isEmpty():
+            warehouse.append(table, members)
+
     days = dimensions.dim_date(warehouse.spark, warehouse.calendar)
     new_days = days.join(warehouse.read(DIM_DATE), "date_key", "anti")
     tables = [*added.dimensions(), (DIM_DATE, new_days)]
-    concurrently(warehouse.spark, *(partial(warehouse.append, *table) for table in tables))
+    concurrently(warehouse.spark, *(partial(append_any, *table) for table in tables))
 
 
 def refresh_summary(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

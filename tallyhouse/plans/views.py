@@ -11,6 +11,7 @@ from tallyhouse.plans.tables import LANDING
 from tallyhouse.schema import FACT_SALES, SEMANTIC, STAGING, STAR_TABLES, TOTAL
 from tallyhouse.sources.warehouse import Warehouse
 
+# The names under which dashboards and SQL users find the views.
 TYPED_VIEW = "v1_fact_sales_typed"
 MONTHLY_YOY = "v_sales_monthly_yoy"
 MONTHLY_AVERAGES = "v_sales_monthly_ma"

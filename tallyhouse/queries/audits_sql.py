@@ -104,7 +104,7 @@ SOURCE_KPI_RECONCILIATION = f"""
            count(DISTINCT order_id) {LOADED} AS warehouse_orders,
            count(DISTINCT customer_id) AS source_customers,
            count(DISTINCT customer_id) {LOADED} AS warehouse_customers
-    FROM judged WHERE NOT unreadable GROUP BY ALL
+    FROM screened WHERE NOT unreadable GROUP BY ALL
 """
 
 RECONCILE_ROW_COUNTS = one_row(

@@ -80,9 +80,9 @@ STORED_PLACE_IDS = f"""
     SELECT {PLACE}, min(geography_id) AS geography_id FROM stored_geography GROUP BY ALL
 """
 
-# Adds ``judged``, every line with the reason why a full load sets it aside, and ``remaining``.
+# Adds ``screened``, every line with the reason why a full load sets it aside, and ``remaining``.
 FULL_LOAD_VERDICTS = f"""
-    judged AS (
+    screened AS (
         SELECT *, CASE
             WHEN unreadable THEN 'unreadable'
             WHEN missing THEN 'missing_value'
@@ -93,7 +93,7 @@ FULL_LOAD_VERDICTS = f"""
         END AS reason
         FROM parsed
     ),
-    remaining AS (FROM judged WHERE reason IS NULL)
+    remaining AS (FROM screened WHERE reason IS NULL)
 """
 
 TYPE_SALES = f"""
@@ -168,5 +168,5 @@ LOAD_REJECTS = f"""
     WITH {TYPED}, {FULL_LOAD_VERDICTS}
     SELECT row_id_text AS row_id, order_id, order_date_text AS order_date, customer_id, product_id,
            sales_text AS sales, coalesce(reason, 'incomplete_place') AS reason
-    FROM judged WHERE judged.reason IS NOT NULL OR NOT complete
+    FROM screened WHERE screened.reason IS NOT NULL OR NOT complete
 """

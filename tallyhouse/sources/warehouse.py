@@ -33,16 +33,25 @@ class Warehouse:
 
     The layers are the databases ``<prefix>stg``, ``<prefix>dw`` and ``<prefix>sem``. Tables are
     external and are registered on first use, so the folders alone are enough to reopen a warehouse
-    in a session without a metastore. One job writes at a time.
+    in a session without a metastore.
+
+    One job writes at a time. Others open the warehouse ``read_only``, so that they don't take that
+    job's merge for an abandoned one.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", calendar: Calendar = CALENDAR
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        calendar: Calendar = CALENDAR,
+        read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.prefix = prefix
         self.calendar = calendar
+        self.read_only = read_only
         self._opened: set[str] = set()
         self._attached: set[str] = set()
         for layer in (STAGING, CURATED, SEMANTIC):
@@ -62,7 +71,8 @@ class Warehouse:
         name = self.name_in(table.layer, table.name)
         if name not in self._opened:
             self._register(table, name)
-            self._finish_merges(table)
+            if not self.read_only:
+                self._finish_merges(table)
             self._opened.add(name)
         return name
 
@@ -75,13 +85,16 @@ class Warehouse:
         self._attached.add(name)
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows. One that was never written is empty."""
         return self.spark.table(self.open(table)).select(table.columns)
 
     def star(self) -> Star:
+        """The facts with their customers, products and places."""
         return Star(*map(self.read, STAR_TABLES))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.open(table)
+        """Add rows. As in all writes, columns go by name, and surplus ones are ignored."""
+        self._open_to_write(table)
         self._insert(table, _laid_out(table, rows), "INTO")
 
     def append_row(self, table: Table, values: Mapping[str, Any]) -> None:
@@ -90,12 +103,13 @@ class Warehouse:
         self.append(table, self.spark.range(0, 1, numPartitions=1).withColumns(row))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.open(table)
+        """Replace all rows of a table."""
+        self._open_to_write(table)
         self._insert(table, _laid_out(table, rows), "OVERWRITE")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others."""
-        self.open(table)
+        self._open_to_write(table)
         self._insert(table, _laid_out(table, rows), "OVERWRITE", partitions="dynamic")
 
     def merge(self, table: Table, rows: DataFrame) -> None:
@@ -104,7 +118,7 @@ class Warehouse:
         Only the partitions that change are rewritten. Their new content is first written aside in
         full, so a stop at any moment loses nothing: the table's next use finishes the job.
         """
-        name = self.open(table)
+        name = self._open_to_write(table)
         with Scratch(self.spark) as scratch:
             content = _merged(table, self.spark.table(name), scratch.keep(_laid_out(table, rows)))
             if content is None:
@@ -126,8 +140,15 @@ class Warehouse:
         return name
 
     def view(self, view: str, layer: str = SEMANTIC) -> DataFrame:
+        """The rows of a published view."""
         return self.spark.table(self.name_in(layer, view))
 
+    def _open_to_write(self, table: Table) -> str:
+        name = self.open(table)
+        if self.read_only or name in self._attached:
+            raise ValueError(f"{name} is read-only")
+        return name
+
     def _create_layer(self, layer: str) -> None:
         database, folder = f"{self.prefix}{layer}", f"{self.root}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
@@ -152,8 +173,6 @@ class Warehouse:
 
     def _insert(self, table: Table, rows: DataFrame, how: str, partitions: str = "static") -> None:
         name = self.name_in(table.layer, table.name)
-        if name in self._attached:
-            raise ValueError(f"{name} is attached read-only")
         if table.partition and table.partition.expression:
             # Rebalancing merges small partitions into few tasks and splits large ones over many.
             rows = rows.hint("rebalance", table.partition.column)

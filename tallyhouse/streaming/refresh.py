@@ -48,7 +48,7 @@ def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> Non
     """Load some snapshots at once, with the outcome of loading them one after the other.
 
     The verdicts are written down before the warehouse changes. A replay goes by them, because lines
-    judged against a half-loaded batch would see members from their own future.
+    checked against a half-loaded batch would see members from their own future.
     """
     stored, this_batch = warehouse.star(), F.col("batch_id") == batch_id
     replayed = not warehouse.read(SCREENED_BATCHES).filter(this_batch).isEmpty()

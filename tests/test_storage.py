@@ -43,6 +43,19 @@ def test_a_merge_that_stops_with_a_partition_gone_loses_nothing(spark, warehouse
     assert reopened(warehouse).read(PRICES).count() == 4
 
 
+def test_a_reader_neither_writes_nor_finishes_a_merge(spark, warehouse):
+    warehouse.replace(PRICES, prices(spark, (1, 10)))
+    with stop_at(PRICES):
+        warehouse.merge(PRICES, prices(spark, (1, 12)))
+    reader = Warehouse(spark, warehouse.root, warehouse.prefix, read_only=True)
+    assert rows_of(reader.read(PRICES)) == [(1, 10)]
+    with pytest.raises(ValueError, match="read-only"):
+        reader.append(PRICES, prices(spark, (2, 20)))
+    with pytest.raises(ValueError, match="read-only"):
+        reader.merge(PRICES, prices(spark, (2, 20)))
+    assert rows_of(reopened(warehouse).read(PRICES)) == [(1, 12)]
+
+
 def test_files_that_a_killed_write_left_behind_never_reach_the_table(spark, warehouse):
     # What Hadoop leaves when an application dies after a task has finished but before the job has.
     leftovers = f"{warehouse.root}/dw/prices/_temporary/0/task_1_0001_m_000000/tens=1"
