@@ -4,12 +4,15 @@ Each check returns the violations it finds; none means that the rule holds.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.schema import CALENDAR, PLACE, REQUIRED, STAR_TABLES, Calendar, Star
+from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import keep
 
 FILLED_IN_FACTS = [*REQUIRED, "geography_id"]
 
@@ -36,16 +39,24 @@ def not_null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose ``column`` is filled but isn't a ``key`` of the parent."""
+    """The child rows whose ``column`` is filled but isn't a ``key`` of the parent.
+
+    The missing values are found among the distinct ones and written down first. While they are few,
+    their rows are then picked out without shuffling the child.
+    """
     keys = parent.select(F.col(key).alias(column))
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "anti").select(child.columns)
+    missing = keep(child.select(column).distinct().join(keys, column, "anti"))
+    return child.join(missing, column, "semi").select(child.columns)
 
 
 def orphaned_facts(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
     """One row for each fact and each member or calendar day that it points to in vain."""
-    orphans = {"order_date": star.facts.filter(~calendar.covers())}
-    for table, members in star.dimensions():
-        orphans[table.key] = foreign_key_violations(star.facts, table.key, members, table.key)
+    checks = {
+        table.key: partial(foreign_key_violations, star.facts, table.key, members, table.key)
+        for table, members in star.dimensions()
+    }
+    orphans = dict(zip(checks, concurrently(star.facts.sparkSession, *checks.values())))
+    orphans["order_date"] = star.facts.filter(~calendar.covers())
     return stack(
         *(
             facts.select(
@@ -106,6 +117,7 @@ def _definitions(star: Star, role: str) -> list[DataFrame]:
 
 
 def _uses(rows: DataFrame, role: str, columns: list[str]) -> DataFrame:
+    """A row of ``role``, column ``name`` and ``value`` for each row and each of some columns."""
     as_text = rows.select(F.lit(role).alias("role"), *(F.col(c).cast("string") for c in columns))
     return as_text.unpivot("role", columns, "name", "value")
 

@@ -52,6 +52,7 @@ def grouping_set_kpis(
     }
 
     def without(mask: str) -> list[Column]:
+        """The keys, null where the ``mask`` column has their bit."""
         return [F.expr(f"if({mask} & {bits[key]} = 0, {key}, NULL) AS {key}") for key in keys]
 
     # A member has at most one row per finest group, so this window is no larger than the result.
@@ -60,6 +61,7 @@ def grouping_set_kpis(
         f"if(any({key} IS NULL) {member} OR min({key}) {member} < max({key}) {member}, {bit}, 0)"
         for key, bit in bits.items()
     )
+    # For each possible mask of varying keys: the parts of it that some grouping rolls up.
     ways = [sorted({mask & own for mask in rolled_up.values()}) for own in range(1 << len(keys))]
     counts = (
         member_rows(facts, keys)

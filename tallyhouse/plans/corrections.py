@@ -39,6 +39,7 @@ def upsert_fact_corrections(warehouse: Warehouse, snapshots: DataFrame) -> None:
     Unseen places and the version records are written first and the facts last, so after a stop a
     second run finds the same winners and completes the merge. Only quarters with a real change are
     rewritten, and a snapshot older than a fact's recorded version leaves that fact alone.
+    Customers and products are not added; run a refresh for those.
     """
     stored = warehouse.star()
     recorded = warehouse.read(FACT_VERSIONS).toDF("row_id", "recorded_no", "was_inserted")

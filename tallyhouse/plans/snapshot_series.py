@@ -1,6 +1,5 @@
 """The recurring strict refresh: numbered snapshots, each loaded wholly or not at all."""
 
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -42,8 +41,7 @@ def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataF
     """Apply, in order, the snapshots that aren't in the load log yet, and return that log.
 
     All pending snapshots are staged, validated and planned before the first write. Each accepted
-    one then gets its members, its facts and its log entry in turn; a refused one gets only the
-    entry.
+    one then gets its members, facts and log entry in turn; a refused one gets only the entry.
     """
     logged = warehouse.read(LOAD_LOG).select("snapshot_no").collect()
     pending = ~F.col("snapshot_no").isin([number for (number,) in logged])
@@ -52,7 +50,7 @@ def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataF
 
     with Scratch(warehouse.spark) as scratch:
         refusals, added = _plan(warehouse, snapshots.filter(pending), scratch)
-        for entry in list(_entries(refusals, added, warehouse.read(FACT_SALES))):
+        for entry in _entries(refusals, added, warehouse.read(FACT_SALES)):
             number = entry["snapshot_no"]
             if entry["accepted"]:
                 if number in begun:
@@ -82,7 +80,7 @@ def _plan(
 
 def _entries(
     refusals: dict[int, str | None], added: Star, facts: DataFrame
-) -> Iterator[dict[str, Any]]:
+) -> list[dict[str, Any]]:
     """The log entries in order, with the totals that the fact table reaches after each."""
     labelled = (rows.withColumn("kind", F.lit(kind)) for rows, kind in zip(added, ADDED_COUNTS))
     sizes = [F.count_if(F.col("kind") == kind) for kind in ADDED_COUNTS]
@@ -90,9 +88,11 @@ def _entries(
     gains = {number: gain for number, *gain in summary.collect()}
 
     fact_rows, total_sales, _ = post_load_totals(facts).first()
+    entries = []
     for number, reason in sorted(refusals.items()):
         sales, *counts = gains.get(number, [None, 0, 0, 0, 0])
         if sales is not None:
             fact_rows, total_sales = fact_rows + counts[-1], (total_sales or 0) + sales
         values = [number, reason is None, reason, *counts, fact_rows, total_sales]
-        yield dict(zip(ENTRY_TYPES, values))
+        entries.append(dict(zip(ENTRY_TYPES, values)))
+    return entries
