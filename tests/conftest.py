@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -113,13 +113,14 @@ def values_of(result, column):
 
 
 def assert_same_rows(result, expected):
-    """Compare a DataFrame with dictionaries in any order; only doubles may differ, and barely."""
-    exact = [name for name, data_type in result.dtypes if data_type != "double"]
+    """Compare a result with dictionaries in any order; only doubles may differ, and barely."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    exact = [column.name for column in table.schema if column.type != pa.float64()]
 
     def in_order(rows):
         return sorted(rows, key=lambda row: [(row[name] is None, row[name]) for name in exact])
 
-    found = result.toArrow().to_pylist()
+    found = table.to_pylist()
     assert len(found) == len(expected)
     for row, wanted in zip(in_order(found), in_order(expected)):
         for name, value in row.items():

@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns that statement's columns and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -18,8 +19,23 @@ def stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    result, expected = query(spark, data_dir), run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
+def test_query_matches_its_statement(folder, results, query, statement):
+    result, expected = results[query].result(), run_sql(folder, statement)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected.to_pylist())
