@@ -11,6 +11,7 @@ from tallyhouse.schema import TOTAL
 
 
 def ratio(numerator: str, denominator: str) -> str:
+    """A quotient as a double, null where the divisor is zero."""
     return f"try_divide(cast({numerator} AS double), cast({denominator} AS double))"
 
 

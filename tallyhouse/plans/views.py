@@ -34,27 +34,34 @@ def publish_typed_view(warehouse: Warehouse) -> str:
     return warehouse.publish(STAGING, TYPED_VIEW, typed)
 
 
-def publish_kpi_views(warehouse: Warehouse) -> list[str]:
-    """Publish the nine KPI views, each after those it reads, and return their short names."""
+def publish_grain_views(warehouse: Warehouse) -> dict[str, str]:
+    """Publish the KPIs by month, customer, product and place, and return the views' names."""
     customers, products, geography, facts = map(warehouse.open, STAR_TABLES)
-    monthly, by_customer, ranked = (
-        warehouse.name_in(SEMANTIC, view)
-        for view in (GRAIN_VIEWS["monthly"], GRAIN_VIEWS["customer"], RANKED_CUSTOMERS)
-    )
-    definitions = {
-        GRAIN_VIEWS["monthly"]: semantic.sales_monthly.sql(facts, warehouse.calendar),
-        MONTHLY_YOY: semantic.sales_monthly_yoy.sql(monthly),
-        MONTHLY_AVERAGES: semantic.sales_monthly_ma.sql(monthly),
-        SEASONALITY: semantic.seasonality.sql(monthly),
-        GRAIN_VIEWS["customer"]: semantic.customer_sales.sql(facts, customers),
-        RANKED_CUSTOMERS: semantic.customer_sales_ranked.sql(by_customer),
-        TOP_SHARE: semantic.top_customers_share.sql(ranked),
-        GRAIN_VIEWS["product"]: semantic.product_sales.sql(facts, products),
-        GRAIN_VIEWS["geography"]: semantic.geography_sales.sql(facts, geography),
+    queries = {
+        "monthly": semantic.sales_monthly.sql(facts, warehouse.calendar),
+        "customer": semantic.customer_sales.sql(facts, customers),
+        "product": semantic.product_sales.sql(facts, products),
+        "geography": semantic.geography_sales.sql(facts, geography),
+    }
+    return {
+        grain: warehouse.publish(SEMANTIC, GRAIN_VIEWS[grain], query)
+        for grain, query in queries.items()
+    }
+
+
+def publish_kpi_views(warehouse: Warehouse) -> list[str]:
+    """Publish all nine KPI views, each after those it reads, and return their short names."""
+    grains = publish_grain_views(warehouse)
+    derived = {
+        MONTHLY_YOY: semantic.sales_monthly_yoy.sql(grains["monthly"]),
+        MONTHLY_AVERAGES: semantic.sales_monthly_ma.sql(grains["monthly"]),
+        SEASONALITY: semantic.seasonality.sql(grains["monthly"]),
+        RANKED_CUSTOMERS: semantic.customer_sales_ranked.sql(grains["customer"]),
+        TOP_SHARE: semantic.top_customers_share.sql(warehouse.name_in(SEMANTIC, RANKED_CUSTOMERS)),
     }
-    for view, query in definitions.items():
+    for view, query in derived.items():
         warehouse.publish(SEMANTIC, view, query)
-    return list(definitions)
+    return [*GRAIN_VIEWS.values(), *derived]
 
 
 def publish_audit_views(warehouse: Warehouse) -> None:

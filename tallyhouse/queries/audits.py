@@ -105,7 +105,8 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The audit views stay queryable by name, for a look at the offending rows.
     """
     warehouse = adopt.in_place(Dataset(spark, data_dir))
-    views.publish_views(warehouse)
+    views.publish_grain_views(warehouse)
+    views.publish_audit_views(warehouse)
     views.alias_in_session(warehouse, SEMANTIC, [views.DUPLICATES, views.NOT_LOADED])
     return views.audit(warehouse)
 

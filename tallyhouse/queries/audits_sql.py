@@ -10,6 +10,7 @@ def one_row(*summaries: str) -> str:
 
 
 def counted(rows: str, name: str) -> str:
+    """One row with the number of ``rows`` under ``name``."""
     return f"SELECT count(*) AS {name} FROM {rows}"
 
 

@@ -17,6 +17,7 @@ MARGIN = "sum(profit) / nullif(sum(sales), 0) AS profit_margin"
 
 
 def growth(name: str) -> str:
+    """A measure's change since last year, as a fraction."""
     return f"({name} - {name}_ly) / nullif({name}_ly, 0) AS {name}_yoy_pct"
 
 

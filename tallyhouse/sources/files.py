@@ -48,7 +48,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def make_folder(
     spark: SparkSession, parent: str, label: str, until_exit: bool = False
-) -> tuple[str, Callable[[], object]]:
+) -> tuple[str, Callable[[], None]]:
     """Create a uniquely named folder, and return it with the function that removes it.
 
     This is the only way to remove anything, so a job can only ever remove what it made itself.
@@ -59,4 +59,9 @@ def make_folder(
     system, hadoop_path = _locate(spark, folder)
     if until_exit:
         system.deleteOnExit(hadoop_path)
-    return folder, lambda: system.delete(hadoop_path, True)
+
+    def remove() -> None:
+        system.delete(hadoop_path, True)
+        system.cancelDeleteOnExit(hadoop_path)
+
+    return folder, remove
