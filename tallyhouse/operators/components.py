@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import keep
+from tallyhouse.sources.scratch import Scratch
 
 
 def linked_groups(ties: DataFrame, node: str, tie: str) -> DataFrame:
@@ -13,18 +13,26 @@ def linked_groups(ties: DataFrame, node: str, tie: str) -> DataFrame:
     Returns ``node`` and ``root``, the smallest node of its group, for every node that isn't that
     root itself. Each node is linked only to the smallest one on the same tie, so a value shared by
     a million nodes gives a million links rather than all their pairs.
-
-    Links always point from a larger node to a smaller one. They are rewired by alternating
-    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), which never add links and flatten a chain in a logarithmic number of passes.
     """
     members = ties.select(F.col(node).alias("child"), tie).dropna()
     smallest = members.groupBy(tie).agg(F.min("child").alias("parent"))
     links = lookup(members, smallest, tie, "inner").filter("child != parent")
-    links = keep(links.select("child", "parent").distinct())
+    return flatten_links(links, Scratch(ties.sparkSession)).toDF(node, "root")
+
+
+def flatten_links(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Hang every ``child`` on the smallest node that it is connected to, as its only ``parent``.
+
+    Links must point from a larger node to a smaller one. They are rewired by alternating
+    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014), which never add links and flatten a chain in a logarithmic number of passes. Only the
+    last pass stays in ``scratch``.
+    """
+    links = scratch.keep(links.select("child", "parent").distinct())
     while not _is_flat(links):
-        links = keep(_small_star(_large_star(links)))
-    return links.toDF(node, "root")
+        superseded, links = links, scratch.keep(_small_star(_large_star(links)))
+        scratch.discard(superseded)
+    return links
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class Scratch:
         self.folder, self._remove = files.make_folder(
             spark, shared_folder(spark), "tallyhouse", until_exit=True
         )
+        self._removers: dict[DataFrame, Callable[[], None]] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -41,9 +43,16 @@ class Scratch:
         Beyond cutting the lineage, Parquet lets each later reader skip the columns it doesn't need,
         and tells the planner the true size.
         """
-        folder, _ = files.make_folder(self.spark, self.folder, "rows")
+        folder, remove = files.make_folder(self.spark, self.folder, "rows")
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        kept = self.spark.read.schema(rows.schema).parquet(folder)
+        self._removers[kept] = remove
+        return kept
+
+    def discard(self, *kept: DataFrame) -> None:
+        """Free results of ``keep`` that nothing will read again."""
+        for rows in kept:
+            self._removers.pop(rows)()
 
     def keep_all(self, *results: DataFrame) -> list[DataFrame]:
         """``keep`` several independent results, computed side by side."""
