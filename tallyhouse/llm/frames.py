@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import Scratch
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -48,7 +48,7 @@ def mix_sources(
     """Each row as many times as ``plan_mix`` says, with all its columns and a ``copy`` from 0."""
     plan = _plan(docs, weights, volume, max_copies, seed).filter("copies > 0")
     rows = docs.select(identity(["source", "text"]), whole_row())
-    rows = rows.join(broadcast_if_small(plan.select("identity", "copies")), "identity")
+    rows = rows.join(plan.select("identity", "copies"), "identity")
     copies = rows.withColumn("copy", F.expr("explode(sequence(0, int(copies) - 1))"))
     return with_results(copies, copy=F.col("copy"))
 
