@@ -45,7 +45,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
