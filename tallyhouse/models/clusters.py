@@ -1,5 +1,8 @@
 """Behavioural clusters of customers."""
 
+import logging
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -7,18 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.semantic import summarise
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import keep
 
-# A fit that leaves at most this part of the spread within its clusters ends the search.
-GOOD_ENOUGH = 0.42
-MOST_STARTS = 8
+log = logging.getLogger(__name__)
 
 
-def customer_clusters(facts: DataFrame, customers: DataFrame, clusters: int = 5) -> DataFrame:
+def customer_clusters(
+    facts: DataFrame,
+    customers: DataFrame,
+    clusters: int = 5,
+    starts: int = 6,
+    max_steps: int = 300,
+) -> DataFrame:
     """Cluster customers by spend, number of orders and mean discount, with k-means.
 
     Spend and orders are taken as logarithms, and all three are standardised, so that neither a few
-    very large accounts nor the units decide the distances.
+    very large accounts nor the units decide the distances. The best of all ``starts`` is kept.
+    ``ArithmeticError`` is raised if none settles within ``max_steps``, and unused clusters are logged.
     """
     totals = summarise(facts, "customer_id", ["sales", "orders", "avg_discount"])
     profiles = keep(totals.join(customers, "customer_id", "semi"))
@@ -31,20 +40,25 @@ def customer_clusters(facts: DataFrame, customers: DataFrame, clusters: int = 5)
     profiles = profiles.withColumn("behaviour", array_to_vector(behaviour))
     scaler = StandardScaler(inputCol="behaviour", outputCol="features", withMean=True).fit(profiles)
     points = scaler.transform(profiles)
-    model = _best_fit(points, clusters, dimensions=int(scaler.std.numNonzeros()))
+    model = _best_fit(points, clusters, starts, max_steps)
     return model.transform(points).select(*totals.columns, F.col("prediction").alias("cluster_no"))
 
 
-def _best_fit(points: DataFrame, clusters: int, dimensions: int) -> KMeansModel:
-    """Start k-means afresh while it settles in a poor local optimum, and keep the best fit."""
-    fits = []
-    for seed in range(MOST_STARTS):
+def _best_fit(points: DataFrame, clusters: int, starts: int, max_steps: int) -> KMeansModel:
+    """Of the fits that have settled, the tightest among those that use the most clusters."""
+
+    def fit(seed: int) -> KMeansModel:
         # The default block solver fails where there are fewer distinct points than clusters.
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
-        sizes, within = model.summary.clusterSizes, model.summary.trainingCost
-        fits.append((within, seed, model))
-        if min(sizes) > 0 and within <= GOOD_ENOUGH * dimensions * (sum(sizes) - 1):
-            return model
-        if within == 0:
-            break
-    return min(fits)[-1]
+        return KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=0.01, solver="row").fit(points)
+
+    def unused(model: KMeansModel) -> int:
+        return clusters - sum(size > 0 for size in model.summary.clusterSizes)
+
+    fits = concurrently(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    settled = [model for model in fits if model.summary.numIter < max_steps]
+    if not settled:
+        raise ArithmeticError(f"k-means did not converge in {max_steps} steps")
+    best = min(settled, key=lambda model: (unused(model), model.summary.trainingCost))
+    if unused(best):
+        log.warning("%d of %d clusters have no customer", unused(best), clusters)
+    return best

@@ -16,18 +16,22 @@ SLOTS = 2**14
 
 def discount_margin_fit(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each sub-category's least-squares line of margin on discount, and where it meets zero."""
-    # Whole ten-thousandths are exact as doubles, so equal margins give a slope of exactly zero.
+    # Whole ten-thousandths are exact as doubles, so equal margins come out as equal doubles.
     profit, sales = ((F.col(name) * 10_000).cast("double") for name in ("profit", "sales"))
     margin, discount = profit / sales, F.col("discount").cast("double")
     varies = F.min("discount") < F.max("discount")
+    # The regression leaves rounding noise in a level line, which would then meet zero somewhere.
+    is_level = F.min(margin) == F.max(margin)
+    intercept = F.when(is_level, F.min(margin)).otherwise(F.regr_intercept(margin, discount))
+    slope = F.when(is_level, 0.0).otherwise(F.regr_slope(margin, discount))
     return (
         facts.filter(F.col("sales") > 0)
         .join(products, "product_id")
         .groupBy(PRODUCT_GROUP)
         .agg(
             *measures("line_count"),
-            F.when(varies, F.regr_intercept(margin, discount)).alias("intercept"),
-            F.when(varies, F.regr_slope(margin, discount)).alias("slope"),
+            F.when(varies, intercept).alias("intercept"),
+            F.when(varies, slope).alias("slope"),
         )
         .withColumn("break_even_discount", F.expr("if(slope < 0, -intercept / slope, NULL)"))
     )

@@ -5,18 +5,19 @@ import sys
 import numpy as np
 from pyspark import cloudpickle
 
+# The fit aims at the first of these relative errors; rounding may hold it up short of the second.
 TOLERANCE = 1e-12
-MOST_STEPS = 500
+ACCEPTED_ERROR = 1e-9
 
 
 def rake(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, max_steps: int = 500
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's row level and column factor, whose product keeps every row and column total.
 
     Cells are given by their labels and positive values; any may be absent. Proportional scaling
     alone crawls when few cells connect the rows, so each sweep is followed by a bounded Newton
-    step.
+    step. Raises ``ArithmeticError`` if the totals aren't met within ``max_steps``.
     """
     row, column = (np.unique(labels, return_inverse=True)[1] for labels in (rows, columns))
     row_totals, column_totals = np.bincount(row, values), np.bincount(column, values)
@@ -27,7 +28,7 @@ def rake(
         return present * np.outer(levels, column_totals / (levels @ present))
 
     levels = row_totals / present.sum(axis=1)
-    for _ in range(MOST_STEPS):
+    for _ in range(max_steps):
         levels *= row_totals / fit_columns(levels).sum(axis=1)
         fitted = fit_columns(levels)
         shortfall = 1 - fitted.sum(axis=1) / row_totals
@@ -37,6 +38,8 @@ def rake(
         slope = (np.diag(overlap.sum(axis=1)) - overlap) / row_totals[:, None]
         step = np.linalg.lstsq(slope, shortfall, rcond=TOLERANCE)[0]
         levels *= np.exp(step / max(1, 2 * np.abs(step).max()))
+    if not np.allclose(fit_columns(levels).sum(axis=1), row_totals, rtol=ACCEPTED_ERROR, atol=0):
+        raise ArithmeticError(f"The seasonal fit did not converge in {max_steps} steps")
     return levels[row], (column_totals / (levels @ present))[column]
 
 

@@ -35,6 +35,14 @@ def test_raking_keeps_all_totals_of_any_table(magnitudes):
         assert kept == pytest.approx(np.bincount(labels, values), rel=1e-9)
 
 
+def test_fits_that_do_not_converge_say_so(spark, awkward_dir):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        rake(np.array([1, 1, 2]), np.array([1, 2, 2]), np.array([1.0, 50.0, 3.0]), max_steps=1)
+    data = Dataset(spark, awkward_dir)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        clusters.customer_clusters(data.facts, data.customers, starts=1, max_steps=1)
+
+
 def test_the_baseline_is_a_product_that_keeps_year_and_month_totals(spark, data_dir):
     cells = insights.seasonal_baseline_fit(spark, data_dir).toPandas().astype({"sales": float})
     assert len(cells) and (cells.sales > 0).all()
@@ -89,6 +97,18 @@ def test_a_margin_that_never_falls_has_no_break_even(spark, one_product):
     assert rows_of(fit, "intercept", "slope", "break_even_discount") == [(0.1, 0.0, None)]
 
 
+def test_every_level_margin_has_a_slope_of_exactly_zero(spark):
+    groups = [{"product_id": str(number), "category": str(number)} for number in range(1, 41)]
+    lines = (
+        group | {"discount": money(n % 7 / 20), "sales": 97 * n, "profit": int(group["category"]) * n}
+        for n in range(1, 30)
+        for group in groups
+    )
+    products = frame(spark, groups, DIM_PRODUCT.types)
+    fit = margins.discount_margin_fit(facts(spark, *lines).repartition(5), products)
+    assert rows_of(fit, "slope", "break_even_discount") == [(0.0, None)] * 40
+
+
 def test_loss_scores_beat_the_base_rate_and_ignore_the_scored_profit(spark, sample_dir):
     data, is_scored = Dataset(spark, sample_dir), F.year("order_date") >= 2024
     (rate,) = data.facts.filter(~is_scored).selectExpr("avg(int(profit < 0))").first()
