@@ -1,5 +1,9 @@
 """Untangling product ids and names, which sources don't keep one to one."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +12,23 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.scratch import keep
 
 # Short words and those with digits are too often codes or sizes for a change to be taken as a slip.
-MAY_SLIP = r"^[\p{L}\p{M}]{5,}$"
+SHORTEST_SLIPPING = 5
+LETTERS_ONLY = r"^[\p{L}\p{M}]+$"
+
+# What sources write where they don't know the product, in lower-case words.
+PLACEHOLDERS = (
+    "misc",
+    "miscellaneous",
+    "n a",
+    "none",
+    "other",
+    "tbd",
+    "unknown",
+    "unknown item",
+    "unknown product",
+    "unlisted",
+    "unlisted item",
+)
 
 
 def product_identity_groups(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,13 +50,14 @@ def product_identity_groups(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def resolve_product_names(
-    lines: DataFrame, products: DataFrame, placeholder_ids: int = 5
+    lines: DataFrame, products: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """For each id with several names, tell spellings of one product from products sharing the id.
 
-    Names are spellings of each other if they differ only in case, spacing and punctuation, or also
-    by a slip of one letter in a longer word. A blank name, or one found under ``placeholder_ids``
-    ids or more, is a placeholder and says nothing about the product.
+    Names are spellings of each other if they differ only in case, spacing, punctuation and Unicode
+    form, or also by a slip of one letter, not the first, in a longer word. It is no slip if other
+    products go by both words. A blank name, or one of the ``placeholders`` (in lower-case words),
+    says nothing about the product.
 
     The stored name, or else the product with most lines, keeps the id. Any other product is split
     off under ``<id>~<hash of its name>``. The result has one row per id and name, and can be joined
@@ -47,7 +68,10 @@ def resolve_product_names(
     - ``resolved_product_id``, ``resolved_name``: what the name stands for.
     - ``decision``: ``merge`` if the id turns out to be one product, otherwise ``split``.
     """
-    names = _with_spelling_root(keep(_contested_names(lines, products, placeholder_ids)))
+    all_names = keep(_names(lines, products, placeholders))
+    contested = all_names.groupBy("product_id").count().filter("count > 1")
+    names = keep(lookup(all_names, contested, "product_id", "semi"))
+    names = _with_spelling_root(names, _established_words(all_names))
 
     def best(name: str, *carried: str) -> Column:
         """The real, stored, most used and smallest name, in that order of importance."""
@@ -85,63 +109,65 @@ def resolve_product_names(
     )
 
 
-def _contested_names(lines: DataFrame, products: DataFrame, placeholder_ids: int) -> DataFrame:
-    """The names of the ids that have several, and where each was seen.
+def _names(lines: DataFrame, products: DataFrame, placeholders: Sequence[str]) -> DataFrame:
+    """The names of each id, and where each was seen.
 
     ``plain`` is a name in lower-case words, and ``form`` a short stand-in for it under its id.
     """
+
+    @F.arrow_udf("string")
+    def decomposed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFKD")
+
     variant = ["product_id", "product_name"]
     seen = stack(lines.select(variant), products.select(*variant, F.lit(True).alias("stored")))
-    plain = F.trim(F.regexp_replace(F.lower("product_name"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    names = (
+    lower_case = F.lower(decomposed(F.make_valid_utf8("product_name")))
+    return (
         seen.dropna(subset=variant)
         .groupBy(variant)
         .agg(
             F.count_if(F.col("stored").isNull()).alias("line_count"),
             (F.count("stored") > 0).alias("is_stored"),
         )
-        .withColumn("plain", plain)
+        .withColumn("plain", F.trim(F.regexp_replace(lower_case, r"[^\p{L}\p{M}\p{N}]+", " ")))
+        .withColumn("is_placeholder", F.col("plain").isin("", *placeholders))
+        .withColumn("form", F.md5(F.concat_ws("\n", "product_id", "plain")))
     )
-    contested = names.groupBy("product_id").count().filter("count > 1")
-    reach = names.groupBy("plain").agg(F.count_distinct("product_id").alias("ids"))
-    is_placeholder = (F.col("plain") == "") | (F.col("ids") >= placeholder_ids)
-    names = lookup(lookup(names, contested, "product_id", "semi"), reach, "plain")
-    form = F.md5(F.concat_ws("\n", "product_id", "plain"))
-    return names.withColumns({"is_placeholder": is_placeholder, "form": form}).drop("ids")
 
 
-def _with_spelling_root(names: DataFrame) -> DataFrame:
-    """Names with a ``root`` that is the same for all spellings of one product under one id."""
-    forms = names.filter("NOT is_placeholder").select("form", "product_id", "plain").distinct()
-    signed = forms.withColumn("signature", F.explode(_spelling_signatures(F.col("plain"))))
-    ties = keep(signed.select("form", F.struct("product_id", "signature").alias("tie")))
-    grouped = names.join(linked_groups(ties, "form", "tie"), "form", "left")
-    return grouped.withColumn("root", F.coalesce("root", "form"))
+def _established_words(names: DataFrame) -> DataFrame:
+    """The words of each product's stored or leading name, with the first and last id to use them."""
+    preference = F.struct(~F.col("is_stored"), -F.col("line_count"), "plain")
+    leading = names.filter("NOT is_placeholder").groupBy("product_id")
+    leading = leading.agg(F.min(preference)["plain"].alias("plain"))
+    words = leading.select("product_id", F.explode(F.split("plain", " ")).alias("word"))
+    return words.groupBy("word").agg(F.expr("array(min(product_id), max(product_id)) AS users"))
 
 
-def _spelling_signatures(plain: Column) -> Column:
-    """Hashes of a name as it is, and with any one letter of a longer word left out.
+def _with_spelling_root(names: DataFrame, established: DataFrame) -> DataFrame:
+    """Names with a ``root`` that is the same for all spellings of one product under one id.
 
-    Two names share a signature if a letter was dropped, added, changed or moved, so
-    spellings meet by equality and no pairs of names are ever compared. A name's hash is that of its
-    words combined, which lets one word be exchanged without going over the whole name again.
+    Two names meet in a tie if they are equal but for one word, and that word is equal too once at
+    most a letter is left out of each. So no pairs of names are ever compared. A name's hash is that
+    of its words combined, which lets one word be taken out without going over the name again.
     """
-    words = F.split(plain, " ")
-
-    def slips(whole: Column, word: Column, position: Column) -> Column:
-        other_words = whole.bitwiseXOR(F.xxhash64(word, position))
-
-        def without(letter: Column) -> Column:
-            shortened = F.overlay(word, F.lit(""), letter, 1)
-            return other_words.bitwiseXOR(F.xxhash64(shortened, position))
-
-        letters = F.sequence(F.lit(1), F.length(word))
-        return F.when(word.rlike(MAY_SLIP), F.transform(letters, without)).otherwise(F.array())
-
-    def signatures(whole: Column) -> Column:
-        per_word = F.transform(words, lambda word, position: slips(whole, word, position))
-        return F.array_append(F.flatten(per_word), whole)
-
-    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
-    no_words = F.lit(0).cast("bigint")
-    return F.aggregate(hashes, no_words, lambda whole, word: whole.bitwiseXOR(word), signatures)
+    hashes = "transform(split(plain, ' '), (word, position) -> xxhash64(word, position))"
+    forms = names.filter("NOT is_placeholder").select("form", "product_id", "plain").distinct()
+    forms = forms.withColumn("whole", F.expr(f"aggregate({hashes}, 0L, (sum, one) -> sum ^ one)"))
+    words = forms.select("*", F.posexplode(F.split("plain", " ")).alias("position", "word"))
+    words = words.filter(F.col("word").rlike(LETTERS_ONLY)).drop("plain")
+
+    shortened = "transform(sequence(2, len(word)), letter -> overlay(word, '', letter, 1))"
+    variants = f"array_append(if(len(word) >= {SHORTEST_SLIPPING}, {shortened}, array()), word)"
+    ties = lookup(words, established, "word").withColumn("variant", F.explode(F.expr(variants)))
+    ties = keep(
+        ties.selectExpr(
+            "form",
+            "struct(product_id, xxhash64(whole ^ xxhash64(word, position), variant) AS hash) AS tie",
+            "exists(users, id -> id != product_id) IS TRUE AS is_established",
+        )
+    )
+    # Established words aren't slips of each other, so only one of them stays in a tie.
+    anchors = ties.filter("is_established").groupBy("tie").agg(F.min("form").alias("form"))
+    roots = linked_groups(stack(ties.filter("NOT is_established"), anchors), "form", "tie")
+    return names.join(roots, "form", "left").withColumn("root", F.coalesce("root", "form"))

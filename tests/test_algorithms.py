@@ -112,3 +112,26 @@ def test_spellings_are_merged_and_other_products_split_off(spark):
     assert result["sled"].resolved_name == "Sled"
     decisions = {(row.product_id, row.decision) for row in result.values()}
     assert decisions == {("P1", "split"), ("P2", "merge"), ("P3", "split")}
+
+
+def test_a_verdict_depends_on_the_words_and_not_on_how_many_ids_share_a_name(spark):
+    # Made-up names. The stored one comes first, and the verdict on the other last.
+    cases = [
+        *((f"Hose {ids}", f"Folding Ladder {ids}", "other_product") for ids in (4, 5, 500)),
+        ("Black Table", "Black Cable", "other_product"),
+        ("Steel Staple", "Steel Stable", "other_product"),
+        ("Brass Staple", "Brass Stapel", "spelling"),
+        ("Caf\N{LATIN SMALL LETTER E WITH ACUTE} Mug", "Cafe\N{COMBINING ACUTE ACCENT} Mug", "spelling"),
+    ]
+    stored = [(f"P{number}", name) for number, (name, _, _) in enumerate(cases)]
+    delivered = [(f"P{number}", name) for number, (_, name, _) in enumerate(cases)]
+    delivered += [(f"L{ids}-{n}", f"Folding Ladder {ids}") for ids in (4, 5, 500) for n in range(1, ids)]
+    delivered += [("S1", "Stable Door")]
+
+    def as_lines(pairs):
+        return [line(product_id=key, product_name=name) for key, name in pairs]
+
+    products = frame(spark, as_lines(stored), DIM_PRODUCT.types)
+    result = resolve_product_names(delivery(spark, *as_lines(delivered)), products)
+    verdicts = dict(rows_of(result.filter("NOT is_stored"), "product_name", "verdict"))
+    assert verdicts == {name: verdict for _, name, verdict in cases}
