@@ -3,17 +3,21 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from tallyhouse.operators import quality
-from tallyhouse.plans import build, full_load, landing, marts, refresh, views
-from tallyhouse.plans.reporting import log, report
+from tallyhouse.plans import build, calendar, full_load, landing, marts, refresh, repair, views
+from tallyhouse.plans.backlog import quarantine_backlog
+from tallyhouse.plans.corrections import FACT_VERSIONS
+from tallyhouse.plans.reporting import log
 from tallyhouse.plans.tables import FILE_LOG, LANDING, QUARANTINE
-from tallyhouse.schema import CALENDAR, DIM_DATE, Calendar
+from tallyhouse.schema import DIM_DATE, Calendar
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.audits import REPEATED_IDS
 from tallyhouse.streaming.landing import watch_exports
+from tallyhouse.streaming.totals import CUSTOMER_TOTALS, MONTHLY_TOTALS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -21,10 +25,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    calendar = Calendar(*(getattr(options, field.name) for field in fields(Calendar)))
-    read_only = options.run in (_audit, _sql)
-    warehouse = Warehouse(build_session(), options.warehouse, options.prefix, calendar, read_only)
-    options.run(warehouse, options)
+    options.run(_open(options), options)
+
+
+def _open(options: argparse.Namespace) -> Warehouse:
+    """The warehouse with its stored calendar, or the default one, and any options laid over it."""
+    place = build_session(), options.warehouse, options.prefix
+    read_only = options.run in (_audit, _backlog, _sql)
+    warehouse = Warehouse(*place, read_only=read_only)
+    settings = {field.name: getattr(options, field.name) for field in fields(Calendar)}
+    if given := {name: value for name, value in settings.items() if value is not None}:
+        return Warehouse(*place, replace(warehouse.calendar, **given), read_only)
+    return warehouse
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -53,13 +65,40 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Append what is new in the landing table to the star schema."""
-    raw = warehouse.read(LANDING)
+    """Append what is new in a folder of CSV exports, or in the landing table, and check it."""
     if options.strict:
+        if options.folder:
+            landing.land_exports(warehouse, options.folder, options.encoding)
+        raw = warehouse.read(LANDING)
         _exit_if_refused(refresh.incremental_load_all_or_nothing(warehouse, raw))
+        views.publish_views(warehouse)
+        checks = views.audit(warehouse)
+    elif options.folder:
+        checks = build.refresh_warehouse(warehouse, options.folder, options.encoding)
     else:
-        refresh.incremental_load(warehouse, raw)
-    report("Refreshed", refresh.refresh_summary(warehouse, raw))
+        checks = refresh.incremental_load(warehouse, warehouse.read(LANDING))
+    checks.show(vertical=True, truncate=False)
+
+
+def _extend(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Extend the calendar so that it covers a day."""
+    calendar.extend_calendar(warehouse, options.through)
+
+
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Add the members that orphaned facts lack, described from the landing table."""
+    repair.repair_orphan_facts(warehouse, warehouse.read(LANDING)).show(options.rows)
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fold the batches of the running totals, the repeated ids and the fact versions."""
+    for table in (MONTHLY_TOTALS, CUSTOMER_TOTALS, REPEATED_IDS, FACT_VERSIONS):
+        warehouse.compact(table)
+
+
+def _backlog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Count the quarantined lines by reason, and by whether they have been made good."""
+    quarantine_backlog(warehouse).groupBy("reason", "status").count().show(truncate=False)
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -93,23 +132,27 @@ def _parser() -> argparse.ArgumentParser:
     option, day = parser.add_argument, date.fromisoformat
     option("--warehouse", required=True, help="the folder that holds the warehouse")
     option("--prefix", default="", help="put before the database names stg, dw and sem")
-    option("--first-day", type=day, default=CALENDAR.first_day, help="of the calendar")
-    option("--last-day", type=day, default=CALENDAR.last_day, help="of the calendar")
-    option("--shift-years", type=int, default=CALENDAR.shift_years, help="added to delivered dates")
-    option("--date-order", default=CALENDAR.date_order, help="of delivered dates, such as DMY")
+    option("--first-day", type=day, help="of the calendar; the first load stores it")
+    option("--last-day", type=day, help="of the calendar; the first load stores it")
+    option("--shift-years", type=int, help="added to delivered dates; the first load fixes it")
+    option("--date-order", help="of delivered dates, such as DMY; the first load fixes it")
     option("--rows", type=int, default=100, help="how many rows of a result to print")
 
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for run in (_build, _land, _watch, _load, _refresh, _audit, _export, _sql):
+    writers = _build, _land, _watch, _load, _refresh, _extend, _repair, _compact, _export
+    for run in (*writers, _audit, _backlog, _sql):
         command = subparsers.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         command.set_defaults(run=run)
-        if run in (_build, _land, _watch):
-            command.add_argument("folder", help="where the CSV exports lie")
+        if run in (_build, _land, _watch, _refresh):
+            needed = "?" if run is _refresh else None
+            command.add_argument("folder", nargs=needed, help="where the CSV exports lie")
             command.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
         if run in (_load, _refresh):
             command.add_argument("--strict", action="store_true", help="load all lines or none")
         if run is _watch:
             command.add_argument("--every", help="keep looking this often, such as '1 minute'")
+        if run is _extend:
+            command.add_argument("through", type=day, help="a day, such as 2025-12-31")
         if run is _sql:
             command.add_argument("query")
     return parser

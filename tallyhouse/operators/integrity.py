@@ -16,6 +16,9 @@ from tallyhouse.sources.scratch import keep
 
 FILLED_IN_FACTS = [*REQUIRED, "geography_id"]
 
+# Keys of all tables are checked together, each in the column for its own type.
+KEY_TYPES = {"text": "string", "number": "bigint", "day": "date"}
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be written break the rules of the star schema."""
@@ -69,29 +72,31 @@ def orphaned_facts(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
     )
 
 
-def constraint_violations(
-    added: Star, calendar: Calendar = CALENDAR, stored: Star | None = None
-) -> DataFrame:
+def constraint_violations(added: Star, dates: DataFrame, stored: Star | None = None) -> DataFrame:
     """``rule`` and ``violations`` for each rule that writing ``added`` would break.
 
-    With ``stored``, the rows are additions: their keys must be new, and they may point to old
-    members. Faults that the stored tables have by themselves aren't held against them.
+    ``dates`` is the date dimension. With ``stored``, the rows are additions: their keys must be new,
+    and they may point to old members. Faults that the stored tables have by themselves aren't held
+    against them.
 
     Every use of every key goes into one aggregate, so all key rules cost a single shuffle.
     """
     member_keys = [table.key for table, _ in added.dimensions()]
-    uses = [*_definitions(added, "new"), _uses(added.facts, "pointer", member_keys)]
-    if stored is not None:
-        uses += _definitions(stored, "old")
+    uses = [
+        *_definitions(added, "new"),
+        *(_definitions(stored, "old") if stored is not None else []),
+        _uses(dates.select(F.col("date_key").alias("order_date")), "old", ["order_date"]),
+        _uses(added.facts, "pointer", [*member_keys, "order_date"]),
+    ]
     roles = [F.count_if(F.col("role") == role).alias(role) for role in ("new", "old", "pointer")]
-    keys = stack(*uses).groupBy("name", "value").agg(*roles)
+    keys = stack(*uses).groupBy("name", *KEY_TYPES).agg(*roles)
+    keys = keys.withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in KEY_TYPES)))
     problem = (
-        F.when(F.expr("new > 0 AND value IS NULL"), "null key")
+        F.when(F.expr("new > 0 AND is_null"), "null key")
         .when(F.expr("new > 0 AND new + old > 1"), "repeated")
-        .when(F.expr("new + old = 0 AND value IS NOT NULL"), "unknown")
+        .when(F.expr("new + old = 0 AND NOT is_null"), "unknown")
     )
     row_rules = [F.when(F.col(name).isNull(), f"missing {name}") for name in FILLED_IN_FACTS]
-    row_rules.append(F.when(~calendar.covers(), "unknown order_date"))
     faulty = added.facts.filter(F.coalesce(*row_rules).isNotNull())
     broken = stack(
         keys.select(F.concat(problem, F.lit(" "), "name").alias("rule")),
@@ -100,11 +105,9 @@ def constraint_violations(
     return broken.dropna().groupBy("rule").agg(F.count("*").alias("violations"))
 
 
-def enforce_constraints(
-    added: Star, calendar: Calendar = CALENDAR, stored: Star | None = None
-) -> None:
+def enforce_constraints(added: Star, dates: DataFrame, stored: Star | None = None) -> None:
     """Raise ``ConstraintError`` if writing ``added`` would break any rule."""
-    broken = sorted(constraint_violations(added, calendar, stored).collect())
+    broken = sorted(constraint_violations(added, dates, stored).collect())
     if broken:
         raise ConstraintError("; ".join(f"{rule} ({count} times)" for rule, count in broken))
 
@@ -117,9 +120,17 @@ def _definitions(star: Star, role: str) -> list[DataFrame]:
 
 
 def _uses(rows: DataFrame, role: str, columns: list[str]) -> DataFrame:
-    """A row of ``role``, column ``name`` and ``value`` for each row and each of some columns."""
-    as_text = rows.select(F.lit(role).alias("role"), *(F.col(c).cast("string") for c in columns))
-    return as_text.unpivot("role", columns, "name", "value")
+    """A row of ``role``, column ``name`` and value for each row and each of some columns."""
+
+    def use(column: str, data_type: str) -> str:
+        slots = (
+            f"cast({column if kind == data_type else 'NULL'} AS {kind}) AS {slot}"
+            for slot, kind in KEY_TYPES.items()
+        )
+        return f"struct('{role}' AS role, '{column}' AS name, {', '.join(slots)})"
+
+    uses = ", ".join(use(*column) for column in rows.select(columns).dtypes)
+    return rows.selectExpr(f"inline(array({uses}))")
 
 
 def _row_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ def conflicting_customers(
 
 
 def flag_lines(
-    raw: DataFrame,
+    parsed: DataFrame,
     calendar: Calendar,
     stored: Star | None,
     scratch: Scratch,
@@ -68,14 +68,13 @@ def flag_lines(
 
     ``stored``: the id is in the fact table already. ``repeated``: the id is new and stands on
     several valid lines. ``conflicting``: the customer is new and has several names or segments.
-    The ``within`` columns tell deliveries apart where ``raw`` holds more than one.
+    The ``within`` columns tell deliveries apart where there are several.
 
     Flags come from aggregates joined back rather than from windows, so that an id or a customer
     with a large share of the lines never has them gathered in one task.
     """
-    lines = parse_lines(raw, calendar, keep=within).withColumn("fault", line_fault(calendar))
-    compared = [*within, "row_id", *DIM_CUSTOMER.columns]
-    valid = scratch.keep(lines.filter("fault IS NULL").select(compared))
+    lines = parsed.withColumn("fault", line_fault(calendar))
+    valid = lines.filter("fault IS NULL")
 
     ids = valid.groupBy(*within, "row_id").count()
     ids = mark_stored(ids, stored.facts) if stored else ids.withColumn("stored", F.lit(False))
@@ -100,9 +99,9 @@ def mark_stored(lines: DataFrame, facts: DataFrame) -> DataFrame:
 def delivered_again(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The facts whose id stands on one of some lines, as text or as a number.
 
-    Ids mostly grow with time, so the lines' range of ids lets Spark skip most of a long history by
-    its Parquet statistics. The rest isn't shuffled while the lines' ids are few enough to
-    broadcast.
+    Parquet statistics let Spark skip the facts outside the lines' range of ids, though a delivery
+    that repeats old ids leaves little to skip. The facts aren't shuffled while the lines' ids are
+    few enough to broadcast.
     """
     ids = lines.select(F.col("row_id").try_cast("bigint"))
     lowest, highest = ids.agg(F.min("row_id"), F.max("row_id")).first()
@@ -130,7 +129,15 @@ def screen(
 
     Without ``stored`` the delivery is screened for a full load, with it for a refresh.
     """
-    return with_reason(flag_lines(raw, calendar, stored, scratch or Scratch(raw.sparkSession)))
+    scratch = scratch or Scratch(raw.sparkSession)
+    return screen_parsed(scratch.keep(parse_lines(raw, calendar)), calendar, stored, scratch)
+
+
+def screen_parsed(
+    parsed: DataFrame, calendar: Calendar, stored: Star | None, scratch: Scratch
+) -> DataFrame:
+    """``screen`` for lines that have been parsed and written down already."""
+    return with_reason(flag_lines(parsed, calendar, stored, scratch))
 
 
 def passed(screened: DataFrame) -> DataFrame:

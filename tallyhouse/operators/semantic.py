@@ -43,14 +43,18 @@ def summarise(facts: str, key: str, names: Sequence[str]) -> str:
 
 
 @SqlOperator
-def sales_monthly(facts: str, calendar: Calendar = CALENDAR) -> str:
-    """KPIs for each calendar month that has facts.
+def sales_monthly(facts: str, calendar: Calendar | str = CALENDAR) -> str:
+    """KPIs for each month that has facts, within a calendar or the days of a date dimension.
 
     The calendar has no gaps, so a range filter at the scan does the work of a join to its days.
     """
+    if isinstance(calendar, Calendar):
+        first, last = f"DATE '{calendar.first_day}'", f"DATE '{calendar.last_day}'"
+    else:
+        first, last = (f"(SELECT {end}(date_key) FROM {calendar})" for end in ("min", "max"))
     dated = f"""(
         SELECT *, {date_attribute_list("order_date", MONTH)} FROM {facts}
-        WHERE order_date BETWEEN DATE '{calendar.first_day}' AND DATE '{calendar.last_day}'
+        WHERE order_date BETWEEN {first} AND {last}
     )"""
     labels = date_attribute_list(MONTH, "year", "month_number", "month_name", "year_month")
     totals = summarise.sql(dated, MONTH, [*BASICS, "customers", "products", "profit_margin"])

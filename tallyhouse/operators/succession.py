@@ -19,10 +19,10 @@ PASSES = "fault IS NULL AND NOT repeated AND NOT conflicting"
 
 
 def screen_in_order(
-    snapshots: DataFrame, calendar: Calendar, stored: Star, scratch: Scratch
+    parsed: DataFrame, calendar: Calendar, stored: Star, scratch: Scratch
 ) -> DataFrame:
-    """Like ``screen``, but what an earlier snapshot loads counts as stored for the later ones."""
-    lines = scratch.keep(screening.flag_lines(snapshots, calendar, stored, scratch, BY_SNAPSHOT))
+    """Like ``screen_parsed``, but what an earlier snapshot loads counts as stored for later ones."""
+    lines = scratch.keep(screening.flag_lines(parsed, calendar, stored, scratch, BY_SNAPSHOT))
     clear = lines.filter(PASSES)
     held_back = lines.filter("fault IS NULL AND (repeated OR conflicting)")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from tallyhouse.operators.dimensions import dim_date
+from tallyhouse.plans.calendar import replace_calendar
 from tallyhouse.plans.tables import LANDING
 from tallyhouse.schema import DIM_DATE, STAR_TABLES, Table
 from tallyhouse.session import concurrently
@@ -14,9 +14,11 @@ from tallyhouse.sources.warehouse import Warehouse
 def working_copy(data: Dataset, tables: Sequence[Table] = (*STAR_TABLES, DIM_DATE)) -> Warehouse:
     """A scratch warehouse with written copies of a dataset's tables, for jobs that change them."""
     warehouse = Warehouse.scratch(data.spark)
-    contents = [*zip(STAR_TABLES, data.star), (DIM_DATE, dim_date(data.spark, warehouse.calendar))]
-    copies = [(table, rows) for table, rows in contents if table in tables]
-    concurrently(data.spark, *(partial(warehouse.replace, *copy) for copy in copies))
+    contents = zip(STAR_TABLES, data.star)
+    writes = [partial(warehouse.replace, table, rows) for table, rows in contents if table in tables]
+    if DIM_DATE in tables:
+        writes.append(partial(replace_calendar, warehouse))
+    concurrently(data.spark, *writes)
     return warehouse
 
 
@@ -26,5 +28,5 @@ def in_place(data: Dataset, with_dates: bool = False) -> Warehouse:
     for table, source in zip([LANDING, *STAR_TABLES], ["sales_raw", *STORED_STAR]):
         warehouse.attach(table, data.path(source))
     if with_dates:
-        warehouse.replace(DIM_DATE, dim_date(data.spark, warehouse.calendar))
+        replace_calendar(warehouse)
     return warehouse

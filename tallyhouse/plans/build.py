@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.quality import row_count
 from tallyhouse.plans import views
 from tallyhouse.plans.full_load import full_load
 from tallyhouse.plans.landing import land_exports
+from tallyhouse.plans.refresh import incremental_load
 from tallyhouse.plans.reporting import report, require_agreement
-from tallyhouse.schema import SEMANTIC
+from tallyhouse.plans.tables import FILE_LOG
+from tallyhouse.schema import FACT_SALES, SEMANTIC
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -14,9 +18,11 @@ def build_warehouse(warehouse: Warehouse, folder: str, encoding: str = "UTF-8")
     """Land the exports, rebuild the star schema, publish and audit the views; return monthly KPIs.
 
     Refused files end up in the file log and rejected lines in the quarantine. Whatever the
-    warehouse held before is replaced.
+    warehouse held before is replaced, unless it has facts and the exports have no sound record: that
+    raises ``NothingLandedError`` and changes nothing.
     """
-    full_load(warehouse, land_exports(warehouse, folder, encoding))
+    is_filled = not warehouse.read(FACT_SALES).isEmpty()
+    full_load(warehouse, land_exports(warehouse, folder, encoding, require_records=is_filled))
     views.publish_views(warehouse)
     require_agreement(report("Audit", views.audit(warehouse)), *views.GRAIN_VIEWS)
     return warehouse.spark.sql(f"""
@@ -25,3 +31,22 @@ def build_warehouse(warehouse: Warehouse, folder: str, encoding: str = "UTF-8")
         FROM {warehouse.name_in(SEMANTIC, views.MONTHLY_YOY)} AS yoy
         JOIN {warehouse.name_in(SEMANTIC, views.MONTHLY_AVERAGES)} USING (start_of_month)
     """)
+
+
+def refresh_warehouse(warehouse: Warehouse, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """Land the exports, append what is new in them, and reconcile the views; one row of checks.
+
+    Totals that differ are shown and don't fail the job, since older facts may lack their members.
+    A rerun, or exports that are all refused, change no dimension and no fact.
+    """
+    landed = land_exports(warehouse, folder, encoding)
+    checks = incremental_load(warehouse, landed)
+    views.publish_views(warehouse)
+    figures = side_by_side(
+        row_count(warehouse.read(FILE_LOG).filter("NOT accepted"), "refused_files"),
+        row_count(landed, "landed_rows"),
+        checks.select("quarantined_lines", "fact_rows"),
+        views.audit(warehouse),
+    )
+    counts = ["refused_files", "landed_rows", "quarantined_lines", *views.AUDIT_COUNTS, "fact_rows"]
+    return figures.select(*counts, *figures.drop(*counts).columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import changes, dimensions
 from tallyhouse.operators.screening import delivered_again, mark_stored
 from tallyhouse.plans.refresh import plan_places
-from tallyhouse.schema import CURATED, DIM_GEOGRAPHY, FACT_SALES, Partition, Table, line_types
+from tallyhouse.schema import BY_BATCH, CURATED, DIM_GEOGRAPHY, FACT_SALES, Table, line_types
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -17,7 +17,8 @@ FACT_VERSIONS = Table(
     "fact_versions",
     {"row_id": "bigint", "snapshot_no": "int", "inserted": "boolean"},
     key="row_id",
-    partition=Partition.by_hash("row_id"),
+    partition=BY_BATCH,
+    fold={"snapshot_no": "max(snapshot_no)", "inserted": "any(inserted)"},
 )
 CUSTOMER_HISTORY = Table(
     CURATED,
@@ -37,25 +38,24 @@ def upsert_fact_corrections(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Merge snapshots into the fact table so that the latest delivered version of a line wins.
 
     Unseen places and the version records are written first and the facts last, so after a stop a
-    second run finds the same winners and completes the merge. Only quarters with a real change are
+    second run finds the same winners and completes the merge. Only months with a real change are
     rewritten, and a snapshot older than a fact's recorded version leaves that fact alone.
     Customers and products are not added; run a refresh for those.
     """
-    stored = warehouse.star()
-    recorded = warehouse.read(FACT_VERSIONS).toDF("row_id", "recorded_no", "was_inserted")
+    recorded = delivered_again(warehouse.read(FACT_VERSIONS), snapshots)
     with Scratch(warehouse.spark) as scratch:
         winners = scratch.keep(
             changes.latest_versions(snapshots, warehouse.calendar)
-            .join(recorded, "row_id", "left")
+            .join(recorded.selectExpr("row_id", "snapshot_no AS recorded_no"), "row_id", "left")
             .filter("recorded_no IS NULL OR snapshot_no >= recorded_no")
         )
-        replaced = scratch.keep(delivered_again(stored.facts, winners))
-        inserted = F.coalesce("was_inserted", ~F.col("stored"))
-        versions = mark_stored(winners, replaced).withColumn("inserted", inserted)
+        replaced = scratch.keep(delivered_again(warehouse.read(FACT_SALES), winners))
+        versions = mark_stored(winners.filter("NOT snapshot_no <=> recorded_no"), replaced)
+        versions = versions.selectExpr("*", "NOT stored AS inserted", "snapshot_no AS batch_id")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.append(DIM_GEOGRAPHY, plan_places(winners, stored, scratch)),
-            lambda: warehouse.merge(FACT_VERSIONS, versions),
+            lambda: warehouse.append(DIM_GEOGRAPHY, plan_places(warehouse, winners, scratch)),
+            lambda: warehouse.append(FACT_VERSIONS, versions),
         )
         corrected = dimensions.fact_sales(winners, warehouse.read(DIM_GEOGRAPHY))
         warehouse.merge(FACT_SALES, corrected.subtract(replaced))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import dimensions, quality, screening
 from tallyhouse.operators.integrity import enforce_constraints
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.operators.staging import parse_lines
+from tallyhouse.plans.calendar import replace_calendar
+from tallyhouse.plans.delivery import Delivery
 from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
 from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star
@@ -28,8 +29,9 @@ def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
     Returns, and logs, staged against fact rows, dimension sizes and lines without a geography.
     """
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screening.screen(raw, warehouse.calendar, scratch=scratch))
-        _rebuild(warehouse, screened, scratch)
+        delivery = Delivery.parse(raw, warehouse.calendar, scratch)
+        screened = screening.screen_parsed(delivery.lines, warehouse.calendar, None, scratch)
+        _rebuild(warehouse, scratch.keep(screened), delivery.checksum, scratch)
     star = warehouse.star()
     summary = side_by_side(
         quality.reconcile_row_counts(raw, star.facts),
@@ -43,29 +45,27 @@ def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
 def full_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dict[str, int]:
     """Replace the warehouse with a delivery only if it breaks no rule; otherwise write nothing.
 
-    Returns how often each rule is broken, so all zeros mean that the delivery was loaded.
+    Returns how often each rule is broken, so all zeros mean that the delivery was loaded. The
+    rules on facts don't concern lines without a complete place, but all lines give their members.
     """
-    calendar = warehouse.calendar
-    lines = parse_lines(raw, calendar).withColumn("stored", F.lit(False))
-    breaches = report("Rule breaches", screening.rule_breaches(lines, calendar))
-    if any(breaches.values()):
-        return breaches
-    # Only lines without a complete place can still have a fault, and those give no fact anyway.
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(lines.withColumn("reason", screening.line_fault(calendar)))
-        _rebuild(warehouse, screened, scratch)
+        delivery = Delivery.parse(raw, warehouse.calendar, scratch)
+        lines = delivery.lines.withColumn("stored", F.lit(False))
+        breaches = report("Rule breaches", screening.rule_breaches(lines, warehouse.calendar))
+        if not any(breaches.values()):
+            screened = lines.withColumn("reason", F.lit(None).cast("string"))
+            _rebuild(warehouse, screened, delivery.checksum, scratch)
     return breaches
 
 
 def replace_star(warehouse: Warehouse, star: Star) -> None:
     """Replace all five tables: the dimensions side by side, and then the facts."""
-    dates = dimensions.dim_date(warehouse.spark, warehouse.calendar)
-    tables = [*star.dimensions(), (DIM_DATE, dates)]
-    concurrently(warehouse.spark, *(partial(warehouse.replace, *table) for table in tables))
+    members = (partial(warehouse.replace, *table) for table in star.dimensions())
+    concurrently(warehouse.spark, *members, partial(replace_calendar, warehouse))
     warehouse.replace(FACT_SALES, star.facts)
 
 
-def _rebuild(warehouse: Warehouse, screened: DataFrame, scratch: Scratch) -> None:
+def _rebuild(warehouse: Warehouse, screened: DataFrame, delivery_id: int, scratch: Scratch) -> None:
     lines = screening.passed(screened)
     customers, products, geography = concurrently(
         warehouse.spark,
@@ -75,9 +75,10 @@ def _rebuild(warehouse: Warehouse, screened: DataFrame, scratch: Scratch) -> Non
     )
     facts = lines.join(geography, PLACE).select(FACT_SALES.columns)
     star = Star(customers, products, geography, facts)
-    enforce_constraints(star, warehouse.calendar)
+    enforce_constraints(star, dimensions.dim_date(warehouse.spark, warehouse.calendar))
+    rejected = screening.quarantined(screened).withColumn("delivery_id", F.lit(delivery_id))
     concurrently(
         warehouse.spark,
         lambda: replace_star(warehouse, star),
-        lambda: warehouse.replace(QUARANTINE, screening.quarantined(screened)),
+        lambda: warehouse.replace(QUARANTINE, rejected),
     )

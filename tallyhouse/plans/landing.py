@@ -12,11 +12,15 @@ from tallyhouse.plans.tables import FILE_LOG, LANDING, NOT_STREAMED
 from tallyhouse.plans.views import TYPED_VIEW, publish_typed_view
 from tallyhouse.schema import STAGING
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_exports import read_exports, scan_exports
+from tallyhouse.sources.csv_exports import read_exports, scan_exports, unread_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
+class NothingLandedError(RuntimeError):
+    """The exports hold no record that could be landed."""
+
+
 @dataclass(frozen=True)
 class LandingReport:
     """What to look at before loading a delivery."""
@@ -27,19 +31,27 @@ class LandingReport:
     preview: list[Row]
 
 
-def land_exports(warehouse: Warehouse, folder: str, encoding: str = "UTF-8") -> DataFrame:
+def land_exports(
+    warehouse: Warehouse, folder: str, encoding: str = "UTF-8", require_records: bool = False
+) -> DataFrame:
     """Replace the landing table with the sound exports under a folder, and return it.
 
     The file log is replaced too and says which exports were refused and why. The typed view is
-    published over the result.
+    published over the result. With ``require_records``, exports without a sound record change
+    nothing and raise ``NothingLandedError``.
     """
     spark, batch = warehouse.spark, F.lit(NOT_STREAMED)
     with Scratch(spark) as scratch:
         exports = read_exports(scan_exports(spark.read, folder), scratch, encoding)
+        unread = unread_files(spark, folder)
+        files = exports.files if unread is None else exports.files.unionByName(unread)
+        if require_records and files.filter("landed_rows > 0").isEmpty():
+            raise NothingLandedError(f"No records in {folder}; refused files: {_refusals(files)}")
         concurrently(
             spark,
             lambda: warehouse.replace(LANDING, exports.records.withColumn("batch_id", batch)),
-            lambda: warehouse.replace(FILE_LOG, exports.files.withColumn("batch_id", batch)),
+            lambda: warehouse.replace(FILE_LOG, files.withColumn("batch_id", batch)),
+            lambda: _warn_of_refusals(warehouse, files),
         )
     publish_typed_view(warehouse)
     return warehouse.read(LANDING)
@@ -49,8 +61,6 @@ def report_landing(warehouse: Warehouse) -> LandingReport:
     """Profile what has been landed, and log the figures."""
     raw, typed = warehouse.read(LANDING), warehouse.view(TYPED_VIEW, STAGING)
     refused = warehouse.read(FILE_LOG).filter("NOT accepted").select("file_name", "reason")
-    for name, reason in refused.toLocalIterator():
-        log.warning("Refused %s: %s", name, reason)
     findings = concurrently(
         warehouse.spark,
         lambda: report("Landed", staging.staging_profile(raw, typed)),
@@ -61,3 +71,13 @@ def report_landing(warehouse: Warehouse) -> LandingReport:
     for line in landing.preview:
         log.info("Sample line: %s", tuple(line))
     return landing
+
+
+def _refusals(files: DataFrame) -> dict[str, int]:
+    return dict(files.filter("NOT accepted").groupBy("reason").count().collect())
+
+
+def _warn_of_refusals(warehouse: Warehouse, files: DataFrame) -> None:
+    if refusals := _refusals(files):
+        file_log = warehouse.name_in(FILE_LOG.layer, FILE_LOG.name)
+        log.warning("Refused files: %s; %s names them", refusals, file_log)

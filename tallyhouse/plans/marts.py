@@ -6,14 +6,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DATE_ATTRIBUTES, MONTH, date_attribute
+from tallyhouse.functions.dates import MONTH, date_attribute
+from tallyhouse.functions.measures import MEASURES
 from tallyhouse.operators import estimates, quality, semantic
 from tallyhouse.operators.dimensions import FLAT_COLUMNS, flatten
 from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.series import with_month
 from tallyhouse.plans.reporting import report, require_agreement
 from tallyhouse.schema import FACT_SALES, LINE_TYPES, SEMANTIC, TOTAL, Partition, Star, Table
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import keep
 from tallyhouse.sources.warehouse import Warehouse
 
 RESTATED = {"sales": TOTAL, "profit": TOTAL, "orders": "bigint", "customers": "bigint"}
@@ -23,7 +24,7 @@ MONTHLY_KPIS = Table(
     SEMANTIC,
     "monthly_kpis",
     {MONTH: "date", **RESTATED},
-    partition=Partition("year_month", DATE_ATTRIBUTES["year_month"].format(day=MONTH)),
+    partition=Partition.by_month("year_month", MONTH),
 )
 FLAT_SALES = Table(
     SEMANTIC,
@@ -47,28 +48,27 @@ def write_monthly_kpis(warehouse: Warehouse, facts: DataFrame) -> None:
 def restate_months(warehouse: Warehouse, facts: DataFrame, added: DataFrame) -> DataFrame:
     """Bring the monthly KPI table up to date with ``added``, and show each month before and after.
 
-    ``facts`` are those from before the addition. The months that gain facts are computed afresh
-    from both, since distinct counts can't be added up; that also makes a second run change nothing.
+    ``facts`` are those from before the addition. Both sides of a month that gains facts are computed
+    afresh, since distinct counts can't be added up. So a second run writes and shows the same.
     """
-    calendar = warehouse.calendar
-    before, gains = Scratch(warehouse.spark).keep_all(
-        warehouse.read(MONTHLY_KPIS),
-        with_month(added, calendar).groupBy(MONTH).agg(F.count("*").alias("added_lines")),
-    )
+    added = with_month(added, warehouse.calendar).withColumn("is_added", F.lit(True))
     # Date ranges, unlike a list of months, reach the file scan.
-    months = gains.select(MONTH, F.last_day(MONTH)).collect()
+    months = added.select(MONTH, F.last_day(MONTH)).distinct().collect()
     in_months = reduce(or_, (F.col("order_date").between(*month) for month in months), F.lit(False))
-    restated = semantic.sales_monthly(stack(facts.filter(in_months), added), calendar)
-    warehouse.replace_partitions(MONTHLY_KPIS, restated)
-
-    sides = [f"{side}.{name} AS {name}_{side}" for name in RESTATED for side in ("before", "after")]
-    return (
-        warehouse.read(MONTHLY_KPIS)
-        .alias("after")
-        .join(before.alias("before"), MONTH, "left")
-        .join(gains, MONTH, "left")
-        .selectExpr(MONTH, "coalesce(added_lines, 0) AS added_lines", *sides)
-    )
+    lines = stack(with_month(facts.filter(in_months), warehouse.calendar), added)
+
+    sides = {}
+    for name in RESTATED:
+        before = f"{MEASURES[name]} FILTER (WHERE is_added IS NULL)"
+        sides[f"{name}_before"] = name, f"if(any(is_added IS NULL), {before}, NULL)"
+        sides[f"{name}_after"] = name, MEASURES[name]
+    figures = (F.expr(figure).alias(side) for side, (_, figure) in sides.items())
+    restated = keep(lines.groupBy(MONTH).agg(F.count("is_added").alias("added_lines"), *figures))
+    after = restated.withColumnsRenamed({f"{name}_after": name for name in RESTATED})
+    warehouse.replace_partitions(MONTHLY_KPIS, after)
+
+    unchanged = warehouse.read(MONTHLY_KPIS).join(restated, MONTH, "anti")
+    return restated.union(unchanged.select(MONTH, F.lit(0), *(name for name, _ in sides.values())))
 
 
 def export_flat_sales(warehouse: Warehouse, star: Star) -> DataFrame:

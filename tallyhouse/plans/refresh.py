@@ -14,30 +14,50 @@ from tallyhouse.operators import dimensions, quality, screening
 from tallyhouse.operators.integrity import enforce_constraints
 from tallyhouse.operators.joins import side_by_side
 from tallyhouse.operators.ranking import assign_surrogate_keys
-from tallyhouse.operators.staging import parse_lines, type_sales
+from tallyhouse.plans.calendar import store_calendar
+from tallyhouse.plans.delivery import Delivery
 from tallyhouse.plans.reporting import report
 from tallyhouse.plans.tables import QUARANTINE
-from tallyhouse.schema import DIM_DATE, FACT_SALES, PLACE, Star, Table
+from tallyhouse.schema import DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, PLACE, Star, Table
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, keep
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def incremental_load(warehouse: Warehouse, raw: DataFrame, members_only: bool = False) -> None:
-    """Append a delivery's new members and facts. The quarantine then holds its rejected lines.
+def incremental_load(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Append a delivery's new members and facts, and quarantine its rejected lines.
+
+    Returns the checks that follow a refresh, read from the written tables, in one row.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        delivery = Delivery.parse(raw, warehouse.calendar, scratch)
+        append_delivery(warehouse, delivery)
+        star, is_own = warehouse.star(), F.col("delivery_id") == delivery.checksum
+        checks = side_by_side(
+            quality.member_counts(star),
+            quality.post_load_totals(star.facts),
+            quality.row_count(warehouse.read(QUARANTINE).filter(is_own), "quarantined_lines"),
+            quality.audit_counts(delivery.typed, star.facts),
+        )
+        return keep(checks)
+
+
+def append_delivery(warehouse: Warehouse, delivery: Delivery, members_only: bool = False) -> None:
+    """The writes of ``incremental_load``.
 
     ``members_only`` stops before the facts, leaving the state that a failure there would leave.
     """
-    stored = warehouse.star()
     with Scratch(warehouse.spark) as scratch:
-        relevant = within_reach(stored, raw, scratch)
-        screened = scratch.keep(screening.screen(raw, warehouse.calendar, relevant, scratch))
-        added = plan_additions(screening.passed(screened), stored, scratch)
-        enforce_constraints(added, warehouse.calendar, relevant)
+        relevant = within_reach(warehouse.star(), delivery.lines, scratch)
+        screened = screening.screen_parsed(delivery.lines, warehouse.calendar, relevant, scratch)
+        screened = scratch.keep(screened).withColumn("delivery_id", F.lit(delivery.checksum))
+        added = plan_additions(warehouse, screening.passed(screened), relevant, scratch)
+        check_additions(warehouse, added, relevant)
+        rejected = screening.quarantined(screened, "delivery_id")
         concurrently(
             warehouse.spark,
             lambda: append_members(warehouse, added),
-            lambda: warehouse.replace(QUARANTINE, screening.quarantined(screened)),
+            lambda: warehouse.replace_partitions(QUARANTINE, rejected),
         )
         if not members_only:
             warehouse.append(FACT_SALES, added.facts)
@@ -48,30 +68,46 @@ def incremental_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dic
 
     Returns how often each rule is broken, so all zeros mean that the delivery was loaded.
     """
-    stored, calendar = warehouse.star(), warehouse.calendar
-    conflicts = screening.conflicting_customers(raw, stored.customers)
+    calendar = warehouse.calendar
     with Scratch(warehouse.spark) as scratch:
-        parsed, relevant = parse_lines(raw, calendar), within_reach(stored, raw, scratch)
-        lines = scratch.keep(screening.mark_stored(parsed, relevant.facts).drop("text"))
+        parsed = Delivery.parse(raw, calendar, scratch).lines.drop("text")
+        relevant = within_reach(warehouse.star(), parsed, scratch)
+        lines = scratch.keep(screening.mark_stored(parsed, relevant.facts))
+        conflicts = screening.conflicting_customers(lines, relevant.customers)
         breaches = report("Rule breaches", screening.rule_breaches(lines, calendar, conflicts))
         if not any(breaches.values()):
-            added = plan_additions(lines, stored, scratch)
+            added = plan_additions(warehouse, lines, relevant, scratch)
+            check_additions(warehouse, added, relevant)
             append_members(warehouse, added)
             warehouse.append(FACT_SALES, added.facts)
     return breaches
 
 
-def within_reach(stored: Star, raw: DataFrame, scratch: Scratch) -> Star:
-    """A star whose facts are cut down to the ids that a delivery repeats.
+def within_reach(stored: Star, lines: DataFrame, scratch: Scratch) -> Star:
+    """A star whose customers, products and facts are cut down to the keys that some lines repeat.
 
-    That is all that screening and checking need of the fact table, so they share one pass over it.
+    That is all that screening, planning and checking need of them, so they share one pass over each
+    key column, and their own work grows with the delivery alone.
     """
-    repeated = screening.delivered_again(stored.facts.select("row_id"), raw)
-    return stored._replace(facts=scratch.keep(repeated))
+
+    def repeated(members: DataFrame, key: str) -> DataFrame:
+        return scratch.keep(members.select(key).join(lines.select(key).distinct(), key, "semi"))
+
+    customers, products, facts = concurrently(
+        scratch.spark,
+        partial(repeated, stored.customers, "customer_id"),
+        partial(repeated, stored.products, "product_id"),
+        lambda: scratch.keep(screening.delivered_again(stored.facts.select("row_id"), lines)),
+    )
+    return Star(customers, products, stored.geography, facts)
 
 
 def plan_additions(
-    lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
+    warehouse: Warehouse,
+    lines: DataFrame,
+    stored: Star,
+    scratch: Scratch,
+    arrival: Sequence[str] = (),
 ) -> Star:
     """The rows that some accepted lines, flagged ``stored`` or not, add to each table.
 
@@ -84,7 +120,7 @@ def plan_additions(
         lambda: scratch.keep(dimensions.new_customers(lines, stored.customers, arrival)),
         lambda: scratch.keep(dimensions.new_products(lines, stored.products, arrival)),
         lambda: scratch.keep(dimensions.place_ids(stored.geography)),
-        lambda: plan_places(lines, stored, scratch, arrival),
+        lambda: plan_places(warehouse, lines, scratch, arrival),
     )
     ids = stored_ids.union(geography.select(stored_ids.columns))
     located = lines.filter(screening.is_new_fact()).join(ids, PLACE)
@@ -92,42 +128,34 @@ def plan_additions(
 
 
 def plan_places(
-    lines: DataFrame, stored: Star, scratch: Scratch, arrival: Sequence[str] = ()
+    warehouse: Warehouse, lines: DataFrame, scratch: Scratch, arrival: Sequence[str] = ()
 ) -> DataFrame:
     """The places that some lines add to the geography dimension, with fresh ids.
 
     The ids also lie above those in the facts: one that an orphaned fact still carries must not be
-    given to an unrelated place.
+    given to an unrelated place. The facts are looked at only if there is a place to number.
     """
-    places = dimensions.new_places(lines, stored.geography, arrival)
-    numbered, last_id = concurrently(
-        scratch.spark,
-        lambda: assign_surrogate_keys(places, "geography_id", scratch=scratch),
-        lambda: dimensions.last_geography_id(stored.geography, stored.facts),
-    )
+    geography = warehouse.read(DIM_GEOGRAPHY)
+    places = dimensions.new_places(lines, geography, arrival)
+    numbered = assign_surrogate_keys(places, "geography_id", scratch=scratch)
+    if numbered.isEmpty():
+        return numbered
+    last_id = dimensions.last_geography_id(geography, warehouse.read(FACT_SALES))
     return numbered.withColumn("geography_id", F.col("geography_id") + last_id)
 
 
+def check_additions(warehouse: Warehouse, added: Star, stored: Star) -> None:
+    """Raise ``ConstraintError`` unless the rows fit the stored members and the date dimension."""
+    store_calendar(warehouse)
+    enforce_constraints(added, warehouse.read(DIM_DATE), stored)
+
+
 def append_members(warehouse: Warehouse, added: Star) -> None:
-    """Append to the dimensions side by side, including any days that the calendar has gained."""
+    """Append to the dimensions side by side."""
 
     def append_any(table: Table, members: DataFrame) -> None:
         # Even an append of no rows would leave a file behind.
         if not members.isEmpty():
             warehouse.append(table, members)
 
-    days = dimensions.dim_date(warehouse.spark, warehouse.calendar)
-    new_days = days.join(warehouse.read(DIM_DATE), "date_key", "anti")
-    tables = [*added.dimensions(), (DIM_DATE, new_days)]
-    concurrently(warehouse.spark, *(partial(append_any, *table) for table in tables))
-
-
-def refresh_summary(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """The checks that follow a refresh, read from the written tables, in one row."""
-    star, typed = warehouse.star(), type_sales(raw, warehouse.calendar)
-    return side_by_side(
-        quality.member_counts(star),
-        quality.post_load_totals(star.facts),
-        quality.row_count(warehouse.read(QUARANTINE), "quarantined_lines"),
-        quality.audit_counts(typed, star.facts),
-    )
+    concurrently(warehouse.spark, *(partial(append_any, *table) for table in added.dimensions()))

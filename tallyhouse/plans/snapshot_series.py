@@ -15,7 +15,7 @@ from tallyhouse.operators.succession import (
     mark_loaded_earlier,
     refusals_in_order,
 )
-from tallyhouse.plans.refresh import append_members, plan_additions, within_reach
+from tallyhouse.plans.refresh import append_members, check_additions, plan_additions, within_reach
 from tallyhouse.plans.reporting import log
 from tallyhouse.schema import FACT_SALES, STAGING, TOTAL, Star, Table
 from tallyhouse.sources.scratch import Scratch
@@ -43,13 +43,12 @@ def refresh_snapshot_series(warehouse: Warehouse, snapshots: DataFrame) -> DataF
     All pending snapshots are staged, validated and planned before the first write. Each accepted
     one then gets its members, facts and log entry in turn; a refused one gets only the entry.
     """
-    logged = warehouse.read(LOAD_LOG).select("snapshot_no").collect()
-    pending = ~F.col("snapshot_no").isin([number for (number,) in logged])
-    intents = warehouse.read(LOAD_INTENTS).filter(pending).collect()
+    logged = warehouse.read(LOAD_LOG)
+    intents = warehouse.read(LOAD_INTENTS).join(logged, BY_SNAPSHOT, "anti").collect()
     begun = {intent.snapshot_no: intent.asDict() for intent in intents}
 
     with Scratch(warehouse.spark) as scratch:
-        refusals, added = _plan(warehouse, snapshots.filter(pending), scratch)
+        refusals, added = _plan(warehouse, snapshots.join(logged, BY_SNAPSHOT, "anti"), scratch)
         for entry in _entries(refusals, added, warehouse.read(FACT_SALES)):
             number = entry["snapshot_no"]
             if entry["accepted"]:
@@ -69,13 +68,16 @@ def _plan(
     warehouse: Warehouse, snapshots: DataFrame, scratch: Scratch
 ) -> tuple[dict[int, str | None], Star]:
     """Any reason to refuse each snapshot, and the rows that the accepted ones add."""
-    stored = warehouse.star()
-    lines = parse_lines(snapshots, warehouse.calendar, keep=BY_SNAPSHOT).drop("text")
-    staged = scratch.keep(mark_stored(lines, within_reach(stored, snapshots, scratch).facts))
+    lines = scratch.keep(parse_lines(snapshots, warehouse.calendar, keep=BY_SNAPSHOT).drop("text"))
+    stored = within_reach(warehouse.star(), lines, scratch)
+    staged = scratch.keep(mark_stored(lines, stored.facts))
     refusals = refusals_in_order(staged, warehouse.calendar, stored.customers)
     accepted = staged.filter(F.col("snapshot_no").isin(accepted_numbers(refusals)))
-    added = plan_additions(mark_loaded_earlier(accepted, accepted), stored, scratch, BY_SNAPSHOT)
-    return refusals, added._replace(facts=scratch.keep(added.facts, *BY_SNAPSHOT))
+    accepted = mark_loaded_earlier(accepted, accepted)
+    added = plan_additions(warehouse, accepted, stored, scratch, BY_SNAPSHOT)
+    added = added._replace(facts=scratch.keep(added.facts, *BY_SNAPSHOT))
+    check_additions(warehouse, added, stored)
+    return refusals, added
 
 
 def _entries(

@@ -1,9 +1,7 @@
 """The staging tables that several jobs share."""
 
-from tallyhouse.schema import RAW_TYPES, STAGING, Partition, Table
+from tallyhouse.schema import BY_BATCH, RAW_TYPES, STAGING, Partition, Table
 
-# A stream writes each micro-batch to a partition of its own, so that a replay replaces it.
-BY_BATCH = Partition("batch_id")
 NOT_STREAMED = -1
 
 LANDING = Table(STAGING, "fact_sales_raw", {"file_name": "string", **RAW_TYPES}, partition=BY_BATCH)
@@ -13,4 +11,11 @@ FILE_LOG = Table(
     {"file_name": "string", "accepted": "boolean", "reason": "string", "landed_rows": "bigint"},
     partition=BY_BATCH,
 )
-QUARANTINE = Table(STAGING, "quarantine", {**RAW_TYPES, "reason": "string"})
+
+# Each delivery's rejected lines lie apart, so a rerun replaces its own and leaves all others.
+QUARANTINE = Table(
+    STAGING,
+    "quarantine",
+    {"delivery_id": "bigint", **RAW_TYPES, "reason": "string"},
+    partition=Partition("delivery_id"),
+)

@@ -1,6 +1,7 @@
 """Publishing the typed view, the KPI views and the audit views in the catalog.
 
-Views are stored as SQL over table names. They hold no rows and show every later load.
+Views are stored as SQL over table names. They hold no rows and show every later load, and every
+day that the date dimension gains.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators import quality, semantic, staging
 from tallyhouse.operators.joins import side_by_side
 from tallyhouse.plans.tables import LANDING
-from tallyhouse.schema import FACT_SALES, SEMANTIC, STAGING, STAR_TABLES, TOTAL
+from tallyhouse.schema import DIM_DATE, FACT_SALES, SEMANTIC, STAGING, STAR_TABLES, TOTAL
 from tallyhouse.sources.warehouse import Warehouse
 
 # The names under which dashboards and SQL users find the views.
@@ -26,6 +27,7 @@ GRAIN_VIEWS = {
 }
 DUPLICATES = "v_dq_duplicate_row_ids"
 NOT_LOADED = "v_dq_new_rows_not_loaded"
+AUDIT_COUNTS = {"duplicate_row_id_count": DUPLICATES, "new_rows_not_loaded_count": NOT_LOADED}
 
 
 def publish_typed_view(warehouse: Warehouse) -> str:
@@ -38,7 +40,7 @@ def publish_grain_views(warehouse: Warehouse) -> dict[str, str]:
     """Publish the KPIs by month, customer, product and place, and return the views' names."""
     customers, products, geography, facts = map(warehouse.open, STAR_TABLES)
     queries = {
-        "monthly": semantic.sales_monthly.sql(facts, warehouse.calendar),
+        "monthly": semantic.sales_monthly.sql(facts, warehouse.open(DIM_DATE)),
         "customer": semantic.customer_sales.sql(facts, customers),
         "product": semantic.product_sales.sql(facts, products),
         "geography": semantic.geography_sales.sql(facts, geography),
@@ -104,6 +106,5 @@ def audit(warehouse: Warehouse) -> DataFrame:
     grains = {grain: warehouse.view(view) for grain, view in GRAIN_VIEWS.items()}
     return side_by_side(
         quality.reconcile_grains(warehouse.read(FACT_SALES), grains),
-        quality.row_count(warehouse.view(DUPLICATES), "duplicate_row_id_count"),
-        quality.row_count(warehouse.view(NOT_LOADED), "new_rows_not_loaded_count"),
+        *(quality.row_count(warehouse.view(view), name) for name, view in AUDIT_COUNTS.items()),
     )

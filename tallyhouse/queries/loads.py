@@ -1,16 +1,33 @@
 """The batch jobs, each run in a scratch warehouse and answered from the tables that it wrote."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quality, screening
 from tallyhouse.operators.dimensions import flatten
-from tallyhouse.plans import adopt, build, corrections, landing, marts, refresh, snapshot_series
+from tallyhouse.operators.joins import side_by_side, stack
+from tallyhouse.plans import (
+    adopt,
+    backlog,
+    build,
+    calendar,
+    corrections,
+    landing,
+    marts,
+    refresh,
+    repair,
+    snapshot_series,
+    views,
+)
 from tallyhouse.plans import full_load as rebuild
+from tallyhouse.plans.delivery import Delivery
 from tallyhouse.schema import DIM_GEOGRAPHY, FACT_SALES, LINE_AMOUNTS, LINE_IDENTITY, PLACE
 from tallyhouse.sources.csv_exports import write_exports
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import keep
+from tallyhouse.sources.scratch import Scratch, keep
 from tallyhouse.sources.warehouse import Warehouse
 
 # Left out where one attribute per member is enough to show what a fact points to.
@@ -19,15 +36,15 @@ FURTHER_ATTRIBUTES = ["customer_name", "category", "sub_category", "geography_id
 
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV exports, refusing broken ones, and log a profile; the landing table."""
-    warehouse, folder = _with_export_files(Dataset(spark, data_dir))
-    landed = landing.land_exports(warehouse, folder)
+    warehouse = Warehouse.scratch(spark)
+    landed = landing.land_exports(warehouse, _export_files(Dataset(spark, data_dir)))
     landing.report_landing(warehouse)
     return landed
 
 
 def csv_to_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the CSV exports; its monthly KPIs."""
-    return build.build_warehouse(*_with_export_files(Dataset(spark, data_dir)))
+    return build.build_warehouse(Warehouse.scratch(spark), _export_files(Dataset(spark, data_dir)))
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,38 +55,69 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored warehouse only by a faultless delivery; the verdict and the totals."""
-    data = Dataset(spark, data_dir)
-    warehouse = adopt.working_copy(data)
-    return _strict_outcome(warehouse, rebuild.full_load_all_or_nothing(warehouse, data.raw))
+    """Offer two deliveries to replace the stored warehouse; each verdict, and the totals after."""
+    return _offer_deliveries(Dataset(spark, data_dir), rebuild.full_load_all_or_nothing)
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored warehouse from the delivery; the checks that follow."""
     data = Dataset(spark, data_dir)
-    warehouse = adopt.working_copy(data)
-    refresh.incremental_load(warehouse, data.raw)
-    return refresh.refresh_summary(warehouse, data.raw)
+    return refresh.incremental_load(adopt.working_copy(data), data.raw)
 
 
 def incremental_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored warehouse only from a faultless delivery; the verdict and the totals."""
-    data = Dataset(spark, data_dir)
-    warehouse = adopt.working_copy(data)
-    return _strict_outcome(warehouse, refresh.incremental_load_all_or_nothing(warehouse, data.raw))
+    """Offer two deliveries to a strict refresh; each verdict, and the totals after."""
+    return _offer_deliveries(Dataset(spark, data_dir), refresh.incremental_load_all_or_nothing)
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh before its facts, restart it, repeat it; the facts after."""
     data = Dataset(spark, data_dir)
     interrupted = adopt.working_copy(data)
-    refresh.incremental_load(interrupted, data.raw, members_only=True)
-    reopened = Warehouse(spark, interrupted.root, interrupted.prefix)
-    refresh.incremental_load(reopened, data.raw)
-    refresh.incremental_load(reopened, data.raw)
+    with Scratch(spark) as scratch:
+        delivery = Delivery.parse(data.raw, interrupted.calendar, scratch)
+        refresh.append_delivery(interrupted, delivery, members_only=True)
+        reopened = Warehouse(spark, interrupted.root, interrupted.prefix)
+        refresh.append_delivery(reopened, delivery)
+        refresh.append_delivery(reopened, delivery)
     return flatten(reopened.star()).drop(*FURTHER_ATTRIBUTES)
 
 
+def csv_refresh_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored warehouse from the CSV exports; counts, and the views beside the facts."""
+    data = Dataset(spark, data_dir)
+    warehouse = adopt.working_copy(data)
+    views.publish_views(warehouse)
+    return build.refresh_warehouse(warehouse, _export_files(data))
+
+
+def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open one more year in the stored warehouse and refresh it; the months of the old view."""
+    data = Dataset(spark, data_dir)
+    running = adopt.working_copy(data)
+    views.publish_views(running)
+    calendar.extend_calendar(running, date(running.calendar.last_day.year + 1, 12, 31))
+    reopened = Warehouse(spark, running.root, running.prefix)
+    refresh.incremental_load(reopened, data.raw)
+    months = reopened.view(views.MONTHLY_YOY)
+    return months.select("start_of_month", "sales", "profit", "orders", "customers", "sales_ly")
+
+
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from each snapshot in turn; every rejected line, and whether it is still missing."""
+    data = Dataset(spark, data_dir)
+    warehouse = adopt.working_copy(data)
+    backlog.refresh_from_snapshots(warehouse, data.snapshots)
+    shown = ["row_id", "order_id", "customer_id", "sales", "reason", "status", "loaded_snapshot"]
+    return backlog.quarantine_backlog(warehouse).selectExpr("int(delivery_id) snapshot_no", *shown)
+
+
+def repair_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the members that stored facts lack, described from the delivery; the log of those."""
+    data = Dataset(spark, data_dir)
+    return repair.repair_orphan_facts(adopt.working_copy(data), data.raw)
+
+
 def refresh_snapshot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the snapshots in order, each wholly or not at all; the load log."""
     data = Dataset(spark, data_dir)
@@ -110,18 +158,26 @@ def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.export_flat_sales(Warehouse.scratch(spark), Dataset(spark, data_dir).star)
 
 
-def _strict_outcome(warehouse: Warehouse, breaches: dict[str, int]) -> DataFrame:
-    return quality.post_load_totals(warehouse.read(FACT_SALES)).select(
-        F.lit(not any(breaches.values())).alias("loaded"),
-        *(F.lit(count).cast("bigint").alias(rule) for rule, count in breaches.items()),
-        "fact_rows",
-        "total_sales",
-    )
-
-
-def _with_export_files(data: Dataset) -> tuple[Warehouse, str]:
-    """An empty warehouse, and a folder that holds a dataset's exports as files."""
-    warehouse = Warehouse.scratch(data.spark)
-    folder = f"{warehouse.root}/exports"
+def _offer_deliveries(
+    data: Dataset, strict_load: Callable[[Warehouse, DataFrame], dict[str, int]]
+) -> DataFrame:
+    warehouse, outcomes = adopt.working_copy(data), []
+    for name in ("sales_raw", "sales_clean"):
+        breaches = strict_load(warehouse, data.read(name))
+        star = warehouse.star()
+        totals = side_by_side(quality.member_counts(star), quality.post_load_totals(star.facts))
+        outcome = totals.drop("total_profit").select(
+            F.lit(name).alias("delivery"),
+            F.lit(not any(breaches.values())).alias("loaded"),
+            *(F.lit(count).cast("bigint").alias(rule) for rule, count in breaches.items()),
+            "*",
+        )
+        outcomes.append(keep(outcome))
+    return stack(*outcomes)
+
+
+def _export_files(data: Dataset) -> str:
+    """A folder that holds a dataset's exports as files."""
+    folder = f"{Scratch(data.spark).folder}/exports"
     write_exports(data.export_lines, folder)
-    return warehouse, folder
+    return folder

@@ -80,7 +80,13 @@ FULL_LOAD = f"""
 """
 
 
-def _strict_load(candidates: str, customer_lines: str, keeps_stored: str) -> str:
+def _strict_load(delivery: str, before: str, appends: bool) -> str:
+    """Table expressions ``<delivery>_<table>`` for the star schema after a delivery is offered to
+    the tables ``<before>_<table>``, and ``<delivery>_outcome`` for the verdict and the totals."""
+    candidates = f"typed ANTI JOIN {before}_facts USING (row_id)" if appends else "typed"
+    unstored = f"{delivery} ANTI JOIN {before}_customers USING (customer_id)"
+    customer_lines = unstored if appends else delivery
+    lines = f"WITH {typed_lines(delivery)}, candidates AS (FROM {candidates} WHERE complete)"
     breaches = one_row(
         counted("parsed WHERE unreadable", "unreadable_lines"),
         counted(f"({conflicting_customers(customer_lines)})", "conflicting_customers"),
@@ -91,28 +97,47 @@ def _strict_load(candidates: str, customer_lines: str, keeps_stored: str) -> str
             "repeated_row_ids",
         ),
     )
-    totals = "SELECT count(*) AS fact_rows, sum(sales) AS total_sales FROM facts"
+    sources = {
+        "customers": ("customer_id", f"{delivery} WHERE customer_id IS NOT NULL"),
+        "products": ("product_id", f"{delivery} WHERE product_id IS NOT NULL"),
+        "geography": (PLACE, f"{delivery} WHERE country IS NOT NULL"),
+        "facts": ("row_id, sales", f"({lines} FROM candidates)"),
+    }
+    loaded = f"(SELECT loaded FROM {delivery}_verdict)"
+    tables = []
+    for table, (columns, source) in sources.items():
+        kept = f"SELECT {columns} FROM {before}_{table} WHERE {appends} OR NOT {loaded}"
+        delivered = f"FROM (SELECT {columns} FROM {source}) WHERE {loaded}"
+        tables.append(f"{delivery}_{table} AS ({kept} UNION ALL ({delivered} EXCEPT {kept}))")
+    outcome = one_row(
+        f"SELECT '{delivery}' AS delivery, * FROM {delivery}_verdict",
+        counted(f"{delivery}_customers", "customer_count"),
+        counted(f"{delivery}_products", "product_count"),
+        counted(f"{delivery}_geography", "geography_count"),
+        f"SELECT count(*) AS fact_rows, sum(sales) AS total_sales FROM {delivery}_facts",
+    )
     return f"""
-        WITH {TYPED}, candidates AS (FROM {candidates} WHERE complete),
-        verdict AS (SELECT greatest(*COLUMNS(*)) = 0 AS loaded, * FROM ({breaches})),
-        facts AS (
-            SELECT sales FROM candidates WHERE (SELECT loaded FROM verdict)
-            UNION ALL SELECT sales FROM stored_facts WHERE (SELECT {keeps_stored} FROM verdict)
-        )
-        {one_row("FROM verdict", totals)}
+        {delivery}_verdict AS (
+            {lines} SELECT greatest(*COLUMNS(*)) = 0 AS loaded, * FROM ({breaches})
+        ),
+        {", ".join(tables)},
+        {delivery}_outcome AS ({outcome})
     """
 
 
-FULL_LOAD_ALL_OR_NOTHING = _strict_load("typed", "sales_raw", keeps_stored="NOT loaded")
-INCREMENTAL_LOAD_ALL_OR_NOTHING = _strict_load(
-    "typed ANTI JOIN stored_facts USING (row_id)",
-    "sales_raw ANTI JOIN stored_customers USING (customer_id)",
-    keeps_stored="true",
-)
+def _strict_loads(appends: bool) -> str:
+    return f"""
+        WITH {_strict_load("sales_raw", "stored", appends)},
+             {_strict_load("sales_clean", "sales_raw", appends)}
+        FROM sales_raw_outcome UNION ALL FROM sales_clean_outcome
+    """
+
+
+FULL_LOAD_ALL_OR_NOTHING = _strict_loads(appends=False)
+INCREMENTAL_LOAD_ALL_OR_NOTHING = _strict_loads(appends=True)
 
 # What a refresh goes on with (``remaining``) and adds (``added``), and the tables afterwards.
-REFRESHED = f"""
-    {TYPED},
+REFRESH_STEPS = f"""
     remaining AS (
         FROM parsed WHERE valid
         QUALIFY (count(*) OVER (PARTITION BY row_id) = 1
@@ -141,6 +166,7 @@ REFRESHED = f"""
         WHERE record_rank = 1
     )
 """
+REFRESHED = f"{TYPED}, {REFRESH_STEPS}"
 
 INCREMENTAL_LOAD = f"WITH {REFRESHED} " + one_row(
     counted("customers", "customer_count"),
@@ -159,6 +185,64 @@ INCREMENTAL_LOAD_RESTART = f"""
     FROM facts LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
 """
 
+GRAIN_FACTS = {
+    "fact": "facts",
+    "monthly": "facts WHERE year(order_date) BETWEEN 2021 AND 2024",
+    "customer": "facts SEMI JOIN customers USING (customer_id)",
+    "product": "facts SEMI JOIN products USING (product_id)",
+    "geography": """facts ANTI JOIN (FROM stored_facts ANTI JOIN stored_geography
+        USING (geography_id)) USING (row_id)""",
+}
+CSV_REFRESH_FLOW = f"WITH {LANDED}, {typed_lines('landed')}, {REFRESH_STEPS} " + one_row(
+    counted("verdicts WHERE NOT accepted", "refused_files"),
+    counted("landed", "landed_rows"),
+    "SELECT count(*) - (SELECT count(*) FROM remaining) AS quarantined_lines FROM landed",
+    counted("(SELECT 1 FROM typed GROUP BY row_id HAVING count(*) > 1)", "duplicate_row_id_count"),
+    counted("typed ANTI JOIN facts USING (row_id)", "new_rows_not_loaded_count"),
+    counted("facts", "fact_rows"),
+    *(
+        f"SELECT sum(sales) AS {grain}_sales, sum(profit) AS {grain}_profit FROM {facts}"
+        for grain, facts in GRAIN_FACTS.items()
+    ),
+)
+
+EXTEND_CALENDAR = f"""
+    WITH {typed_lines("sales_raw", last_year=2025)}, {REFRESH_STEPS}
+    SELECT *, lag(sales, 12) OVER (ORDER BY start_of_month) AS sales_ly
+    FROM (
+        SELECT {MONTH}, {AMOUNTS}, {ORDERS}, {CUSTOMERS}
+        FROM facts WHERE year(order_date) BETWEEN 2021 AND 2025 GROUP BY ALL
+    )
+"""
+
+
+def _orphans(key: str, dimension: str, descriptions: str) -> str:
+    return f"""
+        SELECT '{key}' AS column_name, cast(orphans.{key} AS varchar) AS member_id,
+               described.{key} IS NULL AS is_placeholder, described.*, fact_rows, sales
+        FROM (
+            SELECT {key}, count(*) AS fact_rows, sum(sales) AS sales
+            FROM stored_facts ANTI JOIN {dimension} USING ({key}) GROUP BY ALL
+        ) AS orphans
+        LEFT JOIN ({descriptions}) AS described ON described.{key} = orphans.{key}
+    """
+
+
+UNDISPUTED_CUSTOMERS = """
+    FROM (SELECT DISTINCT customer_id, customer_name, segment FROM sales_raw)
+    QUALIFY count(*) OVER (PARTITION BY customer_id) = 1
+"""
+CANONICAL_PRODUCTS = f"FROM ({ranked_records('sales_raw')}) WHERE record_rank = 1"
+REPAIR_ORPHAN_FACTS = f"""
+    SELECT column_name, member_id, is_placeholder, customer_name, segment, category, sub_category,
+           product_name, fact_rows, sales
+    FROM (
+        {_orphans("customer_id", "stored_customers", UNDISPUTED_CUSTOMERS)}
+        UNION ALL BY NAME {_orphans("product_id", "stored_products", CANONICAL_PRODUCTS)}
+        UNION ALL BY NAME {_orphans("geography_id", "stored_geography", "FROM stored_geography")}
+    )
+"""
+
 BEFORE = "FILTER (NOT is_added)"
 REFRESH_MONTHLY_RESTATEMENT = f"""
     WITH {REFRESHED}

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import dimensions, screening, staging
+from tallyhouse.plans.delivery import Delivery
 from tallyhouse.plans.reporting import log
+from tallyhouse.schema import CALENDAR
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.scratch import Scratch
 
 
 def type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines with ids, dates and amounts converted. Logs how many are left out."""
-    raw = Dataset(spark, data_dir).raw
-    if left_out := staging.parse_lines(raw).filter("unreadable").count():
+    delivery = Delivery.parse(Dataset(spark, data_dir).raw, CALENDAR, Scratch(spark))
+    if left_out := delivery.unreadable_lines:
         log.warning("Left out %d unreadable lines; cast_violations lists their values", left_out)
-    return staging.type_sales(raw)
+    return delivery.typed
 
 
 def cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:

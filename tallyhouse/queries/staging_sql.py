@@ -34,7 +34,7 @@ CONVERSIONS = {
 }
 
 
-def typed_lines(source: str) -> str:
+def typed_lines(source: str, last_year: int = 2024) -> str:
     """Common table expressions ``parsed`` (all lines, with flags) and ``typed`` over text lines."""
     values = ", ".join(f"{value} AS as_{name}" for name, value in CONVERSIONS.items())
     failed = " OR ".join(f"({name} IS NOT NULL AND as_{name} IS NULL)" for name in CONVERSIONS)
@@ -45,7 +45,7 @@ def typed_lines(source: str) -> str:
         parsed AS (
             SELECT *,
                    {" OR ".join(f"{name} IS NULL" for name in required)} AS missing,
-                   coalesce(year(order_date) NOT BETWEEN 2021 AND 2024, false) AS outside,
+                   coalesce(year(order_date) NOT BETWEEN 2021 AND {last_year}, false) AS outside,
                    NOT (unreadable OR missing OR outside) AS valid,
                    country || region || state || city || postal_code IS NOT NULL AS complete
             FROM (SELECT * RENAME ({renames}) FROM converted)

@@ -95,6 +95,16 @@ class Calendar:
         """Whether a date column lies in the calendar. The test reaches the file scan."""
         return F.col(column).between(self.first_day, self.last_day)
 
+    def joined_with(self, other: "Calendar") -> "Calendar":
+        """The calendar that covers the days of both. They must read delivered dates alike."""
+        if (self.shift_years, self.date_order) != (other.shift_years, other.date_order):
+            raise ValueError(
+                f"Dates are read as {self.date_order} and shifted by {self.shift_years} years here, "
+                f"not as {other.date_order} and by {other.shift_years}"
+            )
+        days = self.first_day, self.last_day, other.first_day, other.last_day
+        return Calendar(min(days), max(days), self.shift_years, self.date_order)
+
     def months(self) -> Column:
         """An array of the first days of all calendar months."""
         first, last = (F.lit(day.replace(day=1)) for day in (self.first_day, self.last_day))
@@ -108,29 +118,42 @@ CALENDAR = Calendar()
 class Partition:
     """The integer column that splits a table into folders.
 
-    With an ``expression`` the column is derived on writing and hidden from readers.
-    ``follows_key`` says that it depends on the key alone, so an update never moves a row.
+    With an ``expression`` the column is derived on writing and hidden from readers. ``day`` names
+    the date column of a table that is split by month.
     """
 
     column: str
     expression: str | None = None
-    follows_key: bool = False
+    day: str | None = None
 
     @classmethod
-    def by_hash(cls, key: str, buckets: int = 8) -> "Partition":
-        """Spread the keys evenly over a fixed number of folders."""
-        return cls("key_bucket", f"pmod(xxhash64({key}), {buckets})", follows_key=True)
+    def by_month(cls, column: str, day: str) -> "Partition":
+        return cls(column, f"year({day}) * 100 + month({day})", day)
+
+    def between(self, first: date, last: date) -> Column:
+        """Whether a row's day lies in a range, put so that other months' folders aren't opened."""
+        months = (bound.year * 100 + bound.month for bound in (first, last))
+        return F.col(self.column).between(*months) & F.col(self.day).between(first, last)
+
+
+# A stream writes each micro-batch to a partition of its own, so that a replay replaces it.
+BY_BATCH = Partition("batch_id")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: where it lives, its columns, its key and its folder layout."""
+    """A warehouse table: where it lives, its columns, its key and its folder layout.
+
+    A table with a ``fold`` is stored as the changes of each batch, and read as one row per key. The
+    fold gives the SQL aggregate of each column; those that it leaves out take their latest value.
+    """
 
     layer: str
     name: str
     types: Mapping[str, str]
     key: str | None = None
     partition: Partition | None = None
+    fold: Mapping[str, str] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -160,12 +183,18 @@ DIM_DATE = Table(
     },
     key="date_key",
 )
+# One row for the calendar that the warehouse began with, and one for each extension.
+CALENDARS = Table(
+    CURATED,
+    "calendars",
+    {"first_day": "date", "last_day": "date", "shift_years": "int", "date_order": "string"},
+)
 FACT_SALES = Table(
     CURATED,
     "fact_sales",
     {**line_types(*LINE_IDENTITY), "geography_id": "bigint", **line_types(*LINE_AMOUNTS)},
     key="row_id",
-    partition=Partition("order_quarter", "year(order_date) * 10 + quarter(order_date)"),
+    partition=Partition.by_month("order_month", "order_date"),
 )
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     # A load generates more classes than the default 100; a stream would recompile them each batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    # Listing some years of monthly folders is quicker done directly than as a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 

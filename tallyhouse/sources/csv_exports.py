@@ -8,18 +8,21 @@ Spark's CSV source can't be used as it is. Once fields may span lines it reads e
 task, and it repairs broken quoting silently. So the files are scanned as text in ordinary splits,
 counted quotes tell which lines continue a record, and ``from_csv`` splits the checked records.
 
-An export is one file, or a folder ``export=<name>`` of pieces ``piece=<number>/<any file>``. Files
-of no bytes and names starting with ``_`` or ``.`` are passed over, as everywhere in Spark.
+An export is one file, or a folder ``export=<name>`` of pieces ``piece=<number>/<any file>``. Spark
+doesn't read files of no bytes or under names starting with ``_`` or ``.``; ``unread_files`` lists
+those as refused.
 """
 
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schema import RAW_TYPES, ddl
+from tallyhouse.sources.files import walk
 from tallyhouse.sources.scratch import Scratch
 
 # Why an export is refused, the weightiest first.
@@ -30,6 +33,7 @@ FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+\z"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+SPLIT = ["path", "split_start"]
 LINES_PER_PIECE = 50_000
 PIECE_PATH = r"^(.*/export=([^/]+))/piece=(-?\d+)/[^/]+$"
 
@@ -79,13 +83,34 @@ def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
 
 def read_exports(scanned: DataFrame, scratch: Scratch, encoding: str = "UTF-8") -> Exports:
-    """Check and split the lines of ``scan_exports``. ``encoding`` is UTF-8 or ISO-8859-1."""
+    """Check and split the lines of ``scan_exports``. ``encoding`` is UTF-8 or ISO-8859-1.
+
+    The files are scanned once, and everything else is worked out from that copy: a second scan may
+    be split differently when executors have come or gone.
+    """
     if encoding.upper() != "UTF-8":
         scanned = scanned.withColumn("text", F.decode(F.col("text").cast("binary"), encoding))
-    lines = scratch.keep(_inspected(_placed_in_records(scanned)))
-    files = scratch.keep(_verdicts(lines))
+    numbered, read = scratch.keep_measured(_numbered(scanned), lines=F.count("*"))
+    lines = _inspected(_placed_in_records(numbered, scratch.keep(_splits(numbered))))
+    files, judged = scratch.keep_measured(_verdicts(lines), lines=F.expr("nvl(sum(lines), 0)"))
+    if read != judged:
+        raise RuntimeError(f"{read['lines']} lines were read, but {judged['lines']} were checked")
     sound = lines.join(files.filter("NOT accepted"), "export", "anti")
-    return Exports(_split_fields(_data_records(sound)), files.drop("export"))
+    return Exports(_split_fields(_data_records(sound)), files.drop("export", "lines"))
+
+
+def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows like ``Exports.files`` for the files that a scan passes over, if there are any.
+
+    Only Hadoop's success markers and checksums go unmentioned.
+    """
+    found = []
+    for way, size in walk(spark, folder):
+        is_hidden = any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in way)
+        if (is_hidden or not size) and way[-1] != "_SUCCESS" and not way[-1].endswith(".crc"):
+            reason = "hidden_name" if is_hidden else "empty_file"
+            found.append(dict(file_name=way[-1], accepted=False, reason=reason, landed_rows=0))
+    return spark.createDataFrame(pa.Table.from_pylist(found)) if found else None
 
 
 def _to_folder_name(name: Column) -> Column:
@@ -103,26 +128,32 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def _placed_in_records(scanned: DataFrame) -> DataFrame:
-    """Tell for each line whether it starts or ends inside quotes, and which record it is part of.
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Number the lines of each split, and count the flips in it so far.
 
     A line with an odd number of quotes flips between inside and outside. Flips are counted per
     split and carried over from one to the next, so no window is larger than a split.
-    ``long_record`` numbers the records of several lines, and is null for all others.
     """
-    split = ["path", "split_start"]
-    lines = scanned.withColumn("flip", _occurrences(F.col("text"), '"') % 2)
+    # Taken straight from the scan, this id follows the order of the file, on a retry as well.
+    position, flip = F.monotonically_increasing_id(), _occurrences(F.col("text"), '"') % 2
+    in_split = "OVER (PARTITION BY path, split_start ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    counts = f"sum(flip) {in_split} AS flips_here", f"row_number() {in_split} AS line_no"
+    lines = scanned.withColumns({"position": position, "flip": flip})
+    return lines.selectExpr(*SPLIT, "text", "flip", *counts)
+
 
+def _splits(numbered: DataFrame) -> DataFrame:
+    """Each split with its export, its number there, and the flips in the splits before it."""
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     folder, name, piece = (F.regexp_extract(path, PIECE_PATH, group) for group in (1, 2, 3))
     in_pieces = folder != ""
-    in_export = Window.partitionBy("export").orderBy(piece.try_cast("bigint"), *split)
-    splits = (
-        lines.groupBy(split)
+    in_export = Window.partitionBy("export").orderBy(piece.try_cast("bigint"), *SPLIT)
+    return (
+        numbered.groupBy(SPLIT)
         .agg(F.sum("flip").alias("flips"))
         .withColumn("export", F.when(in_pieces, folder).otherwise(path))
         .select(
-            *split,
+            *SPLIT,
             "export",
             F.when(in_pieces, _from_folder_name(name))
             .otherwise(F.substring_index(path, "/", -1))
@@ -132,12 +163,14 @@ def _placed_in_records(scanned: DataFrame) -> DataFrame:
         )
     )
 
-    # Taken straight from the scan, this id follows the order of the file, on a retry as well.
-    lines = lines.withColumn("position", F.monotonically_increasing_id()).join(splits, split)
-    in_split = "OVER (PARTITION BY path, split_start ORDER BY position ROWS UNBOUNDED PRECEDING)"
+
+def _placed_in_records(numbered: DataFrame, splits: DataFrame) -> DataFrame:
+    """Tell for each line whether it starts or ends inside quotes, and which record it is part of.
+
+    ``long_record`` numbers the records of several lines, and is null for all others.
+    """
+    lines = numbered.join(splits, SPLIT).withColumn("flips", F.expr("earlier_flips + flips_here"))
     return lines.selectExpr(
-        "*", f"earlier_flips + sum(flip) {in_split} AS flips", f"row_number() {in_split} AS line_no"
-    ).selectExpr(
         "export",
         "file_name",
         "split_no",
@@ -187,12 +220,14 @@ def _verdicts(lines: DataFrame) -> DataFrame:
                    sum(separators) != {expected} AND NOT any(opens_export))"""
         ).alias("wrong_field_count"),
         F.count_if(~F.col("ends_inside")).alias("records"),
+        F.count("*").alias("lines"),
     )
     reason = F.coalesce(*(F.when(F.bool_or(name), name) for name in REFUSAL_REASONS))
     return groups.groupBy("export", "file_name").agg(
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.sum("records") - 1).otherwise(0).alias("landed_rows"),
+        F.sum("lines").alias("lines"),
     )
 
 

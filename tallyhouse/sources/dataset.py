@@ -16,6 +16,7 @@ from tallyhouse.schema import (
 
 TABLE_TYPES = {
     "sales_raw": RAW_TYPES,
+    "sales_clean": RAW_TYPES,
     "sales_snapshots": {"snapshot_no": "int", **RAW_TYPES},
     "export_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     "stored_customers": DIM_CUSTOMER.types,

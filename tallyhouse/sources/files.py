@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[list[str], int]]:
+    """Each file under a folder: the names on the way down to it, and its size."""
+    system, hadoop_path = _locate(spark, folder)
+
+    def below(path, names: list[str]) -> Iterator[tuple[list[str], int]]:
+        for status in system.listStatus(path):
+            way = [*names, status.getPath().getName()]
+            if status.isDirectory():
+                yield from below(status.getPath(), way)
+            else:
+                yield way, status.getLen()
+
+    return below(hadoop_path, [])
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are missing."""
     system, hadoop_path = _locate(spark, folder)

@@ -4,8 +4,9 @@ import re
 import tempfile
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
@@ -49,6 +50,12 @@ class Scratch:
         self._removers[kept] = remove
         return kept
 
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``keep`` rows, and take some aggregates of them in the same pass."""
+        observation = Observation()
+        named = (measure.alias(name) for name, measure in measures.items())
+        return self.keep(rows.observe(observation, *named)), observation.get
+
     def discard(self, *kept: DataFrame) -> None:
         """Free results of ``keep`` that nothing will read again."""
         for rows in kept:

@@ -1,6 +1,7 @@
 """A warehouse: Parquet tables under one root folder, registered in Spark's catalog."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql_text import SqlOperator
 from tallyhouse.schema import (
     CALENDAR,
+    CALENDARS,
     CURATED,
     SEMANTIC,
     STAGING,
@@ -35,6 +37,9 @@ class Warehouse:
     external and are registered on first use, so the folders alone are enough to reopen a warehouse
     in a session without a metastore.
 
+    The first load stores the ``calendar``, so it needn't be given again. Giving a longer one has
+    the next load extend the date dimension; one that reads dates differently raises ``ValueError``.
+
     One job writes at a time. Others open the warehouse ``read_only``, so that they don't take that
     job's merge for an abandoned one.
     """
@@ -44,18 +49,21 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         prefix: str = "",
-        calendar: Calendar = CALENDAR,
+        calendar: Calendar | None = None,
         read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.prefix = prefix
-        self.calendar = calendar
         self.read_only = read_only
         self._opened: set[str] = set()
         self._attached: set[str] = set()
         for layer in (STAGING, CURATED, SEMANTIC):
             self._create_layer(layer)
+        self.stored_calendar = self._read_calendar()
+        self.calendar = calendar or self.stored_calendar or CALENDAR
+        if self.stored_calendar:
+            self.calendar = self.stored_calendar.joined_with(self.calendar)
 
     @classmethod
     def scratch(cls, spark: SparkSession, calendar: Calendar = CALENDAR) -> "Warehouse":
@@ -70,7 +78,7 @@ class Warehouse:
         """Register a table, finish any merge into it that was cut short, and return its name."""
         name = self.name_in(table.layer, table.name)
         if name not in self._opened:
-            self._register(table, name)
+            self._register(table)
             if not self.read_only:
                 self._finish_merges(table)
             self._opened.add(name)
@@ -84,13 +92,18 @@ class Warehouse:
         self._opened.add(name)
         self._attached.add(name)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. One that was never written is empty."""
-        return self.spark.table(self.open(table)).select(table.columns)
+    def read(self, table: Table, days: tuple[date, date] | None = None) -> DataFrame:
+        """A table's rows. One that was never written is empty.
+
+        Of a table that is split by month, a range of ``days`` reads only the months it touches.
+        """
+        rows = self.spark.table(self.open(table))
+        return (rows.filter(table.partition.between(*days)) if days else rows).select(table.columns)
 
-    def star(self) -> Star:
-        """The facts with their customers, products and places."""
-        return Star(*map(self.read, STAR_TABLES))
+    def star(self, days: tuple[date, date] | None = None) -> Star:
+        """The facts, or those ordered in a range of days, with all customers, products and places."""
+        *dimensions, facts = STAR_TABLES
+        return Star(*map(self.read, dimensions), self.read(facts, days))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. As in all writes, columns go by name, and surplus ones are ignored."""
@@ -112,31 +125,36 @@ class Warehouse:
         self._open_to_write(table)
         self._insert(table, _laid_out(table, rows), "OVERWRITE", partitions="dynamic")
 
+    def file_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows beside those of the others. A replay replaces them."""
+        self.replace_partitions(table, rows.withColumn(table.partition.column, F.lit(batch_id)))
+
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Replace the rows with the keys of ``rows`` and insert the rest.
 
-        Only the partitions that change are rewritten. Their new content is first written aside in
-        full, so a stop at any moment loses nothing: the table's next use finishes the job.
+        Only the partitions that change are rewritten.
         """
         name = self._open_to_write(table)
         with Scratch(self.spark) as scratch:
             content = _merged(table, self.spark.table(name), scratch.keep(_laid_out(table, rows)))
-            if content is None:
-                return
-            folder, remove = files.make_folder(self.spark, self._merge_folder(table), "merge")
-            content.write.mode("append").parquet(folder)
+            if content is not None:
+                self._rewrite(table, content)
 
-        # Until the merge is applied the table counts as unopened, also if applying it fails.
-        self._opened.remove(name)
-        files.touch(self.spark, f"{folder}/{PREPARED}")
-        self._apply_merge(table, folder)
-        self._opened.add(name)
-        remove()
+    def compact(self, table: Table) -> None:
+        """Fold the batches of a table into one, but for the newest, which may yet be replayed."""
+        self._open_to_write(table)
+        changes, column = self.spark.table(self._stored_name(table)), table.partition.column
+        (newest,) = changes.agg(F.max(column)).first()
+        if newest is not None:
+            older = _folded(changes.filter(F.col(column) < newest), table)
+            older = _laid_out(table, older.withColumn(column, F.lit(newest - 1)))
+            self._rewrite(table, older.unionByName(changes.filter(F.col(column) == newest)))
 
     def publish(self, layer: str, view: str, query: str) -> str:
-        """Create or replace a view, and return its name."""
+        """Create or replace a view, and return its name. A reader only creates a missing one."""
         name = self.name_in(layer, view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        create = "CREATE VIEW IF NOT EXISTS" if self.read_only else "CREATE OR REPLACE VIEW"
+        self.spark.sql(f"{create} {name} AS {query}")
         return name
 
     def view(self, view: str, layer: str = SEMANTIC) -> DataFrame:
@@ -159,8 +177,20 @@ class Warehouse:
                 "give this warehouse a prefix of its own"
             )
 
-    def _register(self, table: Table, name: str) -> None:
-        folder = f"{self.root}/{table.layer}/{table.name}"
+    def _read_calendar(self) -> Calendar | None:
+        if not files.names_in(self.spark, self._folder(CALENDARS)):
+            return None
+        widest = self.read(CALENDARS).orderBy("first_day", F.desc("last_day")).first()
+        return Calendar(*widest) if widest else None
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def _stored_name(self, table: Table) -> str:
+        return self.name_in(table.layer, table.name + ("" if table.fold is None else "_changes"))
+
+    def _register(self, table: Table) -> None:
+        name, folder = self._stored_name(table), self._folder(table)
         files.ensure_folder(self.spark, folder)
         layout = f"PARTITIONED BY ({table.partition.column})" if table.partition else ""
         self.spark.sql(
@@ -170,15 +200,34 @@ class Warehouse:
         if table.partition and files.names_in(self.spark, folder):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
+        if table.fold is not None:
+            self.publish(table.layer, table.name, _folded.sql(name, table))
 
     def _insert(self, table: Table, rows: DataFrame, how: str, partitions: str = "static") -> None:
-        name = self.name_in(table.layer, table.name)
+        name = self._stored_name(table)
         if table.partition and table.partition.expression:
             # Rebalancing merges small partitions into few tasks and splits large ones over many.
             rows = rows.hint("rebalance", table.partition.column)
         _insert_statement(rows, name, how, partitions)
         self.spark.catalog.refreshTable(name)
 
+    def _rewrite(self, table: Table, content: DataFrame) -> None:
+        """Put content that is computed from a table back into it.
+
+        It is first written aside in full, so a stop at any moment loses nothing: the table's next
+        use finishes the job.
+        """
+        name = self.name_in(table.layer, table.name)
+        folder, remove = files.make_folder(self.spark, self._merge_folder(table), "merge")
+        content.write.mode("append").parquet(folder)
+
+        # Until the merge is applied the table counts as unopened, also if applying it fails.
+        self._opened.remove(name)
+        files.touch(self.spark, f"{folder}/{PREPARED}")
+        self._apply_merge(table, folder)
+        self._opened.add(name)
+        remove()
+
     def _merge_folder(self, table: Table) -> str:
         return f"{self.root}/merges/{table.name}"
 
@@ -193,8 +242,10 @@ class Warehouse:
         types, column = _stored_types(table), table.partition.column
         content = self.spark.read.schema(ddl(types | {"superseded": "boolean"})).parquet(folder)
         current = content.filter("superseded IS NULL").drop("superseded")
-        self._insert(table, current, "OVERWRITE", partitions="dynamic")
-        if not table.partition.follows_key:
+        if table.fold is not None:
+            self._insert(table, current, "OVERWRITE")
+        else:
+            self._insert(table, current, "OVERWRITE", partitions="dynamic")
             remaining = content.groupBy(column).agg(F.expr("count_if(superseded IS NULL)"))
             for value, rows in remaining.collect():
                 if rows == 0:
@@ -225,15 +276,22 @@ def _insert_statement(rows: str, table: str, how: str, partitions: str) -> str:
     """
 
 
+@SqlOperator
+def _folded(changes: str, table: Table) -> str:
+    """One row for each key of a table's changes."""
+    latest = {name: f"max_by({name}, {table.partition.column})" for name in table.columns}
+    aggregates = latest | dict(table.fold) | {table.key: table.key}
+    columns = (f"cast({aggregates[name]} AS {kind}) AS {name}" for name, kind in table.types.items())
+    return f"SELECT {', '.join(columns)} FROM {changes} GROUP BY {table.key}"
+
+
 def _merged(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame | None:
     """All rows of the partitions that some changes touch, or None if there are no changes.
 
     Old versions stay in, flagged ``superseded``, to show which partitions lose their last row.
     """
     column = table.partition.column
-    touched = changes.select(column)
-    if not table.partition.follows_key:
-        touched = touched.union(stored.join(changes, table.key, "semi").select(column))
+    touched = changes.select(column).union(stored.join(changes, table.key, "semi").select(column))
     partitions = [value for (value,) in touched.distinct().collect()]
     if not partitions:
         return None

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.quality import LINE_CLASSES, snapshot_quality
 from tallyhouse.operators.staging import type_sales
-from tallyhouse.plans.tables import BY_BATCH
-from tallyhouse.schema import FACT_SALES, MONEY, SEMANTIC, STAGING, TOTAL, Partition, Table
+from tallyhouse.schema import BY_BATCH, FACT_SALES, MONEY, SEMANTIC, STAGING, TOTAL, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
@@ -30,7 +29,8 @@ REPEATED_IDS = Table(
         "max_sales": MONEY,
     },
     key="row_id",
-    partition=Partition.by_hash("row_id"),
+    partition=BY_BATCH,
+    fold={},
 )
 
 
@@ -46,7 +46,7 @@ def monitor_quality(
 
     def count(lines: DataFrame, batch_id: int) -> None:
         counts = snapshot_quality(lines, warehouse.read(FACT_SALES), warehouse.calendar)
-        warehouse.replace_partitions(BATCH_QUALITY, counts.withColumn("batch_id", F.lit(batch_id)))
+        warehouse.file_batch(BATCH_QUALITY, counts, batch_id)
         batches = warehouse.read(BATCH_QUALITY).groupBy("snapshot_no")
         totals = batches.agg(*(F.sum(name).alias(name) for name in QUALITY_FIGURES))
         warehouse.replace(SNAPSHOT_QUALITY, totals)
@@ -72,6 +72,6 @@ def track_repeated_ids(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        warehouse.merge(REPEATED_IDS, changed)
+        warehouse.file_batch(REPEATED_IDS, changed, batch_id)
 
     return start(seen.filter("row_count > 1"), warehouse, "repeated_ids", upsert, every)

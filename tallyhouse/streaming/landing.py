@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.tables import FILE_LOG, LANDING
+from tallyhouse.plans.tables import FILE_LOG, LANDING, NOT_STREAMED
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_exports import read_exports, scan_exports
+from tallyhouse.sources.csv_exports import read_exports, scan_exports, unread_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
@@ -17,19 +17,21 @@ def watch_exports(
 ) -> StreamingQuery:
     """Add each arriving export to the landing table once, or log why it was refused.
 
-    Exports must appear whole: write them elsewhere and move them in.
+    Exports must appear whole: write them elsewhere and move them in. Files that Spark doesn't
+    read are logged as the stream starts and after each batch.
     """
 
     def land(scanned: DataFrame, batch_id: int) -> None:
-        batch = {"batch_id": F.lit(batch_id)}
         with Scratch(warehouse.spark) as scratch:
             exports = read_exports(scanned, scratch, encoding)
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.replace_partitions(LANDING, exports.records.withColumns(batch)),
-                lambda: warehouse.replace_partitions(FILE_LOG, exports.files.withColumns(batch)),
+                lambda: warehouse.file_batch(LANDING, exports.records, batch_id),
+                lambda: warehouse.file_batch(FILE_LOG, exports.files, batch_id),
             )
+        _log_unread(warehouse, folder)
 
+    _log_unread(warehouse, folder)
     # A file that is moved in keeps its age, and Spark would pass over any that is a week behind.
     arriving = scan_exports(warehouse.spark.readStream.option("maxFileAge", "36500d"), folder)
     return start(arriving, warehouse, "landing", land, every)
@@ -44,3 +46,9 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
     )
     logged = warehouse.read(FILE_LOG).select("file_name", "accepted")
     return logged.join(landed, "file_name", "left").fillna(0)
+
+
+def _log_unread(warehouse: Warehouse, folder: str) -> None:
+    if (unread := unread_files(warehouse.spark, folder)) is not None:
+        unlogged = unread.exceptAll(warehouse.read(FILE_LOG))
+        warehouse.append(FILE_LOG, unlogged.withColumn("batch_id", F.lit(NOT_STREAMED)))

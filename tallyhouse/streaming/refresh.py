@@ -3,78 +3,22 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators import screening
 from tallyhouse.operators.dimensions import flatten
-from tallyhouse.operators.succession import BY_SNAPSHOT, screen_in_order
-from tallyhouse.plans.refresh import append_members, plan_additions, within_reach
-from tallyhouse.plans.tables import BY_BATCH, QUARANTINE
-from tallyhouse.schema import CONVERTED, FACT_SALES, LINE_TYPES, STAGING, Table, ddl
-from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.plans.backlog import fact_origins, refresh_from_snapshots
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
-# Every streamed line with its verdict, and the batches whose lines are all in that table.
-SCREENED_LINES = Table(
-    STAGING,
-    "screened_lines",
-    {
-        "batch_id": "int",
-        "snapshot_no": "int",
-        **LINE_TYPES,
-        "text": f"struct<{ddl(dict.fromkeys(CONVERTED, 'string'))}>",
-        "stored": "boolean",
-        "reason": "string",
-    },
-    partition=BY_BATCH,
-)
-SCREENED_BATCHES = Table(STAGING, "screened_batches", {"batch_id": "int"})
-SNAPSHOT_QUARANTINE = Table(
-    STAGING, "snapshot_quarantine", {"snapshot_no": "int", **QUARANTINE.types}, partition=BY_BATCH
-)
-
 
 def load_snapshots(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Load a stream in which snapshots arrive whole and in order, any number to a micro-batch."""
-    return start(snapshots, warehouse, "refresh", partial(load_batch, warehouse), every)
-
-
-def load_batch(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> None:
-    """Load some snapshots at once, with the outcome of loading them one after the other.
-
-    The verdicts are written down before the warehouse changes. A replay goes by them, because lines
-    checked against a half-loaded batch would see members from their own future.
-    """
-    stored, this_batch = warehouse.star(), F.col("batch_id") == batch_id
-    replayed = not warehouse.read(SCREENED_BATCHES).filter(this_batch).isEmpty()
-    with Scratch(warehouse.spark) as scratch:
-        relevant = within_reach(stored, snapshots, scratch)
-        if not replayed:
-            screened = screen_in_order(snapshots, warehouse.calendar, relevant, scratch)
-            screened = screened.withColumn("batch_id", F.lit(batch_id))
-            warehouse.replace_partitions(SCREENED_LINES, screened)
-            warehouse.append_row(SCREENED_BATCHES, {"batch_id": batch_id})
-
-        screened = warehouse.read(SCREENED_LINES).filter(this_batch)
-        rejected = screening.quarantined(screened, "batch_id", "snapshot_no")
-        added = plan_additions(screening.passed(screened), stored, scratch, BY_SNAPSHOT)
-        concurrently(
-            warehouse.spark,
-            lambda: append_members(warehouse, added),
-            lambda: warehouse.replace_partitions(SNAPSHOT_QUARANTINE, rejected),
-        )
-        facts = added.facts.join(relevant.facts, "row_id", "anti") if replayed else added.facts
-        warehouse.append(FACT_SALES, facts)
+    return start(snapshots, warehouse, "refresh", partial(refresh_from_snapshots, warehouse), every)
 
 
 def streamed_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that the stream has added, with their members and the snapshot that added each."""
-    origins = screening.passed(warehouse.read(SCREENED_LINES)).filter(screening.is_new_fact())
     star = warehouse.star()
-    facts = star.facts.join(origins.select("row_id", "snapshot_no"), "row_id")
-    return flatten(star._replace(facts=facts))
+    return flatten(star._replace(facts=star.facts.join(fact_origins(warehouse), "row_id")))

@@ -3,6 +3,9 @@
 Sums simply add up from batch to batch. For distinct counts the stream remembers each member seen
 under a key, and a batch adds those that it sees first. There is no watermark, so nothing is dropped
 or forgotten.
+
+A batch writes only what it adds, and reads no earlier totals. The tables fold those gains into one
+row per key; ``Warehouse.compact`` keeps that quick.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +19,7 @@ from tallyhouse.functions.measures import COUNTED, ratio
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.members import as_members
 from tallyhouse.operators.series import with_month
-from tallyhouse.schema import DIM_CUSTOMER, SEMANTIC, TOTAL, Partition, Table
+from tallyhouse.schema import BY_BATCH, DIM_CUSTOMER, SEMANTIC, TOTAL, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import start
 
@@ -38,21 +41,29 @@ RUNNING_TYPES = {
     "profit_margin": "double",
     "first_order_date": "date",
     "last_order_date": "date",
-    "batch_id": "bigint",
+}
+RATIOS = {"avg_discount": ("discount_sum", "line_count"), "profit_margin": ("profit", "sales")}
+FOLD = {
+    **{name: f"sum({name})" for name in [*SUMMED, *COUNTED]},
+    **{name: ratio(f"sum({part})", f"sum({whole})") for name, (part, whole) in RATIOS.items()},
+    "first_order_date": "min(first_order_date)",
+    "last_order_date": "max(last_order_date)",
 }
 MONTHLY_TOTALS = Table(
     SEMANTIC,
     "running_monthly_sales",
     {MONTH: "date", **RUNNING_TYPES, **dict.fromkeys(COUNTED, "bigint")},
     key=MONTH,
-    partition=Partition("year", f"year({MONTH})", follows_key=True),
+    partition=BY_BATCH,
+    fold=FOLD,
 )
 CUSTOMER_TOTALS = Table(
     SEMANTIC,
     "running_customer_sales",
     {**DIM_CUSTOMER.types, "is_stored": "boolean", **RUNNING_TYPES, "orders": "bigint"},
     key="customer_id",
-    partition=Partition.by_hash("customer_id"),
+    partition=BY_BATCH,
+    fold=FOLD,
 )
 
 
@@ -94,10 +105,9 @@ def _track(
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            F.lit(batch_id).alias("batch_id"),
         )
-        totals = _add(gains, warehouse.read(table), table.key, [*SUMMED, *kinds])
-        warehouse.merge(table, enrich(totals))
+        ratios = {name: F.expr(ratio(*terms)) for name, terms in RATIOS.items()}
+        warehouse.file_batch(table, enrich(gains.withColumns(ratios)), batch_id)
 
     amounts = [f"{amount} AS {name}" for name, amount in SUMMED.items()]
     lines = facts.selectExpr(table.key, "order_date", *amounts)
@@ -119,18 +129,3 @@ def _new_members(facts: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
         .filter("is_new")
         .select(key, "kind")
     )
-
-
-def _add(gains: DataFrame, written: DataFrame, key: str, additive: Sequence[str]) -> DataFrame:
-    """Written rows with a batch's gains added, but for those that have had this batch already."""
-    old = written.select(key, F.struct(*written.columns).alias("old"))
-    totals = {name: f"{name} + coalesce(old.{name}, 0)" for name in additive}
-    totals["first_order_date"] = "least(first_order_date, old.first_order_date)"
-    totals["last_order_date"] = "greatest(last_order_date, old.last_order_date)"
-    return (
-        gains.join(old, key, "left")
-        .filter("NOT old.batch_id <=> batch_id")
-        .withColumns({name: F.expr(total) for name, total in totals.items()})
-        .withColumn("avg_discount", F.expr(ratio("discount_sum", "line_count")))
-        .withColumn("profit_margin", F.expr(ratio("profit", "sales")))
-    )

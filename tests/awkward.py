@@ -31,6 +31,7 @@ def make_tables(seed):
             {"geography_id": 2 * n, **place} for n, place in enumerate(places + places[:3])
         ],
         "stored_facts": [_fact(draw, row_id) for row_id in draw.sample(range(900), 300)],
+        "sales_clean": _clean_lines(draw),
     }
 
 
@@ -101,6 +102,16 @@ def _line(draw, ids, customers, dirt):
     return fields
 
 
+def _clean_lines(draw):
+    """Lines that a strict load accepts, two of them only because their place is incomplete."""
+    lines = [
+        _line(draw, ids=1, customers=60, dirt=0) | {"row_id": str(row_id), "order_date": "2/3/2016"}
+        for row_id in range(0, 900, 9)
+    ]
+    unplaced = {"state": None, "customer_id": "C99", "product_id": "P99"}
+    return [*lines, lines[0] | unplaced, lines[0] | unplaced | {"sales": None, "city": "far"}]
+
+
 def _snapshots(draw):
     """Small snapshots with a repeat or a conflict that the snapshot before may well excuse."""
     lines, fresh = [], []

@@ -40,6 +40,7 @@ def read_line(raw):
         "unreadable": any(line[name] is None and raw[name] is not None for name in CONVERTED),
         "missing": any(line[name] is None for name in REQUIRED),
         "outside": day is not None and not CALENDAR.first_day <= day <= CALENDAR.last_day,
+        "raw": raw,
         "place": tuple(line[part] for part in PLACE),
     }
 
@@ -77,11 +78,19 @@ class Ledger:
         }
         return next((reason for reason, applies in found.items() if applies), None)
 
-    def passing(self, lines):
-        faults = ("unreadable", "missing", "outside")
+    def reasons(self, lines):
+        """Why each line is quarantined, or None."""
+        faults = {"unreadable": "unreadable", "missing": "missing_value", "outside": "outside_calendar"}
         valid = [line for line in lines if not any(line[fault] for fault in faults)]
-        barred = {"row_id": self._repeats(valid), "customer_id": self._conflicts(valid)}
-        return [line for line in valid if not any(line[key] in barred[key] for key in barred)]
+        repeats, conflicts = self._repeats(valid), self._conflicts(valid)
+        for line in lines:
+            found = {reason: line[fault] for fault, reason in faults.items()}
+            found["repeated_row_id"] = line["row_id"] in repeats
+            found["customer_conflict"] = line["customer_id"] in conflicts
+            yield next((reason for reason, applies in found.items() if applies), None)
+
+    def passing(self, lines):
+        return [line for line, reason in zip(lines, self.reasons(lines)) if reason is None]
 
     def load(self, lines):
         def record(line):

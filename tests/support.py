@@ -1,10 +1,12 @@
 """Building small inputs, comparing results and interrupting jobs."""
 
+import csv
 import math
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -123,6 +125,7 @@ def assert_same_rows(result, expected):
     found = table.to_pylist()
     assert len(found) == len(expected)
     for row, wanted in zip(in_order(found), in_order(expected)):
+        assert row.keys() == wanted.keys()
         for name, value in row.items():
             if name in exact or None in (value, wanted[name]):
                 assert value == wanted[name], (name, row, wanted)
@@ -166,7 +169,21 @@ def stop_at(table, write=1, after=False):
 
 def reopened(warehouse):
     """The same folders as a new session would find them, with nothing in the catalog."""
-    return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid4().hex}_", warehouse.calendar)
+    return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid4().hex}_")
+
+
+def files_of(warehouse, table):
+    """The data files of a table."""
+    folder = Path(warehouse.root.removeprefix("file:"), table.layer, table.name)
+    return set(folder.rglob("*.parquet"))
+
+
+def export_folder(folder, *lines, encoding="utf-8"):
+    """A new folder with one CSV export of some lines."""
+    folder.mkdir()
+    with open(folder / "orders.csv", "w", encoding=encoding, newline="") as export:
+        csv.writer(export).writerows([RAW_TYPES, *map(dict.values, lines)])
+    return str(folder)
 
 
 def contents(warehouse):

@@ -3,29 +3,26 @@
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.schema import LINE_TYPES
-from tests.awkward import csv_record
-from tests.support import line
+from tests.support import export_folder, line
 
 
 def test_build_refresh_and_query(spark, tmp_path, capsys):
-    def export(name, *lines):
-        (tmp_path / name).mkdir()
-        records = map(csv_record, [LINE_TYPES, *map(dict.values, lines)])
-        (tmp_path / name / "orders.csv").write_text("\n".join(records))
-        return str(tmp_path / name)
-
     def run(*arguments):
         main(["--warehouse", str(tmp_path / "shop"), "--prefix", "cli_", *arguments])
         return capsys.readouterr().out
 
-    first = export("first", line(1), line(2, sales="32"))
-    assert "|2022-03-01    |42.0000|" in run("build", first) == run("build", first)
+    first = export_folder(tmp_path / "first", line(1), line(2, sales="32"))
+    built = run("--shift-years", "8", "build", first)
+    assert "|2023-03-01    |42.0000|" in built == run("build", first)
 
-    run("land", export("second", line(2), line(3, sales="58"), line(4, sales="n/a")))
+    later = line(3, sales="58", order_date="1/1/2017")
+    second = export_folder(tmp_path / "second", line(2), later, line(4, sales="n/a"))
     with pytest.raises(SystemExit, match="refused"):
-        run("refresh", "--strict")
+        run("refresh", "--strict", second)
+    run("extend", "2025-12-31")
     run("refresh")
+    run("compact")
     assert "|100.0000|" in run("sql", "SELECT sales FROM cli_sem.v_customer_sales")
     assert "|unreadable|" in run("sql", "SELECT reason FROM cli_stg.quarantine")
+    assert "|unreadable|open  |1    |" in run("backlog")
     assert "new_rows_not_loaded_count | 0" in run("audit")

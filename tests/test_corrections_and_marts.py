@@ -1,7 +1,6 @@
 """Merging corrections, and the tables that are derived from the facts."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -9,17 +8,12 @@ from tallyhouse.plans import corrections, marts
 from tallyhouse.plans.reporting import ReconciliationError
 from tallyhouse.schema import DIM_CUSTOMER, FACT_SALES
 from tallyhouse.sources.dataset import Dataset
-from tests.support import delivery, facts, frame, line, reopened, rows_of, stop_at
-
-
-def files_of(warehouse, table):
-    folder = Path(warehouse.root.removeprefix("file:"), table.layer, table.name)
-    return set(folder.rglob("*.parquet"))
+from tests.support import delivery, facts, files_of, frame, line, reopened, rows_of, stop_at
 
 
 def test_a_stopped_merge_of_corrections_is_completed_and_then_left_alone(spark, warehouse):
-    warehouse.append(FACT_SALES, facts(spark, {"order_date": date(2021, 1, 1)}, {}))
-    untouched = {path for path in files_of(warehouse, FACT_SALES) if "=20211" in str(path)}
+    warehouse.append(FACT_SALES, facts(spark, {"order_date": date(2022, 2, 1)}, {}))
+    untouched = {path for path in files_of(warehouse, FACT_SALES) if "=202202" in str(path)}
     older = line(1, sales="11", snapshot_no=1)
     snapshots = delivery(
         spark,
@@ -68,8 +62,8 @@ def test_only_months_that_gain_facts_are_restated(spark, warehouse):
     ]
     assert len(written & files_of(warehouse, marts.MONTHLY_KPIS)) == 1
 
-    once = rows_of(warehouse.read(marts.MONTHLY_KPIS))
-    marts.restate_months(warehouse, stored, added)
+    shown, once = rows_of(restated), rows_of(warehouse.read(marts.MONTHLY_KPIS))
+    assert rows_of(marts.restate_months(warehouse, stored, added)) == shown
     assert rows_of(warehouse.read(marts.MONTHLY_KPIS)) == once
 
 

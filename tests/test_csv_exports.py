@@ -2,11 +2,13 @@
 
 import gzip
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.plans.landing import land_exports, report_landing
 from tallyhouse.schema import LINE_TYPES
+from tallyhouse.sources import csv_exports
 from tallyhouse.sources.csv_exports import (
     BYTE_ORDER_MARK,
     read_exports,
@@ -89,6 +91,30 @@ def test_broken_files_are_refused_whole(spark, inbox):
     assert exports.records.count() == 5
 
 
+def test_the_files_are_scanned_once(spark, inbox, capsys):
+    keep = Scratch.keep
+
+    def explained(scratch, rows):
+        rows.explain()
+        return keep(scratch, rows)
+
+    (inbox / "a.csv").write_text(HEADER + RECORD)
+    with patch.object(Scratch, "keep", explained):
+        read(spark, inbox).records.explain()
+    assert capsys.readouterr().out.count("FileScan text") == 1
+
+
+def test_lines_that_go_missing_are_noticed(spark, inbox):
+    splits = csv_exports._splits
+    (inbox / "a.csv").write_text(HEADER + RECORD * 40)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}),
+        patch.object(csv_exports, "_splits", lambda lines: splits(lines).filter("split_no != 2")),
+        pytest.raises(RuntimeError, match="41 lines were read"),
+    ):
+        read(spark, inbox)
+
+
 def test_encodings_and_compression(spark, inbox):
     text = HEADER + csv_record(line(city="Åby").values()) + "\n"
     (inbox / "a.csv.gz").write_bytes(gzip.compress(text.encode("latin-1")))
@@ -99,11 +125,18 @@ def test_encodings_and_compression(spark, inbox):
 def test_landing_again_replaces_the_table_and_reports_on_it(warehouse, inbox):
     (inbox / "good.csv").write_text(HEADER + RECORD * 25)
     (inbox / "bad.csv").write_text(HEADER + "1,2\n")
+    (inbox / "_june.csv").write_text(HEADER + RECORD)
+    (inbox / "empty.csv").touch()
+    (inbox / "_SUCCESS").touch()
     land_exports(warehouse, str(inbox))
     assert land_exports(warehouse, str(inbox)).count() == 25
 
     report = report_landing(warehouse)
-    assert rows_of(report.refused_files) == [("bad.csv", "wrong_field_count")]
+    assert rows_of(report.refused_files) == [
+        ("_june.csv", "hidden_name"),
+        ("bad.csv", "wrong_field_count"),
+        ("empty.csv", "empty_file"),
+    ]
     assert (report.profile["raw_rows"], report.profile["total_sales"]) == (25, 250)
     assert set(report.measure_types.values()) == {"decimal(18,4)"}
     assert len(report.preview) == 20

@@ -74,7 +74,8 @@ def test_surplus_rows_and_repeated_ids_are_counted_differently(spark):
 
 def test_every_constraint_of_the_star_is_checked(spark):
     sound = star_of(spark, line(1), line(2, customer_id="C2"))
-    integrity.enforce_constraints(sound)
+    dates = dimensions.dim_date(spark)
+    integrity.enforce_constraints(sound, dates)
 
     broken = Star(
         sound.customers.union(sound.customers.withColumn("customer_id", F.lit(None))),
@@ -87,7 +88,7 @@ def test_every_constraint_of_the_star_is_checked(spark):
             {"product_id": "P9", "order_date": date(2025, 1, 1), "sales": None},
         ),
     )
-    assert values_of(integrity.constraint_violations(broken), "rule") == [
+    assert values_of(integrity.constraint_violations(broken, dates), "rule") == [
         "missing sales",
         "null key customer_id",
         "repeated place",
@@ -99,14 +100,14 @@ def test_every_constraint_of_the_star_is_checked(spark):
         "unknown product_id",
     ]
     with pytest.raises(integrity.ConstraintError, match="unknown order_date"):
-        integrity.enforce_constraints(broken)
+        integrity.enforce_constraints(broken, dates)
 
 
 def test_additions_may_point_to_stored_members_but_not_repeat_stored_keys(spark):
-    stored = star_of(spark, line(1))
+    stored, dates = star_of(spark, line(1)), dimensions.dim_date(spark)
     no_members = (rows.limit(0) for _, rows in stored.dimensions())
-    integrity.enforce_constraints(Star(*no_members, facts(spark, {"row_id": 2})), stored=stored)
+    integrity.enforce_constraints(Star(*no_members, facts(spark, {"row_id": 2})), dates, stored)
     keys = ["customer_id", "geography_id", "place", "product_id", "row_id"]
-    assert values_of(integrity.constraint_violations(stored, stored=stored), "rule") == [
+    assert values_of(integrity.constraint_violations(stored, dates, stored), "rule") == [
         f"repeated {key}" for key in keys
     ]

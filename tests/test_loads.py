@@ -83,9 +83,10 @@ def test_a_strict_load_takes_all_or_nothing(spark, warehouse, load, row_ids):
     assert contents(warehouse) == before
 
     # Lines without a complete place give no fact, so the rules on facts don't concern them.
-    harmless = [line(2, state=None), line(3, state=None, sales=None)]
+    harmless = [line(2, state=None), newcomer(3, state=None, sales=None)]
     assert not any(load(warehouse, delivery(spark, newcomer(2), *harmless)).values())
     assert values_of(warehouse.read(FACT_SALES), "row_id") == row_ids
+    assert values_of(warehouse.star().customers, "customer_id") == ["C1", "C2", "C3"]
 
 
 def test_a_refresh_changes_and_renumbers_nothing(spark, warehouse):

@@ -1,17 +1,20 @@
 """Warehouse tables and scratch space."""
 
+import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.schema import CURATED, DIM_CUSTOMER, Partition, Table
+from tallyhouse.schema import BY_BATCH, CURATED, DIM_CUSTOMER, FACT_SALES, SEMANTIC, Partition, Table
 from tallyhouse.sources.scratch import Scratch, shared_folder
-from tests.support import reopened, rows_of, stop_at
+from tests.support import facts, files_of, reopened, rows_of, stop_at
 
 BY_TENS = Partition("tens", "price / 10")
 PRICES = Table(CURATED, "prices", {"id": "int", "price": "int"}, key="id", partition=BY_TENS)
+LATEST_PRICES = Table(CURATED, "latest", PRICES.types, key="id", partition=BY_BATCH, fold={})
 
 
 def prices(spark, *rows):
@@ -56,6 +59,41 @@ def test_a_reader_neither_writes_nor_finishes_a_merge(spark, warehouse):
     assert rows_of(reopened(warehouse).read(PRICES)) == [(1, 12)]
 
 
+def test_a_batch_leaves_old_files_in_place_and_compaction_changes_no_row(spark, warehouse):
+    def totals():
+        return rows_of(warehouse.read(LATEST_PRICES).selectExpr("count(*)", "sum(price)"))
+
+    warehouse.file_batch(LATEST_PRICES, spark.range(100_000).selectExpr("id", "1 AS price"), 0)
+    old_files = files_of(warehouse, LATEST_PRICES)
+    for batch in (1, 2):
+        changes = spark.range(30 * batch, 30 * batch + 30).selectExpr("id", f"{batch + 1} AS price")
+        warehouse.file_batch(LATEST_PRICES, changes, batch)
+    assert old_files < files_of(warehouse, LATEST_PRICES) and totals() == [(100_000, 100_090)]
+
+    with stop_at(LATEST_PRICES):
+        warehouse.compact(LATEST_PRICES)
+    warehouse.file_batch(LATEST_PRICES, changes, 2)
+    assert totals() == [(100_000, 100_090)]
+    folders = {path.parent.name for path in files_of(warehouse, LATEST_PRICES)}
+    assert folders == {"batch_id=1", "batch_id=2"}
+
+
+def test_a_range_of_days_opens_only_its_months(spark, warehouse, capsys):
+    days = [date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 21), date(2022, 4, 1)]
+    warehouse.append(FACT_SALES, facts(spark, *({"order_date": day} for day in days)))
+    march = warehouse.star((date(2022, 3, 1), date(2022, 3, 20))).facts
+    march.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202203.*<= 202203", capsys.readouterr().out)
+    assert rows_of(march, "order_date") == [(date(2022, 3, 1),)]
+
+
+def test_a_reader_replaces_no_view(spark, warehouse):
+    warehouse.publish(SEMANTIC, "answer", "SELECT 1 AS value")
+    reader = Warehouse(spark, warehouse.root, warehouse.prefix, read_only=True)
+    reader.publish(SEMANTIC, "answer", "SELECT 2 AS value")
+    assert rows_of(reader.view("answer")) == [(1,)]
+
+
 def test_files_that_a_killed_write_left_behind_never_reach_the_table(spark, warehouse):
     # What Hadoop leaves when an application dies after a task has finished but before the job has.
     leftovers = f"{warehouse.root}/dw/prices/_temporary/0/task_1_0001_m_000000/tens=1"
@@ -85,7 +123,10 @@ def test_attached_files_cannot_be_written(warehouse, awkward_dir):
 def test_scratch_lies_in_shared_storage_and_removes_only_itself(spark):
     bystander = Scratch(spark).keep(spark.range(3))
     with Scratch(spark) as scratch:
-        assert scratch.keep(spark.range(5)).count() == 5
+        kept, superseded = scratch.keep_all(spark.range(5), spark.range(4))
+        scratch.discard(superseded)
+        assert kept.count() == 5
+        assert len(list(Path(scratch.folder.removeprefix("file:")).iterdir())) == 1
     assert scratch.folder.startswith(shared_folder(spark))
     assert not Path(scratch.folder.removeprefix("file:")).exists()
     assert bystander.count() == 3

@@ -6,9 +6,9 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.tables import FILE_LOG, LANDING
+from tallyhouse.plans.tables import FILE_LOG, LANDING, QUARANTINE
 from tallyhouse.queries import streams
-from tallyhouse.schema import DIM_CUSTOMER, FACT_SALES, ddl
+from tallyhouse.schema import DIM_CUSTOMER, FACT_SALES, LINE_AMOUNTS, LINE_IDENTITY, PLACE, ddl
 from tallyhouse.sources.dataset import TABLE_TYPES
 from tallyhouse.streaming import audits, landing, refresh, totals
 from tests import by_hand
@@ -51,7 +51,7 @@ def test_streamed_snapshots_agree_with_loading_by_hand(spark, data_dir):
     for _, lines in by_hand.snapshots_in(data_dir):
         ledger.load(ledger.passing(lines))
     expected = [
-        fact
+        {name: fact[name] for name in ["snapshot_no", *LINE_IDENTITY, *PLACE, *LINE_AMOUNTS]}
         | {
             "segment": ledger.customers[fact["customer_id"]]["segment"],
             "product_name": ledger.products[fact["product_id"]]["product_name"],
@@ -87,7 +87,7 @@ def test_a_replayed_batch_of_snapshots_keeps_its_verdicts(spark, warehouse, inbo
     loaded = rows_of(refresh.streamed_facts(warehouse), "row_id", "snapshot_no", "segment")
     assert loaded == [(3, 2, "x"), (4, 3, "x"), (5, 3, "x"), (6, 5, "x"), (7, 5, "x")]
     assert warehouse.read(FACT_SALES).count() == 5
-    assert rows_of(warehouse.read(refresh.SNAPSHOT_QUARANTINE), "snapshot_no", "reason") == [
+    assert rows_of(warehouse.read(QUARANTINE), "delivery_id", "reason") == [
         (1, "customer_conflict"),
         (1, "customer_conflict"),
     ]
@@ -142,12 +142,14 @@ def test_each_file_lands_once_however_old_it_is(warehouse, inbox):
     # A made-up file that is cut off inside quotes, and one from long ago.
     (inbox.folder / "broken.csv").write_text(text + '"')
     (inbox.folder / "old.csv").write_text(text)
+    (inbox.folder / "_june.csv").write_text(text)
     os.utime(inbox.folder / "old.csv", (10**9, 10**9))
     warehouse = reopened(warehouse)
     landing.watch_exports(warehouse, str(inbox.folder)).awaitTermination()
 
     assert values_of(warehouse.read(LANDING), "file_name") == ["first.csv", "old.csv"]
     assert rows_of(warehouse.read(FILE_LOG), "file_name", "reason") == [
+        ("_june.csv", "hidden_name"),
         ("broken.csv", "unclosed_quote"),
         ("first.csv", None),
         ("old.csv", None),
