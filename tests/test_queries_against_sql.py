@@ -1,9 +1,11 @@
-"""Every query that has a DuckDB statement returns that statement's columns and rows."""
+"""Every query returns its stated columns and types, and the rows of its DuckDB statement."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import assert_same_rows, run_sql
 
@@ -19,6 +21,15 @@ def stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
+def typed_queries():
+    modules = [import_module(f"tallyhouse.queries.{area}") for area in [*AREAS, "estimates"]]
+    for entry in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]:
+        name, columns = entry.split(": ")
+        named = {getattr(module, name, None) for module in modules} - {None}
+        (query,) = (found for found in named if found.__module__.startswith("tallyhouse.queries"))
+        yield pytest.param(query, columns, id=name)
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -39,3 +50,9 @@ def test_query_matches_its_statement(folder, results, query, statement):
     result, expected = results[query].result(), run_sql(folder, statement)
     assert result.column_names == expected.column_names
     assert_same_rows(result, expected.to_pylist())
+
+
+@pytest.mark.parametrize(("query", "columns"), list(typed_queries()))
+def test_query_has_its_stated_columns_and_types(results, query, columns):
+    schema = from_arrow_schema(results[query].result().schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema) == columns
