@@ -99,8 +99,8 @@ def stored_rows(folder, table):
 def run_sql(folder, statement):
     """The result of a DuckDB statement over a dataset's tables."""
     connection = duckdb.connect()
-    for table in TABLE_TYPES:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(statement).to_arrow_table()
 
 
