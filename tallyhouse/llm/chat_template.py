@@ -20,7 +20,7 @@ TURN = re.compile(rf"{TURN_START}((?:[^\\:]|\\.)*+){ROLE_END}(.*?){TURN_END}", r
 
 # The split pattern that byte-level BPE vocabularies of the GPT-2 kind were trained with.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Long texts are encoded in parts that end after a word, since one endless run overflows the matcher.
+# Long texts are encoded in parts that end after a word, as one endless run overflows the matcher.
 PART = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{8192}", re.DOTALL)
 
 

@@ -40,8 +40,8 @@ def conversation_trees(
     is ever cut.
 
     A null text or role is empty. Rows are ordered by turn, nulls last, then by role and text, and
-    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored, and no rows give no rows. A conversation has to fit in the memory of a task.
+    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and no rows give no rows. A conversation has to fit in the memory of a task.
     """
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
@@ -49,7 +49,8 @@ def conversation_trees(
         in_order.alias("turns")
     )
     paths = conversations.withColumn("path", F.expr("transform(turns, t -> hash(t.role, t.text))"))
-    depth_first = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    order = ["path", "conv_id"]
+    depth_first = paths.repartitionByRange(*order).sortWithinPartitions(*order)
     grow = partial(_grow, codec=codec, max_tokens=max_tokens, max_conversations=max_conversations)
     return map_rows(depth_first.select("conv_id", "turns.role", "turns.text"), grow, TREE_SCHEMA)
 

@@ -35,8 +35,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     Record ids follow from the response, so reruns and repeated rows give equal records. A response
     without an id is referred to by one made from its content, and other missing fields are left
-    out. An empty page gives an empty conversion. A payload that isn't text or can't be decoded gives
-    metadata only, with the reason. Other kinds of record, and rows with a null ``head`` or
+    out. An empty page gives an empty conversion. A payload that isn't text or can't be decoded
+    gives metadata only, with the reason. Other kinds of record, and rows with a null ``head`` or
     ``block``, give nothing. Other columns are ignored.
     """
     return map_rows(

@@ -7,7 +7,8 @@ from typing import NamedTuple
 # Elements that start a new line of text, and elements whose content isn't page text.
 BLOCK_ELEMENTS = frozenset(
     """address article aside blockquote br caption dd div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul""".split()
+    form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr
+    ul""".split()
 )
 RAW_ELEMENTS = "script|style|title|template|noscript"
 

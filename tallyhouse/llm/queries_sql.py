@@ -7,7 +7,7 @@ def _words(text: str) -> str:
 
 NEAREST_EMBEDDINGS = """
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * cast(x AS double))) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::double)) AS vector
         FROM embeddings
         WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     ),
@@ -18,7 +18,7 @@ NEAREST_EMBEDDINGS = """
         WHERE query.vec_id % 100 = 0
     )
     SELECT query_id,
-           cast(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS int) AS rank,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::int AS rank,
            vec_id, score
     FROM scores QUALIFY rank <= 10
 """
@@ -31,7 +31,9 @@ REPEATED_PASSAGES = f"""
     windows AS (
         SELECT doc_id, place, md5(string_agg(word, ' ') OVER passage) AS content
         FROM words
-        WINDOW passage AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)
+        WINDOW passage AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+        )
         QUALIFY count(*) OVER passage = 50
     ),
     covered AS (

@@ -26,7 +26,8 @@ def numbered(draw, texts):
 def table(spark, rows, **types):
     """Rows in several partitions, with a value of "given" in each clashing column."""
     columns = {
-        name: pa.array([row[n] for row in rows], kind) for n, (name, kind) in enumerate(types.items())
+        name: pa.array([row[n] for row in rows], kind)
+        for n, (name, kind) in enumerate(types.items())
     }
     given = dict.fromkeys(CLASHING, pa.array(["given"] * len(rows), pa.string()))
     return spark.createDataFrame(pa.table(given | columns)).repartition(3)

@@ -16,5 +16,6 @@ def test_query_matches_its_statement(spark, sample_dir, name):
         connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
     expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     result = getattr(queries, name)(spark, sample_dir).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected.to_pylist())

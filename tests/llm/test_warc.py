@@ -22,7 +22,8 @@ from tests.llm.corpus import table
 from tests.support import rows_of
 
 PAGE = """<!DOCTYPE html><HTML lang=fr><title>A &amp; B</title><script>x = "</p><p>no"</script>
-    <!-- <p>no --><p title="a > b">One <b>caf&eacute;</b>,\n 1 < 2<br>Two <a href='/x?a=1&amp;b'>link</a>"""
+    <!-- <p>no --><p title="a > b">One <b>caf&eacute;</b>,\n 1 < 2<br>Two
+    <a href='/x?a=1&amp;b'>link</a>"""
 
 
 def response(name, payload, *http_fields, kind="response"):
@@ -57,7 +58,8 @@ def test_unclosed_markup_costs_linear_time(unclosed):
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_any_bytes_survive_a_file(spark, tmp_path, compression):
-    payloads = [b"", random.Random(1).randbytes(200_000), b"\r\n\r\n" + stored(response("in", b"x"))]
+    nested = b"\r\n\r\n" + stored(response("in", b"x"))
+    payloads = [b"", random.Random(1).randbytes(200_000), nested]
     rows = [response(str(number), payload) for number, payload in enumerate(payloads)]
     write_warc(records(spark, [*rows, (None, b"")]), f"{tmp_path}/crawl", compression)
     found = read_warc(spark, f"{tmp_path}/crawl")
@@ -124,8 +126,8 @@ def test_odd_responses_have_defined_derivatives(spark):
         for row in derived
         if row.warc_type == "conversion"
     }
-    long = "\n".join(["word"] * 100_000)
-    assert texts == {"coded": "Åby", "plain": "a <b> �", "empty": "", "long": long, None: "nameless"}
+    assert texts.pop("long") == "\n".join(["word"] * 100_000)
+    assert texts == {"coded": "Åby", "plain": "a <b> \ufffd", "empty": "", None: "nameless"}
     metadata = [json.loads(row.block) for row in derived if row.warc_type == "metadata"]
     assert len(metadata) == 7 and sum("not_converted" in facts for facts in metadata) == 2
     assert all(row.refers_to for row in derived)
