@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return documents with the columns
-they were given: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any others. No rows give
-no rows, and each operator states what it does with nulls and repeated rows.
+they were given: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any others. No rows
+give no rows, and each operator states what it does with nulls and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble earlier ones, and the documents that this leaves without a word."""
+    """Remove lines that resemble earlier ones, and documents that this leaves without a word."""
     cut = remove_similar_lines(docs.select("doc_id", "text", whole_row()))
     left = cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return with_results(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice under its own id, as its source's weight asks."""
+    """Take each document up to twice, under its own id, as the weight of its source asks."""
     return with_results(mix_sources(docs.select("doc_id", "source", "text", whole_row()), **MIX))
 
 
