@@ -27,7 +27,8 @@ def customer_clusters(
 
     Spend and orders are taken as logarithms, and all three are standardised, so that neither a few
     very large accounts nor the units decide the distances. The best of all ``starts`` is kept.
-    ``ArithmeticError`` is raised if none settles within ``max_steps``, and unused clusters are logged.
+    ``ArithmeticError`` is raised if none settles within ``max_steps``, and unused clusters are
+    logged.
     """
     totals = summarise(facts, "customer_id", ["sales", "orders", "avg_discount"])
     profiles = keep(totals.join(customers, "customer_id", "semi"))

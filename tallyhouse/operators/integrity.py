@@ -75,9 +75,9 @@ def orphaned_facts(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
 def constraint_violations(added: Star, dates: DataFrame, stored: Star | None = None) -> DataFrame:
     """``rule`` and ``violations`` for each rule that writing ``added`` would break.
 
-    ``dates`` is the date dimension. With ``stored``, the rows are additions: their keys must be new,
-    and they may point to old members. Faults that the stored tables have by themselves aren't held
-    against them.
+    ``dates`` is the date dimension. With ``stored``, the rows are additions: their keys must be
+    new, and they may point to old members. Faults that the stored tables have by themselves aren't
+    held against them.
 
     Every use of every key goes into one aggregate, so all key rules cost a single shuffle.
     """

@@ -136,7 +136,7 @@ def _names(lines: DataFrame, products: DataFrame, placeholders: Sequence[str]) -
 
 
 def _established_words(names: DataFrame) -> DataFrame:
-    """The words of each product's stored or leading name, with the first and last id to use them."""
+    """The words of each product's stored or leading name, with the first and last id of each."""
     preference = F.struct(~F.col("is_stored"), -F.col("line_count"), "plain")
     leading = names.filter("NOT is_placeholder").groupBy("product_id")
     leading = leading.agg(F.min(preference)["plain"].alias("plain"))
@@ -163,7 +163,7 @@ def _with_spelling_root(names: DataFrame, established: DataFrame) -> DataFrame:
     ties = keep(
         ties.selectExpr(
             "form",
-            "struct(product_id, xxhash64(whole ^ xxhash64(word, position), variant) AS hash) AS tie",
+            "struct(product_id, xxhash64(whole ^ xxhash64(word, position), variant) hash) AS tie",
             "exists(users, id -> id != product_id) IS TRUE AS is_established",
         )
     )

@@ -21,7 +21,7 @@ PASSES = "fault IS NULL AND NOT repeated AND NOT conflicting"
 def screen_in_order(
     parsed: DataFrame, calendar: Calendar, stored: Star, scratch: Scratch
 ) -> DataFrame:
-    """Like ``screen_parsed``, but what an earlier snapshot loads counts as stored for later ones."""
+    """Like ``screen_parsed``, but what an earlier snapshot loads counts as stored afterwards."""
     lines = scratch.keep(screening.flag_lines(parsed, calendar, stored, scratch, BY_SNAPSHOT))
     clear = lines.filter(PASSES)
     held_back = lines.filter("fault IS NULL AND (repeated OR conflicting)")

@@ -14,8 +14,8 @@ from tallyhouse.sources.warehouse import Warehouse
 def working_copy(data: Dataset, tables: Sequence[Table] = (*STAR_TABLES, DIM_DATE)) -> Warehouse:
     """A scratch warehouse with written copies of a dataset's tables, for jobs that change them."""
     warehouse = Warehouse.scratch(data.spark)
-    contents = zip(STAR_TABLES, data.star)
-    writes = [partial(warehouse.replace, table, rows) for table, rows in contents if table in tables]
+    copies = [(table, rows) for table, rows in zip(STAR_TABLES, data.star) if table in tables]
+    writes = [partial(warehouse.replace, *copy) for copy in copies]
     if DIM_DATE in tables:
         writes.append(partial(replace_calendar, warehouse))
     concurrently(data.spark, *writes)

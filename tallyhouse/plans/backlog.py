@@ -54,7 +54,8 @@ def refresh_from_snapshots(
             warehouse.append_row(SCREENED_BATCHES, {"batch_id": batch_id})
 
         screened = warehouse.read(SCREENED_LINES).filter(this_batch)
-        added = plan_additions(warehouse, screening.passed(screened), relevant, scratch, BY_SNAPSHOT)
+        passed = screening.passed(screened)
+        added = plan_additions(warehouse, passed, relevant, scratch, BY_SNAPSHOT)
         if replayed:
             added = added._replace(facts=added.facts.join(relevant.facts, "row_id", "anti"))
         check_additions(warehouse, added, relevant)

@@ -18,8 +18,8 @@ def build_warehouse(warehouse: Warehouse, folder: str, encoding: str = "UTF-8")
     """Land the exports, rebuild the star schema, publish and audit the views; return monthly KPIs.
 
     Refused files end up in the file log and rejected lines in the quarantine. Whatever the
-    warehouse held before is replaced, unless it has facts and the exports have no sound record: that
-    raises ``NothingLandedError`` and changes nothing.
+    warehouse held before is replaced, unless it has facts and the exports have no sound record:
+    that raises ``NothingLandedError`` and changes nothing.
     """
     is_filled = not warehouse.read(FACT_SALES).isEmpty()
     full_load(warehouse, land_exports(warehouse, folder, encoding, require_records=is_filled))

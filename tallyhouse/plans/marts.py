@@ -48,8 +48,8 @@ def write_monthly_kpis(warehouse: Warehouse, facts: DataFrame) -> None:
 def restate_months(warehouse: Warehouse, facts: DataFrame, added: DataFrame) -> DataFrame:
     """Bring the monthly KPI table up to date with ``added``, and show each month before and after.
 
-    ``facts`` are those from before the addition. Both sides of a month that gains facts are computed
-    afresh, since distinct counts can't be added up. So a second run writes and shows the same.
+    ``facts`` are those from before the addition. Both sides of a month that gains facts are
+    computed afresh, as distinct counts can't be added up. So a rerun writes and shows the same.
     """
     added = with_month(added, warehouse.calendar).withColumn("is_added", F.lit(True))
     # Date ranges, unlike a list of months, reach the file scan.

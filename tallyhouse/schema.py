@@ -99,8 +99,8 @@ class Calendar:
         """The calendar that covers the days of both. They must read delivered dates alike."""
         if (self.shift_years, self.date_order) != (other.shift_years, other.date_order):
             raise ValueError(
-                f"Dates are read as {self.date_order} and shifted by {self.shift_years} years here, "
-                f"not as {other.date_order} and by {other.shift_years}"
+                f"Dates are read as {self.date_order} and shifted by {self.shift_years} years "
+                f"here, not as {other.date_order} and by {other.shift_years}"
             )
         days = self.first_day, self.last_day, other.first_day, other.last_day
         return Calendar(min(days), max(days), self.shift_years, self.date_order)

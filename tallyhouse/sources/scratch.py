@@ -50,7 +50,9 @@ class Scratch:
         self._removers[kept] = remove
         return kept
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """``keep`` rows, and take some aggregates of them in the same pass."""
         observation = Observation()
         named = (measure.alias(name) for name, measure in measures.items())

@@ -101,7 +101,7 @@ class Warehouse:
         return (rows.filter(table.partition.between(*days)) if days else rows).select(table.columns)
 
     def star(self, days: tuple[date, date] | None = None) -> Star:
-        """The facts, or those ordered in a range of days, with all customers, products and places."""
+        """All customers, products and places, with all facts or those of a range of days."""
         *dimensions, facts = STAR_TABLES
         return Star(*map(self.read, dimensions), self.read(facts, days))
 
@@ -281,7 +281,7 @@ def _folded(changes: str, table: Table) -> str:
     """One row for each key of a table's changes."""
     latest = {name: f"max_by({name}, {table.partition.column})" for name in table.columns}
     aggregates = latest | dict(table.fold) | {table.key: table.key}
-    columns = (f"cast({aggregates[name]} AS {kind}) AS {name}" for name, kind in table.types.items())
+    columns = (f"cast({aggregates[name]} AS {kind}) {name}" for name, kind in table.types.items())
     return f"SELECT {', '.join(columns)} FROM {changes} GROUP BY {table.key}"
 
 

@@ -80,7 +80,7 @@ class Ledger:
 
     def reasons(self, lines):
         """Why each line is quarantined, or None."""
-        faults = {"unreadable": "unreadable", "missing": "missing_value", "outside": "outside_calendar"}
+        faults = dict(unreadable="unreadable", missing="missing_value", outside="outside_calendar")
         valid = [line for line in lines if not any(line[fault] for fault in faults)]
         repeats, conflicts = self._repeats(valid), self._conflicts(valid)
         for line in lines:

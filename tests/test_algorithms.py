@@ -121,11 +121,12 @@ def test_a_verdict_depends_on_the_words_and_not_on_how_many_ids_share_a_name(spa
         ("Black Table", "Black Cable", "other_product"),
         ("Steel Staple", "Steel Stable", "other_product"),
         ("Brass Staple", "Brass Stapel", "spelling"),
-        ("Caf\N{LATIN SMALL LETTER E WITH ACUTE} Mug", "Cafe\N{COMBINING ACUTE ACCENT} Mug", "spelling"),
+        ("Café Mug", "Cafe\N{COMBINING ACUTE ACCENT} Mug", "spelling"),
     ]
     stored = [(f"P{number}", name) for number, (name, _, _) in enumerate(cases)]
     delivered = [(f"P{number}", name) for number, (_, name, _) in enumerate(cases)]
-    delivered += [(f"L{ids}-{n}", f"Folding Ladder {ids}") for ids in (4, 5, 500) for n in range(1, ids)]
+    for ids in (4, 5, 500):
+        delivered += [(f"L{ids}-{number}", f"Folding Ladder {ids}") for number in range(1, ids)]
     delivered += [("S1", "Stable Door")]
 
     def as_lines(pairs):

@@ -100,9 +100,9 @@ def test_a_margin_that_never_falls_has_no_break_even(spark, one_product):
 def test_every_level_margin_has_a_slope_of_exactly_zero(spark):
     groups = [{"product_id": str(number), "category": str(number)} for number in range(1, 41)]
     lines = (
-        group | {"discount": money(n % 7 / 20), "sales": 97 * n, "profit": int(group["category"]) * n}
+        group | {"discount": money(n % 7 / 20), "sales": 97 * n, "profit": earned * n}
         for n in range(1, 30)
-        for group in groups
+        for earned, group in enumerate(groups, 1)
     )
     products = frame(spark, groups, DIM_PRODUCT.types)
     fit = margins.discount_margin_fit(facts(spark, *lines).repartition(5), products)

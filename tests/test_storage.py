@@ -8,7 +8,15 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.schema import BY_BATCH, CURATED, DIM_CUSTOMER, FACT_SALES, SEMANTIC, Partition, Table
+from tallyhouse.schema import (
+    BY_BATCH,
+    CURATED,
+    DIM_CUSTOMER,
+    FACT_SALES,
+    SEMANTIC,
+    Partition,
+    Table,
+)
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tests.support import facts, files_of, reopened, rows_of, stop_at
 
