@@ -5,12 +5,13 @@ A record is a row of two binary columns: ``head``, from the version line through
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
-import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +21,33 @@ from tallyhouse.llm.tasks import map_rows
 Fields = list[tuple[str, str]]
 
 RECORD_END = "\r\n\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 FIELD = re.compile(r"^([^\s:]+)[ \t]*:(.*(?:\n[ \t].*)*)", re.MULTILINE)
 LINE_BREAK = re.compile(r"[\r\n]\s*")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped WARC files under a path, a file to a task.
+    """The records of the WARC files under a path, a file to a task.
 
     Returns ``file``, ``offset`` (in the uncompressed file), ``head``, ``block`` and ``problem``.
-    Damage doesn't fail the job: it gives a row that names the problem and has no block, and reading
-    goes on at the next record. A task holds its file's stored bytes and a few records.
+    A damaged record gives a row that names the problem and has no block, and reading goes on at the
+    next one. Broken compression fails the job, as in any of Spark's sources.
+
+    Only the lengths tell where records end, so a file can't be split. A ``.gz`` file never is, and
+    streams through in pieces however large it is. Any other file is read whole.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_rows(
-        files,
-        lambda rows: ((name, *record) for name, data in rows for record in split_records(data)),
-        "file string, offset long, head binary, block binary, problem string",
-    )
+    file, is_compressed = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=RECORD_END).filter(is_compressed)
+    whole = spark.read.format("binaryFile").load(path).filter(~is_compressed)
+    pieces = whole.select(file, "content").union(streamed.select(file, F.expr("binary(value)")))
+
+    def read_files(rows):
+        for name, own in groupby(rows, itemgetter(0)):
+            stream = io.BufferedReader(_Rejoined(piece for _, piece in own))
+            yield from ((name, *record) for record in split_records(stream))
+
+    schema = "file string, offset long, head binary, block binary, problem string"
+    return map_rows(pieces, read_files, schema)
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -50,24 +59,18 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     whole.write.text(path, compression=compression, lineSep=RECORD_END)
 
 
-def split_records(data: bytes) -> Iterator[tuple[int, bytes | None, bytes | None, str | None]]:
+def split_records(stream: BinaryIO) -> Iterator[tuple]:
     """The offset, head, block and problem of each record of a file."""
-    stream = io.BytesIO(data)
-    if data.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    offset, skipping = 0, False
-    try:
-        while line := stream.readline():
-            offset = stream.tell() - len(line)
-            if VERSION_LINE.fullmatch(line):
-                head, block, problem = _read_record(line, stream)
-                skipping = problem is not None
-                yield offset, head, block, problem
-            elif line.strip() and not skipping:
-                skipping = True
-                yield offset, None, None, "bytes outside a record"
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield offset, None, None, "broken compression"
+    skipping = False
+    while line := stream.readline():
+        offset = stream.tell() - len(line)
+        if VERSION_LINE.fullmatch(line):
+            head, block, problem = _read_record(line, stream)
+            skipping = problem is not None
+            yield offset, head, block, problem
+        elif line.strip() and not skipping:
+            skipping = True
+            yield offset, None, None, "bytes outside a record"
 
 
 def parse_fields(head: bytes) -> Fields:
@@ -92,7 +95,28 @@ def make_head(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode()
 
 
-def _read_record(version_line: bytes, stream) -> tuple[bytes, bytes | None, str | None]:
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file again, from the pieces that it was cut into at ``RECORD_END``."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._unread, self._position = pieces, memoryview(next(pieces)), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(RECORD_END.encode() + piece)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        self._position += size
+        return size
+
+
+def _read_record(version_line: bytes, stream: BinaryIO) -> tuple[bytes, bytes | None, str | None]:
     lines = [version_line]
     while lines[-1].strip(b"\r\n"):
         lines.append(stream.readline())

@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from io import BytesIO
 
 import pyarrow as pa
 import pytest
@@ -70,15 +71,23 @@ def test_damage_is_reported_and_reading_goes_on():
     sound = stored(response("a", b"text"))
     no_length, too_long = sound.replace(b"Content-Length", b"X"), sound.replace(b"text", b"text!")
     damaged = b"junk\nmore\n" + no_length + sound + too_long + sound[:-9]
-    assert [problem for *_, problem in split_records(damaged)] == [
+    assert [problem for *_, problem in split_records(BytesIO(damaged))] == [
         "bytes outside a record",
         "no valid Content-Length",
         None,
         "the block is longer than Content-Length",
         "the file ends inside the block",
     ]
-    members = gzip.compress(sound) * 2 + gzip.compress(sound)[:30]
-    assert [problem for *_, problem in split_records(members)] == [None, None, "broken compression"]
+
+
+def test_records_compressed_one_by_one_are_read_beside_plain_ones(spark, tmp_path):
+    record = stored(response("a", b"\r\n\r\r\n\r\n\r\n"))
+    (tmp_path / "members.warc.gz").write_bytes(gzip.compress(record) * 3)
+    (tmp_path / "plain.warc").write_bytes(record * 3)
+    found = rows_of(read_warc(spark, str(tmp_path)), "offset", "head", "block")
+    assert [(offset, stored(parts)) for offset, *parts in found] == [
+        (number * len(record), record) for number in (0, 0, 1, 1, 2, 2)
+    ]
 
 
 def test_derivatives_are_linked_and_keep_the_headers_and_digests(spark):
@@ -90,7 +99,7 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests(spark):
     assert metadata.concurrent_to == text.record_id != metadata.record_id
 
     for record in (text, metadata):
-        ((_, head, block, problem),) = split_records(stored((record.head, record.block)))
+        ((_, head, block, problem),) = split_records(BytesIO(record.head + record.block))
         fields = by_name(parse_fields(head))
         assert problem is None and fields["warc-block-digest"] == digest(block)
         assert fields["warc-refers-to"] == record.refers_to == "<urn:test:a>"
