@@ -58,7 +58,9 @@ class MinHash:
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of a text's distinct shingles."""
         hashes = word_hashes(text.lower().split())
-        shingles = np.sort(phrase_hashes(hashes, min(self.shingle_words, len(hashes))))
+        width = min(self.shingle_words, len(hashes))
+        # Phrase hashes only tell phrases of one width apart: "a a a" would equal "a a a a".
+        shingles = np.sort(phrase_hashes(hashes, width) + np.uint64(width))
         return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
     def summary(self) -> Column:

@@ -59,6 +59,7 @@ def test_classes_are_those_of_comparing_every_pair(spark):
     ]
     rows = numbered(draw, [" ".join(text) for text in texts])
     odd = [None, None, "", " \n", "Two words", "two\tWORDS ", "words two", "É", "é"]
+    odd += ["ha " * count for count in range(1, 8)]
     rows += [*enumerate(odd, 1000), (None, "two words"), rows[0]]
     rows += [(2000, "one text"), (2000, "another"), (2001, "another"), (1999, "one text")]
 
