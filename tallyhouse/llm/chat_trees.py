@@ -41,7 +41,7 @@ def conversation_trees(
 
     A null text or role is empty. Rows are ordered by turn, nulls last, then by role and text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other
-    columns are ignored, and no rows give no rows. A conversation has to fit in the memory of a task.
+    columns are ignored, and no rows give no rows. A conversation must fit in a task's memory.
     """
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))

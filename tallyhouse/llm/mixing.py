@@ -58,7 +58,8 @@ def _plan(
 ) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("size")
     # Unlike a null, a struct that holds a null equals itself in a join.
-    sized = docs.select(identity(["source", "text"]), F.struct("source").alias("key"), size)
+    key = F.struct(F.col("source").cast("string").alias("source")).alias("key")
+    sized = docs.select(identity(["source", "text"]), key, size)
     with workspace(docs.sparkSession) as scratch:
         units = scratch.keep(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")))
         sources = units.groupBy("key").agg(F.expr("sum(size * repeats) AS source_size"))

@@ -6,7 +6,7 @@ that a piece closes is its successor by size, the tightest one that holds it and
 ranked ahead of it has taken. Brackets pair up by depth, and depth is a prefix sum, so the sweep
 runs on all ranges of the line at once. What is left of the gaps goes into the next pass.
 
-Only counts reach the driver: one per size, and one per range.
+Only counts are collected: one per size, and one per range.
 """
 
 import json

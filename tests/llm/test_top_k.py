@@ -61,7 +61,7 @@ def test_huge_scores_are_clamped_and_few_candidates_all_returned(spark):
 
 
 def test_only_finite_embeddings_are_quantized(spark):
-    rows = [[0.5, -0.0001], None, [1.0, None], [float("nan")], [-float("inf")], []]
+    rows = [[0.5, -0.0001], None, [1.0, None], [float("nan")], [-float("inf")], [], [3e38]]
     floats = pa.list_(pa.float32())
     embeddings = table(spark, list(enumerate(rows)), vec_id=pa.int64(), embedding=floats)
-    assert rows_of(quantized(embeddings)) == [(0, [512, -1]), (5, [])]
+    assert rows_of(quantized(embeddings)) == [(0, [512, -1]), (5, []), (6, [2**63 - 1])]
