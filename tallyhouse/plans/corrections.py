@@ -1,7 +1,6 @@
 """Applying the changes that an insert-only refresh skips: corrected lines and renamed customers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes, dimensions
 from tallyhouse.operators.screening import delivered_again, mark_stored

@@ -76,7 +76,8 @@ def test_repeating_the_latest_snapshot_adds_nothing(spark, warehouse):
     latest = line(1, snapshot_no=2), line(2, sales=None, snapshot_no=2)
     for lines in ([line(1, sales="?", snapshot_no=1), *latest], latest):
         backlog.refresh_from_snapshots(warehouse, delivery(spark, *lines))
-    traced = rows_of(backlog.quarantine_backlog(warehouse), "delivery_id", "status", "loaded_snapshot")
+    shown = ["delivery_id", "status", "loaded_snapshot"]
+    traced = rows_of(backlog.quarantine_backlog(warehouse), *shown)
     assert traced == [(1, "loaded", 2), (2, "open", None)]
     assert warehouse.read(FACT_SALES).count() == 1
 
