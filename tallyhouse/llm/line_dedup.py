@@ -12,7 +12,7 @@ never emits pairs. All of it is made of Spark's built-in functions.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import broadcast_if_small, identity, whole_row, with_results, workspace
@@ -42,17 +42,17 @@ def remove_similar_lines(
     least = Fraction(str(similarity))
     if not 0 < least <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.dropna(subset="doc_id").select(identity(), "text").select("identity", numbered)
-    lines = lines.select(F.struct("identity", "line_no").alias("place"), "line")
+    texts = docs.dropna(subset="doc_id").select(identity(), "text")
 
     with workspace(docs.sparkSession) as scratch:
-        rarity = scratch.keep(_rarity_table(lines, counter_bits))
-        distinct = scratch.keep(_distinct_lines(lines, rarity, counter_bits, least))
+        hashed = scratch.keep(_distinct_lines(texts))
+        rarity = scratch.keep(_rarity_table(hashed, counter_bits))
+        distinct = scratch.keep(_sketches(hashed, rarity, counter_bits, least))
+        scratch.discard(hashed)
         suspects = scratch.keep(_suspects(distinct, least, block_lines, scratch))
-        members = scratch.keep(_with_words(suspects, distinct, lines, block_lines, scratch))
+        members = scratch.keep(_with_words(suspects, distinct, texts, block_lines, scratch))
         matched = _later_matches(members, least, scratch)
-        kept = distinct.join(broadcast_if_small(matched), "serial", "left_anti").select("place.*")
+        kept = distinct.join(matched, "serial", "left_anti").select("place.*")
         kept = keep(kept.groupBy("identity").agg(F.expr("sort_array(collect_list(line_no)) kept")))
 
     rows = docs.select(identity(), whole_row()).join(kept, "identity", "left")
@@ -67,46 +67,59 @@ def remove_similar_lines(
     return with_results(rows, text=F.col("text"), **counts)
 
 
-def _words() -> Column:
-    """The words of ``line``. Splitting at one plain character is much faster than at a pattern."""
-    line = F.col("line")
-    for space in "\t\v\f\r":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+def _word_set(line: str) -> str:
+    """SQL: the 64-bit hashes of a line's distinct words."""
+    hashes = rf"transform(split({line}, r'\s'), word -> xxhash64(word))"
+    return f"array_remove(array_distinct({hashes}), xxhash64(''))"
 
 
-def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array: for each counter, a rising function of its count in the top byte.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` of the first copy of each line, and 32 bits of each word's hash.
+
+    Words that agree in those bits stay apart, so that the filters never understate an overlap.
+    """
+    lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashed = lines.selectExpr(
+        "struct(identity, line_no) AS place",
+        "unhex(md5(line)) AS digest",
+        f"transform({_word_set('line')}, word -> int(shiftright(word, 32))) AS hashes",
+    )
+    # Lines without words are told apart by their places, so that none is a copy of another.
+    copies = hashed.groupBy("digest", F.expr("if(size(hashes) = 0, place, NULL)"))
+    return copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
+
+
+def _rarity_table(hashed: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with an array: the logarithm of each counter, shifted above a word's hash.
 
     All words are counted. Words that share a counter only rank a little worse than they might, as
     the join is exact under any order, and the array has a fixed size, so every task can hold it.
     """
-    words = lines.select(F.explode(_words()).alias("word"))
-    counter = F.expr(f"shiftrightunsigned(xxhash64(word), 8) & {2**counter_bits - 1} AS id")
-    every_counter = lines.sparkSession.range(2**counter_bits, numPartitions=1)
-    levels = stack(words.select(counter), every_counter).groupBy("id").count()
-    in_order = "sort_array(collect_list(id * 128 + floor(2 * log2(count))))"
-    return levels.agg(F.expr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56)) rarity"))
+    words = hashed.select(F.explode("hashes").alias("hash"))
+    counts = words.groupBy(F.expr(f"hash & {2**counter_bits - 1} AS id")).count()
+    counters = hashed.sparkSession.range(2**counter_bits, numPartitions=1)
+    in_order = "sort_array(collect_list(id * 256 + floor(4 * log2(1 + nvl(count, 0)))))"
+    rarity = F.expr(f"transform({in_order}, entry -> shiftleft(entry % 256, 32)) AS rarity")
+    return counters.join(counts, "id", "left").agg(rarity)
 
 
-def _distinct_lines(
-    lines: DataFrame, rarity: DataFrame, counter_bits: int, least: Fraction
+def _sketches(
+    hashed: DataFrame, rarity: DataFrame, counter_bits: int, least: Fraction
 ) -> DataFrame:
-    """The first copy of each line, with its set's ``size``, parity map and ``prefix``."""
-    hashes = F.transform(_words(), lambda word: F.shiftrightunsigned(F.xxhash64(word), 8))
-    hashed = lines.withColumns({"hashes": hashes, "rarity": rarity.scalar()})
-    ranked = f"transform(hashes, hash -> hash + rarity[int(hash & {2**counter_bits - 1})])"
-    tokens = hashed.selectExpr("place", "line", f"sort_array(array_distinct({ranked})) AS tokens")
-
-    overlap = f"(size(tokens) * {least.numerator}L - 1) div {least.denominator} + 1"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    sketch = f"""struct(place, size(tokens) AS size, {parity.format("1L")} AS all_bits,
-        {parity.format("shiftright(token, 6) & 1")} AS half_bits,
-        slice(tokens, 1, int(size(tokens) - ({overlap}) + 1)) AS prefix)"""
-    # Lines without words are told apart by their places, so that none is a copy of another.
-    copies = tokens.groupBy(F.unhex(F.md5("line")), F.expr("if(size(tokens) = 0, place, NULL)"))
-    firsts = copies.agg(F.expr(f"min({sketch}) AS first"))
-    return firsts.select(F.monotonically_increasing_id().alias("serial"), "first.*")
+    """A ``serial`` for each line, with its set's ``size``, parity map and ``prefix``."""
+    # Without nvl the array could hold nulls, and Spark would sort it as objects.
+    ranked = f"transform(hashes, hash -> nvl(rarity[hash & {2**counter_bits - 1}] + hash, 0))"
+    overlap = f"(size(hashes) * {least.numerator}L - 1) div {least.denominator} + 1"
+    prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) - ({overlap}) + 1))"
+    parity = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({}, hash))"
+    sketches = hashed.withColumn("rarity", rarity.scalar()).selectExpr(
+        "place",
+        "size(hashes) AS size",
+        f"{parity.format('1L')} AS all_bits",
+        f"{parity.format('if(hash < 0, 1L, 0L)')} AS half_bits",
+        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 32), 32))) AS prefix",
+    )
+    return sketches.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _enough(overlap: str, least: Fraction) -> str:
@@ -140,13 +153,14 @@ def _suspects(
 
     sparse = entries.join(crowded, "token", "left_anti")
     by_position = _enough("least(a.rest, b.rest)", least)
-    partner = f"a.token = b.token AND {by_position} AND {_plausible(least)} AND a.serial != b.serial"
+    partner = f"""a.token = b.token AND {by_position} AND {_plausible(least)}
+        AND a.serial != b.serial"""
     partnered = sparse.alias("a").join(sparse.alias("b"), F.expr(partner), "left_semi")
     return stack(partnered, entries.join(crowded, "token", "left_semi")).select("serial", "token")
 
 
 def _with_words(
-    suspects: DataFrame, distinct: DataFrame, lines: DataFrame, block_lines: int, scratch: Scratch
+    suspects: DataFrame, distinct: DataFrame, texts: DataFrame, block_lines: int, scratch: Scratch
 ) -> DataFrame:
     """The suspects with their words, in groups that are cut into ``blocks``.
 
@@ -158,10 +172,14 @@ def _with_words(
     members = scratch.keep(members.join(distinct.drop("prefix"), "serial"))
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
 
-    wanted = lines.join(broadcast_if_small(members.select("place")), "place", "left_semi")
-    members = lookup(members, sizes, "leader", "inner").join(wanted.distinct(), "place")
-    block = F.pmod(F.xxhash64("serial"), "blocks")
-    return members.withColumns({"words": F.array_distinct(_words()), "block": block}).drop("line")
+    wanted = members.groupBy("place.identity").agg(F.collect_set("place.line_no").alias("wanted"))
+    picked = f"""inline(transform(array(split(text, '\\n')), lines -> transform(
+        wanted, n -> struct(n AS line_no, {_word_set("lines[n]")} AS words)))[0])"""
+    words = texts.join(broadcast_if_small(scratch.keep(wanted)), "identity")
+    words = words.selectExpr("identity", picked)
+    words = words.selectExpr("struct(identity, line_no) place", "words").dropDuplicates(["place"])
+    members = lookup(members, sizes, "leader", "inner").join(words, "place")
+    return members.withColumn("block", F.pmod(F.xxhash64("serial"), "blocks"))
 
 
 def _later_matches(members: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
