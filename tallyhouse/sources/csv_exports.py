@@ -13,6 +13,7 @@ doesn't read files of no bytes or under names starting with ``_`` or ``.``; ``un
 those as refused.
 """
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -33,6 +34,9 @@ FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 WELL_QUOTED = rf"^{FIELD}(?:,{FIELD})*+\z"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# The names that Spark's file sources pass over.
+HIDDEN_NAME = r"^_[^=]*$|^\.|\._COPYING_$"
+
 SPLIT = ["path", "split_start"]
 LINES_PER_PIECE = 50_000
 PIECE_PATH = r"^(.*/export=([^/]+))/piece=(-?\d+)/[^/]+$"
@@ -106,7 +110,7 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
     """
     found = []
     for way, size in walk(spark, folder):
-        is_hidden = any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in way)
+        is_hidden = any(re.search(HIDDEN_NAME, name) for name in way)
         if (is_hidden or not size) and way[-1] != "_SUCCESS" and not way[-1].endswith(".crc"):
             reason = "hidden_name" if is_hidden else "empty_file"
             found.append(dict(file_name=way[-1], accepted=False, reason=reason, landed_rows=0))
@@ -116,7 +120,8 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
 def _to_folder_name(name: Column) -> Column:
     """A name as it is if it is safe in any path, and otherwise ``~`` and its URL-safe Base64."""
     encoded = F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_")
-    return F.when(name.rlike(r"^[\w.-]+\z"), name).otherwise(F.concat(F.lit("~"), encoded))
+    is_safe = name.rlike(r"^[\w.-]+\z") & ~F.concat(F.lit("export="), name).rlike(HIDDEN_NAME)
+    return F.when(is_safe, name).otherwise(F.concat(F.lit("~"), encoded))
 
 
 def _from_folder_name(name: Column) -> Column:
