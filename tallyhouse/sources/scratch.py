@@ -38,14 +38,14 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._remove()
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
         """Compute rows once and read them back.
 
         Beyond cutting the lineage, Parquet lets each later reader skip the columns it doesn't need,
-        and tells the planner the true size.
+        and tells the planner the true size. ``options`` go to the writer.
         """
         folder, remove = files.make_folder(self.spark, self.folder, "rows")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        rows.write.mode("append").options(**options).partitionBy(*partition_by).parquet(folder)
         kept = self.spark.read.schema(rows.schema).parquet(folder)
         self._removers[kept] = remove
         return kept
