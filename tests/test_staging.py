@@ -31,7 +31,8 @@ def test_conversion_agrees_with_plain_python(spark, ansi):
     lines = [line(order_id=text) | dict.fromkeys(CONVERTED, text) for text in BORDERLINE + noise]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = staging.parse_lines(delivery(spark, *lines)).select("order_id", *CONVERTED)
-        assert_same_rows(parsed, [by_hand.read_line(raw) for raw in lines])
+        expected = map(by_hand.read_line, lines)
+        assert_same_rows(parsed, [{name: row[name] for name in parsed.columns} for row in expected])
 
 
 def test_dates_move_seven_years_and_leap_days_are_clamped(spark):
