@@ -1,7 +1,8 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -10,12 +11,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 DOCUMENTS_PER_STEP = 512
 WORDS_PER_CALL = 256
 
+# Most words are Latin-1 letters and perhaps some signs. The probe has each of those in every role.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+SIGNS = '!"#$%&()*,.:;?'
+PLAIN_WORD = f"^(?P<letters>[{LETTERS}]+)(?P<signs>[{SIGNS}]*)$"
+PROBE = " ".join(
+    [*LETTERS, *(f"Word{sign}" for sign in SIGNS), LETTERS + SIGNS, "one,  two\n\tthree's 45 . "]
+)
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -33,59 +42,95 @@ def token_pieces(
     ignored. The ``tokenizers`` JSON file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = _by_word if _ignores_spacing(Tokenizer.from_str(definition)) else _by_text
+    encode = _by_word if _goes_by_word(Tokenizer.from_str(definition)) else _by_text
 
     def run(batches):
+        # Spark already runs a task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or Tokenizer.from_str(definition)
             documents = zip(batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"]))
             for step in batched(documents, DOCUMENTS_PER_STEP):
                 yield _cut(step, end_id, capacity)
+        pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(run, PIECE_SCHEMA)
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a word gets the same ids wherever it stands, and white space gets none."""
-    probe = "One two,  three\n\tfour's 5 . "
-    whole = tokenizer.encode(probe, add_special_tokens=False)
-    by_word = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == by_word.ids
+def _goes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer marks word ends and ignores spacing and case, as ``_by_word`` needs."""
+    marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not (marks_ends and "ByteLevel" in str(tokenizer.pre_tokenizer)):
+        return False
+    probe = pa.array([PROBE])
+    return list(_by_word(tokenizer, probe)) == list(_by_text(tokenizer, probe))
 
 
-def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
     for text in texts:
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
-
+        ids = tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+        yield np.array(ids, "<u4").tobytes()
 
-def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Tokenize each distinct word of a batch once; about nine words in ten are repeats."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.values.dictionary_encode()
-    word_ids = _tokenize_words(tokenizer, coded.dictionary)
-    for codes in pa.ListArray.from_arrays(words.offsets, coded.indices):
-        yield word_ids.take(codes.values).flatten().to_numpy()
 
+def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """The same ids, from tokenizing each distinct word of a batch once; most are repeats.
 
-def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    A plain word's letters, in lower case, go straight to the tokenizer's model. Its signs, and all
+    other words, take the whole way through the tokenizer.
+    """
+    words = pc.ascii_split_whitespace(texts)
+    words = pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
+    distinct = words.values.dictionary
+    pa.default_memory_pool().release_unused()
+
+    letters, signs = pc.extract_regex(distinct, PLAIN_WORD).flatten()
+    word_ids = pc.binary_join_element_wise(
+        _once_each(pc.utf8_lower(letters), partial(_by_model, tokenizer)).fill_null(b""),
+        _once_each(
+            pc.coalesce(signs, distinct),
+            lambda others: pa.array(list(_by_text(tokenizer, others)), pa.binary()),
+        ),
+        b"",
+    )
+    for start in range(0, len(words), DOCUMENTS_PER_STEP):
+        some = words.slice(start, DOCUMENTS_PER_STEP)
+        offsets = pc.subtract(some.offsets, some.offsets[0])
+        ids = word_ids.take(some.flatten().indices)
+        yield from pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"").to_pylist()
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _by_model(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    bare = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    ((space, _),) = as_bytes.pre_tokenize_str(" ")
+    into_words = pre_tokenizers.CharDelimiterSplit(space)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, into_words])
+    parts = [np.zeros(0, "<u4")]
     for start in range(0, len(words), WORDS_PER_CALL):
-        some = words.slice(start, WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+        some = " ".join(words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False))
+        parts.append(np.array(bare.encode_batch_fast([some])[0].ids, "<u4"))
+
+    ids, suffix = np.concatenate(parts), tokenizer.model.end_of_word_suffix
+    word_ends = [number for token, number in bare.get_vocab().items() if token.endswith(suffix)]
+    offsets = np.append(0, 4 * (np.flatnonzero(np.isin(ids, word_ends)) + 1)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _cut(documents: tuple, end_id: int, capacity: int) -> pa.RecordBatch:
     pieces = []
     for doc_id, text_ids in documents:
-        ids = np.append(text_ids, end_id).astype("<u4")
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            part = ids[start : start + capacity]
-            pieces.append((doc_id, piece, start, len(part), part.tobytes()))
+        ids = text_ids + end_id.to_bytes(4, "little")
+        for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+            part = ids[4 * start : 4 * (start + capacity)]
+            pieces.append((doc_id, piece, start, len(part) // 4, part))
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     columns = [pa.array(values, kind) for values, kind in zip(zip(*pieces), types)]
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
