@@ -7,9 +7,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import queries
 from tallyhouse.llm.mixing import mix_sources, plan_mix
 from tests.llm.corpus import passes_through, table
-from tests.support import rows_of
+from tests.support import rows_of, stored_rows
 
 
 def sourced(spark, rows):
@@ -56,5 +57,15 @@ def test_rows_are_emitted_as_often_as_planned(spark):
     assert all(map(passes_through, mixed))
 
 
+def test_the_sample_is_mixed_to_within_a_document_of_each_target(spark, sample_dir):
+    documents = stored_rows(sample_dir, "documents")
+    plan = queries.source_mix(spark, sample_dir).toPandas()
+    sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in documents}
+    assert dict(zip(plan.doc_id, plan["size"])) == sizes and (plan.taken <= 2 * plan["size"]).all()
+    sources = plan.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})
+    assert sources.target.sum() == pytest.approx(1.5 * sum(sizes.values()))
+    assert ((sources.taken - sources.target).abs() <= sources["size"]).all()
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix_sources(sourced(spark, []), (1,)).isEmpty()

@@ -6,6 +6,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import passes_through, table
@@ -64,6 +65,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert max(row.piece for row in pieces) > 1
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        ("language_id", [3, 3, None]),
+        ("line_dedup", [1, 2, 3, 3, None]),
+        ("near_dedup", [1, 2, 3, 3, None]),
+        ("source_mixing", [3, 3, 3, 3, None]),
+        ("best_fit_packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, ids):
+    text = "skarn vold hekla brimur "
+    repeated = (3, text, "north", "a", 0)
+    rows = [(1, None, None, "c", None), (2, "", "north", "c", 0), repeated, repeated]
+    write_documents(spark, tmp_path, [*rows, (None, text * 2, None, None, None)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_documents(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
