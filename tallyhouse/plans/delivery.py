@@ -2,36 +2,40 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.staging import delivered_text, parse_lines
+from tallyhouse.operators.screening import quarantined
+from tallyhouse.operators.staging import parse_lines
 from tallyhouse.schema import LINE_TYPES, Calendar
 from tallyhouse.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Parsed lines. The ``checksum`` of their text tells a rerun from another delivery."""
+    """The result of ``parse_lines``, read back from scratch."""
 
     lines: DataFrame
-    checksum: int
-    unreadable_lines: int
 
     @classmethod
     def parse(
         cls, raw: DataFrame, calendar: Calendar, scratch: Scratch, keep: Sequence[str] = ()
     ) -> "Delivery":
-        hashes = F.sum(F.xxhash64(*keep, *delivered_text()).cast("decimal(20,0)"))
-        lines, figures = scratch.keep_measured(
-            parse_lines(raw, calendar, keep),
-            checksum=F.coalesce(F.pmod(hashes, F.lit(2**62)).cast("bigint"), F.lit(0)),
-            unreadable_lines=F.count_if("unreadable"),
-        )
-        return cls(lines, **figures)
+        return cls(scratch.keep(parse_lines(raw, calendar, keep)))
+
+    @cached_property
+    def checksum(self) -> int:
+        """A number that tells a rerun from another delivery, in whatever order the lines come."""
+        hashes = self.lines.agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()[0]
+        return int(hashes or 0) % 2**62
 
     @property
     def typed(self) -> DataFrame:
         """The lines without an unreadable value."""
         return self.lines.filter("NOT unreadable").select(*LINE_TYPES)
+
+    def rejected(self, screened: DataFrame) -> DataFrame:
+        """The quarantine's rows for this delivery, from its screened lines."""
+        return quarantined(screened).withColumn("delivery_id", F.lit(self.checksum))

@@ -31,7 +31,7 @@ def full_load(warehouse: Warehouse, raw: DataFrame) -> dict[str, Any]:
     with Scratch(warehouse.spark) as scratch:
         delivery = Delivery.parse(raw, warehouse.calendar, scratch)
         screened = screening.screen_parsed(delivery.lines, warehouse.calendar, None, scratch)
-        _rebuild(warehouse, scratch.keep(screened), delivery.checksum, scratch)
+        _rebuild(warehouse, scratch.keep(screened), delivery, scratch)
     star = warehouse.star()
     summary = side_by_side(
         quality.reconcile_row_counts(raw, star.facts),
@@ -54,7 +54,7 @@ def full_load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> dict[str,
         breaches = report("Rule breaches", screening.rule_breaches(lines, warehouse.calendar))
         if not any(breaches.values()):
             screened = lines.withColumn("reason", F.lit(None).cast("string"))
-            _rebuild(warehouse, screened, delivery.checksum, scratch)
+            _rebuild(warehouse, screened, delivery, scratch)
     return breaches
 
 
@@ -65,7 +65,9 @@ def replace_star(warehouse: Warehouse, star: Star) -> None:
     warehouse.replace(FACT_SALES, star.facts)
 
 
-def _rebuild(warehouse: Warehouse, screened: DataFrame, delivery_id: int, scratch: Scratch) -> None:
+def _rebuild(
+    warehouse: Warehouse, screened: DataFrame, delivery: Delivery, scratch: Scratch
+) -> None:
     lines = screening.passed(screened)
     customers, products, geography = concurrently(
         warehouse.spark,
@@ -76,9 +78,8 @@ def _rebuild(warehouse: Warehouse, screened: DataFrame, delivery_id: int, scratc
     facts = lines.join(geography, PLACE).select(FACT_SALES.columns)
     star = Star(customers, products, geography, facts)
     enforce_constraints(star, dimensions.dim_date(warehouse.spark, warehouse.calendar))
-    rejected = screening.quarantined(screened).withColumn("delivery_id", F.lit(delivery_id))
     concurrently(
         warehouse.spark,
         lambda: replace_star(warehouse, star),
-        lambda: warehouse.replace(QUARANTINE, rejected),
+        lambda: warehouse.replace(QUARANTINE, delivery.rejected(screened)),
     )

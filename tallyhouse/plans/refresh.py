@@ -50,14 +50,13 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery, members_only: bool
     with Scratch(warehouse.spark) as scratch:
         relevant = within_reach(warehouse.star(), delivery.lines, scratch)
         screened = screening.screen_parsed(delivery.lines, warehouse.calendar, relevant, scratch)
-        screened = scratch.keep(screened).withColumn("delivery_id", F.lit(delivery.checksum))
+        screened = scratch.keep(screened)
         added = plan_additions(warehouse, screening.passed(screened), relevant, scratch)
         check_additions(warehouse, added, relevant)
-        rejected = screening.quarantined(screened, "delivery_id")
         concurrently(
             warehouse.spark,
             lambda: append_members(warehouse, added),
-            lambda: warehouse.replace_partitions(QUARANTINE, rejected),
+            lambda: warehouse.replace_partitions(QUARANTINE, delivery.rejected(screened)),
         )
         if not members_only:
             warehouse.append(FACT_SALES, added.facts)

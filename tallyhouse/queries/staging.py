@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import Scratch
 def type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines with ids, dates and amounts converted. Logs how many are left out."""
     delivery = Delivery.parse(Dataset(spark, data_dir).raw, CALENDAR, Scratch(spark))
-    if left_out := delivery.unreadable_lines:
+    if left_out := delivery.lines.filter("unreadable").count():
         log.warning("Left out %d unreadable lines; cast_violations lists their values", left_out)
     return delivery.typed
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schema import RAW_TYPES, ddl
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import walk
 from tallyhouse.sources.scratch import Scratch
 
@@ -94,11 +95,14 @@ def read_exports(scanned: DataFrame, scratch: Scratch, encoding: str = "UTF-8")
     """
     if encoding.upper() != "UTF-8":
         scanned = scanned.withColumn("text", F.decode(F.col("text").cast("binary"), encoding))
-    numbered, read = scratch.keep_measured(_numbered(scanned), lines=F.count("*"))
+    numbered = scratch.keep(_numbered(scanned))
     lines = _inspected(_placed_in_records(numbered, scratch.keep(_splits(numbered))))
-    files, judged = scratch.keep_measured(_verdicts(lines), lines=F.expr("nvl(sum(lines), 0)"))
-    if read != judged:
-        raise RuntimeError(f"{read['lines']} lines were read, but {judged['lines']} were checked")
+    files = scratch.keep(_verdicts(lines))
+    read, (checked,) = concurrently(
+        scratch.spark, numbered.count, files.selectExpr("nvl(sum(lines), 0)").first
+    )
+    if read != checked:
+        raise RuntimeError(f"{read} lines were read, but {checked} were checked")
     sound = lines.join(files.filter("NOT accepted"), "export", "anti")
     return Exports(_split_fields(_data_records(sound)), files.drop("export", "lines"))
 
