@@ -47,6 +47,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def computed_once(column: Column) -> Column:
+    """A costly column behind a one-row generator, so that a filter on it doesn't repeat it."""
+    return F.explode(F.array(column))
+
+
 def identity(columns: Sequence[str] = ("text",)) -> Column:
     """A short join key for a document that also works where ids are null or repeated."""
     hashes = [F.xxhash64(column).alias(f"{column}_hash") for column in columns]

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import text_bytes, whole_row, with_results
+from tallyhouse.llm.frames import computed_once, text_bytes, whole_row, with_results
 from tallyhouse.llm.tasks import map_values
 
 UNDETERMINED = "und"
@@ -76,7 +76,7 @@ def identify_languages(
     guess = map_values([text_bytes()], classify, "struct<lang: string, margin: double>")
     margin = F.col("guess.margin")
     return with_results(
-        docs.select(whole_row(), guess.alias("guess")),
+        docs.select(whole_row(), computed_once(guess).alias("guess")),
         lang_pred=F.coalesce("guess.lang", F.lit(UNDETERMINED)),
         score=F.coalesce(margin, F.lit(0.0)),
         rejected=F.coalesce(margin < min_margin, F.lit(True)),

@@ -70,6 +70,12 @@ def test_without_lessons_nothing_is_identified(spark):
     assert identify_languages(documents(spark, []), {"north": b"vold"}).isEmpty()
 
 
+def test_filtering_on_the_result_does_not_classify_twice(spark, capsys):
+    guesses = identify_languages(documents(spark, [(1, "vold")]), {"north": b"vold"})
+    guesses.filter("NOT rejected").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_dictionaries(labelled(spark, [("north", "vold"), ("south", "oliva")]), max_languages=1)
