@@ -21,10 +21,15 @@ from tallyhouse.sources.scratch import Scratch, keep
 
 # One line in so many is looked at to tell which prefix words are too common for a single task.
 CROWD_SAMPLE = 32
+# Words are counted in one hashed counter for about 32 lines, and in at most four million.
+LINE_BITS_PER_COUNTER = 5
+MOST_COUNTER_BITS = 22
+# Parquet would spend longer on trying a dictionary for hashes than on writing them.
+PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(
-    docs: DataFrame, similarity: float = 0.8, counter_bits: int = 18, block_lines: int = 2048
+    docs: DataFrame, similarity: float = 0.8, block_lines: int = 2048
 ) -> DataFrame:
     """Remove each line whose word set has a Jaccard ``similarity`` or more with an earlier line's.
 
@@ -36,8 +41,8 @@ def remove_similar_lines(
     as it is and removes nothing. Rows equal in id and text count as one and get the same result;
     different texts under one id are ordered by their hashes. No rows give no rows.
 
-    Words are counted in ``2 ** counter_bits`` hashed counters, and lines that share a prefix word
-    are compared in blocks of about ``block_lines``. Both affect the speed only.
+    Lines that share a prefix word are compared in blocks of about ``block_lines``, which affects
+    the speed only.
     """
     least = Fraction(str(similarity))
     if not 0 < least <= 1:
@@ -45,13 +50,15 @@ def remove_similar_lines(
     texts = docs.dropna(subset="doc_id").select(identity(), "text")
 
     with workspace(docs.sparkSession) as scratch:
-        hashed = scratch.keep(_distinct_lines(texts))
+        hashed = scratch.keep(_distinct_lines(texts), **PLAIN)
+        counters = max(1, hashed.count() >> LINE_BITS_PER_COUNTER)
+        counter_bits = min(counters.bit_length(), MOST_COUNTER_BITS)
         rarity = scratch.keep(_rarity_table(hashed, counter_bits))
-        distinct = scratch.keep(_sketches(hashed, rarity, counter_bits, least))
+        distinct = scratch.keep(_sketches(hashed, rarity, counter_bits, least), **PLAIN)
         scratch.discard(hashed)
         suspects = scratch.keep(_suspects(distinct, least, block_lines, scratch))
-        members = scratch.keep(_with_words(suspects, distinct, texts, block_lines, scratch))
-        matched = _later_matches(members, least, scratch)
+        members = _with_words(suspects, distinct, texts, block_lines, scratch)
+        matched = _later_matches(scratch.keep(members, **PLAIN), least, scratch)
         kept = distinct.join(matched, "serial", "left_anti").select("place.*")
         kept = keep(kept.groupBy("identity").agg(F.expr("sort_array(collect_list(line_no)) kept")))
 
@@ -86,20 +93,21 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
     # Lines without words are told apart by their places, so that none is a copy of another.
     copies = hashed.groupBy("digest", F.expr("if(size(hashes) = 0, place, NULL)"))
-    return copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
+    firsts = copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
+    return firsts.select("place", "hashes")
 
 
 def _rarity_table(hashed: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array: the logarithm of each counter, shifted above a word's hash.
+    """One row with an array: the logarithm of each counter, in a byte.
 
     All words are counted. Words that share a counter only rank a little worse than they might, as
-    the join is exact under any order, and the array has a fixed size, so every task can hold it.
+    the join is exact under any order, and the array's size is bounded, so every task can hold it.
     """
     words = hashed.select(F.explode("hashes").alias("hash"))
-    counts = words.groupBy(F.expr(f"hash & {2**counter_bits - 1} AS id")).count()
+    counts = words.groupBy(F.shiftrightunsigned("hash", 32 - counter_bits).alias("id")).count()
     counters = hashed.sparkSession.range(2**counter_bits, numPartitions=1)
-    in_order = "sort_array(collect_list(id * 256 + floor(4 * log2(1 + nvl(count, 0)))))"
-    rarity = F.expr(f"transform({in_order}, entry -> shiftleft(entry % 256, 32)) AS rarity")
+    in_order = "sort_array(collect_list(id * 128 + floor(2 * log2(1 + nvl(count, 0)))))"
+    rarity = F.expr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS rarity")
     return counters.join(counts, "id", "left").agg(rarity)
 
 
@@ -107,8 +115,9 @@ def _sketches(
     hashed: DataFrame, rarity: DataFrame, counter_bits: int, least: Fraction
 ) -> DataFrame:
     """A ``serial`` for each line, with its set's ``size``, parity map and ``prefix``."""
+    level = f"bigint(rarity[shiftrightunsigned(hash, {32 - counter_bits})])"
     # Without nvl the array could hold nulls, and Spark would sort it as objects.
-    ranked = f"transform(hashes, hash -> nvl(rarity[hash & {2**counter_bits - 1}] + hash, 0))"
+    ranked = f"transform(hashes, hash -> nvl(shiftleft({level}, 32) + hash, 0))"
     overlap = f"(size(hashes) * {least.numerator}L - 1) div {least.denominator} + 1"
     prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) - ({overlap}) + 1))"
     parity = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({}, hash))"
@@ -194,11 +203,11 @@ def _later_matches(members: DataFrame, least: Fraction, scratch: Scratch) -> Dat
             AND b.place < a.place AND {verified}"""
     )
 
-    def having_a_match(probes: DataFrame) -> DataFrame:
-        found = probes.alias("a").join(members.alias("b"), match, "left_semi")
+    def having_a_match(probes: DataFrame, others: DataFrame) -> DataFrame:
+        found = probes.alias("a").join(others.alias("b"), match, "left_semi")
         return scratch.keep(found.select("serial"))
 
-    at_home = having_a_match(members)
-    left = members.filter("blocks > 1").join(at_home, "serial", "left_anti")
+    at_home, divided = having_a_match(members, members), members.filter("blocks > 1")
+    left = divided.join(at_home, "serial", "left_anti")
     elsewhere = F.expr("explode(array_remove(sequence(0L, blocks - 1), block))")
-    return stack(at_home, having_a_match(left.withColumn("block", elsewhere)))
+    return stack(at_home, having_a_match(left.withColumn("block", elsewhere), divided))

@@ -42,7 +42,7 @@ def test_the_lines_left_are_those_of_comparing_every_pair(spark, similarity, blo
     rows = numbered(draw, ["\n".join(lines[start::60]) for start in range(60)])
     rows += [(900, None), (901, ""), (902, "\n \n \nA\na\nA\n"), (None, rows[0][1]), rows[1]]
 
-    cut = remove_similar_lines(documents(spark, rows), float(similarity), 8, block_lines).collect()
+    cut = remove_similar_lines(documents(spark, rows), float(similarity), block_lines).collect()
     found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in cut)
     assert found == Counter(shortened_by_hand(rows, Fraction(similarity)))
     assert all(map(passes_through, cut))
@@ -51,12 +51,12 @@ def test_the_lines_left_are_those_of_comparing_every_pair(spark, similarity, blo
 def test_no_documents_give_no_rows_and_no_step_runs_python_or_a_cross_join(spark, capsys):
     keep = Scratch.keep
 
-    def explained(scratch, rows):
+    def explained(scratch, rows, **options):
         rows.explain()
-        return keep(scratch, rows)
+        return keep(scratch, rows, **options)
 
     with patch.object(Scratch, "keep", explained):
-        result = remove_similar_lines(documents(spark, []).checkpoint(), counter_bits=4)
+        result = remove_similar_lines(documents(spark, []).checkpoint())
     result.explain()
     plans = capsys.readouterr().out
     assert result.isEmpty() and "LeftSemi" in plans
