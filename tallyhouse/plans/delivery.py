@@ -23,7 +23,7 @@ class Delivery:
     def parse(
         cls, raw: DataFrame, calendar: Calendar, scratch: Scratch, keep: Sequence[str] = ()
     ) -> "Delivery":
-        return cls(scratch.keep(parse_lines(raw, calendar, keep)))
+        return cls(scratch.keep(parse_lines(_spread(raw), calendar, keep)))
 
     @cached_property
     def checksum(self) -> int:
@@ -39,3 +39,10 @@ class Delivery:
     def rejected(self, screened: DataFrame) -> DataFrame:
         """The quarantine's rows for this delivery, from its screened lines."""
         return quarantined(screened).withColumn("delivery_id", F.lit(self.checksum))
+
+
+def _spread(raw: DataFrame) -> DataFrame:
+    """Deal out a delivery whose files give too few splits to keep half of the cores busy."""
+    tasks = raw.sparkSession.sparkContext.defaultParallelism // 2
+    is_narrow = raw.inputFiles() and raw.rdd.getNumPartitions() < tasks
+    return raw.repartition(tasks) if is_narrow else raw
