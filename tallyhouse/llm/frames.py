@@ -6,9 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.scratch import Scratch
 
 BROADCAST_BYTES = 32 << 20
+# A sieve is made of Spark's bitmaps, whose size is fixed. The most pages come to 16 MB.
+PAGE_BITS = 32768
+MOST_PAGES = 4096
+BITS_PER_KEY = 32
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,11 +40,44 @@ def task_count(spark: SparkSession) -> int:
 def broadcast_if_small(written: DataFrame) -> DataFrame:
     """Measure a written table, and mark it for broadcasting if it is within ``BROADCAST_BYTES``.
 
-    This spares the corpus a shuffle when it is joined to a few decisions about it. A larger table
-    is left to an ordinary shuffled join.
+    A larger table is left to an ordinary shuffled join.
     """
-    size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(written) if (size or 0) <= BROADCAST_BYTES else written
+    return F.broadcast(written) if _is_small(written) else written
+
+
+def join_decisions(rows: DataFrame, written: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join the corpus to a written table about some of its rows, without shuffling the others.
+
+    A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one only the ``sieve`` is: the rows
+    that it rules out have no partner and stay where they are, and the rest are shuffled and joined.
+    ``how`` is inner, left, left_semi or left_anti, and the result is that of a plain join.
+    """
+    keeps_unmatched = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    if _is_small(written):
+        return rows.join(F.broadcast(written), key, how)
+    may_match = sieve(written, key)
+    joined = rows.filter(may_match).join(written, key, how)
+    return stack(joined, rows.filter(~may_match)) if keeps_unmatched else joined
+
+
+def sieve(written: DataFrame, key: str) -> Column:
+    """A test of the column ``key`` that every key of a table passes, and few others do.
+
+    Each key sets one hashed bit. About 3% of other keys pass while the table has up to four million
+    rows. The sieve grows no further, so half of them pass at a hundred million.
+    """
+    pages = min(written.count() * BITS_PER_KEY // PAGE_BITS + 1, MOST_PAGES)
+    # Equal numbers of different types have different hashes.
+    hashed = F.xxhash64(F.col(key).cast(written.schema[key].dataType))
+    page = (F.shiftrightunsigned(hashed, 32) % pages).cast("int")
+    bit = F.pmod(hashed, F.lit(PAGE_BITS))
+
+    filled = written.groupBy(page.alias("id")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    all_pages = written.sparkSession.range(pages, numPartitions=1).join(filled, "id", "left")
+    in_order = all_pages.agg(F.expr("sort_array(collect_list(struct(id, bits))).bits")).scalar()
+    byte = F.substr(F.get(in_order, page), F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return F.coalesce(is_set, F.lit(False))
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -68,3 +106,8 @@ def with_results(rows: DataFrame, **results: Column) -> DataFrame:
     given = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
     named = {name: column.alias(name) for name, column in results.items()}
     return rows.select(*(given | named).values())
+
+
+def _is_small(written: DataFrame) -> bool:
+    size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES

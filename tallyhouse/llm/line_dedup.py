@@ -15,7 +15,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_small, identity, whole_row, with_results, workspace
+from tallyhouse.llm.frames import (
+    broadcast_if_small,
+    identity,
+    join_decisions,
+    whole_row,
+    with_results,
+    workspace,
+)
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.scratch import Scratch, keep
 
@@ -184,7 +191,7 @@ def _with_words(
     wanted = members.groupBy("place.identity").agg(F.collect_set("place.line_no").alias("wanted"))
     picked = f"""inline(transform(array(split(text, '\\n')), lines -> transform(
         wanted, n -> struct(n AS line_no, {_word_set("lines[n]")} AS words)))[0])"""
-    words = texts.join(broadcast_if_small(scratch.keep(wanted)), "identity")
+    words = join_decisions(texts, scratch.keep(wanted), "identity")
     words = words.selectExpr("identity", picked)
     words = words.selectExpr("struct(identity, line_no) place", "words").dropDuplicates(["place"])
     members = lookup(members, sizes, "leader", "inner").join(words, "place")

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_small, identity, task_count
+from tallyhouse.llm.frames import broadcast_if_small, identity, join_decisions, task_count
 from tallyhouse.llm.tasks import map_rows
 from tallyhouse.operators.components import flatten_links
 from tallyhouse.operators.joins import lookup, stack
@@ -103,8 +103,8 @@ def _neighbourhoods(keys: DataFrame, scratch: Scratch) -> DataFrame:
 def _with_bodies(
     members: DataFrame, originals: DataFrame, docs: DataFrame, method: Method
 ) -> DataFrame:
-    involved = broadcast_if_small(members.select("doc_id"))
-    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
+    involved = members.select("doc_id")
+    texts = join_decisions(docs.select("doc_id", "text"), involved, "doc_id", "left_semi")
     bodies = texts.select(identity(), method.body().alias("body")).dropDuplicates(["identity"])
     described = members.join(originals, "doc_id").join(bodies, "identity")
     return described.select("hood", "doc_id", "sketch", "body")

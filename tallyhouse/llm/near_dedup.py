@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import (
-    broadcast_if_small,
     identity,
+    join_decisions,
     text_bytes,
     whole_row,
     with_results,
@@ -147,4 +147,4 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     """The rows, with all their columns, that ``near_duplicate_classes`` keeps."""
     dropped = near_duplicate_classes(docs, method).filter("NOT kept").select("doc_id")
     rows = docs.select("doc_id", whole_row())
-    return with_results(rows.join(broadcast_if_small(dropped), "doc_id", "left_anti"))
+    return with_results(join_decisions(rows, dropped, "doc_id", "left_anti"))

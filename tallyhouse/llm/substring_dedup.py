@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import (
-    broadcast_if_small,
     identity,
+    join_decisions,
     text_bytes,
     whole_row,
     with_results,
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 8)
         requests = scratch.keep(_block_requests(texts, window, crowd, scratch))
         spans = keep(_duplicate_spans(texts, requests, window, scratch))
 
-    rows = docs.select(identity(), whole_row()).join(broadcast_if_small(spans), "identity", "left")
+    rows = join_decisions(docs.select(identity(), whole_row()), spans, "identity", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")))
     inputs = [text_bytes("row.text"), "spans.start", "spans.length"]
     rows = rows.withColumn("cut", map_values(inputs, _cut, "struct<text: binary, n_words: long>"))
@@ -110,7 +110,7 @@ def _block_requests(texts: DataFrame, window: int, crowd: int, scratch: Scratch)
     few, many = rivals.filter(F.col("variants") <= crowd), rivals.filter(F.col("variants") > crowd)
 
     crowded = many.groupBy("source.doc_id").agg(F.collect_list("source").alias("stretches"))
-    crowded = texts.join(broadcast_if_small(scratch.keep(crowded)), "doc_id")
+    crowded = join_decisions(texts, scratch.keep(crowded), "doc_id")
     crowded = crowded.select("doc_id", "text", "stretches.start", "stretches.end")
     windows = scratch.keep(_index(crowded, partial(_windows, window=window)))
 
@@ -173,7 +173,7 @@ def _duplicate_spans(
         requests.groupBy("source_id").agg(F.collect_set("block").alias("blocks")),
         requests.select("doc_id").distinct(),
     )
-    sources = texts.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("source_id"))
+    sources = join_decisions(texts.withColumnRenamed("doc_id", "source_id"), wanted, "source_id")
     blocks = map_rows(
         sources.select("source_id", "identity.text_hash", "text", "blocks"),
         _blocks,
@@ -183,7 +183,7 @@ def _duplicate_spans(
     references = lookup(requests, blocks.distinct(), ["source_id", "block"], "inner")
     references = references.groupBy("doc_id").agg(in_order.alias("blocks"))
 
-    targets = texts.join(broadcast_if_small(parsed), "doc_id", "left_semi")
+    targets = join_decisions(texts, parsed, "doc_id", "left_semi")
     spans = map_values(["text", "blocks"], partial(_parse, window=window), f"array<{SPAN}>")
     found = targets.join(references, "doc_id").select("identity", spans.alias("spans"))
     return found.distinct()
