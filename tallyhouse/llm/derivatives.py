@@ -21,7 +21,7 @@ HTML_TYPES = {"text/html", "application/xhtml+xml"}
 # A payload that inflates beyond this is reported instead of converted; it may be a bomb.
 LARGEST_INFLATED = 256 << 20
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*|\r)?\n")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 

@@ -16,7 +16,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import map_rows
+from tallyhouse.llm.tasks import STEP_BYTES, map_rows
 
 Fields = list[tuple[str, str]]
 
@@ -31,7 +31,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``file``, ``offset`` (in the uncompressed file), ``head``, ``block`` and ``problem``.
     A damaged record gives a row that names the problem and has no block, and reading goes on at the
-    next one. Broken compression fails the job, as in any of Spark's sources.
+    next one, even if the damaged one claims those bytes. Broken compression fails the job, as in
+    any of Spark's sources.
 
     Only the lengths tell where records end, so a file can't be split. A ``.gz`` file never is, and
     streams through in pieces however large it is. Any other file is read whole.
@@ -61,11 +62,12 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
 
 def split_records(stream: BinaryIO) -> Iterator[tuple]:
     """The offset, head, block and problem of each record of a file."""
-    skipping = False
-    while line := stream.readline():
-        offset = stream.tell() - len(line)
+    cursor, skipping = _Cursor(stream), False
+    while line := cursor.readline():
+        offset = cursor.tell() - len(line)
+        cursor.release()
         if VERSION_LINE.fullmatch(line):
-            head, block, problem = _read_record(line, stream)
+            head, block, problem = _read_record(line, cursor)
             skipping = problem is not None
             yield offset, head, block, problem
         elif line.strip() and not skipping:
@@ -99,34 +101,81 @@ class _Rejoined(io.RawIOBase):
     """The bytes of a file again, from the pieces that it was cut into at ``RECORD_END``."""
 
     def __init__(self, pieces: Iterator[bytes]) -> None:
-        self._pieces, self._unread, self._position = pieces, memoryview(next(pieces)), 0
+        self._pieces, self._unread = pieces, memoryview(next(pieces))
 
     def readable(self) -> bool:
         return True
 
-    def tell(self) -> int:
-        return self._position
-
     def readinto(self, buffer: memoryview) -> int:
         if not self._unread and (piece := next(self._pieces, None)) is not None:
             self._unread = memoryview(RECORD_END.encode() + piece)
         size = min(len(buffer), len(self._unread))
         buffer[:size], self._unread = self._unread[:size], self._unread[size:]
-        self._position += size
         return size
 
 
-def _read_record(version_line: bytes, stream: BinaryIO) -> tuple[bytes, bytes | None, str | None]:
+class _Cursor:
+    """Reads a stream, and can go back to any offset since the last ``release``."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._held, self._start, self._end = stream, io.BytesIO(), 0, 0
+
+    def tell(self) -> int:
+        return self._start + self._held.tell()
+
+    def seek(self, offset: int) -> bool:
+        """Go to an offset, unless the stream ends before it."""
+        while self._end < offset:
+            if not self._hold(self._stream.read(min(offset - self._end, STEP_BYTES))):
+                return False
+        self._held.seek(offset - self._start)
+        return True
+
+    def readline(self) -> bytes:
+        line = self._held.readline()
+        return line if line.endswith(b"\n") else line + self._hold(self._stream.readline())
+
+    def between(self, start: int, end: int) -> bytes:
+        """Bytes that have been passed already; the cursor is left at their end."""
+        self.seek(start)
+        return self._held.read(end - start)
+
+    def release(self) -> None:
+        if self.tell() == self._end:
+            self._held, self._start = io.BytesIO(), self._end
+
+    def _hold(self, content: bytes) -> bytes:
+        self._held.seek(0, io.SEEK_END)
+        self._end += self._held.write(content)
+        return content
+
+
+def _read_record(version_line: bytes, cursor: _Cursor) -> tuple[bytes, bytes | None, str | None]:
+    """Leaves the cursor after the head of a damaged record, as its length can't be trusted."""
     lines = [version_line]
     while lines[-1].strip(b"\r\n"):
-        lines.append(stream.readline())
+        line = cursor.readline()
+        if VERSION_LINE.fullmatch(line):
+            cursor.seek(cursor.tell() - len(line))
+            return b"".join(lines), None, "the head is cut short"
+        lines.append(line)
     head = b"".join(lines)
     length = by_name(parse_fields(head)).get("content-length", "")
     if not re.fullmatch("[0-9]{1,10}", length):
         return head, None, "no valid Content-Length"
-    block = stream.read(int(length))
-    if len(block) < int(length):
-        return head, None, "the file ends inside the block"
-    if stream.readline().strip():
-        return head, None, "the block is longer than Content-Length"
-    return head, block, None
+
+    start, end = cursor.tell(), cursor.tell() + int(length)
+    if problem := _problem_at_end(cursor, end):
+        cursor.seek(start)
+        return head, None, problem
+    return head, cursor.between(start, end), None
+
+
+def _problem_at_end(cursor: _Cursor, end: int) -> str | None:
+    """A block is followed by two line breaks, though some writers make do with one."""
+    if not cursor.seek(end):
+        return "the file ends inside the block"
+    first, second = cursor.readline(), cursor.readline()
+    if first.strip() or (second.strip() and not VERSION_LINE.fullmatch(second)):
+        return "the block doesn't end at Content-Length"
+    return None

@@ -75,11 +75,42 @@ def test_damage_is_reported_and_reading_goes_on():
         "bytes outside a record",
         "no valid Content-Length",
         None,
-        "the block is longer than Content-Length",
+        "the block doesn't end at Content-Length",
         "the file ends inside the block",
     ]
 
 
+def test_a_length_that_is_too_large_swallows_no_later_record():
+    head, block = response("a", b"text")
+    later = [response(name, b"more\r\ntext") for name in "bcd"]
+    rest = b"".join(map(stored, later))
+    for excess in [*range(5, len(rest) + 9), 9_999_000_000]:
+        overstated = head.replace(b"Length: %d" % len(block), b"Length: %d" % (len(block) + excess))
+        content = stored((overstated, block)) + rest
+        (*_, first_block, problem), *others = split_records(BytesIO(content))
+        if problem is None:
+            # A length that ends at a blank line can't be told from a block that holds records.
+            assert content[len(overstated + first_block) :][:3].strip() in (b"", b"W", b"WA")
+        else:
+            assert [record[1:] for record in others] == [(*record, None) for record in later]
+            assert all(content.startswith(found, offset) for offset, found, *_ in others)
+
+
+def test_a_head_that_is_cut_short_does_not_take_the_next_block():
+    cut, sound = response("a", b"one")[0].partition(b"WARC-Date")[0], response("b", b"two")
+    assert list(split_records(BytesIO(cut + stored(sound)))) == [
+        (0, cut, None, "the head is cut short"),
+        (len(cut), *sound, None),
+    ]
+
+
+@pytest.mark.parametrize("ending", [b"\r\n", b"\n\n", b"\r\n" * 3])
+def test_records_may_end_in_any_blank_lines(ending):
+    record = response("a", b"text")
+    found = split_records(BytesIO((b"".join(record) + ending) * 3))
+    assert [parts for _, *parts in found] == [[*record, None]] * 3
+
+
 def test_records_compressed_one_by_one_are_read_beside_plain_ones(spark, tmp_path):
     record = stored(response("a", b"\r\n\r\r\n\r\n\r\n"))
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(record) * 3)
@@ -120,6 +151,7 @@ def test_odd_responses_have_defined_derivatives(spark):
     rows = [
         response("coded", chunked, *coding, "Content-Type: text/html; charset=ISO-8859-1"),
         response("plain", b"a <b> \xff", "Content-Type: text/plain; charset=nonsense"),
+        response("joined", b"A face\nin the crowd", coding[0], "Content-Type: text/plain"),
         response("empty", b""),
         response("long", b"<p>word " * 100_000),
         response("image", b"\x89PNG", "Content-Type: image/png"),
@@ -135,9 +167,10 @@ def test_odd_responses_have_defined_derivatives(spark):
         for row in derived
         if row.warc_type == "conversion"
     }
+    assert texts.pop("joined") == "A face\nin the crowd"
     assert texts.pop("long") == "\n".join(["word"] * 100_000)
     assert texts == {"coded": "Åby", "plain": "a <b> \ufffd", "empty": "", None: "nameless"}
     metadata = [json.loads(row.block) for row in derived if row.warc_type == "metadata"]
-    assert len(metadata) == 7 and sum("not_converted" in facts for facts in metadata) == 2
+    assert len(metadata) == 8 and sum("not_converted" in facts for facts in metadata) == 2
     assert all(row.refers_to for row in derived)
     assert build_derivatives(records(spark, [])).isEmpty()
