@@ -93,13 +93,20 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     Words that agree in those bits stay apart, so that the filters never understate an overlap.
     """
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.selectExpr(
+    # Spark interprets all that is nested in a transform. In a step of its own the set is compiled.
+    sets = lines.selectExpr(
         "struct(identity, line_no) AS place",
         "unhex(md5(line)) AS digest",
-        f"transform({_word_set('line')}, word -> int(shiftright(word, 32))) AS hashes",
+        f"{_word_set('line')} AS words",
     )
     # Lines without words are told apart by their places, so that none is a copy of another.
-    copies = hashed.groupBy("digest", F.expr("if(size(hashes) = 0, place, NULL)"))
+    hashed = sets.selectExpr(
+        "place",
+        "digest",
+        "if(size(words) = 0, place, NULL) AS blank",
+        "transform(words, word -> int(shiftright(word, 32))) AS hashes",
+    )
+    copies = hashed.groupBy("digest", "blank")
     firsts = copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
     return firsts.select("place", "hashes")
 
@@ -133,7 +140,7 @@ def _sketches(
         "size(hashes) AS size",
         f"{parity.format('1L')} AS all_bits",
         f"{parity.format('if(hash < 0, 1L, 0L)')} AS half_bits",
-        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 32), 32))) AS prefix",
+        f"{prefix} AS prefix",
     )
     return sketches.withColumn("serial", F.monotonically_increasing_id())
 
@@ -160,8 +167,9 @@ def _suspects(
     Tokens that many lines have would overload one task here. They pass unfiltered, and their lines
     are compared in blocks later.
     """
-    entries = distinct.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(
-        "token", "serial", "size", "size - position AS rest", "all_bits", "half_bits"
+    token = "int(shiftright(shiftleft(ranked, 32), 32)) AS token"
+    entries = distinct.select("*", F.posexplode("prefix").alias("position", "ranked")).selectExpr(
+        token, "serial", "size", "size - position AS rest", "all_bits", "half_bits"
     )
     sampled = entries.filter(F.pmod(F.hash("serial"), F.lit(CROWD_SAMPLE)) == 0)
     crowded = sampled.groupBy("token").count().filter(F.col("count") * CROWD_SAMPLE > block_lines)
