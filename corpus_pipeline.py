@@ -13,7 +13,7 @@ from tallyhouse.llm.language_id import fit_dictionaries, identify_languages
 from tallyhouse.llm.line_dedup import remove_similar_lines
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_dedup import drop_near_duplicates
-from tallyhouse.llm.queries import MIX, packing_layout, read_table
+from tallyhouse.llm.queries import MIX, packed_pieces, read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, repeats included, with its place in a sequence."""
-    return packing_layout(docs)
+    """One row for each piece of each document, repeats included, with its place in a sequence.
+
+    The rows hold their token ``ids``, so ``packing.sequences`` needs nothing else to join them.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -22,11 +22,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in which sequence, with a checksum of its ids."""
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
     vocabulary = vocabulary_file(PACKING_VOCABULARY)
     pieces = token_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in which sequence, with a checksum of its ids."""
+    return best_fit(_checksummed_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The ``packing_layout`` with each piece's token ``ids``, as ``packing.sequences`` takes it."""
+    return best_fit(_checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

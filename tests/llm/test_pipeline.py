@@ -5,10 +5,15 @@ import string
 from collections import Counter
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhouse.llm.packing import sequences
+from tallyhouse.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY
+from tallyhouse.llm.tokens import vocabulary_file
 from tests.llm.corpus import passes_through, table
 
 
@@ -19,6 +24,14 @@ def write_documents(spark, folder, rows):
     return docs.columns
 
 
+def tokenized(docs):
+    tokenizer = Tokenizer.from_file(vocabulary_file(PACKING_VOCABULARY))
+    return Counter(
+        (row.doc_id, *tokenizer.encode(row.text, add_special_tokens=False).ids, END_OF_DOCUMENT)
+        for row in docs
+    )
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     draw = random.Random(1)
     lexicons = {
@@ -51,7 +64,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     with patch.object(corpus_pipeline, "STAGES", stages):
-        pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+        packed = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = packed.collect()
 
     assert all(row.__fields__ == columns and passes_through(row) for docs in inputs for row in docs)
     ids = [{row.doc_id for row in docs} for docs in inputs]
@@ -64,6 +78,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == copies
     assert max(row.piece for row in pieces) > 1
 
+    # The result alone gives the tokens to train on, also those of the shortened document.
+    trained_on = Counter(
+        (doc_id, *np.frombuffer(row.ids, "<u4")[offset : offset + length].tolist())
+        for row in sequences(packed).collect()
+        for offset, length, doc_id in row.segments
+        if doc_id is not None
+    )
+    assert trained_on == tokenized(row for row in inputs[-1] if row.doc_id is not None)
+    assert all(len(row.ids) == 4 * row.length for row in pieces)
+
 
 @pytest.mark.parametrize(
     ("stage", "ids"),
