@@ -24,6 +24,8 @@ RECORD_END = "\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 FIELD = re.compile(r"^([^\s:]+)[ \t]*:(.*(?:\n[ \t].*)*)", re.MULTILINE)
 LINE_BREAK = re.compile(r"[\r\n]\s*")
+SPLIT_SETTINGS = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+UNSPLIT_BYTES = 1 << 46
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -34,17 +36,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     next one, even if the damaged one claims those bytes. Broken compression fails the job, as in
     any of Spark's sources.
 
-    Only the lengths tell where records end, so a file can't be split. A ``.gz`` file never is, and
-    streams through in pieces however large it is. Any other file is read whole.
+    Only the lengths tell where records end, so a file isn't split. Compressed or not, it streams
+    through its task in pieces, so memory depends on the records and not on the size of the file.
     """
-    file, is_compressed = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
-    streamed = spark.read.text(path, lineSep=RECORD_END).filter(is_compressed)
-    whole = spark.read.format("binaryFile").load(path).filter(~is_compressed)
-    pieces = whole.select(file, "content").union(streamed.select(file, F.expr("binary(value)")))
+    pieces = _without_splits(spark).read.text(path, lineSep=RECORD_END)
+    pieces = pieces.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+    # A union belongs to the session of its first part, so later steps have the caller's settings.
+    pieces = spark.createDataFrame([], pieces.schema).limit(0).union(pieces)
 
     def read_files(rows):
-        for name, own in groupby(rows, itemgetter(0)):
-            stream = io.BufferedReader(_Rejoined(piece for _, piece in own))
+        for (name, size), own in groupby(rows, itemgetter(0, 1)):
+            stream = io.BufferedReader(_Rejoined(map(itemgetter(2), own), size))
             yield from ((name, *record) for record in split_records(stream))
 
     schema = "file string, offset long, head binary, block binary, problem string"
@@ -97,20 +99,34 @@ def make_head(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode()
 
 
+def _without_splits(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that its scans give every file a task of its own."""
+    session = spark.newSession()
+    unsplit = dict.fromkeys(SPLIT_SETTINGS, str(UNSPLIT_BYTES))
+    for name, value in (spark.conf.getAll | unsplit).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 class _Rejoined(io.RawIOBase):
-    """The bytes of a file again, from the pieces that it was cut into at ``RECORD_END``."""
+    """The bytes of a file again, from the pieces that it was cut into at ``RECORD_END``.
+
+    Only the size of an uncompressed file tells whether its last piece had that ending too.
+    """
 
-    def __init__(self, pieces: Iterator[bytes]) -> None:
-        self._pieces, self._unread = pieces, memoryview(next(pieces))
+    def __init__(self, pieces: Iterator[bytes], file_size: int) -> None:
+        self._pieces, self._unread, self._left = pieces, memoryview(next(pieces)), file_size
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        if not self._unread and (piece := next(self._pieces, None)) is not None:
+        at_end = b"" if self._left == len(RECORD_END) else None
+        if not self._unread and (piece := next(self._pieces, at_end)) is not None:
             self._unread = memoryview(RECORD_END.encode() + piece)
         size = min(len(buffer), len(self._unread))
         buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        self._left -= size
         return size
 
 

@@ -4,10 +4,12 @@ import gzip
 import json
 import random
 from io import BytesIO
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.derivatives import build_derivatives
 from tallyhouse.llm.html_text import read_page
 from tallyhouse.llm.warc import (
@@ -20,7 +22,7 @@ from tallyhouse.llm.warc import (
     write_warc,
 )
 from tests.llm.corpus import table
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 PAGE = """<!DOCTYPE html><HTML lang=fr><title>A &amp; B</title><script>x = "</p><p>no"</script>
     <!-- <p>no --><p title="a > b">One <b>caf&eacute;</b>,\n 1 < 2<br>Two
@@ -121,6 +123,18 @@ def test_records_compressed_one_by_one_are_read_beside_plain_ones(spark, tmp_pat
     ]
 
 
+def test_a_plain_file_streams_in_pieces_and_is_not_split(spark, tmp_path):
+    record = stored(response("a", b"\r\n\r\n" + stored(response("in", b"x" * 500))))
+    content = record * 200 + b"".join(response("unfinished", b""))
+    (tmp_path / "plain.warc").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        with patch.object(warc, "map_rows", wraps=warc.map_rows) as reader:
+            found = read_warc(spark, str(tmp_path))
+        assert found.sparkSession is spark
+        assert rows_of(found.drop("file")) == list(split_records(BytesIO(content)))
+    assert max(len(piece) for *_, piece in reader.call_args.args[0].collect()) < len(record)
+
+
 def test_derivatives_are_linked_and_keep_the_headers_and_digests(spark):
     source = response("a", PAGE.encode(), "Content-Type: text/html", "X-Tag: 1", "X-Tag: 2\r\n  3")
     derived = build_derivatives(records(spark, [source, source])).collect()
