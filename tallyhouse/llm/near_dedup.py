@@ -115,6 +115,9 @@ class _SetJudge:
         distances = (self.signatures[others] != self.signatures[one]).sum(axis=1)
         return others[distances <= self.max_distance]
 
+    def late_links(self, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        return iter(())
+
     def confirm(self, one: int, other: int) -> bool:
         first, second = self.sets[one], self.sets[other]
         common = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
