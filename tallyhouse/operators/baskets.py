@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.sources.scratch import keep
 
 
@@ -16,29 +17,38 @@ def products_ordered_together(facts: DataFrame, block_size: int = 64) -> DataFra
     pair (prefix filtering). The order that may have gone uncounted is then looked up per pair. An
     order far larger than all others thus yields no pairs at all.
     """
-    items = facts.select("order_id", "product_id").dropna().distinct()
+    lines = facts.select("order_id", "product_id").dropna()
+    items = in_bounded_tasks(lines, facts.count(), *lines.columns).distinct()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     items = keep(lookup(items, sizes, "order_id", "inner"))
 
     if_large = F.when(F.col("size") > block_size, F.struct("size", "order_id"))
     products = keep(
         items.groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.max(if_large).alias("aside"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.max(if_large).alias("aside"),
+            F.sum(F.col("size") - 1).alias("partners"),
+        )
         .filter("orders > 1")
     )
+    (most_pairs,) = products.selectExpr("sum(partners - nvl(aside.size - 1, 0)) div 2").first()
+    products = products.drop("partners")
     kept = (
         items.filter("size > 1")
         .join(products, "product_id")
         .filter("NOT order_id <=> aside.order_id")
         .withColumn("item", F.struct("product_id", F.col("aside").isNotNull().alias("has_aside")))
     )
+    pairs = _pairs(kept, block_size).select(
+        F.col("a.product_id").alias("product_a"),
+        F.col("b.product_id").alias("product_b"),
+        F.expr("a.has_aside AND b.has_aside").alias("may_share_more"),
+    )
+    # Most pairs occur once, so a task that counted the pairs it forms would hold nearly all.
     candidates = (
-        _pairs(kept, block_size)
-        .groupBy(
-            F.col("a.product_id").alias("product_a"),
-            F.col("b.product_id").alias("product_b"),
-            F.expr("a.has_aside AND b.has_aside").alias("may_share_more"),
-        )
+        in_bounded_tasks(pairs, most_pairs or 0, "product_a", "product_b")
+        .groupBy(pairs.columns)
         .count()
         .filter("count > 1 OR may_share_more")
         .join(products.toDF("product_a", "orders_a", "aside_a"), "product_a")

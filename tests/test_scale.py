@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import dimensions, integrity, quality, screening, semantic
+from tallyhouse.operators import dimensions, integrity, quality, screening, semantic, sizing
+from tallyhouse.operators.baskets import products_ordered_together
 from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.operators.staging import type_sales
 from tallyhouse.queries import audits, kpis, reports
@@ -126,3 +127,17 @@ def test_results_do_not_depend_on_partitioning(spark, awkward_dir):
         for rows in (data.facts, data.facts.repartition(11))
     ]
     assert curves[0] == curves[1]
+
+
+def tasks_by(keys, plan):
+    """The most tasks that a plan shuffles into by exactly these keys."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)), default=0)
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_fill(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    items = spark.range(150).selectExpr("id % 3 AS order_id", "id div 3 AS product_id")
+    pairs = products_ordered_together(items)
+    assert tasks_by(["product_a", "product_b"], plan_of(pairs, capsys)) >= 3 * 1225 / 50
+    assert [pair.orders_together for pair in pairs.collect()] == [3] * 1225
