@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FEW_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, computed: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -20,6 +22,11 @@ def lookup(
     return rows.join(computed.hint("rebalance"), keys, how)
 
 
+def broadcast_if_few(written: DataFrame) -> DataFrame:
+    """Count a written table of keys, and mark it for broadcasting if it is within ``FEW_KEYS``."""
+    return F.broadcast(written) if written.count() <= FEW_KEYS else written
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of several tables; a column that one of them lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

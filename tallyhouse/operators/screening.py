@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import place_is_complete
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import broadcast_if_few, stack
 from tallyhouse.operators.staging import delivered_text, parse_lines
 from tallyhouse.schema import CALENDAR, DIM_CUSTOMER, REQUIRED, Calendar, Star
 from tallyhouse.sources.scratch import Scratch
@@ -140,6 +140,29 @@ def screen_parsed(
     return with_reason(flag_lines(parsed, calendar, stored, scratch))
 
 
+def screen_in_place(
+    parsed: DataFrame, calendar: Calendar, stored: Star, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """``screen_parsed`` without the flag ``stored``, and beside it the valid lines' unstored ids.
+
+    Any share of a delivery may be stored, so flagging that shuffles whole lines. Reasons need only
+    the offending ids and customers, and while those are few the lines stay where they are.
+    """
+    lines = parsed.withColumn("fault", line_fault(calendar))
+    valid = lines.filter("fault IS NULL")
+    ids, conflicts = scratch.keep_all(
+        valid.groupBy("row_id").count().join(stored.facts, "row_id", "anti"),
+        conflicting_customers(valid, stored.customers).withColumn("conflicting", F.lit(True)),
+    )
+    repeated = ids.filter("count > 1").select("row_id", F.lit(True).alias("repeated"))
+    flagged = (
+        lines.join(broadcast_if_few(conflicts), "customer_id", "left")
+        .join(broadcast_if_few(repeated), "row_id", "left")
+        .fillna(False, ["repeated", "conflicting"])
+    )
+    return with_reason(flagged), ids.select("row_id")
+
+
 def passed(screened: DataFrame) -> DataFrame:
     """The screened lines that a load goes on with."""
     return screened.filter(F.col("reason").isNull())

@@ -49,9 +49,11 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery, members_only: bool
     """
     with Scratch(warehouse.spark) as scratch:
         relevant = within_reach(warehouse.star(), delivery.lines, scratch)
-        screened = screening.screen_parsed(delivery.lines, warehouse.calendar, relevant, scratch)
-        screened = scratch.keep(screened)
-        added = plan_additions(warehouse, screening.passed(screened), relevant, scratch)
+        screened, new_ids = screening.screen_in_place(
+            delivery.lines, warehouse.calendar, relevant, scratch
+        )
+        passed = screening.passed(screened)
+        added = plan_additions(warehouse, passed, relevant, scratch, new_ids=new_ids)
         check_additions(warehouse, added, relevant)
         concurrently(
             warehouse.spark,
@@ -107,12 +109,16 @@ def plan_additions(
     stored: Star,
     scratch: Scratch,
     arrival: Sequence[str] = (),
+    new_ids: DataFrame | None = None,
 ) -> Star:
     """The rows that some accepted lines, flagged ``stored`` or not, add to each table.
 
     New members are written to scratch, so they stay as planned while the tables grow. If the lines
     come from several deliveries, ``arrival`` names the column that orders those, and each added row
     says which delivery brings it.
+
+    Lines without the flag come with ``new_ids``, the ids that aren't stored. Only their fact
+    columns are joined to those, and only once.
     """
     customers, products, stored_ids, geography = concurrently(
         scratch.spark,
@@ -122,8 +128,12 @@ def plan_additions(
         lambda: plan_places(warehouse, lines, scratch, arrival),
     )
     ids = stored_ids.union(geography.select(stored_ids.columns))
-    located = lines.filter(screening.is_new_fact()).join(ids, PLACE)
-    return Star(customers, products, geography, located.select(*FACT_SALES.columns, *arrival))
+    located, columns = lines.join(ids, PLACE), [*FACT_SALES.columns, *arrival]
+    if new_ids is None:
+        facts = located.filter(screening.is_new_fact()).select(columns)
+    else:
+        facts = scratch.keep(located.join(new_ids, "row_id").select(columns))
+    return Star(customers, products, geography, facts)
 
 
 def plan_places(

@@ -1,6 +1,7 @@
 """The properties of query plans that the behaviour on a large cluster depends on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from tallyhouse.operators import dimensions, integrity, quality, screening, sema
 from tallyhouse.operators.baskets import products_ordered_together
 from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.operators.staging import type_sales
+from tallyhouse.plans.delivery import Delivery
+from tallyhouse.plans.refresh import append_delivery
 from tallyhouse.queries import audits, kpis, reports
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import keep
+from tallyhouse.sources.scratch import Scratch, keep
 from tests.support import delivery, line, rows_of, settings
 
 # A cluster in miniature: nothing is small enough to broadcast, and kilobytes count as skew.
@@ -141,3 +144,20 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_fill(spark, monkeypatch, cap
     pairs = products_ordered_together(items)
     assert tasks_by(["product_a", "product_b"], plan_of(pairs, capsys)) >= 3 * 1225 / 50
     assert [pair.orders_together for pair in pairs.collect()] == [3] * 1225
+
+
+def test_a_refresh_neither_copies_nor_shuffles_whole_lines(spark, warehouse, capsys):
+    raw, scratch = delivery(spark, line(1), line(2), line(2), line(3, city=None)), Scratch(spark)
+    parsed = Delivery.parse(raw, warehouse.calendar, scratch)
+    with patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as kept:
+        append_delivery(warehouse, parsed)
+    written = [set(call.args[1].columns) for call in kept.call_args_list]
+    assert not any({"row_id", "product_name"} <= columns for columns in written)
+    star = warehouse.star()
+    assert rows_of(star.facts, "row_id") == [(1,)]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines, new_ids = screening.screen_in_place(parsed.lines, warehouse.calendar, star, scratch)
+        assert "hashpartitioning" not in plan_of(lines, capsys)
+    assert rows_of(screening.passed(lines), "row_id") == [(1,), (3,)]
+    assert rows_of(new_ids) == [(2,), (3,)]
