@@ -28,7 +28,7 @@ def dashboard_cube(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
         mask: [name for bit, name in enumerate(reversed(DASHBOARD_FILTERS)) if not mask >> bit & 1]
         for mask in range(2 ** len(DASHBOARD_FILTERS))
     }
-    return grouping_set_kpis(facts, DASHBOARD_FILTERS, sets, "rolled_up")
+    return grouping_set_kpis(facts, DASHBOARD_FILTERS, sets, "rolled_up", star.facts.count())
 
 
 def geography_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import COUNTED, measures
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.schema import TOTAL
 
 AMOUNTS = ["sales", "profit"]
@@ -18,22 +19,30 @@ def as_members(kinds: Sequence[str]) -> Column:
     return F.inline(F.array(*members))
 
 
-def member_rows(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def member_rows(facts: DataFrame, keys: Sequence[str], lines: int | None = None) -> DataFrame:
     """One row for each ``keys`` value and each distinct order or customer found under it.
 
     Sales and profit ride on the orders' rows, so summing all rows counts them once. The shuffle is
-    keyed by member as well and combined beforehand, so no key value can skew it.
+    keyed by member as well, so no key value can skew it. Few rows repeat, so they are combined only
+    after it, in tasks sized by the number of ``lines``; without that the facts are counted.
     """
     is_order = F.col("kind") == "orders"
+    lines = facts.count() if lines is None else lines
+    members = facts.select(*keys, *AMOUNTS, as_members(HEADLINE_KINDS))
+    members = members.withColumns({name: F.when(is_order, F.col(name)) for name in AMOUNTS})
     return (
-        facts.select(*keys, *AMOUNTS, as_members(HEADLINE_KINDS))
+        in_bounded_tasks(members, len(HEADLINE_KINDS) * lines, *keys, "kind", "member")
         .groupBy(*keys, "kind", "member")
-        .agg(*(F.sum(F.when(is_order, F.col(name))).alias(name) for name in AMOUNTS))
+        .agg(*measures(*AMOUNTS))
     )
 
 
 def grouping_set_kpis(
-    facts: DataFrame, keys: Sequence[str], sets: Mapping[int, Sequence[str]], label: str
+    facts: DataFrame,
+    keys: Sequence[str],
+    sets: Mapping[int, Sequence[str]],
+    label: str,
+    lines: int | None = None,
 ) -> DataFrame:
     """Sales, profit, orders, customers and margin for several groupings of a few ``keys`` at once.
 
@@ -44,6 +53,8 @@ def grouping_set_kpis(
     up such a key can't count the member twice, so there counts can simply be added. Members are
     only made distinct for each way of rolling up the keys that vary for them, and just the small
     table of counts is spread over all groupings. Sets of keys are held as bit masks.
+
+    ``lines`` is about how many facts there are, and sizes the tasks. Without it they are counted.
     """
     bits = {key: 1 << position for position, key in enumerate(keys)}
     rolled_up = {
@@ -63,8 +74,10 @@ def grouping_set_kpis(
     )
     # For each possible mask of varying keys: the parts of it that some grouping rolls up.
     ways = [sorted({mask & own for mask in rolled_up.values()}) for own in range(1 << len(keys))]
+    lines = facts.count() if lines is None else lines
+    members = member_rows(facts, keys, lines)
     counts = (
-        member_rows(facts, keys)
+        in_bounded_tasks(members, len(HEADLINE_KINDS) * lines, "kind", "member")
         .withColumn("varying", F.expr(varying))
         .withColumn("merged", F.explode(F.lit(ways)[F.col("varying")]))
         .groupBy("kind", "member", "varying", "merged", *without("merged"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, integrity, quality, screening, semantic, sizing
 from tallyhouse.operators.baskets import products_ordered_together
+from tallyhouse.operators.drilldown import DASHBOARD_FILTERS
 from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.operators.staging import type_sales
 from tallyhouse.plans.delivery import Delivery
@@ -161,3 +162,12 @@ def test_a_refresh_neither_copies_nor_shuffles_whole_lines(spark, warehouse, cap
         assert "hashpartitioning" not in plan_of(lines, capsys)
     assert rows_of(screening.passed(lines), "row_id") == [(1,), (3,)]
     assert rows_of(new_ids) == [(2,), (3,)]
+
+
+def test_the_cube_counts_members_in_as_many_tasks_as_they_fill(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", Dataset(spark, awkward_dir).facts.count() // 10)
+    plan = plan_of(reports.dashboard_cube(spark, awkward_dir), capsys)
+    assert tasks_by([*DASHBOARD_FILTERS, "kind", "member"], plan) >= 20
+    assert tasks_by(["kind", "member"], plan) >= 20
