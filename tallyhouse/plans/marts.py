@@ -12,6 +12,7 @@ from tallyhouse.operators import estimates, quality, semantic
 from tallyhouse.operators.dimensions import FLAT_COLUMNS, flatten
 from tallyhouse.operators.joins import side_by_side, stack
 from tallyhouse.operators.series import with_month
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.plans.reporting import report, require_agreement
 from tallyhouse.schema import FACT_SALES, LINE_TYPES, SEMANTIC, TOTAL, Partition, Star, Table
 from tallyhouse.sources.scratch import keep
@@ -76,7 +77,9 @@ def export_flat_sales(warehouse: Warehouse, star: Star) -> DataFrame:
     periods = {
         name: F.when(warehouse.calendar.covers(), date_attribute(name)) for name in FLAT_PERIODS
     }
-    warehouse.replace(FLAT_SALES, flatten(star).withColumns(periods))
+    # A writing task sorts all its rows by year, and they are many times as wide as stored facts.
+    flat = in_bounded_tasks(flatten(star), star.facts.count(), "row_id")
+    warehouse.replace(FLAT_SALES, flat.withColumns(periods))
     exported = warehouse.read(FLAT_SALES)
     totals = quality.grain_totals(star.facts, "fact"), quality.grain_totals(exported, "flat")
     require_agreement(report("Flat export", side_by_side(*totals)), "flat")

@@ -12,11 +12,12 @@ from tallyhouse.operators.drilldown import DASHBOARD_FILTERS
 from tallyhouse.operators.ranking import rank_rows
 from tallyhouse.operators.staging import type_sales
 from tallyhouse.plans.delivery import Delivery
+from tallyhouse.plans.marts import export_flat_sales
 from tallyhouse.plans.refresh import append_delivery
 from tallyhouse.queries import audits, kpis, reports
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import Scratch, keep
-from tests.support import delivery, line, rows_of, settings
+from tests.support import delivery, facts, line, rows_of, settings
 
 # A cluster in miniature: nothing is small enough to broadcast, and kilobytes count as skew.
 AS_IF_LARGE = {
@@ -171,3 +172,11 @@ def test_the_cube_counts_members_in_as_many_tasks_as_they_fill(
     plan = plan_of(reports.dashboard_cube(spark, awkward_dir), capsys)
     assert tasks_by([*DASHBOARD_FILTERS, "kind", "member"], plan) >= 20
     assert tasks_by(["kind", "member"], plan) >= 20
+
+
+def test_no_task_of_the_flat_export_sorts_a_whole_split(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    star = Dataset(spark, awkward_dir).star._replace(facts=facts(spark, *[{}] * 2000).coalesce(1))
+    per_file = export_flat_sales(warehouse, star).groupBy(F.input_file_name()).count()
+    counts = [rows for _, rows in per_file.collect()]
+    assert sum(counts) == 2000 and max(counts) < 200
