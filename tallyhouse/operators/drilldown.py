@@ -34,7 +34,8 @@ def dashboard_cube(star: Star, calendar: Calendar = CALENDAR) -> DataFrame:
 def geography_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:
     """KPIs from the whole business (``depth`` 0) down to postal codes, with each one's share."""
     sets = {depth: PLACE[:depth] for depth in range(len(PLACE) + 1)}
-    groups = keep(grouping_set_kpis(facts.join(geography, "geography_id"), PLACE, sets, "depth"))
+    located = facts.join(geography, "geography_id")
+    groups = keep(grouping_set_kpis(located, PLACE, sets, "depth", facts.count()))
 
     def path(depth: Column) -> Column:
         return F.slice(F.array(*PLACE), 1, depth).alias("path")

@@ -15,6 +15,7 @@ from tallyhouse.plans.delivery import Delivery
 from tallyhouse.plans.marts import export_flat_sales
 from tallyhouse.plans.refresh import append_delivery
 from tallyhouse.queries import audits, kpis, reports
+from tallyhouse.schema import PLACE
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import Scratch, keep
 from tests.support import delivery, facts, line, rows_of, settings
@@ -180,3 +181,14 @@ def test_no_task_of_the_flat_export_sorts_a_whole_split(spark, awkward_dir, ware
     per_file = export_flat_sales(warehouse, star).groupBy(F.input_file_name()).count()
     counts = [rows for _, rows in per_file.collect()]
     assert sum(counts) == 2000 and max(counts) < 200
+
+
+def test_the_rollup_counts_members_in_as_many_tasks_as_they_fill(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", Dataset(spark, awkward_dir).facts.count() // 10)
+    with patch("tallyhouse.operators.drilldown.keep", side_effect=lambda rows: rows) as kept:
+        reports.geography_rollup(spark, awkward_dir)
+    plan = plan_of(kept.call_args.args[0], capsys)
+    assert tasks_by([*PLACE, "kind", "member"], plan) >= 20
+    assert tasks_by(["kind", "member"], plan) >= 20
