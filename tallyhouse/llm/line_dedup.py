@@ -31,6 +31,8 @@ CROWD_SAMPLE = 32
 # Words are counted in one hashed counter for about 32 lines, and in at most four million.
 LINE_BITS_PER_COUNTER = 5
 MOST_COUNTER_BITS = 22
+# What can part the words of a line, besides a blank.
+OTHER_SPACES = "\t\v\f\r"
 # Parquet would spend longer on trying a dictionary for hashes than on writing them.
 PLAIN = {"parquet.enable.dictionary": "false"}
 
@@ -83,14 +85,16 @@ def remove_similar_lines(
 
 def _word_set(line: str) -> str:
     """SQL: the 64-bit hashes of a line's distinct words."""
-    hashes = rf"transform(split({line}, r'\s'), word -> xxhash64(word))"
-    return f"array_remove(array_distinct({hashes}), xxhash64(''))"
+    # Splitting at a single character needs no regular expression.
+    mixed = " OR ".join(f"contains({line}, chr({ord(space)}))" for space in OTHER_SPACES)
+    words = rf"if({mixed}, split({line}, r'\s'), split({line}, ' '))"
+    return f"array_except(transform({words}, word -> xxhash64(word)), array(xxhash64('')))"
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The ``place`` of the first copy of each line, and 32 bits of each word's hash.
+    """The ``place`` of the first copy of each line, and a 32-bit hash of each of its words.
 
-    Words that agree in those bits stay apart, so that the filters never understate an overlap.
+    Words that agree in that hash stay apart, so that the filters never understate an overlap.
     """
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Spark interprets all that is nested in a transform. In a step of its own the set is compiled.
@@ -104,7 +108,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         "place",
         "digest",
         "if(size(words) = 0, place, NULL) AS blank",
-        "transform(words, word -> int(shiftright(word, 32))) AS hashes",
+        "transform(words, word -> hash(word)) AS hashes",
     )
     copies = hashed.groupBy("digest", "blank")
     firsts = copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
@@ -112,16 +116,23 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _rarity_table(hashed: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array: the logarithm of each counter, in a byte.
+    """One row with an array: for each counter, a mask that puts its hashes in order of rarity.
+
+    A hash's leading bits name its counter, and an exclusive or with the mask turns them into the
+    counter's rank. That is one-to-one, so the result both stands for the word and sorts it.
 
     All words are counted. Words that share a counter only rank a little worse than they might, as
     the join is exact under any order, and the array's size is bounded, so every task can hold it.
     """
     words = hashed.select(F.explode("hashes").alias("hash"))
     counts = words.groupBy(F.shiftrightunsigned("hash", 32 - counter_bits).alias("id")).count()
-    counters = hashed.sparkSession.range(2**counter_bits, numPartitions=1)
-    in_order = "sort_array(collect_list(id * 128 + floor(2 * log2(1 + nvl(count, 0)))))"
-    rarity = F.expr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS rarity")
+    size = 2**counter_bits
+    counters = hashed.sparkSession.range(size, numPartitions=1)
+    by_count = f"sort_array(collect_list(shiftleft(nvl(count, 0), {counter_bits}) | id))"
+    by_id = f"sort_array(transform({by_count}, (entry, n) -> pmod(entry, {size}) * {size} + n))"
+    # Flipping the sign bit gives the first half of the ranks to the negative numbers.
+    mask = f"int((entry div {size}) ^ (entry % {size}) ^ {size // 2})"
+    rarity = F.expr(f"transform({by_id}, entry -> shiftleft({mask}, {32 - counter_bits})) rarity")
     return counters.join(counts, "id", "left").agg(rarity)
 
 
@@ -129,9 +140,9 @@ def _sketches(
     hashed: DataFrame, rarity: DataFrame, counter_bits: int, least: Fraction
 ) -> DataFrame:
     """A ``serial`` for each line, with its set's ``size``, parity map and ``prefix``."""
-    level = f"bigint(rarity[shiftrightunsigned(hash, {32 - counter_bits})])"
+    mask = f"rarity[shiftrightunsigned(hash, {32 - counter_bits})]"
     # Without nvl the array could hold nulls, and Spark would sort it as objects.
-    ranked = f"transform(hashes, hash -> nvl(shiftleft({level}, 32) + hash, 0))"
+    ranked = f"transform(hashes, hash -> nvl({mask} ^ hash, 0))"
     overlap = f"(size(hashes) * {least.numerator}L - 1) div {least.denominator} + 1"
     prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) - ({overlap}) + 1))"
     parity = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({}, hash))"
@@ -152,11 +163,17 @@ def _enough(overlap: str, least: Fraction) -> str:
 
 
 def _plausible(least: Fraction) -> str:
-    """SQL: the parity filter and the length filter."""
+    """SQL: the parity filter and the length filter.
+
+    The map folded to 64 bits goes first, because that one count of bits dismisses most pairs.
+    """
+    shared, of = least.as_integer_ratio()
+    folded = "bit_count(a.all_bits ^ b.all_bits)"
+    at_a_glance = f"{folded} * {of + shared}L <= (a.size + b.size) * {of - shared}L"
     half = "a.half_bits ^ b.half_bits"
     differing = f"bit_count({half}) + bit_count({half} ^ a.all_bits ^ b.all_bits)"
     by_parity = _enough(f"shiftright(a.size + b.size - ({differing}), 1)", least)
-    return f"{_enough('least(a.size, b.size)', least)} AND {by_parity}"
+    return f"{at_a_glance} AND {_enough('least(a.size, b.size)', least)} AND {by_parity}"
 
 
 def _suspects(
@@ -167,9 +184,8 @@ def _suspects(
     Tokens that many lines have would overload one task here. They pass unfiltered, and their lines
     are compared in blocks later.
     """
-    token = "int(shiftright(shiftleft(ranked, 32), 32)) AS token"
-    entries = distinct.select("*", F.posexplode("prefix").alias("position", "ranked")).selectExpr(
-        token, "serial", "size", "size - position AS rest", "all_bits", "half_bits"
+    entries = distinct.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(
+        "token", "serial", "size", "size - position AS rest", "all_bits", "half_bits"
     )
     sampled = entries.filter(F.pmod(F.hash("serial"), F.lit(CROWD_SAMPLE)) == 0)
     crowded = sampled.groupBy("token").count().filter(F.col("count") * CROWD_SAMPLE > block_lines)
@@ -177,7 +193,7 @@ def _suspects(
 
     sparse = entries.join(crowded, "token", "left_anti")
     by_position = _enough("least(a.rest, b.rest)", least)
-    partner = f"""a.token = b.token AND {by_position} AND {_plausible(least)}
+    partner = f"""a.token = b.token AND {_plausible(least)} AND {by_position}
         AND a.serial != b.serial"""
     partnered = sparse.alias("a").join(sparse.alias("b"), F.expr(partner), "left_semi")
     return stack(partnered, entries.join(crowded, "token", "left_semi")).select("serial", "token")

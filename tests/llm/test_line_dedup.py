@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import remove_similar_lines
 from tallyhouse.sources.scratch import Scratch
 from tests.llm.corpus import documents, numbered, passes_through, varied, words
@@ -48,6 +49,26 @@ def test_the_lines_left_are_those_of_comparing_every_pair(spark, similarity, blo
     assert all(map(passes_through, cut))
 
 
+@pytest.mark.parametrize("counter_bits", [1, 5])
+def test_words_are_ranked_rarest_first_and_stay_apart_within_32_bits(spark, counter_bits):
+    step = 2 ** (32 - counter_bits)
+    rarest_first = random.Random(2).sample(range(-(2**31), 2**31, step), 2**counter_bits)
+    ordered = [first + offset for first in rarest_first for offset in (0, 1, step - 1)]
+    rows = [(word, [word]) for n, word in enumerate(ordered) for _ in range(n // 3 + 1)]
+    hashed = spark.createDataFrame(rows, "place int, hashes array<int>")
+    rarity = line_dedup._rarity_table(hashed, counter_bits)
+    sketches = line_dedup._sketches(hashed, rarity, counter_bits, Fraction(1))
+    word_of = dict(sketches.selectExpr("prefix[0]", "place").collect())
+    assert [word_of[token] for token in sorted(word_of)] == ordered
+    assert dict(sketches.dtypes)["prefix"] == "array<int>"
+
+
+def test_each_kind_of_ascii_space_parts_words_on_its_own(spark):
+    lines = [f" a{space}b{space}{space}c" for space in " \t\v\f\r\xa0\x1f"]
+    (row,) = remove_similar_lines(documents(spark, [(1, "\n".join(lines))]), 1).collect()
+    assert row.text.split("\n") == [lines[0], *lines[-2:]]
+
+
 def test_no_documents_give_no_rows_and_no_step_runs_python_or_a_cross_join(spark, capsys):
     keep = Scratch.keep
 
