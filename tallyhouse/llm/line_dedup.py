@@ -3,8 +3,9 @@
 With the words of every line in one order, rarest first, two similar lines must share one of their
 first few words. Only lines that do are compared, and only if their lengths and the word's positions
 leave room for enough overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). A 128-bit parity map of each set, which bounds their difference from below,
-dismisses most of the rest before any words travel.
+Detection", 2008). A band of lengths is part of the join key, so lines far apart in length never
+meet. A parity map of each set, which bounds their difference from below, dismisses most of the rest
+before any words travel.
 
 A line needs only one earlier match, so every join is a semi join: it stops at the first match and
 never emits pairs. All of it is made of Spark's built-in functions.
@@ -31,6 +32,8 @@ CROWD_SAMPLE = 32
 # Words are counted in one hashed counter for about 32 lines, and in at most four million.
 LINE_BITS_PER_COUNTER = 5
 MOST_COUNTER_BITS = 22
+# From so many words on, a line's parity map has 128 bits instead of 64, which takes a second pass.
+LONG_LINE = 64
 # What can part the words of a line, besides a blank.
 OTHER_SPACES = "\t\v\f\r"
 # Parquet would spend longer on trying a dictionary for hashes than on writing them.
@@ -66,10 +69,9 @@ def remove_similar_lines(
         distinct = scratch.keep(_sketches(hashed, rarity, counter_bits, least), **PLAIN)
         scratch.discard(hashed)
         suspects = scratch.keep(_suspects(distinct, least, block_lines, scratch))
-        members = _with_words(suspects, distinct, texts, block_lines, scratch)
-        matched = _later_matches(scratch.keep(members, **PLAIN), least, scratch)
-        kept = distinct.join(matched, "serial", "left_anti").select("place.*")
-        kept = keep(kept.groupBy("identity").agg(F.expr("sort_array(collect_list(line_no)) kept")))
+        lines = _with_words(_grouped(suspects, distinct, block_lines, scratch), texts, scratch)
+        matched = _later_matches(scratch.keep(lines, **PLAIN), least, scratch)
+        kept = keep(_kept_lines(distinct, matched))
 
     rows = docs.select(identity(), whole_row()).join(kept, "identity", "left")
     # Binding the split text to a lambda's variable has it evaluated once, not once for each line.
@@ -92,26 +94,21 @@ def _word_set(line: str) -> str:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The ``place`` of the first copy of each line, and a 32-bit hash of each of its words.
+    """The ``place`` of the first line with each list of words, and a 32-bit hash of each word.
 
     Words that agree in that hash stay apart, so that the filters never understate an overlap.
     """
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Spark interprets all that is nested in a transform. In a step of its own the set is compiled.
-    sets = lines.selectExpr(
-        "struct(identity, line_no) AS place",
-        "unhex(md5(line)) AS digest",
-        f"{_word_set('line')} AS words",
-    )
+    sets = lines.selectExpr("struct(identity, line_no) AS place", f"{_word_set('line')} AS words")
     # Lines without words are told apart by their places, so that none is a copy of another.
     hashed = sets.selectExpr(
         "place",
-        "digest",
+        "xxhash64(words) AS digest",
         "if(size(words) = 0, place, NULL) AS blank",
         "transform(words, word -> hash(word)) AS hashes",
     )
-    copies = hashed.groupBy("digest", "blank")
-    firsts = copies.agg(F.min("place").alias("place"), F.first("hashes").alias("hashes"))
+    firsts = hashed.groupBy("digest", "blank", "hashes").agg(F.min("place").alias("place"))
     return firsts.select("place", "hashes")
 
 
@@ -146,11 +143,12 @@ def _sketches(
     overlap = f"(size(hashes) * {least.numerator}L - 1) div {least.denominator} + 1"
     prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) - ({overlap}) + 1))"
     parity = "aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft({}, hash))"
+    half = parity.format("if(hash < 0, 1L, 0L)")
     sketches = hashed.withColumn("rarity", rarity.scalar()).selectExpr(
         "place",
         "size(hashes) AS size",
         f"{parity.format('1L')} AS all_bits",
-        f"{parity.format('if(hash < 0, 1L, 0L)')} AS half_bits",
+        f"if(size(hashes) < {LONG_LINE}, 0L, {half}) AS half_bits",
         f"{prefix} AS prefix",
     )
     return sketches.withColumn("serial", F.monotonically_increasing_id())
@@ -172,73 +170,118 @@ def _plausible(least: Fraction) -> str:
     at_a_glance = f"{folded} * {of + shared}L <= (a.size + b.size) * {of - shared}L"
     half = "a.half_bits ^ b.half_bits"
     differing = f"bit_count({half}) + bit_count({half} ^ a.all_bits ^ b.all_bits)"
-    by_parity = _enough(f"shiftright(a.size + b.size - ({differing}), 1)", least)
+    in_full = _enough(f"shiftright(a.size + b.size - ({differing}), 1)", least)
+    by_parity = f"(least(a.size, b.size) < {LONG_LINE} OR {in_full})"
     return f"{at_a_glance} AND {_enough('least(a.size, b.size)', least)} AND {by_parity}"
 
 
+def _entries(distinct: DataFrame, least: Fraction) -> DataFrame:
+    """The lines under each ``key`` on which they may meet others: a prefix word and a length band.
+
+    Each band has sizes twice those of the one before. Two lines meet in the band of the shorter, so
+    a line enters its own band and any below that it can have a match in. In each it needs only the
+    words whose positions leave room for the shortest such match.
+    """
+    shared, of = least.as_integer_ratio()
+    shortest = f"((size * {shared}L - 1) div {of} + 1)"
+    # Without nvl the join would test these for nulls at every pair.
+    sketch = [f"nvl({name}, 0) AS {name}" for name in ("serial", "size", "all_bits", "half_bits")]
+    bands = f"explode(sequence(length(bin({shortest})), length(bin(size)))) AS band"
+    banded = distinct.selectExpr(*sketch, "prefix").selectExpr("*", bands)
+    both = f"size + greatest({shortest}, shiftleft(1L, band - 1))"
+    words = f"slice(prefix, 1, int(size - (({both}) * {shared}L - 1) div {shared + of}))"
+    return banded.selectExpr("*", f"posexplode({words}) AS (position, token)").selectExpr(
+        f"shiftleft(bigint(band), 32) | (nvl(token, 0) & {2**32 - 1}) AS key",
+        "serial",
+        "size",
+        "size - position AS rest",
+        "all_bits",
+        "half_bits",
+    )
+
+
 def _suspects(
     distinct: DataFrame, least: Fraction, block_lines: int, scratch: Scratch
 ) -> DataFrame:
-    """Each ``serial`` and prefix ``token`` on which the line may match some other line.
+    """Each ``serial`` and ``key`` on which the line may match some other line.
 
-    Tokens that many lines have would overload one task here. They pass unfiltered, and their lines
+    Keys that many lines have would overload one task here. They pass unfiltered, and their lines
     are compared in blocks later.
     """
-    entries = distinct.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(
-        "token", "serial", "size", "size - position AS rest", "all_bits", "half_bits"
-    )
-    sampled = entries.filter(F.pmod(F.hash("serial"), F.lit(CROWD_SAMPLE)) == 0)
-    crowded = sampled.groupBy("token").count().filter(F.col("count") * CROWD_SAMPLE > block_lines)
-    crowded = broadcast_if_small(scratch.keep(crowded.select("token")))
+    sampled = _entries(distinct.filter(F.pmod(F.hash("serial"), F.lit(CROWD_SAMPLE)) == 0), least)
+    crowded = sampled.groupBy("key").count().filter(F.col("count") * CROWD_SAMPLE > block_lines)
+    crowded = broadcast_if_small(scratch.keep(crowded.select("key")))
 
-    sparse = entries.join(crowded, "token", "left_anti")
+    entries = _entries(distinct, least)
+    sparse = entries.join(crowded, "key", "left_anti")
     by_position = _enough("least(a.rest, b.rest)", least)
-    partner = f"""a.token = b.token AND {_plausible(least)} AND {by_position}
-        AND a.serial != b.serial"""
+    partner = f"a.key = b.key AND {_plausible(least)} AND {by_position} AND a.serial != b.serial"
     partnered = sparse.alias("a").join(sparse.alias("b"), F.expr(partner), "left_semi")
-    return stack(partnered, entries.join(crowded, "token", "left_semi")).select("serial", "token")
+    return stack(partnered, entries.join(crowded, "key", "left_semi")).select("serial", "key")
 
 
-def _with_words(
-    suspects: DataFrame, distinct: DataFrame, texts: DataFrame, block_lines: int, scratch: Scratch
+def _grouped(
+    suspects: DataFrame, distinct: DataFrame, block_lines: int, scratch: Scratch
 ) -> DataFrame:
-    """The suspects with their words, in groups that are cut into ``blocks``.
+    """The sketch of each suspect line, with its ``groups`` and the ``blocks`` they are cut into.
 
-    Tokens with the same first line form one group. A line's words then travel once for each group,
+    Keys with the same first line form one group. A line's words then travel once for each group,
     however many prefix words it shares with its partners.
     """
-    leaders = suspects.groupBy("token").agg(F.min("serial").alias("leader"))
-    members = lookup(suspects, leaders, "token", "inner").select("serial", "leader").distinct()
-    members = scratch.keep(members.join(distinct.drop("prefix"), "serial"))
+    leaders = suspects.groupBy("key").agg(F.min("serial").alias("leader"))
+    members = lookup(suspects, leaders, "key", "inner").select("serial", "leader")
+    members = scratch.keep(members.distinct())
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
+    groups = F.collect_list(F.struct("leader", "blocks")).alias("groups")
+    lines = lookup(members, sizes, "leader", "inner").groupBy("serial").agg(groups)
+    return scratch.keep(lines.join(distinct.drop("prefix"), "serial"), **PLAIN)
+
 
-    wanted = members.groupBy("place.identity").agg(F.collect_set("place.line_no").alias("wanted"))
-    picked = f"""inline(transform(array(split(text, '\\n')), lines -> transform(
-        wanted, n -> struct(n AS line_no, {_word_set("lines[n]")} AS words)))[0])"""
-    words = join_decisions(texts, scratch.keep(wanted), "identity")
-    words = words.selectExpr("identity", picked)
-    words = words.selectExpr("struct(identity, line_no) place", "words").dropDuplicates(["place"])
-    members = lookup(members, sizes, "leader", "inner").join(words, "place")
-    return members.withColumn("block", F.pmod(F.xxhash64("serial"), "blocks"))
+def _with_words(lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Some lines with their ``words``, which are read from the texts again."""
+    wanted = F.collect_list(F.struct("place.line_no", "serial")).alias("wanted")
+    wanted = scratch.keep(lines.groupBy("place.identity").agg(wanted), **PLAIN)
+    picked = r"""inline(transform(array(split(text, '\n')), lines -> transform(
+        wanted, one -> struct(one.serial AS serial, lines[one.line_no] AS line)))[0])"""
+    words = join_decisions(texts, wanted, "identity").selectExpr(picked)
+    words = words.selectExpr("serial", f"{_word_set('line')} AS words")
+    return lines.join(words.dropDuplicates(["serial"]), "serial").drop("serial")
 
 
-def _later_matches(members: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """The ``serial`` of every line that an earlier line of one of its groups resembles.
+def _later_matches(lines: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """The ``place`` of every line that an earlier line of one of its groups resembles.
 
     Nearly every line of a large family has a match in its own block. Only the others go on to all
     the other blocks of their group.
     """
+    members = lines.select("*", F.inline("groups"))
+    members = members.withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
     verified = _enough("size(array_intersect(a.words, b.words))", least)
     match = F.expr(
         f"""a.leader = b.leader AND a.block = b.block AND {_plausible(least)}
             AND b.place < a.place AND {verified}"""
     )
 
+    # Both sides need the same columns, so a join of the members to themselves shuffles them once.
     def having_a_match(probes: DataFrame, others: DataFrame) -> DataFrame:
         found = probes.alias("a").join(others.alias("b"), match, "left_semi")
-        return scratch.keep(found.select("serial"))
+        return scratch.keep(found.select("place"), **PLAIN)
 
     at_home, divided = having_a_match(members, members), members.filter("blocks > 1")
-    left = divided.join(at_home, "serial", "left_anti")
+    left = divided.join(at_home, "place", "left_anti")
     elsewhere = F.expr("explode(array_remove(sequence(0L, blocks - 1), block))")
     return stack(at_home, having_a_match(left.withColumn("block", elsewhere), divided))
+
+
+def _kept_lines(distinct: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each ``identity``, the numbers of its lines that are first copies and have no match."""
+    marks = stack(
+        distinct.selectExpr("place.identity.*", "place.line_no AS first"),
+        matched.selectExpr("place.identity.*", "place.line_no AS matched"),
+    )
+    # Spark sorts by plain numbers faster than by a struct of them.
+    key = distinct.select("place.identity.*").columns
+    kept = F.expr("sort_array(array_except(collect_list(first), collect_list(matched))) AS kept")
+    # A document's lines lie in all tasks, so collecting them before the shuffle would save nothing.
+    documents = marks.repartition(*key).groupBy(*key).agg(kept)
+    return documents.select(F.struct(*key).alias("identity"), "kept")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from math import ceil
 from unittest.mock import patch
 
 import pytest
@@ -49,6 +50,34 @@ def test_the_lines_left_are_those_of_comparing_every_pair(spark, similarity, blo
     assert all(map(passes_through, cut))
 
 
+@pytest.mark.parametrize("similarity", ["0.8", "0.3"])
+def test_lines_at_the_limit_of_the_similarity_meet_whatever_their_lengths(spark, similarity):
+    draw, least, lines = random.Random(3), Fraction(similarity), []
+    for size in range(1, 170):
+        shortest, overlap = ceil(size * least), ceil(2 * size * least / (1 + least))
+        for shared, own in [(shortest, 0), (shortest - 1, 0), (overlap, size - overlap)]:
+            line = words(draw, size, vocabulary=10**12)
+            lines += [line, line[:shared] + words(draw, own, vocabulary=10**12)]
+    rows = numbered(draw, [" ".join(line) for line in lines])
+
+    cut = remove_similar_lines(documents(spark, rows), float(similarity)).collect()
+    found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in cut)
+    assert found == Counter(shortened_by_hand(rows, least))
+
+
+def test_lines_far_apart_in_length_do_not_crowd_a_word_that_they_share(spark):
+    sketches = spark.range(5000).selectExpr(
+        "id AS serial",
+        "shiftleft(2, int(id % 5)) - 1 AS size",
+        "xxhash64(if(id = 4999, 4L, id)) AS all_bits",
+        "0L AS half_bits",
+        "array(7) AS prefix",
+    )
+    with Scratch(spark) as scratch:
+        suspects = line_dedup._suspects(sketches, Fraction("0.8"), 2048, scratch)
+        assert sorted(row.serial for row in suspects.collect()) == [4, 4999]
+
+
 @pytest.mark.parametrize("counter_bits", [1, 5])
 def test_words_are_ranked_rarest_first_and_stay_apart_within_32_bits(spark, counter_bits):
     step = 2 ** (32 - counter_bits)
